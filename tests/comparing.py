@@ -26,11 +26,10 @@ def layer_rows(data_dir: str, statement: str) -> list[tuple]:
     return _tuples(duck(data_dir, over_layers(statement)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order of rows."""
-    table = actual.toArrow()
-    assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(_tuples(table), _tuples(expected))
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:

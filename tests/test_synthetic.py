@@ -1,0 +1,53 @@
+"""Made-up deliveries."""
+
+from datetime import date
+
+import pytest
+
+from tests.comparing import assert_same_rows
+from tests.feeds import frame
+from waybill.jobs import queries
+from waybill.periods import TODAY
+from waybill.sources.feed import Feed
+from waybill.sources.synthetic import TYPICAL_DEFECTS, clean_shipments, synthetic_delivery, with_defects
+from waybill.tables import INCOMING_SHIPMENTS
+
+
+@pytest.mark.parametrize("feed", ["small", "odd"], indirect=True)
+def test_synthetic_shipments_are_well_formed_and_unique(spark, feed):
+    result = queries.synthesize_shipments(spark, feed)
+    assert result.dtypes == list(INCOMING_SHIPMENTS.types.items())
+    lines = result.collect()
+    assert len({line.shipment_id for line in lines}) == len(lines) == Feed(spark, feed).shipments().distinct().count()
+    for line in lines:
+        shipped, delivered = date.fromisoformat(line.ship_date), date.fromisoformat(line.delivery_date)
+        assert 0 <= (TODAY - shipped).days <= 2 and 5 <= line.weight <= 500
+        assert line.status == ("DELIVERED" if delivered > shipped else "PENDING")
+
+
+def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
+    numbers = frame(spark, "n bigint", zip([-(2**63), *range(500), 2**63 - 1]))
+
+    def lines(seed, partitions):
+        return with_defects(clean_shipments(numbers.repartition(partitions), TODAY, seed), seed)
+
+    assert_same_rows(lines(1, 1), lines(1, 7))
+    assert lines(1, 1).join(lines(2, 1), "shipment_id").isEmpty()
+
+
+def test_defects_hit_their_share_of_each_column_and_nothing_else(spark, large_feed):
+    before = {line.line_no: line for line in Feed(spark, large_feed).incoming_shipments().collect()}
+    after = queries.inject_defects(spark, large_feed).collect()
+    assert len(after) == len(before)
+    for column in INCOMING_SHIPMENTS.columns:
+        share, bad_values = TYPICAL_DEFECTS.get(column, (0, ()))
+        written = [line[column] for line in after if line[column] != before[line.line_no][column]]
+        exposed = sum(line[column] not in bad_values for line in before.values())
+        assert set(written) == set(bad_values)
+        assert len(written) == pytest.approx(share * exposed, rel=0.3)
+
+
+def test_delivery_lists_every_carrier_and_warehouse_that_it_uses(spark):
+    delivery = synthetic_delivery(spark, 2_000, TODAY)
+    for key, listed in {"carrier_id": delivery.carriers, "warehouse_id": delivery.warehouses}.items():
+        assert_same_rows(delivery.shipments.select(key).distinct(), listed.select(key))

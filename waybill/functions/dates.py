@@ -7,46 +7,42 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.text import ascii_lower_sql
+
 # A delivery reported before its dispatch is taken to have arrived this many days after it.
 REPAIRED_TRANSIT_DAYS = 2
 
 _MONTHS = "january february march april may june july august september october november december".split()
-_MONTH_NAME = "((?i:" + "|".join(f"{month}|{month[:3]}" for month in _MONTHS) + "))"
+_MONTH_NAME = "(?i:" + "|".join(f"{month}|{month[:3]}" for month in _MONTHS) + ")"
 _YEAR = r"((?!0000)\d{4})"
 _CLOCK = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
 
-# The accepted numeric forms, each with the order of its groups in year-month-day.
-_NUMERIC_FORMS = (
-    (rf"{_YEAR}([-/])(\d\d?)\2(\d\d?)", "$1-$3-$4"),
-    (rf"(\d\d?)([-/])(\d\d?)\2{_YEAR}", "$4-$1-$3"),
-    (rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
-)
-_WORDED_FORM = rf"{_MONTH_NAME} (\d\d?), {_YEAR}"
+
+def _whole_text(*forms: str) -> str:
+    return rf"r'^ *(?:{'|'.join(forms)}){_CLOCK} *\z'"
 
 
-def _whole(form: str) -> str:
-    return rf"r'^ *{form}{_CLOCK} *\z'"
+_PLAIN = rf"r'^{_YEAR}-\d\d?-\d\d?\z'"
+_NUMERIC = _whole_text(rf"{_YEAR}([-/])(\d\d?)\2(\d\d?)", rf"(\d\d?)([-/])(\d\d?)\6{_YEAR}", rf"{_YEAR}(\d\d)(\d\d)")
+# The year, month and day groups of the three numeric forms; those of a form that did not match are empty.
+_NUMERIC_AS_PLAIN = "'$1$8$9-$3$5$10-$4$7$11'"
+_WORDED = _whole_text(rf"{_MONTH_NAME} (\d\d?), {_YEAR}")
 
 
 def safe_date_sql(text: str) -> str:
     """SQL that reads the expression ``text`` as a date, or as null if it names no real day.
 
     Accepted are Y-M-D, Y/M/D, M-D-Y, M/D/Y, YYYYMMDD and 'Month D, Y', with optional outer spaces
-    and a trailing clock time. Each form is rewritten to Y-M-D and then cast, which unlike
-    ``to_date`` does not depend on the session's parser policy. Plain Y-M-D, by far the most common
-    form, costs a single match.
+    and a trailing clock time. Each is rewritten to Y-M-D and then cast, which unlike ``to_date``
+    does not depend on the session's parser policy. The branches are few on purpose: the JVM does
+    not compile a generated method of more than 8,000 bytes, and a load reads two dates in one.
     """
-    numeric = " ".join(
-        f"WHEN {text} RLIKE {_whole(form)} THEN regexp_replace({text}, {_whole(form)}, '{groups}')"
-        for form, groups in _NUMERIC_FORMS
-    )
-    month = " ".join(f"WHEN {text} RLIKE '^ *(?i:{name[:3]})' THEN '{no}'" for no, name in enumerate(_MONTHS, 1))
-    worded = _whole(_WORDED_FORM)
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'^{_YEAR}-\d\d?-\d\d?\z' THEN {text}
-        {numeric}
-        WHEN {text} RLIKE {worded} THEN concat_ws(
-            '-', regexp_extract({text}, {worded}, 3), CASE {month} END, regexp_extract({text}, {worded}, 2))
+    abbreviations = ",".join(month[:3] for month in _MONTHS)
+    month_no = f"find_in_set({ascii_lower_sql(f'substring(ltrim({text}), 1, 3)')}, '{abbreviations}')"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE {_PLAIN} THEN {text}
+        WHEN {text} RLIKE {_NUMERIC} THEN regexp_replace({text}, {_NUMERIC}, {_NUMERIC_AS_PLAIN})
+        WHEN {text} RLIKE {_WORDED} THEN regexp_replace({text}, {_WORDED}, concat('$2-', {month_no}, '-$1'))
     END AS DATE)"""
 
 

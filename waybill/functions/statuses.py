@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,23 +11,17 @@ FAILED = "Failed"
 UNKNOWN = "NA"
 STATUSES = (DELIVERED, PENDING, FAILED, UNKNOWN)
 
-# The status rules as (LIKE pattern, status). They ignore ASCII case, and nothing is trimmed.
-STATUS_RULES = (("d%", DELIVERED), ("p%", PENDING), ("in%", PENDING), ("fail", FAILED))
-
-
-def _in_every_case(pattern: str) -> str:
-    spellings = {"".join(letters) for letters in product(*zip(pattern.lower(), pattern.upper()))}
-    return ", ".join(f"'{spelling}'" for spelling in sorted(spellings))
+# The status rules as (pattern at the start of the text, status). They ignore ASCII case; nothing is trimmed.
+STATUS_RULES = (("d", DELIVERED), ("p|in", PENDING), (r"fail\z", FAILED))
 
 
 def canonical_status_sql(status: str) -> str:
     """SQL that maps the raw expression ``status``; what no rule covers, null included, is NA.
 
-    The patterns are spelt out in every case, which Spark reduces to a few byte comparisons instead
-    of case-folding a text that may be a long note. Map raw text only: "Failed" itself maps to NA.
+    Map raw text only, and only once: "Failed" itself maps to NA.
     """
-    branches = (f"WHEN {status} LIKE ANY ({_in_every_case(pattern)}) THEN '{to}'" for pattern, to in STATUS_RULES)
-    return f"CASE {' '.join(branches)} ELSE '{UNKNOWN}' END"
+    branches = " ".join(f"WHEN {status} RLIKE r'^(?i:{pattern})' THEN '{to}'" for pattern, to in STATUS_RULES)
+    return f"CASE {branches} ELSE '{UNKNOWN}' END"
 
 
 def canonical_status(column: str = "status") -> Column:

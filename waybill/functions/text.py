@@ -14,9 +14,9 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """Lower-case A to Z only. ``lower`` would also turn the Kelvin sign into a k, for example."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower_sql(text: str) -> str:
+    """SQL that lower-cases only A to Z. ``lower`` would also turn the Kelvin sign into a k, for example."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def matches_search(text: Column, search: str) -> Column:

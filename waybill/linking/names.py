@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.carriers import canonical_carrier, matching_rules
-from waybill.functions.text import ascii_lower
+from waybill.functions.text import ascii_lower_sql
 from waybill.operators.components import label_components
 from waybill.operators.lookup import lookup
 from waybill.operators.similarity import within_edit_distance
@@ -25,8 +25,8 @@ def suggestions(names: DataFrame, max_edits: int = 4) -> DataFrame:
 
     ``names`` is the result of ``shipments_per_name``. Outer spaces and ASCII case don't count as edits.
     """
-    described = {"form": ascii_lower(F.trim("carrier_name")), "is_mapped": F.size(matching_rules("carrier_name")) > 0}
-    names = materialize(names.withColumns(described), "names")
+    form, is_mapped = F.expr(ascii_lower_sql("trim(carrier_name)")), F.size(matching_rules("carrier_name")) > 0
+    names = materialize(names.withColumns({"form": form, "is_mapped": is_mapped}), "names")
     unmapped = names.where("NOT is_mapped")
     mapped = names.where("is_mapped").groupBy("form").agg(F.min("carrier_name")).toDF("right_text", "nearest_name")
     pairs = within_edit_distance(unmapped.select("form"), mapped.select("right_text"), max_edits)
@@ -48,7 +48,7 @@ def alias_clusters(spellings: DataFrame, names: DataFrame, max_edits: int = 2, m
     Only ASCII letters and digits count, in any case. A name with fewer than ``min_length`` of them
     is too short to tell a typing error from another company, and stays alone.
     """
-    form = ascii_lower(F.regexp_replace("carrier_name", "[^A-Za-z0-9]", ""))
+    form = F.expr(ascii_lower_sql("regexp_replace(carrier_name, '[^A-Za-z0-9]', '')"))
     spellings = materialize(spellings.select("carrier_name").dropna().distinct().withColumn("form", form), "spellings")
     comparable = spellings.where(F.length("form") >= min_length)
     # One spelling stands for all that share a form, so equal forms never multiply into pairs.

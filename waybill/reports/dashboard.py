@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,8 +93,7 @@ def kpi_cube(gold: DataFrame) -> DataFrame:
     return cube.select("all_regions", "region", "status", "ship_month", *kpis())
 
 
-@dataclass(frozen=True)
-class DashboardView:
+class DashboardView(NamedTuple):
     """Everything that one view of the dashboard shows. Each panel is small enough to collect."""
 
     choices: DataFrame
@@ -105,7 +104,7 @@ class DashboardView:
 
     def save(self, folder: str) -> DashboardView:
         """Compute all panels at once into new subfolders, and return the view that reads those."""
-        writes = (partial(write_new, getattr(self, panel.name), f"{folder}/{panel.name}") for panel in fields(self))
+        writes = (partial(write_new, panel, f"{folder}/{name}") for name, panel in self._asdict().items())
         return DashboardView(*together(self.choices.sparkSession, *writes))
 
 

@@ -88,10 +88,9 @@ class Snapshot:
                     f"CLUSTERED BY ({table.key}) INTO {part.buckets} BUCKETS LOCATION :path",
                     args={"path": part.path},
                 )
-                # Spark 4.1 mispartitions a union of bare bucketed scans and then groups it wrongly.
-                # Any filter above the scans avoids that; this one keeps every row.
-                every_row = f"{table.key} IS NOT NULL OR {table.key} IS NULL"
-                self._bucketed_scans[part.path] = self.spark.table(name).where(every_row)
+                # The metadata keeps a projection above the scan. Without one, Spark 4.1 loses track of
+                # the buckets in most unions, and groups a union of bare bucketed scans wrongly.
+                self._bucketed_scans[part.path] = self.spark.table(name).withMetadata(table.key, {"bucketed": True})
         return self._bucketed_scans[part.path]
 
 
