@@ -48,14 +48,17 @@ def day(number: float) -> datetime:
     return datetime(2026, 3, 1) + timedelta(days=number - 1)
 
 
-def report(arrival_no: int, landed_on: float, shipment_id: str | None, status: str | None = "PENDING", **values) -> dict:
+def report(arrival_no: int, landed_on: float, shipment_id: str | None, status: str = "PENDING", **values) -> dict:
     """A raw shipment row."""
     usual = {"carrier_id": "C1", "warehouse_id": "W1", "ship_date": "2026-03-01", "weight": 10.0}
     received = {"arrival_no": arrival_no, "landed_at": day(landed_on)}
     return {**received, "shipment_id": shipment_id, "status": status, **usual, **values}
 
 
-_ODD_IDS = [None, "", " ", "shp-a07", "SHP-A07 ", "SHP-a\n7", "SHP-A\U0001f4e67", "\uffee", "\U0001f69a", "a\0b", "a\0c"]
+_ODD_IDS = [
+    *(None, "", " ", "shp-a07", "SHP-A07 ", "SHP-a\n7"),
+    *("SHP-A\U0001f4e67", "\uffee", "\U0001f69a", "a\0b", "a\0c"),
+]
 _ODD_DATES = [
     *(None, "", " ", "2026", "2026-03", "2026-02-30", "0000-01-01", "2026-03/09", "26-03-09", "2026-03-09 junk"),
     *("2026-03-09\n", "\t2026-03-09", "2026-03-09 24:00", "2026-03-09  10:00", "２０２６-０３-０９", "Sept 3, 2026"),
@@ -71,7 +74,8 @@ _ODD_WEIGHTS = [None, 0.0, -0.0, -99.0, float("nan"), float("inf"), float("-inf"
 _NAMES = [
     *(None, "", "  ", "Windhlow Cargo", " WINDHLOW CARGO ", "Winhlow Cargo", "Wnhlow Crgo", "Windhlow_Cargo~"),
     *("Fedrane c/o Windhlow", "Marigoldane Vans", "Marigldane Vans", "MaersK Line", "Maersk Line", "O'Pöst\\e"),
-    *("Brimvale", "Brimval", "Brimva", "Brimv", "ups", "up", "\U0001f69a Vans", "\uffee Vans", "Agent " + "for depot " * 120),
+    *("Brimvale", "Brimval", "Brimva", "Brimv", "ups", "up", "\U0001f69a Vans", "\uffee Vans"),
+    "Agent " + "for depot " * 120,
 ]
 _REGIONS = ["Saltmere", "Highfell"] * 3 + [None, None, "", "All", "saltmere", "Highfell ", "C\xf4te", "Co\u0302te"]
 

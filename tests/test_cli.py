@@ -17,7 +17,8 @@ def test_generated_delivery_reaches_the_dashboard_and_an_export(spark, waybill,
     assert waybill("generate", delivery, "--shipments", 137) == 0
     assert waybill("run", root, "--stamp", "2026-07-01T12:00+02:00", "--delivery", delivery) == 0
     n_dated = Lake(spark, str(root)).read(GOLD_SHIPMENTS).where("ship_date IS NOT NULL").count()
-    for command, count in {"inspect": 137, "dashboard": n_dated, "changes": 137, "compact --before 2026-08-01": 137}.items():
+    counts_shown = {"inspect": 137, "dashboard": n_dated, "changes": 137, "compact --before 2026-08-01": 137}
+    for command, count in counts_shown.items():
         assert waybill(*command.split(), root) == 0
         assert f" {count}|" in capsys.readouterr().out
     assert waybill("export", root, export, "--status", "Pending", "--region", "North") == 0

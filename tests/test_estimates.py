@@ -52,7 +52,8 @@ def test_stored_sketches_absorb_a_second_batch_of_the_same_day(spark, lake):
 
 @on_all_feeds
 def test_weight_quantiles(spark, feed):
-    exact = dict(layer_rows(feed, "SELECT carrier_name, list(weight ORDER BY weight) FROM gold WHERE weight > 0 GROUP BY 1"))
+    sorted_weights = "SELECT carrier_name, list(weight ORDER BY weight) FROM gold WHERE weight > 0 GROUP BY 1"
+    exact = dict(layer_rows(feed, sorted_weights))
     estimated = queries.approx_weight_quantiles(spark, feed).collect()
     assert_same_rows([row[:2] for row in estimated], [(name, len(weights)) for name, weights in exact.items()])
     for name, n, *quantiles in estimated:

@@ -89,8 +89,8 @@ def test_custom_naming_rules_are_plain_text(spark):
 
 
 def test_only_a_delivery_strictly_before_shipping_is_repaired(spark):
-    early, shipped = date(2026, 5, 31), date(2026, 6, 2)
-    cases = [(shipped, early, date(2026, 6, 4)), (shipped, shipped, shipped), (shipped, None, None), (None, early, early)]
+    early, shipped, repaired = date(2026, 5, 31), date(2026, 6, 2), date(2026, 6, 4)
+    cases = [(shipped, early, repaired), (shipped, shipped, shipped), (shipped, None, None), (None, early, early)]
     rows = frame(spark, "ship date, delivery date, expected date", cases)
     assert rows.where(~repaired_delivery(rows.ship, rows.delivery).eqNullSafe(rows.expected)).isEmpty()
 

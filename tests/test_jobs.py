@@ -82,8 +82,9 @@ def test_first_run_builds_all_layers_and_a_repeat_changes_only_stamps(loaded):
 
     version = loaded.snapshot().version
     run_on(loaded, SECOND_RUN)
-    with pytest.raises(loads.StaleStampError):
-        run_on(loaded, FIRST_RUN, SHIPMENTS)
+    for used_stamp in (FIRST_RUN, SECOND_RUN):
+        with pytest.raises(loads.StaleStampError):
+            run_on(loaded, used_stamp, SHIPMENTS)
     assert loaded.snapshot().version == version
 
 
@@ -98,10 +99,8 @@ def test_second_delivery_replaces_whole_rows_and_shows_in_the_change_feed(loaded
     run_on(loaded, SECOND_RUN, shipments, [("C2", "Ignored"), ("C9", "ups")], [("W3", "Ignored"), ("W9", "West")])
 
     changes = publish_changes(loaded).select("shipment_id", "changed_columns", "new_carrier_name", "new_region")
-    assert_same_rows(
-        changes,
-        [("S2", "status,weight", "FedEx", "North"), ("S5", "carrier_name,region", "UPS", "West"), ("S7", None, "DHL", None)],
-    )
+    updates = [("S2", "status,weight", "FedEx", "North"), ("S5", "carrier_name,region", "UPS", "West")]
+    assert_same_rows(changes, [*updates, ("S7", None, "DHL", None)])
     assert publish_changes(loaded).isEmpty()
 
 
@@ -182,7 +181,8 @@ def test_summary_moves_shipments_between_groups_and_ignores_a_repeat(spark, lake
         layout = "shipment_id string, region string, status string, weight double, ship_date date, delivery_date date"
         return frame(spark, layout, [(*row, *dates) for row in rows])
 
-    update_summary(lake, shipments(("S1", None, "Pending", 0.1), ("S2", None, "Pending", 0.2), ("S3", "North", "NA", 1.0)))
+    first = shipments(("S1", None, "Pending", 0.1), ("S2", None, "Pending", 0.2), ("S3", "North", "NA", 1.0))
+    update_summary(lake, first)
     for _ in range(2):
         update_summary(lake, shipments(("S1", None, "Pending", None), ("S2", "", "NA", 0.2), ("S3", "", "NA", 2.0)))
         summary = read_summary(lake.snapshot()).drop("ship_date")

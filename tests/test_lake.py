@@ -45,6 +45,18 @@ def test_earlier_versions_stay_readable(spark, lake):
     assert_same_rows(Lake(spark, str(lake.root)).snapshot(1).read(ITEMS), [(1, "first")])
 
 
+def test_expired_parts_are_those_that_no_kept_version_or_draft_needs(spark, lake):
+    with pytest.raises(OSError), lake.publishing() as stopped:
+        stopped.append(LOG, items(spark, {0: "left over"}))
+        raise OSError("stopped half way")
+    for text in ("replaced", "still kept", "newest"):
+        lake.store(LOG, items(spark, {1: text}))
+    with lake.publishing() as draft:
+        draft.append(LOG, items(spark, {2: "in progress"}))
+        expired = lake.expired_parts(keep_versions=2)
+    assert_same_rows(spark.read.parquet(*expired), [(0, "left over"), (1, "replaced")])
+
+
 def test_the_second_of_two_writers_is_refused(spark, lake):
     with pytest.raises(ConcurrentWriteError), lake.publishing() as slow:
         slow.append(LOG, items(spark, {1: "slow"}))
@@ -59,21 +71,22 @@ def test_draft_without_changes_publishes_no_version(lake):
     assert lake.snapshot().version == 1
 
 
-def test_small_upserts_rewrite_nothing_until_they_pile_up(spark, lake, monkeypatch):
+def test_upserts_rewrite_the_table_only_once_their_patches_are_many_and_large(spark, lake, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_PATCHES", 3)
     rng = random.Random(5)
     expected = {key: str(rng.random()) for key in range(3_000)}
     lake.store(ITEMS, items(spark, expected))
-    (base,) = lake.snapshot().parts[ITEMS.name]
-    base_in_use = []
-    for load_no in range(4):
-        changes = {0: f"load {load_no}", load_no + 1: None, 5_000 + load_no: "new"}
+    (original,) = lake.snapshot().parts[ITEMS.name]
+    layouts = []
+    for load_no, size in enumerate([1, 1, 1, 1_500, 1]):
+        changes = {key: str(rng.random()) for key in range(size)} | {2_000 + load_no: None, 5_000 + load_no: "new"}
         with lake.publishing() as draft:
             draft.upsert(ITEMS, items(spark, changes))
         expected |= changes
         assert_same_rows(lake.read(ITEMS), expected.items())
-        base_in_use.append(base in lake.snapshot().parts[ITEMS.name])
-    assert base_in_use == [True, True, False, False]
+        base, *patches = lake.snapshot().parts[ITEMS.name]
+        layouts.append((base == original, len(patches)))
+    assert layouts == [(True, 1), (True, 2), (True, 1), (True, 2), (False, 0)]
 
 
 def test_buckets_multiply_as_a_table_grows(spark, lake, monkeypatch):

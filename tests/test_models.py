@@ -68,14 +68,16 @@ def test_models_fall_back_without_anything_to_learn_from(spark, odd_feed):
 
 @pytest.mark.parametrize("feed", ["large", "odd", "empty"], indirect=True)
 def test_volume_forecast(spark, feed, large_feed):
-    daily = "SELECT region, ship_date, count(*) FROM gold WHERE region IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL"
+    daily = """SELECT region, ship_date, count(*)
+        FROM gold WHERE region IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL"""
     volume = {(region, day): n for region, day, n in layer_rows(feed, daily)}
     start = queries.FORECAST_FROM
     regions = {region for region, day in volume if day < start}
     days = [start + timedelta(days=n) for n in range(14)]
 
     forecast = queries.region_volume_forecast(spark, feed).collect()
-    assert_same_rows([row[:3] for row in forecast], [(r, day, volume.get((r, day), 0)) for r in regions for day in days])
+    actual = [(region, day, volume.get((region, day), 0)) for region in regions for day in days]
+    assert_same_rows([row[:3] for row in forecast], actual)
     assert all(isfinite(row.forecast_shipments) and row.forecast_shipments >= 0 for row in forecast)
     if feed == large_feed:
         flat = {r: mean(volume.get((r, start - timedelta(days=n)), 0) for n in range(1, 29)) for r in regions}
@@ -127,7 +129,8 @@ def test_adjusted_transit_is_the_least_squares_solution(spark, feed):
     plain = layer_rows(feed, f"SELECT carrier_name, count(*), avg(transit) {counted} GROUP BY 1")
     assert_same_rows([row[:3] for row in rows], plain)
     if trips:
-        assert {row.carrier_name: row.adjusted_days for row in rows} == pytest.approx(least_squares_terms(trips), rel=1e-8)
+        terms = {row.carrier_name: row.adjusted_days for row in rows}
+        assert terms == pytest.approx(least_squares_terms(trips), rel=1e-8)
 
 
 @pytest.mark.parametrize(("chain_length", "max_local_lanes"), [(60, 1_000), (3, 0)])

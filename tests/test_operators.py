@@ -38,21 +38,22 @@ def test_the_last_of_several_loads_wins(spark):
 
 
 def test_a_missing_row_does_not_differ_from_a_null_value(spark):
-    changed = keyed.differing(table(spark, a=1, b=2, c=None), table(spark, a=1, b=None, d=4, e=None), key="k", column="v")
-    assert_same_rows(changed, [("b",), ("d",)])
+    before, after = table(spark, a=1, b=2, c=None), table(spark, a=1, b=None, d=4, e=None)
+    assert_same_rows(keyed.differing(before, after, key="k", column="v"), [("b",), ("d",)])
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_too_large_to_broadcast_equals_a_plain_join(spark, configure, how):
-    rows = frame(spark, "id bigint, k string", enumerate(["hot"] * 300 + ["a", "unknown", None]))
+def test_lookup_too_large_to_broadcast_equals_a_plain_join(spark, monkeypatch, how):
+    rows = frame(spark, "id bigint, k string", enumerate(["hot"] * 3_000 + ["a", "unknown", None]))
     entries = table(spark, hot=1, a=None, unused=3)
     assert fits_broadcast(entries)
-    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("waybill.operators.lookup.MAX_BROADCAST_BYTES", 0)
     assert not fits_broadcast(entries)
     assert_same_rows(lookup(rows, entries, "k", spread_by="id", how=how), rows.join(entries, "k", how))
 
 
-def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, configure):
+def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, configure, monkeypatch):
+    monkeypatch.setattr("waybill.operators.lookup.MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     rows = frame(spark, "id bigint, k string", enumerate(["hot"] * 3_000))

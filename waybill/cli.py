@@ -105,6 +105,12 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(preview(snapshot, tables.RAW_CARRIERS))
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the newest versions of the lake no longer need."""
+    for folder in Lake(spark, args.root).expired_parts(args.keep_versions):
+        print(folder)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the dashboard's panels for a selection, and save them if a folder is given."""
     view = dashboard(Lake(spark, args.root), _selection(args))
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command("inspect", _inspect, lake)
+    command("expired", _expired, lake).add_argument("--keep-versions", type=int, required=True)
     command("dashboard", _dashboard, lake, selection, out)
     command("export", _export, lake, selection).add_argument("out")
     query = command("query", _query, out)

@@ -12,6 +12,6 @@ from pyspark.sql import SparkSession
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Return the actions' results in order. A failure is raised only after all of them have ended."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,17 +1,19 @@
 """Independent SQL statements of what the ready-made queries return.
 
 They lie in the ``sql`` folder beside each ``queries`` module and are written for DuckDB, over views
-named like the feed's tables. The tests compare each query with its statement.
+named like the feed's tables; ``{package/name}`` includes another file. The tests compare each query
+with its statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 
 def crosscheck_sql(package: str, query: str) -> str:
     """The complete statement for ``waybill.<package>.queries.<query>``."""
-    return over_layers(_read(package, query).replace("{headline_measures}", _read("plans", "headline_measures")))
+    return over_layers(_read(package, query))
 
 
 def over_layers(statement: str) -> str:
@@ -20,4 +22,5 @@ def over_layers(statement: str) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return (files("waybill") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (files("waybill") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z]+)/([a-z_]+)\}", lambda included: _read(*included.groups()), text)

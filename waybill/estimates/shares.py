@@ -13,12 +13,12 @@ from waybill.sources.scratch import materialize
 def weight_quantiles(gold: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Each carrier's median, 90th and 99th weight percentile: real weights, within 1 / ``accuracy`` in rank."""
     quantiles = {"p50_kg": 0.5, "p90_kg": 0.9, "p99_kg": 0.99}
-    sketched = (
+    sketch = F.percentile_approx("weight", list(quantiles.values()), accuracy)
+    return (
         gold.where("weight IS NOT NULL")
         .groupBy("carrier_name")
-        .agg(F.count("*").alias("n_weights"), F.percentile_approx("weight", [*quantiles.values()], accuracy).alias("kg"))
+        .agg(F.count("*").alias("n_weights"), *(sketch[no].alias(name) for no, name in enumerate(quantiles)))
     )
-    return sketched.select("carrier_name", "n_weights", *(F.col("kg")[i].alias(name) for i, name in enumerate(quantiles)))
 
 
 def busy_lanes(shipments: DataFrame, one_in: int = 500) -> DataFrame:

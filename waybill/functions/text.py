@@ -6,7 +6,6 @@ import re
 import string
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def sql_literal(text: str) -> str:

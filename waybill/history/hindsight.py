@@ -1,4 +1,4 @@
-"""What was known when: past headline measures, and how late shipments become known."""
+"""What was known when: past headline measures, past estimates, and how late shipments become known."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import safe_date
 from waybill.functions.measures import kpis, summed, tallies
-from waybill.operators.keyed import latest
-from waybill.plans.gold import dated
+from waybill.functions.statuses import is_pending
+from waybill.operators.keyed import earliest, latest
+from waybill.plans.gold import dated, deliveries
 from waybill.plans.silver import cleaned
 from waybill.tables import ARRIVAL_ORDER
 
@@ -40,6 +41,24 @@ def measures_as_of(reports: DataFrame, days: Sequence[date]) -> DataFrame:
     return all_days.join(per_day, "as_of", "left").groupBy("as_of").agg(*summed()).select("as_of", *kpis())
 
 
+def estimate_accuracy(reports: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per carrier, how real deliveries compare with the first usable estimate given while they were pending."""
+    usable = cleaned(reports).where(is_pending() & F.col("delivery_date").isNotNull() & ~F.col("repaired"))
+    estimates = earliest(usable, "shipment_id").select("shipment_id", F.col("delivery_date").alias("estimate"))
+    days_late = F.datediff("delivery_date", "estimate")
+    return (
+        deliveries(gold.where("NOT repaired"))
+        .join(estimates, "shipment_id")
+        .groupBy("carrier_name")
+        .agg(
+            F.count("*").alias("n_shipments"),
+            F.avg((days_late <= 0).cast("int")).alias("on_time_share"),
+            F.avg(days_late).alias("avg_days_late"),
+            F.avg(F.abs(days_late)).alias("avg_days_off"),
+        )
+    )
+
+
 def reporting_delays(reports: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per ship date, how many days passed before its shipments were first reported."""
     shipments = (

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.history import hindsight, versions
+from waybill.plans.gold import gold_rows
 from waybill.sources.feed import Feed
 from waybill.sources.lake import Lake
 
@@ -36,3 +37,9 @@ def kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after shipping the shipments of each day became known."""
     return hindsight.reporting_delays(Feed(spark, data_dir).shipments())
+
+
+def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each carrier keeps the delivery dates that it first announces."""
+    feed = Feed(spark, data_dir)
+    return hindsight.estimate_accuracy(feed.shipments(), gold_rows(feed.shipments(), feed.carriers()))

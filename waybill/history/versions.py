@@ -69,7 +69,11 @@ def batch_balance(reports: DataFrame) -> DataFrame:
     kind = F.when(F.col("previous").isNull(), "n_new").when(_repeats_previous(), "n_resent").otherwise("n_changed")
     keyed = _with_previous_values(reports).rows().select("landed_at", kind.alias("kind"))
     keyless = reports.where("shipment_id IS NULL").select(*ARRIVAL_ORDER).distinct()
-    tagged = keyed.union(keyless.selectExpr("landed_at", "'n_keyless'")).union(reports.selectExpr("landed_at", "'n_rows'"))
-    counts = tagged.groupBy("landed_at").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in ("n_rows", *kinds)))
+    counts = (
+        keyed.union(keyless.selectExpr("landed_at", "'n_keyless'"))
+        .union(reports.selectExpr("landed_at", "'n_rows'"))
+        .groupBy("landed_at")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in ("n_rows", *kinds)))
+    )
     n_copies = F.col("n_rows") - sum(map(F.col, kinds))
     return counts.select("landed_at", "n_rows", n_copies.alias("n_copies"), *kinds)

@@ -42,7 +42,7 @@ def land_delivery(lake: Lake, delivery: Delivery, stamp: datetime) -> None:
     The stamp identifies the delivery, so that a restarted run does not land it twice.
     """
     with lake.publishing() as draft:
-        if draft.marks.get(_LAST_DELIVERY) == stamp.isoformat():
+        if has_landed(draft, stamp):
             return
         draft.create(LAYER_TABLES)
         lines = {
@@ -54,6 +54,10 @@ def land_delivery(lake: Lake, delivery: Delivery, stamp: datetime) -> None:
         draft.marks[_LAST_DELIVERY] = stamp.isoformat()
 
 
+def has_landed(snapshot: Snapshot, stamp: datetime) -> bool:
+    return snapshot.marks.get(_LAST_DELIVERY) == stamp.isoformat()
+
+
 def unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The lines whose id is not stored. A null id is never stored."""
     return lines.join(stored.select(key).distinct(), key, "left_anti")

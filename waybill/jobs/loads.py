@@ -66,7 +66,8 @@ def load_bronze_warehouses(draft: Draft, reports: DataFrame, order: Sequence[str
 
 def load_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> DataFrame:
     """Upsert the shipments that ``reports`` adds or updates, and return them. Others keep their stamps."""
-    updates = keyed.superseding(current_shipments(reports), draft.read(BRONZE_SHIPMENTS), key="shipment_id")
+    reported = draft.colocate(BRONZE_SHIPMENTS, current_shipments(reports))
+    updates = keyed.superseding(reported, draft.read(BRONZE_SHIPMENTS), key="shipment_id")
     written, _ = together(
         draft.spark,
         lambda: draft.upsert(BRONZE_SHIPMENTS, stamped(updates, stamp)),
@@ -109,8 +110,13 @@ def reload_silver_shipments(draft: Draft, stamp: datetime) -> None:
 
 def load_gold(draft: Draft) -> DataFrame:
     """Upsert the silver shipments stamped after gold's high-water mark, and return them as gold rows."""
-    mark = high_water_mark(draft.read(GOLD_SHIPMENTS))
-    return _upsert_gold(draft, above_mark(draft.read(SILVER_SHIPMENTS), mark))
+    return draft.upsert(GOLD_SHIPMENTS, _for_gold(draft, _silver_above_mark(draft)))
+
+
+def reload_gold(draft: Draft) -> None:
+    """The same upsert for when all of silver has been restamped, so that a patch would be as large as the table."""
+    newer = GOLD_SHIPMENTS.conform(_for_gold(draft, _silver_above_mark(draft)))
+    draft.replace(GOLD_SHIPMENTS, keyed.upsert(draft.read(GOLD_SHIPMENTS), newer, key="shipment_id"))
 
 
 def carry_to_gold(draft: Draft, bronze_shipments: DataFrame, stamp: datetime) -> DataFrame:
@@ -120,7 +126,7 @@ def carry_to_gold(draft: Draft, bronze_shipments: DataFrame, stamp: datetime) ->
     rows = silver_rows(bronze_shipments, draft.read(BRONZE_CARRIERS))
     written = draft.upsert(SILVER_SHIPMENTS, stamped(rows, stamp))
     # The new stamp raises the mark, so what a stopped run still owes gold has to go along now.
-    return load_gold(draft) if gold_was_behind else _upsert_gold(draft, written)
+    return load_gold(draft) if gold_was_behind else draft.upsert(GOLD_SHIPMENTS, _for_gold(draft, written))
 
 
 def check_keys(draft: Draft, *tables: Table) -> None:
@@ -153,6 +159,11 @@ def _claim_stamp(draft: Draft, stamp: datetime) -> None:
     draft.marks[_SILVER_STAMP] = stamp.isoformat()
 
 
-def _upsert_gold(draft: Draft, silver_shipments: DataFrame) -> DataFrame:
+def _silver_above_mark(draft: Draft) -> DataFrame:
+    return above_mark(draft.read(SILVER_SHIPMENTS), high_water_mark(draft.read(GOLD_SHIPMENTS)))
+
+
+def _for_gold(draft: Draft, silver_shipments: DataFrame) -> DataFrame:
+    """Add regions to the rows that bring gold level with silver, and note that it then is."""
     draft.marks[_GOLD_STAMP] = draft.marks.get(_SILVER_STAMP)
-    return draft.upsert(GOLD_SHIPMENTS, with_region(silver_shipments, draft.read(SILVER_WAREHOUSES)))
+    return with_region(silver_shipments, draft.read(SILVER_WAREHOUSES))

@@ -18,7 +18,7 @@ from waybill import tables
 from waybill.concurrency import together
 from waybill.jobs import exchange, loads
 from waybill.jobs.backfill import backfill_dimensions
-from waybill.jobs.changes import publish_changes
+from waybill.jobs.changes import gold_changes, publish_changes
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, ingest_report, land_delivery
 from waybill.jobs.inspection import preview, row_counts
@@ -44,6 +44,7 @@ from waybill.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 START_OF_JUNE = datetime(2026, 6, 1)
+_DIMENSION_CHANGES = ("old_carrier_name", "new_carrier_name", "old_region", "new_region")
 
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,13 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.GOLD_SHIPMENTS)
 
 
+def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that incremental loading has left with an outdated carrier name or region."""
+    feed = Feed(spark, data_dir)
+    rebuilt = gold_rows(feed.shipments(), feed.carriers(), feed.warehouses())
+    return gold_changes(gold_incremental_load(spark, data_dir), rebuilt).select("shipment_id", *_DIMENSION_CHANGES)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see of each layer while a run is stopped twice and restarted."""
     feed, lake = Feed(spark, data_dir), Lake.in_scratch(spark)
@@ -196,7 +204,7 @@ def dimension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     lake = _refreshed_lake(feed)
     changes = backfill_dimensions(lake, feed.incoming_carriers(), feed.incoming_warehouses(), DELIVERY_RUN)
-    return changes.select("shipment_id", "old_carrier_name", "new_carrier_name", "old_region", "new_region")
+    return changes.select("shipment_id", *_DIMENSION_CHANGES)
 
 
 def daily_summary_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:

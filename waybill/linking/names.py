@@ -50,17 +50,21 @@ def alias_clusters(spellings: DataFrame, names: DataFrame, max_edits: int = 2, m
     """
     form = F.expr(ascii_lower_sql("regexp_replace(carrier_name, '[^A-Za-z0-9]', '')"))
     spellings = materialize(spellings.select("carrier_name").dropna().distinct().withColumn("form", form), "spellings")
-    comparable = spellings.where(F.length("form") >= min_length)
-    # One spelling stands for all that share a form, so equal forms never multiply into pairs.
-    anchors = comparable.groupBy("form").agg(F.min("carrier_name").alias("anchor"))
-    equal = lookup(comparable, anchors, "form", spread_by="carrier_name").select("carrier_name", "anchor")
-    close = within_edit_distance(anchors.select("form"), anchors.select("form"), max_edits).where("left_text < right_text")
-    close = lookup(close, anchors.toDF("left_text", "left_name"), "left_text", spread_by="right_text")
-    close = lookup(close, anchors.toDF("right_text", "right_name"), "right_text", spread_by="left_text")
-    links = equal.union(close.select("left_name", "right_name")).distinct()
-
-    members = materialize(label_components(spellings, "carrier_name", links).join(names, "carrier_name", "left"), "aliases")
+    links = _links(spellings.where(F.length("form") >= min_length), max_edits)
+    clustered = label_components(spellings, "carrier_name", links)
+    members = materialize(clustered.join(names, "carrier_name", "left"), "aliases")
     totals = members.groupBy("least").agg(F.zeroifnull(F.sum("n_shipments")).alias("cluster_shipments"))
     return lookup(members, totals, "least", spread_by="carrier_name").selectExpr(
         "carrier_name", "least AS cluster_name", "size AS n_names", "cluster_shipments"
     )
+
+
+def _links(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """Enough pairs of names to connect all close ones. One name stands for all that share its form."""
+    anchors = spellings.groupBy("form").agg(F.min("carrier_name").alias("anchor"))
+    equal = lookup(spellings, anchors, "form", spread_by="carrier_name").select("carrier_name", "anchor")
+    forms = spellings.select("form")
+    close = within_edit_distance(forms, forms, max_edits).where("left_text < right_text")
+    close = lookup(close, anchors.toDF("left_text", "left_name"), "left_text", spread_by="right_text")
+    close = lookup(close, anchors.toDF("right_text", "right_name"), "right_text", spread_by="left_text")
+    return equal.union(close.select("left_name", "right_name")).distinct()

@@ -51,8 +51,8 @@ def adjusted_transit(gold: DataFrame, max_local_lanes: int = MAX_LOCAL_LANES) ->
 
 def _lanes(gold: DataFrame) -> DataFrame:
     known = deliveries(gold).dropna(subset=["carrier_name", "warehouse_id"])
-    lanes = known.groupBy("carrier_name", "warehouse_id").agg(F.count("*").alias("n"), F.sum("transit_days").alias("days"))
-    lanes = materialize(lanes, "lanes")
+    totals = F.count("*").alias("n"), F.sum("transit_days").alias("days")
+    lanes = materialize(known.groupBy("carrier_name", "warehouse_id").agg(*totals), "lanes")
     warehouses = lanes.groupBy("warehouse_id").agg((F.sum("days") / F.sum("n")).alias("warehouse_mean"))
     return lookup(lanes, warehouses, "warehouse_id", spread_by="carrier_name")
 

@@ -1,4 +1,8 @@
-"""Predicting a shipment's transit time and risk of failure from what is known when it ships."""
+"""Predicting a shipment's transit time and risk of failure from what is known when it ships.
+
+Both are ridge regressions. Shipments that agree in all features and the outcome are first merged
+into one weighted example, so that the solver's passes stop growing with the number of shipments.
+"""
 
 from __future__ import annotations
 
@@ -16,59 +20,61 @@ from waybill.functions.statuses import is_delivered, is_failed, is_pending
 from waybill.plans.gold import dated
 from waybill.sources.scratch import materialize
 
-_FEATURES = ["carrier_name", "warehouse_id", "region", "weekday", "log_weight", "unweighed"]
-_HASHED_FEATURES = 1 << 15
-# Weights beyond this range are treated as its ends, so that one in grams does not dominate.
-_PLAUSIBLE_KG = (0.5, 2_000.0)
-# The ridge penalty on the total loss. It holds back carriers and warehouses with few shipments.
+_RISK_FEATURES = ["carrier_name", "warehouse_id", "region", "weight_class", "unweighed"]
+# Weekends delay a shipment, but do not endanger it.
+_TRANSIT_FEATURES = [*_RISK_FEATURES, "weekday"]
+_HASHED_FEATURES = 1 << 14
+# A weight class is a doubling of kilograms. The last one takes everything heavier, such as weights in grams.
+_WEIGHT_CLASSES = 11
+# The penalty on the total loss. It holds back the terms of carriers and warehouses with few shipments.
 _RIDGE = 5.0
 # Transits above this quantile, such as dates a year off, are learnt as that quantile.
 _TRANSIT_CEILING = 0.99
-_FIT = {"standardization": False, "tol": 1e-4}
+_FIT = {"weightCol": "n", "standardization": False, "maxIter": 25, "tol": 1e-4}
 
 
 def predict_transit(gold: DataFrame, trained_before: date) -> DataFrame:
     """Learn from real deliveries shipped before a day, and give every other dated shipment predicted_days."""
     actual_days = F.when(is_delivered() & ~F.col("repaired"), transit_days())
-    training, others = _split(gold, actual_days, trained_before)
-    n_rows, least, ceiling = training.agg(F.count("*"), F.min("outcome"), F.percentile_approx("outcome", _TRANSIT_CEILING)).first()
+    training, others = _split(gold, _TRANSIT_FEATURES, actual_days, trained_before)
+    quantile = F.percentile("label", _TRANSIT_CEILING, frequency=F.col("n"))
+    n, least, ceiling = training.agg(F.sum("n"), F.min("label"), quantile).first()
     if least == ceiling:
-        predicted = others.withColumn("prediction", F.lit(float(least if n_rows else REPAIRED_TRANSIT_DAYS)))
+        predicted = others.withColumn("prediction", F.lit(least if n else float(REPAIRED_TRANSIT_DAYS)))
     else:
-        labelled = training.withColumn("label", F.least("outcome", F.lit(ceiling)))
-        predicted = LinearRegression(regParam=_RIDGE / n_rows, solver="l-bfgs", **_FIT).fit(labelled).transform(others)
+        capped = training.withColumn("label", F.least("label", F.lit(ceiling)))
+        predicted = LinearRegression(regParam=_RIDGE / n, solver="l-bfgs", **_FIT).fit(capped).transform(others)
     return predicted.selectExpr("shipment_id", "outcome AS actual_days", "greatest(prediction, 0) AS predicted_days")
 
 
 def predict_failure(gold: DataFrame, trained_before: date) -> DataFrame:
     """Learn from settled shipments shipped before a day, and give every other dated shipment its risk of failing."""
-    training, others = _split(gold, F.when(~is_pending(), is_failed()), trained_before)
-    n_rows, n_failed = training.agg(F.count("*"), F.count_if("outcome")).first()
-    if n_failed in (0, n_rows):
-        scored = others.withColumn("risk", F.lit((n_failed + 1) / (n_rows + 2)))
+    training, others = _split(gold, _RISK_FEATURES, F.when(~is_pending(), is_failed()), trained_before)
+    n, n_failed = training.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum(F.col("n") * F.col("label")))).first()
+    if n_failed in (0, n):
+        scored = others.withColumn("risk", F.lit((n_failed + 1) / (n + 2)))
     else:
-        labelled = training.withColumn("label", F.col("outcome").cast("double"))
-        model = LogisticRegression(regParam=_RIDGE / n_rows, **_FIT).fit(labelled)
+        model = LogisticRegression(regParam=_RIDGE / n, **_FIT).fit(training)
         scored = model.transform(others).withColumn("risk", vector_to_array("probability")[1])
     return scored.selectExpr("shipment_id", "outcome AS failed", "risk")
 
 
-def _split(gold: DataFrame, outcome: Column, trained_before: date) -> tuple[DataFrame, DataFrame]:
-    """The dated shipments with ``outcome`` and features, as (those to learn from, all others).
+def _split(gold: DataFrame, features: list[str], outcome: Column, trained_before: date) -> tuple[DataFrame, DataFrame]:
+    """The weighted examples to learn from, and all other dated shipments with their ``outcome``.
 
-    Hashing needs no vocabulary, and gives a null or unseen carrier or warehouse no effect.
+    Hashing needs no vocabulary, and copes with null and unseen carriers and warehouses.
     """
-    lightest, heaviest = map(F.lit, _PLAUSIBLE_KG)
-    weight = F.col("weight")
     described = dated(gold).withColumns(
         {
             "outcome": outcome,
             "is_training": outcome.isNotNull() & (F.col("ship_date") < trained_before),
             "weekday": F.dayname("ship_date"),
-            "log_weight": F.when(weight.isNotNull(), F.log(F.least(F.greatest(weight, lightest), heaviest))),
-            "unweighed": weight.isNull().cast("double"),
+            "weight_class": F.width_bucket(F.log2("weight"), F.lit(0), F.lit(_WEIGHT_CLASSES), _WEIGHT_CLASSES),
+            "unweighed": F.col("weight").isNull().cast("double"),
         }
     )
-    examples = materialize(described.select("shipment_id", "outcome", "is_training", *_FEATURES), "examples")
-    hashed = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
-    return hashed.where("is_training"), hashed.where("NOT is_training")
+    shipments = materialize(described.select("shipment_id", "outcome", "is_training", *features), "features")
+    label = F.col("outcome").cast("double").alias("label")
+    examples = shipments.where("is_training").groupBy(*features, label).agg(F.count("*").alias("n"))
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(materialize(examples, "examples")), hasher.transform(shipments.where("NOT is_training"))

@@ -23,7 +23,7 @@ EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """For each ``node`` of the undirected two-column ``edges``: the ``least`` node and the ``size`` of its component."""
+    """For each ``node`` of two-column, undirected edges: the ``least`` node and the ``size`` of its component."""
     edges = edges.toDF("a", "b")
     merges = []
     for pass_no in count():

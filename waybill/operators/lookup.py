@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+MAX_BROADCAST_BYTES = 10 << 20
+HOT_KEYS = 256
+SALTS = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` put it within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the size of the files behind ``rows``, as the optimizer has it, is small enough to broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, entries: DataFrame, *keys: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``entries``, which has one row per key; ``how`` is left, inner, left_semi or left_anti.
 
-    Entries of a checked size are broadcast. Larger ones are repeated under several salts, and the
-    rows of a key are dealt over those salts by their ``spread_by`` column. Adaptive execution
-    splits any partition that is still oversized.
+    Entries of a checked size are broadcast. Beyond that size both sides are shuffled, after one
+    extra pass that finds the most frequent keys. Their rows are dealt over salts by the
+    ``spread_by`` column, and only their entries are repeated under every salt.
     """
     if fits_broadcast(entries):
         return rows.join(F.broadcast(entries), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    key_hash = F.xxhash64(*keys)
+    n_salts = F.when(key_hash.isin(_most_frequent(rows, key_hash)), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts).cast("int"))
+    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
+    counts = rows.select(value.alias("value")).sample(fraction=0.01, seed=0).groupBy("value").count()
+    return [row.value for row in counts.where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS).collect()]

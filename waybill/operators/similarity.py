@@ -24,7 +24,7 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_edits: int, max_
 
     An edit inserts, deletes or substitutes one code point. ``max_block`` changes only the work done.
     """
-    left, right = (side.toDF("text").dropna().distinct().selectExpr("text", "text AS rest", "0L AS block") for side in (left, right))
+    left, right = _uncut(left), _uncut(right)
     candidates = []
     while True:
         left, right = _possible_pieces(left, max_edits), _pieces(right, max_edits)
@@ -33,11 +33,16 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_edits: int, max_
         candidates.append(roomy.join(right.selectExpr("block", "text AS right_text"), "block").drop("block"))
         if crowded.isEmpty():
             break
-        left, right = (materialize(_in_blocks(side, crowded, "left_semi").distinct(), "rests") for side in (left, right))
+        left = materialize(_in_blocks(left, crowded, "left_semi").distinct(), "crowded-texts")
+        right = materialize(_in_blocks(right, crowded, "left_semi"), "crowded-texts")
     distance = F.levenshtein("left_text", "right_text", max_edits)
     return reduce(DataFrame.union, candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
+def _uncut(texts: DataFrame) -> DataFrame:
+    return texts.toDF("text").dropna().distinct().selectExpr("text", "text AS rest", "0L AS block")
+
+
 def _pieces(texts: DataFrame, k: int) -> DataFrame:
     """The k + 1 pieces of each text."""
     numbered = texts.selectExpr("*", "length(rest) AS size", "0 AS shift", f"explode(sequence(0, {k})) AS no")

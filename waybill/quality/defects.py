@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.statuses import UNKNOWN, canonical_status
@@ -13,15 +13,8 @@ from waybill.plans.silver import with_read_dates
 from waybill.sources.scratch import materialize
 from waybill.tables import RAW_SHIPMENTS, Table
 
-DEFECTS = (
-    "bad_ship_date",
-    "bad_delivery_date",
-    "delivery_before_ship",
-    "unknown_status",
-    "bad_weight",
-    "unknown_carrier",
-    "unknown_warehouse",
-)
+VALUE_DEFECTS = ("bad_ship_date", "bad_delivery_date", "delivery_before_ship", "unknown_status", "bad_weight")
+DEFECTS = (*VALUE_DEFECTS, "unknown_carrier", "unknown_warehouse")
 
 QUARANTINE = Table("rejects.defects", {"defect": "string", **RAW_SHIPMENTS.types})
 
@@ -65,6 +58,26 @@ def defects_by_warehouse(flagged: DataFrame) -> DataFrame:
     )
 
 
+def spikes(reports: DataFrame, factor: float = 2, deviations: float = 5) -> DataFrame:
+    """The days of landing on which a value defect was far more common than on the median day.
+
+    A spike must exceed the expected rows by ``factor``, which a large feed's small drifts don't,
+    and by so many standard ``deviations``, which a small feed's bad luck doesn't.
+    """
+    days = (
+        with_value_defects(reports)
+        .groupBy(F.to_date("landed_at").alias("landed_date"))
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(defect).alias(defect) for defect in VALUE_DEFECTS))
+        .unpivot(["landed_date", "n_rows"], list(VALUE_DEFECTS), "defect", "n_defective")
+    )
+    found, expected = F.col("n_defective"), F.col("usual_share") * F.col("n_rows")
+    return (
+        days.withColumn("usual_share", F.median(found / F.col("n_rows")).over(Window.partitionBy("defect")))
+        .where((found > factor * expected) & (found > expected + deviations * F.sqrt(expected + 1)))
+        .select("landed_date", "defect", "n_rows", "n_defective", "usual_share")
+    )
+
+
 def implausible_weights(gold: DataFrame, factor: int = 16) -> DataFrame:
     """The shipments more than ``factor`` times heavier or lighter than their warehouse's exact median."""
     weighed = materialize(gold.select("shipment_id", "warehouse_id", "weight").dropna(), "weights")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.text import ascii_lower_sql
 from waybill.operators.constraints import primary_key_violations
 from waybill.plans.bronze import current_carriers, current_warehouses
 from waybill.tables import LINE_ORDER
@@ -40,6 +41,20 @@ def orphans(shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame) ->
     )
 
 
+def id_corrections(shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The unlisted ids that equal exactly one listed id once outer spaces and ASCII case are ignored."""
+    form = F.expr(ascii_lower_sql("trim(member_id)"))
+    listed = _members(carriers, warehouses).groupBy("dimension", form.alias("form"))
+    unambiguous = listed.agg(F.min("member_id").alias("listed_id"), F.max("member_id").alias("last_id"))
+    return (
+        _usage(shipments)
+        .withColumn("form", form)
+        .join(unambiguous.where("listed_id = last_id"), ["dimension", "form"])
+        .where("member_id <> listed_id")
+        .select("dimension", F.col("member_id").alias("reported_id"), "listed_id", "n_shipments")
+    )
+
+
 def drift(
     shipments: DataFrame,
     carriers: DataFrame,

@@ -55,6 +55,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(current_shipments(feed.shipments()), feed.carriers(), feed.warehouses())
 
 
+def orphan_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown carrier and warehouse ids that are only a listed id in another case or with stray spaces."""
+    feed = Feed(spark, data_dir)
+    return keys.id_corrections(current_shipments(feed.shipments()), feed.carriers(), feed.warehouses())
+
+
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers and warehouses that the next delivery adds, changes or no longer lists."""
     feed = Feed(spark, data_dir)
@@ -78,6 +84,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.defects_by_warehouse(_flagged(Feed(spark, data_dir)))
 
 
+def defect_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the source was broken, and in what way."""
+    return defects.spikes(Feed(spark, data_dir).shipments())
+
+
 def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that pass cleaning but are implausible for their warehouse, such as grams entered as kilograms."""
     return defects.implausible_weights(gold_rows(Feed(spark, data_dir).shipments()))

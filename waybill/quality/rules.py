@@ -45,10 +45,11 @@ def naming_rule_usage(shipments: DataFrame, carriers: DataFrame, rules: Rules =
     Rule 0 stands for the names that no rule matches.
     """
     named = with_shipment_counts(carriers.where("carrier_name IS NOT NULL"), shipments)
-    hits = named.select("n_shipments", F.posexplode_outer(matching_rules("carrier_name", rules)).alias("place", "rule_no"))
+    hit = F.posexplode_outer(matching_rules("carrier_name", rules)).alias("place", "rule_no")
     won = F.col("place") == 0
     usage = (
-        hits.fillna(0)
+        named.select("n_shipments", hit)
+        .fillna(0)
         .groupBy("rule_no")
         .agg(
             F.count_if(won).alias("carriers_won"),

@@ -89,7 +89,8 @@ def kpi_cube(gold: DataFrame) -> DataFrame:
     """
     month = F.trunc("ship_date", "month").alias("ship_month")
     finest = dated(gold).groupBy("region", "status", month).agg(*tallies())
-    cube = finest.cube("region", "status", "ship_month").agg((F.grouping("region") == 1).alias("all_regions"), *summed())
+    all_regions = (F.grouping("region") == 1).alias("all_regions")
+    cube = finest.cube("region", "status", "ship_month").agg(all_regions, *summed())
     return cube.select("all_regions", "region", "status", "ship_month", *kpis())
 
 

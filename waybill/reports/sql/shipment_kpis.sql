@@ -1,3 +1,3 @@
-SELECT {headline_measures}
+SELECT {plans/headline_measures}
 FROM gold
 WHERE ship_date IS NOT NULL

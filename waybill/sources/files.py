@@ -28,14 +28,23 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give the file or folder another, unused name within its folder."""
+        renamed = Location(self._spark, f"{self._path.getParent().toString()}/{name}")
+        if renamed.exists():
+            raise FileExistsError(str(renamed))
+        if not self._fs.rename(self._path, renamed._path):
+            raise OSError(f"could not rename {self} to {name}")
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def last_child(self, pattern: str) -> Location | None:
-        """The child with the greatest name among those that match the glob ``pattern``."""
-        matches = self._fs.globStatus((self / pattern)._path)
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString()) if matches else None
+    def glob(self, pattern: str, last: int | None = None) -> list[str]:
+        """The sorted paths below this folder that match ``pattern``, or only the ``last`` so many."""
+        matches = self._fs.globStatus((self / pattern)._path) or ()
+        wanted = range(len(matches))[-last:] if last else range(len(matches))
+        return [matches[index].getPath().toString() for index in wanted]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -46,11 +55,10 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all; an existing one is never replaced."""
-        unfinished = self._path.suffix(f".{uuid4().hex}.unfinished")
-        stream = self._fs.create(unfinished, False)
+        unfinished = Location(self._spark, f"{self}.{uuid4().hex}.unfinished")
+        stream = self._fs.create(unfinished._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(unfinished, self._path):
-            raise FileExistsError(str(self))
+        unfinished.rename(self._path.getName())

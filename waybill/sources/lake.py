@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -16,7 +17,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.operators import keyed
 from waybill.sources.files import Location
@@ -25,8 +25,11 @@ from waybill.tables import Table
 
 BUCKET_BYTES = 512 << 20
 MAX_BUCKETS = 1 << 16
-# Patches are folded into their table once there are this many, or once they reach its size.
+# This many patches are merged into one, or into their table if they have reached the given share of its size.
 MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.25
+
+_PART_NAME = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{12}$")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -56,10 +59,7 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; a table that was never written is empty."""
-        parts = self.parts.get(table.name, ())
-        base = self._scan(table, [part for part in parts if not part.is_patch])
-        patches = [self._scan(table, [part]) for part in parts if part.is_patch]
-        return keyed.upsert(base, *patches, key=table.key) if patches else base
+        return self._resolve(table, self.parts.get(table.name, ()))
 
     def read_appended(self, table: Table, after_version: int) -> DataFrame:
         """The rows written to an append-only table since a version, without opening older files."""
@@ -73,6 +73,11 @@ class Snapshot:
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
 
+    def _resolve(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        base = self._scan(table, [part for part in parts if not part.is_patch])
+        patches = [self._scan(table, [part]) for part in parts if part.is_patch]
+        return keyed.upsert(base, *patches, key=table.key) if patches else base
+
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return table.empty(self.spark)
@@ -131,25 +136,28 @@ class Draft(Snapshot):
         return self.read(table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole rows by key. A small change is stored as a patch and rewrites nothing."""
-        stored = self.parts.get(table.name, ())
-        if not stored:
+        """Insert or replace whole rows by key. They are stored as a patch, so the cost follows their number."""
+        if not self.parts.get(table.name):
             return self.replace(table, rows)
-        part = self._write(table, rows)
-        written = self._scan(table, [part])
-        patch_sizes = [part.size, *(older.size for older in stored if older.is_patch)]
-        base_size = sum(older.size for older in stored if not older.is_patch)
-        if len(patch_sizes) >= MAX_PATCHES or sum(patch_sizes) >= base_size:
-            untouched = self._write(table, self.read(table).join(written, table.key, "left_anti"))
-            self.parts[table.name] = tuple(kept for kept in (untouched, part) if kept.size)
-        elif part.size:
-            self.parts[table.name] = (*stored, dataclasses.replace(part, is_patch=True))
-        return written
+        patch = self._write(table, rows, is_patch=True)
+        if patch.size:
+            self.parts[table.name] += (patch,)
+            self._merge_patches(table)
+        return self._scan(table, [patch])
 
     def colocate(self, table: Table, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` like a bucketed table, so that combining the two leaves the table in place."""
         return rows.repartition(self._buckets, table.key)
 
+    def _merge_patches(self, table: Table) -> None:
+        base, *patches = self.parts[table.name]
+        if len(patches) < MAX_PATCHES:
+            return
+        if sum(patch.size for patch in patches) >= MAX_PATCH_SHARE * base.size:
+            self.replace(table, self.read(table))
+        else:
+            self.parts[table.name] = (base, self._write(table, self._resolve(table, patches), is_patch=True))
+
     def _bucket_count(self) -> int:
         """One count for all tables, which doubles as the largest of them grows and never shrinks."""
         in_use = [part.buckets for parts in self.parts.values() for part in parts if part.buckets]
@@ -162,18 +170,18 @@ class Draft(Snapshot):
     def _folder(self, table: Table) -> Location:
         return self._root / table.name.replace(".", "/")
 
-    def _write(self, table: Table, rows: DataFrame) -> Part:
+    def _write(self, table: Table, rows: DataFrame, is_patch: bool = False) -> Part:
         folder = self._folder(table) / f"v{self.version}-{uuid4().hex[:12]}"
         if not table.bucketed:
             table.conform(rows).write.parquet(str(folder))
-            return Part(str(folder), self.version, folder.size())
+            return Part(str(folder), self.version, folder.size(), None, is_patch)
         # Spark skips this shuffle when the rows derive from bucketed tables.
         writer = self.colocate(table, table.conform(rows)).write.bucketBy(self._buckets, table.key)
         if table.sort_by:
             writer = writer.sortBy(table.sort_by)
         with _catalog_name(self.spark) as name:
             writer.saveAsTable(name, format="parquet", path=str(folder))
-        return Part(str(folder), self.version, folder.size(), self._buckets)
+        return Part(str(folder), self.version, folder.size(), self._buckets, is_patch)
 
 
 class Lake:
@@ -191,12 +199,10 @@ class Lake:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the newest. Version 0 is the empty lake."""
-        file = self._manifests.last_child("*.json") if version is None else self._manifest(version)
-        if file is None or version == 0:
-            return Snapshot(self.spark, 0, {}, {})
-        manifest = json.loads(file.read_text())
-        parts = {name: tuple(Part(**part) for part in listed) for name, listed in manifest["tables"].items()}
-        return Snapshot(self.spark, manifest["version"], parts, manifest["marks"])
+        if version:
+            return self._load(str(self._manifest(version)))
+        newest = self._manifests.glob("*.json", last=1) if version is None else []
+        return self._load(newest[0]) if newest else Snapshot(self.spark, 0, {}, {})
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -219,6 +225,22 @@ class Lake:
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"version {draft.version} of {self.root} already exists") from taken
 
+    def expired_parts(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs: replaced parts, and leftovers of stopped jobs.
+
+        Removing them is up to the storage's owner. Parts of a draft in progress are never listed.
+        """
+        kept = [self._load(manifest) for manifest in self._manifests.glob("*.json", last=max(keep_versions, 1))]
+        needed = {part.path for snapshot in kept for parts in snapshot.parts.values() for part in parts}
+        newest = kept[-1].version if kept else 0
+        found = ((path, _PART_NAME.search(path)) for path in self.root.glob("*/*/v*"))
+        return [path for path, name in found if name and int(name["version"]) <= newest and path not in needed]
+
+    def _load(self, manifest_path: str) -> Snapshot:
+        manifest = json.loads(Location(self.spark, manifest_path).read_text())
+        parts = {name: tuple(Part(**part) for part in listed) for name, listed in manifest["tables"].items()}
+        return Snapshot(self.spark, manifest["version"], parts, manifest["marks"])
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:012d}.json"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from datetime import datetime
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -11,19 +12,31 @@ from pyspark.sql import functions as F
 
 from waybill.concurrency import together
 from waybill.plans.bronze import landed_before, landed_from
+from waybill.sources.files import Location
 
 
 def replay(rows_by_folder: Mapping[str, DataFrame], instalments: int = 3) -> Iterator[int]:
-    """Land every row, unchanged, in its folder: one equal period of landed_at at a time, yielding after each."""
+    """Land every row, unchanged, in its folder: one equal period of landed_at at a time, yielding after each.
+
+    All periods are written at once, under names that Spark treats as hidden, and then revealed in turn.
+    """
     times = reduce(DataFrame.union, (rows.select("landed_at") for rows in rows_by_folder.values()))
+    spark, periods = times.sparkSession, _equal_periods(times, instalments)
+    writes = (
+        partial(landed_before(landed_from(rows, start), end).write.parquet, f"{folder}/_period-{no}")
+        for folder, rows in rows_by_folder.items()
+        for no, (start, end) in enumerate(periods)
+    )
+    together(spark, *writes)
+    for no in range(len(periods)):
+        for folder in rows_by_folder:
+            Location(spark, f"{folder}/_period-{no}").rename(f"period-{no}")
+        yield no
+
+
+def _equal_periods(times: DataFrame, count: int) -> list[tuple[datetime, datetime | None]]:
     first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
     if first is None:
-        return
-    starts = sorted({first + (last - first) * no // instalments for no in range(instalments)})
-    for no, (start, end) in enumerate(pairwise([*starts, None])):
-        landings = (
-            partial(landed_before(landed_from(rows, start), end).write.parquet, folder, mode="append")
-            for folder, rows in rows_by_folder.items()
-        )
-        together(times.sparkSession, *landings)
-        yield no
+        return []
+    starts = sorted({first + (last - first) * no // count for no in range(count)})
+    return list(pairwise([*starts, None]))

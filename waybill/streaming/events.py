@@ -41,9 +41,9 @@ def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
     moves = status_moves(reports).rows().withColumnRenamed("landed_at", "changed_at")
     # Only a shipment's first report in the instalment needs the stored status, so this join is one to one.
     stored = draft.read(LAST_STATUSES).withColumnRenamed("to_status", "from_status")
-    firsts = moves.where("from_status IS NULL").drop("from_status").join(stored, "shipment_id", "left")
-    events = moves.where("from_status IS NOT NULL").unionByName(firsts.where("NOT from_status <=> to_status"))
-    written = draft.append(STATUS_EVENTS, events)
+    firsts = draft.colocate(LAST_STATUSES, moves.where("from_status IS NULL").drop("from_status"))
+    first_moves = firsts.join(stored, "shipment_id", "left").where("NOT from_status <=> to_status")
+    written = draft.append(STATUS_EVENTS, moves.where("from_status IS NOT NULL").unionByName(first_moves))
     draft.upsert(LAST_STATUSES, latest(written, "shipment_id", order=("changed_at", "arrival_no")))
 
 

@@ -12,8 +12,9 @@ from waybill.tables import Table
 
 
 def landed_files(spark: SparkSession, table: Table, folder: str, files_per_instalment: int = 10_000) -> DataFrame:
-    """The Parquet files that land in ``folder``, oldest first, as a stream of rows of a raw table."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_instalment).parquet(folder)
+    """The Parquet files that land in or below ``folder``, oldest first, as a stream of rows of a raw table."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_instalment)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def lake_writer(stream: DataFrame, lake: Lake, job: str, apply: Callable[[Draft, DataFrame], None]) -> DataStreamWriter:

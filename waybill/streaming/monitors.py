@@ -48,7 +48,7 @@ def region_kpi_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
     counted = draft.read(COUNTED_SHIPMENTS)
-    updates = superseding(current_shipments(reports), counted, key="shipment_id")
+    updates = superseding(draft.colocate(COUNTED_SHIPMENTS, current_shipments(reports)), counted, key="shipment_id")
     added = draft.upsert(COUNTED_SHIPMENTS, cleaned(updates))
     withdrawn = counted.join(added, "shipment_id", "left_semi")
     # Tallies are kept per warehouse, so one that is listed late takes its past shipments to its region.
