@@ -2,7 +2,46 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable
+from datetime import date
+
+_MONTHS = {name.lower(): no for names in (calendar.month_name, calendar.month_abbr) for no, name in enumerate(names)}
+
+
+def read_date(text: str) -> date | None:
+    """The date rule, by the shape of the text and without regular expressions."""
+    text = text.strip(" ")
+    for clock in ("99:99:99", "99:99"):
+        if _shape(text).endswith((f" {clock}", f"T{clock}")):
+            hour, *sixtieths = map(int, text[-len(clock) :].split(":"))
+            if hour > 23 or max(sixtieths) > 59:
+                return None
+            text = text[: -len(clock) - 1]
+            break
+    for year, month, day in _possible_parts(text):
+        if _shape(year) == "9999" and {_shape(month), _shape(day)} <= {"9", "99"}:
+            try:
+                return date(int(year), int(month), int(day))
+            except ValueError:
+                return None
+    return None
+
+
+def _shape(text: str) -> str:
+    return "".join("9" if letter in "0123456789" else letter for letter in text)
+
+
+def _possible_parts(text: str) -> Iterable[tuple[str, str, str]]:
+    for parts in (text.split("-"), text.split("/")):
+        if len(parts) == 3:
+            yield parts[0], parts[1], parts[2]
+            yield parts[2], parts[0], parts[1]
+    if len(text) == 8:
+        yield text[:4], text[4:6], text[6:]
+    name, _, rest = text.partition(" ")
+    day, _, year = rest.partition(", ")
+    yield year, str(_MONTHS.get(name.lower())), day
 
 
 def edit_distance(a: str, b: str) -> int:

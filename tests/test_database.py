@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
-from waybill.jobs.exchange import load_gold_from
+from waybill.jobs.exchange import DatabaseSilver
 from waybill.sources.database import SETTING_PREFIX, Database, embedded_database, session_database
 from waybill.tables import GOLD_SHIPMENTS, SILVER_SHIPMENTS, SILVER_WAREHOUSES
 
@@ -48,9 +48,9 @@ def test_gold_load_fetches_only_rows_above_its_own_mark(spark, database, lake):
 
     database.append(SILVER_WAREHOUSES.name, frame(spark, SILVER_WAREHOUSES, [("W1", "North", day(1))]))
     add_silver(("S1", "W1", 1), ("S2", "W1 ", 2))
-    load_gold_from(database, lake)
+    DatabaseSilver(database).load_gold(lake)
     add_silver(("at the mark", "W1", 2), ("S3", "W1", 2.001))
-    assert_same_rows(load_gold_from(database, lake).select("shipment_id"), [("S3",)])
+    assert_same_rows(DatabaseSilver(database).load_gold(lake).select("shipment_id"), [("S3",)])
     gold = lake.read(GOLD_SHIPMENTS).select("shipment_id", "region")
     assert_same_rows(gold, [("S1", "North"), ("S2", None), ("S3", "North")])
 

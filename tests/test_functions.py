@@ -1,5 +1,6 @@
 """The row-wise rules. The misspelt and corrupted values are made up for these tests."""
 
+import random
 from datetime import date, timedelta
 from fractions import Fraction
 from math import floor, inf, nan
@@ -7,6 +8,7 @@ from math import floor, inf, nan
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import read_date
 from tests.feeds import frame
 from waybill.functions.carriers import CARRIER_RULES, canonical_carrier, matching_rules
 from waybill.functions.dates import repaired_delivery, safe_date
@@ -74,6 +76,19 @@ def test_every_day_of_a_leap_year_is_read_back_from_every_form(spark, configure,
     assert evaluate(spark, safe_date("v"), expected) == expected
 
 
+def test_randomly_damaged_dates_are_read_as_plain_python_reads_them(spark):
+    rng = random.Random(0)
+
+    def damaged(text):
+        at = rng.randrange(len(text) + 1)
+        return text[:at] + rng.choice([*"0123456789-/ :,Tty\n\u0663", ""]) + text[at + rng.randrange(2) :]
+
+    texts = [damaged(text) for text in DATES[date(2026, 6, 4)] * 2_000]
+    expected = {text: read_date(text) for text in [*texts, *map(damaged, texts)]}
+    assert sum(day is not None for day in expected.values()) > 1_000
+    assert evaluate(spark, safe_date("v"), expected) == expected
+
+
 def test_canonical_names_map_to_themselves(spark):
     labels = [label for _, label in CARRIER_RULES]
     assert evaluate(spark, canonical_carrier("v"), labels) == {label: label for label in labels}

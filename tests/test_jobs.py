@@ -16,7 +16,8 @@ from waybill.jobs.refresh import RunFailed, Step, run
 from waybill.jobs.strict import REFUSED_SHIPMENTS, batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
 from waybill.operators.constraints import ConstraintViolation
-from waybill.plans.bronze import current_shipments
+from waybill.plans.bronze import current_shipments, stamped
+from waybill.plans.gold import gold_rows
 from waybill.sources.feed import Delivery, Feed
 from waybill.tables import GOLD_SHIPMENTS, RAW_SHIPMENTS
 
@@ -104,12 +105,23 @@ def test_second_delivery_replaces_whole_rows_and_shows_in_the_change_feed(loaded
     assert publish_changes(loaded).isEmpty()
 
 
+def test_three_runs_over_batches_out_of_order_equal_one_run(spark, lake, odd_feed):
+    feed = Feed(spark, odd_feed)
+    attach_raw(lake, feed, (tables.RAW_CARRIERS, tables.RAW_WAREHOUSES))
+    for share, stamp in enumerate((FIRST_RUN, SECOND_RUN, THIRD_RUN)):
+        copy_raw(lake, {RAW_SHIPMENTS: feed.shipments().where(f"pmod(arrival_no, 3) = {share}")})
+        run_on(lake, stamp)
+    at_once = stamped(gold_rows(feed.shipments(), feed.carriers(), feed.warehouses()), THIRD_RUN)
+    lake.snapshot().create_views([GOLD_SHIPMENTS])
+    assert_same_rows(spark.sql("SELECT * FROM gold_shipments"), GOLD_SHIPMENTS.conform(at_once))
+
+
 def test_run_stopped_at_every_step_in_turn_lands_its_delivery_once(lake):
     for step in Step:
         with pytest.raises(RunFailed, match="storage went away") as failure:
             run_on(lake, FIRST_RUN, SHIPMENTS, CARRIERS, WAREHOUSES, on_step=stop_at(step))
         assert failure.value.step is step
-        visible = {table for table in tables.LAYER_TABLES if lake.snapshot().written_since(table)} - set(tables.RAW)
+        visible = {table for table in tables.LAYER_TABLES if lake.snapshot().was_written(table)} - set(tables.RAW)
         assert visible == ({*tables.BRONZE, *tables.SILVER} if step is Step.GOLD else set())
     assert_same_rows(run_on(lake, FIRST_RUN, SHIPMENTS, CARRIERS, WAREHOUSES).drop("copied_at"), FIRST_GOLD)
     assert lake.read(RAW_SHIPMENTS).count() == len(SHIPMENTS)

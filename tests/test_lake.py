@@ -100,6 +100,13 @@ def test_buckets_multiply_as_a_table_grows(spark, lake, monkeypatch):
     assert_same_rows(lake.read(ITEMS), (values | {7: "new"}).items())
 
 
+def test_first_write_chooses_its_buckets_by_the_size_of_its_source(spark, lake, monkeypatch):
+    source = materialize(spark.range(2_000).selectExpr("id AS k", "sha1(string(id)) AS v"), "items")
+    monkeypatch.setattr(lake_module, "BUCKET_BYTES", 10_000)
+    assert lake.store(ITEMS, source).count() == 2_000
+    assert lake.snapshot().parts[ITEMS.name][0].buckets >= 8
+
+
 def test_union_of_bucketed_tables_is_grouped_correctly(spark, lake):
     first, second = (lake.store(ITEMS, items(spark, dict.fromkeys(range(50), text))) for text in "ab")
     grouped = first.union(second).groupBy("k").agg(F.min("v"), F.max("v"))

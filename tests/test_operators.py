@@ -14,10 +14,11 @@ from tests.feeds import day, frame
 from waybill.operators import keyed
 from waybill.operators.components import connected_components
 from waybill.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, primary_key_violations
-from waybill.operators.lookup import fits_broadcast, lookup
+from waybill.operators.lookup import lookup
 from waybill.operators.ordering import with_running_total
 from waybill.operators.quantiles import lower_medians
 from waybill.operators.similarity import within_edit_distance
+from waybill.operators.sizes import estimated_bytes
 from waybill.operators.timelines import Timelines
 
 
@@ -46,9 +47,8 @@ def test_a_missing_row_does_not_differ_from_a_null_value(spark):
 def test_lookup_too_large_to_broadcast_equals_a_plain_join(spark, monkeypatch, how):
     rows = frame(spark, "id bigint, k string", enumerate(["hot"] * 3_000 + ["a", "unknown", None]))
     entries = table(spark, hot=1, a=None, unused=3)
-    assert fits_broadcast(entries)
     monkeypatch.setattr("waybill.operators.lookup.MAX_BROADCAST_BYTES", 0)
-    assert not fits_broadcast(entries)
+    assert estimated_bytes(entries) > 0
     assert_same_rows(lookup(rows, entries, "k", spread_by="id", how=how), rows.join(entries, "k", how))
 
 

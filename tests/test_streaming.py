@@ -1,6 +1,7 @@
 """The streams under awkward splits, restarts and replays. Each instalment is read by a newly started query."""
 
 import random
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -147,3 +148,17 @@ def test_reports_wait_for_a_carrier_stream_that_lags_far_behind(spark, inbox, la
     assert_same_rows(released_after((2, day(31), "day 30", "ups"), (4, day(32), "day 31", "dpd")), settled)
     waiting.release_all(lake)
     assert_same_rows(released_after(), [*settled, ("never", None, None)])
+
+
+def test_known_carrier_lag_releases_reports_without_further_carrier_rows(spark, inbox, lake, tmp_path):
+    carriers = Inbox(spark, tmp_path / "carriers", RAW_CARRIERS)
+    carriers.land([(1, day(5), "late", "dhl")])
+
+    def released_after(*reports):
+        inbox.land(reports)
+        drain(waiting.waiting_writer(inbox.stream, carriers.stream, lake, max_carrier_lag=timedelta(days=1)))
+        return lake.read(waiting.RELEASED_REPORTS).select("arrival_no", "carrier_name")
+
+    held = report(1, 1, "S1", carrier_id="late"), report(2, 1, "S2", carrier_id="never")
+    assert_same_rows(released_after(*held, report(3, 32, "S3", carrier_id="late")), [(1, "DHL")])
+    assert_same_rows(released_after(report(4, 33, "S4", carrier_id="late")), [(1, "DHL"), (2, None)])

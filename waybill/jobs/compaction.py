@@ -44,7 +44,7 @@ def compact_raw(lake: Lake, cutoff: datetime) -> DataFrame:
     """
     with lake.publishing() as draft:
         before = draft.read(RAW_SHIPMENTS)
-        if not draft.written_since(RAW_SHIPMENTS):
+        if not draft.was_written(RAW_SHIPMENTS):
             return LAST_COMPACTION.empty(lake.spark)
         to_keep, to_archive = split_for_compaction(before, cutoff)
         kept, archived = together(

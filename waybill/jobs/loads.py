@@ -79,7 +79,7 @@ def load_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) ->
 def reload_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
     """Merge ``reports`` into bronze and restamp every shipment. Only the reports are shuffled."""
     shipments = current_shipments(reports)
-    if draft.written_since(BRONZE_SHIPMENTS):
+    if draft.was_written(BRONZE_SHIPMENTS):
         stored = draft.read(BRONZE_SHIPMENTS).drop("copied_at")
         shipments = current_shipments(stored.unionByName(draft.colocate(BRONZE_SHIPMENTS, shipments)))
     together(

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from waybill.jobs.backfill import backfill_dimensions
 from waybill.jobs.changes import gold_changes, publish_changes
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, ingest_report, land_delivery
-from waybill.jobs.inspection import preview, row_counts
+from waybill.jobs.inspection import CARRIER_PREVIEW, preview, row_counts
 from waybill.jobs.refresh import RunFailed, Step, refresh_silver, run
 from waybill.jobs.strict import batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
@@ -167,26 +168,29 @@ def refresh_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in each raw, bronze and silver table after a run. Five raw carrier rows go to the log."""
-    snapshot = _refreshed_lake(Feed(spark, data_dir)).snapshot()
-    log.info("preview of %s: %s", tables.RAW_CARRIERS.name, preview(snapshot, tables.RAW_CARRIERS).collect())
-    return row_counts(snapshot)
+    """The rows in each raw, bronze and silver table after a run. Five raw carriers are stored as a preview."""
+    lake = _refreshed_lake(Feed(spark, data_dir))
+    audited = lake.snapshot()
+    lake.store(CARRIER_PREVIEW, preview(audited, tables.RAW_CARRIERS))
+    return row_counts(audited)
 
 
 def database_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table of the session's database, read back after appending the delivered shipments."""
+    """A new raw table in the session's database, read back after appending the delivered shipments."""
     with session_database(spark) as database:
-        exchange.append_delivery(database, Feed(spark, data_dir).incoming_shipments())
-        return materialize(exchange.read_deliveries(database), "database-raw")
+        table = _new_database_table("raw_shipments")
+        exchange.append_delivery(database, Feed(spark, data_dir).incoming_shipments(), table)
+        return materialize(exchange.read_deliveries(database, table), "database-raw")
 
 
 def database_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows loaded from the session's database, once it holds silver, above a mark at the start of June."""
+    """The gold rows loaded, above a mark at the start of June, from new silver tables in the session's database."""
     lake = Lake.in_scratch(spark)
     _store_silver_as_landed(lake, Feed(spark, data_dir))
     with session_database(spark) as database:
-        exchange.export_silver(lake.snapshot(), database)
-        return exchange.load_gold_from(database, lake, START_OF_JUNE)
+        silver = exchange.DatabaseSilver(database, _new_database_table("shipments"), _new_database_table("warehouses"))
+        silver.fill_from(lake.snapshot())
+        return silver.load_gold(lake, START_OF_JUNE)
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +257,10 @@ def _store_silver_as_landed(lake: Lake, feed: Feed, known_before: datetime | Non
         )
 
 
+def _new_database_table(purpose: str) -> str:
+    return f"waybill_{uuid4().hex[:8]}_{purpose}"
+
+
 def _interrupt(start_run: Callable[..., DataFrame], at: Step) -> None:
     def stop(step: Step) -> None:
         if step is at:

@@ -54,7 +54,7 @@ def _standardised(features: DataFrame) -> tuple[Column, int]:
 def _fit(points: DataFrame, n_groups: int) -> KMeansModel:
     """Iterate until no centre moves. A group can end up empty, in which case another start is tried."""
     for seed in _SEEDS:
-        model = KMeans(k=n_groups, seed=seed, maxIter=1_000, tol=1e-9).fit(points)
+        model = KMeans(k=n_groups, seed=seed, initSteps=n_groups, maxIter=1_000, tol=1e-9).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_groups:
             return model
     raise RuntimeError(f"found no {n_groups} non-empty groups in {len(_SEEDS)} starts")

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.sizes import estimated_bytes
+
 MAX_BROADCAST_BYTES = 10 << 20
 HOT_KEYS = 256
 SALTS = 256
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows``, as the optimizer has it, is small enough to broadcast."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_BROADCAST_BYTES
-
-
 def lookup(rows: DataFrame, entries: DataFrame, *keys: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``entries``, which has one row per key; ``how`` is left, inner, left_semi or left_anti.
 
@@ -22,7 +19,7 @@ def lookup(rows: DataFrame, entries: DataFrame, *keys: str, spread_by: str, how:
     extra pass that finds the most frequent keys. Their rows are dealt over salts by the
     ``spread_by`` column, and only their entries are repeated under every salt.
     """
-    if fits_broadcast(entries):
+    if estimated_bytes(entries) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), list(keys), how)
     key_hash = F.xxhash64(*keys)
     n_salts = F.when(key_hash.isin(_most_frequent(rows, key_hash)), SALTS).otherwise(1)

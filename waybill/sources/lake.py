@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import keyed
+from waybill.operators.sizes import largest_source_bytes
 from waybill.sources.files import Location
 from waybill.sources.scratch import new_folder
 from waybill.tables import Table
@@ -65,8 +66,8 @@ class Snapshot:
         """The rows written to an append-only table since a version, without opening older files."""
         return self._scan(table, [part for part in self.parts.get(table.name, ()) if part.version > after_version])
 
-    def written_since(self, table: Table, version: int = 0) -> bool:
-        return any(part.version > version for part in self.parts.get(table.name, ()))
+    def was_written(self, table: Table, after_version: int = 0) -> bool:
+        return any(part.version > after_version for part in self.parts.get(table.name, ()))
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Offer tables to SQL users; ``gold.shipments`` becomes the view ``gold_shipments``."""
@@ -110,7 +111,8 @@ class Draft(Snapshot):
         self.published = published
         self._root = root
         self._bucketed_scans = published._bucketed_scans
-        self._buckets = self._bucket_count()
+        buckets_in_use = (part.buckets for parts in self.parts.values() for part in parts if part.buckets)
+        self._buckets = max(buckets_in_use, default=self.spark.sparkContext.defaultParallelism)
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that don't exist yet, empty."""
@@ -137,7 +139,7 @@ class Draft(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows by key. They are stored as a patch, so the cost follows their number."""
-        if not self.parts.get(table.name):
+        if not self.was_written(table):
             return self.replace(table, rows)
         patch = self._write(table, rows, is_patch=True)
         if patch.size:
@@ -146,7 +148,13 @@ class Draft(Snapshot):
         return self._scan(table, [patch])
 
     def colocate(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Partition ``rows`` like a bucketed table, so that combining the two leaves the table in place."""
+        """Partition ``rows`` like a bucketed table, so that combining the two leaves the table in place.
+
+        All tables share one bucket count, which doubles as the data grows and never shrinks.
+        """
+        size = max(largest_source_bytes(rows), sum(part.size for part in self.parts.get(table.name, ())))
+        while self._buckets * BUCKET_BYTES < size and self._buckets * 2 <= MAX_BUCKETS:
+            self._buckets *= 2
         return rows.repartition(self._buckets, table.key)
 
     def _merge_patches(self, table: Table) -> None:
@@ -158,15 +166,6 @@ class Draft(Snapshot):
         else:
             self.parts[table.name] = (base, self._write(table, self._resolve(table, patches), is_patch=True))
 
-    def _bucket_count(self) -> int:
-        """One count for all tables, which doubles as the largest of them grows and never shrinks."""
-        in_use = [part.buckets for parts in self.parts.values() for part in parts if part.buckets]
-        buckets = max(in_use, default=self.spark.sparkContext.defaultParallelism)
-        largest = max((sum(part.size for part in parts) for parts in self.parts.values()), default=0)
-        while buckets * BUCKET_BYTES < largest and buckets * 2 <= MAX_BUCKETS:
-            buckets *= 2
-        return buckets
-
     def _folder(self, table: Table) -> Location:
         return self._root / table.name.replace(".", "/")
 

@@ -7,6 +7,7 @@ after every instalment, and returns what the job stored in a new lake.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -58,9 +59,9 @@ def stream_await_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments, carriers = new_folder(spark, "landing"), new_folder(spark, "landing")
     for _ in replay({shipments: feed.shipments(), carriers: feed.carriers()}):
         streams = landed_files(spark, RAW_SHIPMENTS, shipments), landed_files(spark, RAW_CARRIERS, carriers)
-        drain(waiting.waiting_writer(*streams, lake))
+        drain(waiting.waiting_writer(*streams, lake, max_carrier_lag=timedelta(0)))
     waiting.release_all(lake)
-    return lake.read(waiting.RELEASED_REPORTS)
+    return lake.read(waiting.RELEASED_REPORTS).drop("landed_at")
 
 
 def _replayed(feed: Feed, writer: Callable[[DataFrame, Lake], DataStreamWriter], *dimensions: Table) -> Lake:

@@ -44,7 +44,7 @@ def _load_instalment(draft: Draft, reports: DataFrame) -> None:
 
 def _refresh_dimensions(draft: Draft) -> None:
     loaded = draft.marks.get(_DIMENSIONS_LOADED, 0)
-    if not (draft.written_since(RAW_CARRIERS, loaded) or draft.written_since(RAW_WAREHOUSES, loaded)):
+    if not (draft.was_written(RAW_CARRIERS, loaded) or draft.was_written(RAW_WAREHOUSES, loaded)):
         return
     stamp = _next_stamp(draft)
 
@@ -57,7 +57,7 @@ def _refresh_dimensions(draft: Draft) -> None:
         loads.load_silver_warehouses(draft, draft.read(BRONZE_WAREHOUSES), stamp)
 
     together(draft.spark, load_carriers, load_warehouses)
-    if draft.written_since(BRONZE_SHIPMENTS):
+    if draft.was_written(BRONZE_SHIPMENTS):
         loads.carry_to_gold(draft, shipments_of_changed_dimensions(draft), stamp)
     draft.marks[_DIMENSIONS_LOADED] = draft.version
 

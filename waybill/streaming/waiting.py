@@ -1,13 +1,14 @@
 """Holding shipment reports that land before their carrier, until it lands too or patience runs out.
 
 The two streams are each in landed_at order but may advance at different speeds. So time is told by
-the carrier stream alone: a report is settled only once that stream has moved past the moment that
+the carrier stream: a report is settled only once that stream has moved past the moment that
 decides it.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +25,23 @@ from waybill.tables import RAW_CARRIERS, RECEIPT, Table
 
 PATIENCE = timedelta(days=30)
 
-_IDS = {"shipment_id": "string", "carrier_id": "string"}
 FIRST_CARRIER_ROWS = Table("streams.first_carrier_rows", RAW_CARRIERS.types, key="carrier_id")
-HELD_REPORTS = Table("streams.held_reports", RECEIPT | _IDS)
+HELD_REPORTS = Table("streams.held_reports", {**RECEIPT, "shipment_id": "string", "carrier_id": "string"})
 RELEASED_REPORTS = Table(
-    "feeds.released_reports", {"arrival_no": "bigint", **_IDS, "resolved_at": "timestamp_ntz", "carrier_name": "string"}
+    "feeds.released_reports", {**HELD_REPORTS.types, "resolved_at": "timestamp_ntz", "carrier_name": "string"}
 )
 
 
-def waiting_writer(reports: DataFrame, carriers: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append each report that had to wait to ``RELEASED_REPORTS``, with its carrier if that came in time."""
+def waiting_writer(
+    reports: DataFrame, carriers: DataFrame, lake: Lake, max_carrier_lag: timedelta | None = None
+) -> DataStreamWriter:
+    """Append each report that had to wait to ``RELEASED_REPORTS``, with its carrier if that came in time.
+
+    Carrier rows are rare. If they are known to trail the reports by at most ``max_carrier_lag``,
+    the reports move time on as well, and nothing waits for the next carrier row to be settled.
+    """
     both = HELD_REPORTS.conform(reports).dropna().unionByName(carriers, allowMissingColumns=True)
-    return lake_writer(both, lake, "waiting", _match_instalment)
+    return lake_writer(both, lake, "waiting", partial(_match_instalment, max_carrier_lag=max_carrier_lag))
 
 
 def release_all(lake: Lake) -> None:
@@ -44,13 +50,16 @@ def release_all(lake: Lake) -> None:
         _settle(draft, draft.read(HELD_REPORTS), F.lit(True))
 
 
-def _match_instalment(draft: Draft, both: DataFrame) -> None:
+def _match_instalment(draft: Draft, both: DataFrame, max_carrier_lag: timedelta | None) -> None:
     carriers = RAW_CARRIERS.conform(both.where("shipment_id IS NULL"))
     reports = HELD_REPORTS.conform(both.where("shipment_id IS NOT NULL"))
     first_rows = earliest(draft.read(FIRST_CARRIER_ROWS).union(carriers), "carrier_id")
+    carrier_time = F.when(F.col("shipment_id").isNull(), F.col("landed_at"))
+    if max_carrier_lag is not None:
+        carrier_time = carrier_time.otherwise(F.col("landed_at") - max_carrier_lag)
     now, _ = together(
         draft.spark,
-        lambda: advance_clock(draft, "waiting", carriers),
+        lambda: advance_clock(draft, "waiting", both.withColumn("landed_at", carrier_time)),
         lambda: draft.replace(FIRST_CARRIER_ROWS, first_rows),
     )
     is_decided = F.least("carrier_landed_at", F.col("landed_at") + PATIENCE) < now
@@ -75,8 +84,9 @@ def _settle(draft: Draft, reports: DataFrame, is_decided: Column) -> None:
             "carrier_name": F.when(in_time, F.col("carrier_name")),
         }
     )
-    # A copy of a released report may follow in a later instalment.
-    released = released.join(draft.read(RELEASED_REPORTS), "arrival_no", "left_anti")
+    # A copy of a released report may follow in a later instalment, with the same landed_at.
+    recent = draft.read(RELEASED_REPORTS).where(F.col("landed_at") >= reports.agg(F.min("landed_at")).scalar())
+    released = released.join(recent, "arrival_no", "left_anti")
     together(
         draft.spark,
         lambda: draft.append(RELEASED_REPORTS, released),
