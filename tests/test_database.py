@@ -1,5 +1,8 @@
 """JDBC reads and writes, against an embedded database that only this process sees."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -26,6 +29,16 @@ def test_append_keeps_earlier_rows_and_a_parallel_read_finds_each_once(spark, da
     assert_same_rows(database.read("lines", split_by="n", above=1), ROWS[-1:] * 2)
 
 
+def test_times_keep_their_value_on_a_machine_outside_utc(spark, database, request):
+    zones = spark._jvm.java.util.TimeZone
+    request.addfinalizer(partial(zones.setDefault, zones.getDefault()))
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    times = [day(8) + timedelta(hours=2, microseconds=n) for n in (-1, 0, 1)]
+    database.append("times", frame(spark, "moment timestamp_ntz", zip([*times, None])))
+    assert_same_rows(database.read("times", split_by="moment"), zip([*times, None]))
+    assert_same_rows(database.read("times", split_by="moment", above=times[1]), zip(times[2:]))
+
+
 def test_task_that_commits_twice_does_not_duplicate_rows(spark, database, monkeypatch):
     write, retried = Database._write, []
 

@@ -16,7 +16,7 @@ from waybill.jobs.ingest import attach_raw, copy_raw
 from waybill.sources.feed import Feed
 from waybill.sources.files import Location
 from waybill.streaming import events, landing, monitors, queries, waiting
-from waybill.streaming.instalments import drain, landed_files
+from waybill.streaming.instalments import landed_files
 from waybill.streaming.refresh import refresh_writer
 from waybill.tables import GOLD_SHIPMENTS, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WAREHOUSES
 
@@ -43,7 +43,7 @@ def inbox(spark, tmp_path):
 def stream(inbox, lake, writer, *instalments):
     for rows in instalments:
         inbox.land(rows)
-        drain(writer(inbox.stream, lake))
+        writer(inbox.stream, lake).drain()
 
 
 def shuffled_instalments():
@@ -82,7 +82,7 @@ def test_refresh_reloads_only_the_shipments_of_changed_dimensions(spark, inbox,
     before = lake.read(GOLD_SHIPMENTS)
     renames = frame(spark, RAW_CARRIERS, [(3, day(2), "C1", "DHL Two"), (4, day(2), "C2", "dpd")])
     copy_raw(lake, {RAW_CARRIERS: renames, RAW_WAREHOUSES: frame(spark, RAW_WAREHOUSES, [(1, day(2), "W2", "West")])})
-    drain(refresh_writer(inbox.stream, lake))
+    refresh_writer(inbox.stream, lake).drain()
     rewritten = lake.read(GOLD_SHIPMENTS).subtract(before).select("shipment_id", "carrier_name", "region")
     assert_same_rows(rewritten, [("S2", "DPD", None), ("S3", "DHL", "West")])
 
@@ -136,7 +136,7 @@ def test_reports_wait_for_a_carrier_stream_that_lags_far_behind(spark, inbox, la
 
     def released_after(*carrier_rows):
         carriers.land(carrier_rows)
-        drain(waiting.waiting_writer(inbox.stream, carriers.stream, lake))
+        waiting.waiting_writer(inbox.stream, carriers.stream, lake).drain()
         return lake.read(waiting.RELEASED_REPORTS).select("carrier_id", "resolved_at", "carrier_name")
 
     ids = ["on time", "day 30", "day 31", "never"]
@@ -156,7 +156,7 @@ def test_known_carrier_lag_releases_reports_without_further_carrier_rows(spark,
 
     def released_after(*reports):
         inbox.land(reports)
-        drain(waiting.waiting_writer(inbox.stream, carriers.stream, lake, max_carrier_lag=timedelta(days=1)))
+        waiting.waiting_writer(inbox.stream, carriers.stream, lake, max_carrier_lag=timedelta(days=1)).drain()
         return lake.read(waiting.RELEASED_REPORTS).select("arrival_no", "carrier_name")
 
     held = report(1, 1, "S1", carrier_id="late"), report(2, 1, "S2", carrier_id="never")

@@ -27,7 +27,7 @@ from waybill.sources.feed import Feed
 from waybill.sources.lake import ConcurrentWriteError, Lake
 from waybill.sources.synthetic import synthetic_delivery
 from waybill.streaming import events, landing, monitors
-from waybill.streaming.instalments import drain, landed_files
+from waybill.streaming.instalments import landed_files
 from waybill.streaming.refresh import refresh_writer
 
 log = logging.getLogger("waybill")
@@ -93,9 +93,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the raw shipment files in a folder, until they are done or at intervals for good."""
     writer = STREAMS[args.job](landed_files(spark, tables.RAW_SHIPMENTS, args.folder), Lake(spark, args.root))
     if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+        writer.start(processingTime=args.every).awaitTermination()
     else:
-        drain(writer)
+        writer.drain()
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.concurrency import together
@@ -30,28 +30,23 @@ KPI_CUBE = Table(
 
 
 def filter_choices(gold: DataFrame, today: date) -> DataFrame:
-    """What the filters offer, in one pass: every region, every status, and the first and last ship date."""
-    # An extra row keeps the date bounds in the result when gold is empty.
-    rows = gold.select("region", "status", "ship_date", F.lit(True).alias("is_shipment"))
-    rows = rows.unionByName(gold.sparkSession.sql("SELECT false AS is_shipment"), allowMissingColumns=True)
-    groups = rows.groupingSets([["region"], ["status"], []], "region", "status").agg(
-        F.when(F.grouping("region") == 0, "region").when(F.grouping("status") == 0, "status").alias("filter_name"),
-        F.max("is_shipment").alias("has_shipments"),
-        F.coalesce(F.min("ship_date"), F.lit(today - FALLBACK_PERIOD)).cast("string").alias("first_day"),
-        F.coalesce(F.max("ship_date"), F.lit(today)).cast("string").alias("last_day"),
+    """What the filters offer: every region, every status, and the first and last ship date.
+
+    One pass reduces gold to its pairs of region and status. There are no more regions than
+    warehouses, so the choices of each filter fit into one list.
+    """
+    pairs = gold.groupBy("region", "status").agg(F.min("ship_date").alias("first"), F.max("ship_date").alias("last"))
+    bounds = F.coalesce(F.min("first"), F.lit(today - FALLBACK_PERIOD)), F.coalesce(F.max("last"), F.lit(today))
+    lists = pairs.agg(
+        # The struct keeps a null region in the set, and array_sort puts it last.
+        F.array_sort(F.collect_set(F.struct("region"))["region"]).alias("region"),
+        F.array_sort(F.collect_set("status")).alias("status"),
+        F.array(*bounds).cast("array<string>").alias("ship_date"),
     )
-    is_dates, value = F.col("filter_name").isNull(), F.coalesce("region", "status")
-    place = F.row_number().over(Window.partitionBy("filter_name").orderBy(value.asc_nulls_last()))
-    values = F.when(is_dates, F.array("first_day", "last_day")).otherwise(F.array(value))
     return (
-        groups.where(is_dates | F.col("has_shipments"))
-        .withColumn("place", place)
-        .select("filter_name", "place", F.posexplode(values).alias("offset", "option_value"))
-        .select(
-            F.coalesce("filter_name", F.lit("ship_date")).alias("filter_name"),
-            (F.col("place") + F.col("offset")).alias("sort_no"),
-            "option_value",
-        )
+        lists.unpivot([], lists.columns, "filter_name", "choices")
+        .select("filter_name", F.posexplode("choices").alias("position", "option_value"))
+        .selectExpr("filter_name", "position + 1 AS sort_no", "option_value")
     )
 
 

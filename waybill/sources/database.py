@@ -10,14 +10,15 @@ from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import runs_in_one_process
+from waybill.sources.files import Location
+from waybill.sources.scratch import new_folder, runs_in_one_process
 
 SETTING_PREFIX = "spark.waybill.database."
 _WRITE_ATTEMPTS = 3
-_DERBY_DROPPED = "08006"
+_DERBY_SHUT_DOWN = "08006"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,7 @@ class Database:
         wanted = "1 = 1" if above is None else f"{column} > {_literal(above)}"
         low, high = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {wanted}").first()
         ranges = _ranges(column, low, high, self.connections)
-        predicates = [f"{wanted} AND ({within})" for within in ranges]
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
+        return self._scan(table, [f"{wanted} AND ({within})" for within in ranges])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` exactly once and all together, creating the table if it is absent.
@@ -75,14 +75,18 @@ class Database:
             self._execute(f"DROP TABLE {staging}")
 
     def _options(self) -> dict[str, str]:
-        batching = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": str(self.connections)}
-        return {"preferTimestampNTZ": "true", **batching, **self.properties}
+        defaults = {"fetchsize": "10000", "numPartitions": str(self.connections)}
+        return {**defaults, **self.properties, "preferTimestampNTZ": "false"}
 
     def _write(self, table: str, rows: DataFrame, mode: str = "append") -> None:
-        rows.write.jdbc(self.url, table, mode=mode, properties=self._options())
+        _to_jdbc_times(rows).write.jdbc(self.url, table, mode=mode, properties=self._options())
 
     def _query(self, sql: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=self._options())
+        return self._scan(f"({sql}) answer")
+
+    def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        rows = self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options())
+        return _from_jdbc_times(rows)
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
@@ -112,32 +116,52 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     }
     if url := settings.pop("url", None):
         yield Database(spark, url, settings)
-    elif runs_in_one_process(spark):
+    else:
         with embedded_database(spark) as database:
             yield database
-    else:
-        raise RuntimeError(f"executors cannot see an embedded database; set {SETTING_PREFIX}url")
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A new in-memory Derby database, which ships with Spark. It opens no port: only this process sees it."""
+    """A new Derby database that only this process sees: in the working folder if that is local, else in memory."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"executors cannot see an embedded database; set {SETTING_PREFIX}url")
+    scheme, _, folder = str(Location(spark, new_folder(spark, "database"))).partition(":")
+    url = f"jdbc:derby:{folder}" if scheme == "file" else f"jdbc:derby:memory:{uuid4().hex}"
     java = spark._jvm.java
-    # Derby would otherwise leave a log file in the working directory.
+    # Derby would otherwise leave a log file in the current directory.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:waybill_{uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)
     finally:
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")
         except Py4JJavaError as outcome:
-            # Derby reports a successful drop as an exception.
-            if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
+            # Derby reports a successful shutdown as an exception.
+            if outcome.java_exception.getSQLState() != _DERBY_SHUT_DOWN:
                 raise
 
 
+def _to_jdbc_times(rows: DataFrame) -> DataFrame:
+    """JDBC passes a time without zone as the instant at which the JVM's clock shows it."""
+    zone = _jvm_zone(rows.sparkSession)
+    times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
+    return rows.withColumns({name: F.concat(name, F.lit(f" {zone}")).cast("timestamp_ltz") for name in times})
+
+
+def _from_jdbc_times(rows: DataFrame) -> DataFrame:
+    def on_jvm_clock(name: str) -> Column:
+        in_utc = f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_micros(`{name}`) / 1000000.0)"
+        return F.convert_timezone(F.lit("UTC"), F.lit(_jvm_zone(rows.sparkSession)), F.expr(in_utc))
+
+    return rows.withColumns({name: on_jvm_clock(name) for name, kind in rows.dtypes if kind == "timestamp"})
+
+
+def _jvm_zone(spark: SparkSession) -> str:
+    return spark._jvm.java.time.ZoneId.systemDefault().toString()
+
+
 def _literal(value: int | datetime) -> str:
     return f"{{ts '{value.isoformat(sep=' ')}'}}" if isinstance(value, datetime) else str(int(value))
 

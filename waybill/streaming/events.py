@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.concurrency import together
 from waybill.functions.statuses import PENDING, canonical_status
@@ -16,7 +15,7 @@ from waybill.operators.timelines import Timelines
 from waybill.sources.lake import Draft, Lake
 from waybill.sources.scratch import materialize
 from waybill.streaming.clock import advance_clock
-from waybill.streaming.instalments import lake_writer
+from waybill.streaming.instalments import LakeWriter
 from waybill.tables import RECEIPT, Table
 
 SILENCE_ALLOWED = timedelta(hours=168)
@@ -32,9 +31,9 @@ OVERDUE_ALERTS = Table("feeds.overdue_alerts", {**_REPORT, "pending_at": "timest
 OPEN_DEADLINES = Table("streams.open_deadlines", {**RECEIPT, "shipment_id": "string"})
 
 
-def status_event_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def status_event_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Append a ``STATUS_EVENTS`` row for each shipment's first report and each change of its canonical status."""
-    return lake_writer(reports, lake, "status_events", _emit_status_events)
+    return LakeWriter(reports, lake, "status_events", _emit_status_events)
 
 
 def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
@@ -47,9 +46,9 @@ def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
     draft.upsert(LAST_STATUSES, latest(written, "shipment_id", order=("changed_at", "arrival_no")))
 
 
-def overdue_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def overdue_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Append an ``OVERDUE_ALERTS`` row when a pending report is followed by a week of silence on its shipment."""
-    return lake_writer(reports, lake, "overdue", _raise_alerts)
+    return LakeWriter(reports, lake, "overdue", _raise_alerts)
 
 
 def _raise_alerts(draft: Draft, reports: DataFrame) -> None:

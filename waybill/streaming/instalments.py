@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from waybill.sources.lake import Draft, Lake
 from waybill.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def landed_files(spark: SparkSession, table: Table, folder: str, files_per_instalment: int = 10_000) -> DataFrame:
     """The Parquet files that land in or below ``folder``, oldest first, as a stream of rows of a raw table."""
@@ -17,27 +20,49 @@ def landed_files(spark: SparkSession, table: Table, folder: str, files_per_insta
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def lake_writer(stream: DataFrame, lake: Lake, job: str, apply: Callable[[Draft, DataFrame], None]) -> DataStreamWriter:
-    """A writer that publishes one version of the lake per instalment; the caller adds a trigger and starts it.
+@dataclass(frozen=True)
+class LakeWriter:
+    """A streaming job that publishes one version of a lake per instalment, and keeps its checkpoint there.
 
     Spark replays an instalment after a stop between publishing it and checkpointing it. Each version
     therefore records its instalment, and a replay changes nothing.
+
+    ``state_partitions`` is for a stream that aggregates. It is run in update mode, with so many
+    state stores instead of one per shuffle partition of the session.
     """
 
-    def publish(rows: DataFrame, instalment_no: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark, instalment = f"{job}.last_instalment", f"{stream_id}/{instalment_no}"
-        with lake.publishing() as draft:
-            if draft.marks.get(mark) == instalment:
-                # A stateful operator upstream commits its state only when its rows are consumed.
-                rows.write.save(format="noop", mode="append")
-                return
-            apply(draft, rows)
-            draft.marks[mark] = instalment
+    stream: DataFrame
+    lake: Lake
+    job: str
+    apply: Callable[[Draft, DataFrame], None]
+    state_partitions: int | None = None
 
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", str(lake.root / f"_streams/{job}"))
+    def start(self, **trigger) -> StreamingQuery:
+        """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
+        checkpoint = str(self.lake.root / f"_streams/{self.job}")
+        writer = self.stream.writeStream.foreachBatch(self._publish).trigger(**trigger)
+        if self.state_partitions is None:
+            return writer.start(checkpointLocation=checkpoint)
+        # A query copies the session's settings when it starts.
+        settings = self.stream.sparkSession.conf
+        session_partitions = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start(checkpointLocation=checkpoint, outputMode="update")
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, session_partitions)
 
+    def drain(self) -> None:
+        """Process all files that have landed and were not finished before, then stop."""
+        self.start(availableNow=True).awaitTermination()
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process all files that have landed and were not finished before, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def _publish(self, rows: DataFrame, instalment_no: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark, instalment = f"{self.job}.last_instalment", f"{stream_id}/{instalment_no}"
+        with self.lake.publishing() as draft:
+            if draft.marks.get(mark) != instalment:
+                self.apply(draft, rows)
+                draft.marks[mark] = instalment
+            elif self.state_partitions is not None:
+                # An aggregation commits its state only when its rows are consumed.
+                rows.write.save(format="noop", mode="append")

@@ -6,20 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.concurrency import together
 from waybill.plans.bronze import landed_from
 from waybill.sources.lake import Draft, Lake, Snapshot
-from waybill.streaming.instalments import lake_writer
+from waybill.streaming.instalments import LakeWriter
 from waybill.tables import KEYLESS_SHIPMENTS, RAW_SHIPMENTS, Table
 
 _ROUTES = {RAW_SHIPMENTS: "shipment_id IS NOT NULL", KEYLESS_SHIPMENTS: "shipment_id IS NULL"}
 
 
-def landing_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def landing_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Append each arrival number once: to raw shipments, or to the reject table if the row has no id."""
-    return lake_writer(reports, lake, "landing", _land_instalment)
+    return LakeWriter(reports, lake, "landing", _land_instalment)
 
 
 def _land_instalment(draft: Draft, reports: DataFrame) -> None:

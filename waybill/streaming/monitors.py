@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.functions.measures import KPIS, TALLIES, kpis, summed
 from waybill.operators.keyed import superseding
@@ -14,7 +13,7 @@ from waybill.plans.gold import dated
 from waybill.plans.silver import cleaned
 from waybill.quality.defects import with_value_defects
 from waybill.sources.lake import Draft, Lake
-from waybill.streaming.instalments import lake_writer
+from waybill.streaming.instalments import LakeWriter
 from waybill.tables import RAW_WAREHOUSES, RECEIPT, SILVER_SHIPMENTS, Table
 
 _COUNTED = ("shipment_id", "warehouse_id", "ship_date", "delivery_date", "status", "weight")
@@ -41,9 +40,9 @@ DEFECT_WINDOWS = Table(
 )
 
 
-def region_kpi_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def region_kpi_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Keep ``REGION_KPIS`` current from reports in any order, with regions from the lake's raw warehouses."""
-    return lake_writer(reports, lake, "region_kpis", _revise_region_kpis)
+    return LakeWriter(reports, lake, "region_kpis", _revise_region_kpis)
 
 
 def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
@@ -58,7 +57,7 @@ def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
     draft.replace(REGION_KPIS, located.groupBy("region").agg(*summed()).select("region", *kpis()))
 
 
-def defect_window_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def defect_window_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Keep ``DEFECT_WINDOWS`` current: defect counts over 48 hours of landed_at, starting every midnight.
 
     The state is one small row per day, so there is no watermark, and no row is ever too late to count.
@@ -66,8 +65,8 @@ def defect_window_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
     counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in _DEFECT_COUNTS.items())
     windows = with_value_defects(reports).groupBy(F.window("landed_at", "48 hours", "24 hours")).agg(*counts)
     revised = DEFECT_WINDOWS.conform(windows.withColumn("window_start", F.col("window.start")))
-    return lake_writer(revised, lake, "defect_windows", _store_windows).outputMode("update")
+    return LakeWriter(revised, lake, "defect_windows", _store_windows, state_partitions=2)
 
 
 def _store_windows(draft: Draft, revised: DataFrame) -> None:
-    draft.upsert(DEFECT_WINDOWS, revised.repartition("window_start"))
+    draft.upsert(DEFECT_WINDOWS, revised)

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.jobs.ingest import attach_raw
 from waybill.sources.feed import Feed
@@ -18,7 +17,7 @@ from waybill.sources.lake import Lake
 from waybill.sources.replay import replay
 from waybill.sources.scratch import new_folder
 from waybill.streaming import events, landing, monitors, waiting
-from waybill.streaming.instalments import drain, landed_files
+from waybill.streaming.instalments import LakeWriter, landed_files
 from waybill.streaming.refresh import refresh_writer
 from waybill.tables import GOLD_SHIPMENTS, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WAREHOUSES, Table
 
@@ -59,14 +58,14 @@ def stream_await_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments, carriers = new_folder(spark, "landing"), new_folder(spark, "landing")
     for _ in replay({shipments: feed.shipments(), carriers: feed.carriers()}):
         streams = landed_files(spark, RAW_SHIPMENTS, shipments), landed_files(spark, RAW_CARRIERS, carriers)
-        drain(waiting.waiting_writer(*streams, lake, max_carrier_lag=timedelta(0)))
+        waiting.waiting_writer(*streams, lake, max_carrier_lag=timedelta(0)).drain()
     waiting.release_all(lake)
     return lake.read(waiting.RELEASED_REPORTS).drop("landed_at")
 
 
-def _replayed(feed: Feed, writer: Callable[[DataFrame, Lake], DataStreamWriter], *dimensions: Table) -> Lake:
+def _replayed(feed: Feed, writer: Callable[[DataFrame, Lake], LakeWriter], *dimensions: Table) -> Lake:
     lake, folder = Lake.in_scratch(feed.spark), new_folder(feed.spark, "landing")
     attach_raw(lake, feed, dimensions)
     for _ in replay({folder: feed.shipments()}):
-        drain(writer(landed_files(feed.spark, RAW_SHIPMENTS, folder), lake))
+        writer(landed_files(feed.spark, RAW_SHIPMENTS, folder), lake).drain()
     return lake

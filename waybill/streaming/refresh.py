@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.concurrency import together
 from waybill.jobs import loads
 from waybill.jobs.backfill import shipments_of_changed_dimensions
 from waybill.sources.lake import Draft, Lake
-from waybill.streaming.instalments import lake_writer
+from waybill.streaming.instalments import LakeWriter
 from waybill.tables import (
     BRONZE_CARRIERS,
     BRONZE_SHIPMENTS,
@@ -24,7 +23,7 @@ from waybill.tables import (
 _DIMENSIONS_LOADED = "refresh.dimensions_loaded"
 
 
-def refresh_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
+def refresh_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Upsert a stream of shipment reports, in any order, into all three layers.
 
     Carriers and warehouses come from the lake's raw tables. Changes to them are taken up now, as no
@@ -33,7 +32,7 @@ def refresh_writer(reports: DataFrame, lake: Lake) -> DataStreamWriter:
     with lake.publishing() as draft:
         draft.create(LAYER_TABLES)
         _refresh_dimensions(draft)
-    return lake_writer(reports, lake, "refresh", _load_instalment)
+    return LakeWriter(reports, lake, "refresh", _load_instalment)
 
 
 def _load_instalment(draft: Draft, reports: DataFrame) -> None:

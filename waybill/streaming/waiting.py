@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.concurrency import together
 from waybill.functions.carriers import canonical_carrier
@@ -20,7 +19,7 @@ from waybill.operators.keyed import earliest
 from waybill.operators.lookup import lookup
 from waybill.sources.lake import Draft, Lake
 from waybill.streaming.clock import advance_clock
-from waybill.streaming.instalments import lake_writer
+from waybill.streaming.instalments import LakeWriter
 from waybill.tables import RAW_CARRIERS, RECEIPT, Table
 
 PATIENCE = timedelta(days=30)
@@ -34,14 +33,14 @@ RELEASED_REPORTS = Table(
 
 def waiting_writer(
     reports: DataFrame, carriers: DataFrame, lake: Lake, max_carrier_lag: timedelta | None = None
-) -> DataStreamWriter:
+) -> LakeWriter:
     """Append each report that had to wait to ``RELEASED_REPORTS``, with its carrier if that came in time.
 
     Carrier rows are rare. If they are known to trail the reports by at most ``max_carrier_lag``,
     the reports move time on as well, and nothing waits for the next carrier row to be settled.
     """
     both = HELD_REPORTS.conform(reports).dropna().unionByName(carriers, allowMissingColumns=True)
-    return lake_writer(both, lake, "waiting", partial(_match_instalment, max_carrier_lag=max_carrier_lag))
+    return LakeWriter(both, lake, "waiting", partial(_match_instalment, max_carrier_lag=max_carrier_lag))
 
 
 def release_all(lake: Lake) -> None:
