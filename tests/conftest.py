@@ -74,6 +74,11 @@ def odd_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
     return feeds.write_feed(tmp_path_factory.mktemp("odd"), feeds.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return feeds.write_feed(tmp_path_factory.mktemp("skewed"), feeds.skewed_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
     return feeds.write_feed(tmp_path_factory.mktemp("empty"), {})
@@ -81,5 +86,5 @@ def empty_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def feed(request: pytest.FixtureRequest) -> str:
-    """The folder of the feed that a test is parametrised with: small, medium, large, odd or empty."""
+    """The folder of the feed that a test is parametrised with: small, medium, large, odd, skewed or empty."""
     return request.getfixturevalue(f"{request.param}_feed")

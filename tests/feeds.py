@@ -134,3 +134,16 @@ def odd_tables() -> dict[Table, list]:
         tables.INCOMING_CARRIERS: delivered([carrier() for _ in range(50)], 1_000),
         tables.INCOMING_WAREHOUSES: delivered([warehouse() for _ in range(30)], 1 << 36),
     }
+
+
+def skewed_tables() -> dict[Table, list]:
+    """The odd feed, swamped by one shipment that lands mostly in one batch and by the copies of one report."""
+    rng = random.Random(9)
+    odd = odd_tables()
+    reports = [row for row in odd[tables.RAW_SHIPMENTS] if len(row[8] or "") < 100]
+    stuck = [
+        (-(1 << 41) - no, rng.choice([day(9), day(9), rng.choice(reports)[1]]), "SHP-STUCK", *row[3:])
+        for no, row in enumerate(rng.choices(reports[:3], k=10_000) + rng.choices(reports, k=20_000))
+    ]
+    copies = [(-(1 << 42), day(70), "SHP-COPIED", "ORD-1", "C-UNLISTED", "W1", "2026-05-01", None, "PENDING", 1.5)]
+    return odd | {tables.RAW_SHIPMENTS: odd[tables.RAW_SHIPMENTS] + stuck + copies * 20_000}

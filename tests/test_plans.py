@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from waybill.estimates import queries as estimates
 from waybill.jobs.changes import gold_changes
 from waybill.operators.constraints import primary_key_violations
 from waybill.plans.gold import gold_rows
@@ -13,7 +14,7 @@ from waybill.quality import queries as quality
 from waybill.reports import queries as reports
 from waybill.reports.dashboard import dashboard
 from waybill.sources.feed import Feed
-from waybill.tables import GOLD_SHIPMENTS
+from waybill.tables import GOLD_SHIPMENTS, SHIPMENT_VALUES
 
 JIT_METHOD_LIMIT = 8_000
 
@@ -41,10 +42,17 @@ def test_gold_rows_take_one_shuffle_with_a_map_side_limit_and_no_python(plan, go
     assert "Python" not in text
 
 
-def test_report_reads_only_the_columns_it_needs(spark, plan, small_feed):
-    schemas = "".join(re.findall("ReadSchema: .*", plan(reports.carrier_performance(spark, small_feed), "formatted")))
-    assert "ship_date" in schemas
-    assert not any(column in schemas for column in ("order_id", "warehouse_id", "status", "weight"))
+@pytest.mark.parametrize(
+    ("query", "values"),
+    [
+        (reports.carrier_performance, {"carrier_id", "ship_date", "delivery_date"}),
+        (reports.filter_options, {"warehouse_id", "ship_date", "status"}),
+        (estimates.approx_weight_quantiles, {"carrier_id", "weight"}),
+    ],
+)
+def test_report_reads_only_the_values_it_needs(spark, plan, small_feed, query, values):
+    schemas = "".join(re.findall("ReadSchema: .*", plan(query(spark, small_feed), "formatted")))
+    assert {column for column in SHIPMENT_VALUES if column in schemas} == values
 
 
 def test_search_drops_other_shipments_before_the_shuffle(spark, plan, small_feed):

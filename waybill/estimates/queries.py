@@ -14,7 +14,7 @@ from waybill.sources.lake import Lake
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders served per region, by month and overall."""
     feed = Feed(spark, data_dir)
-    return distinct.orders_served(gold_rows(feed.shipments(), warehouses=feed.warehouses()))
+    return distinct.orders_served(gold_rows(feed.shipments(), warehouses=feed.warehouses(), without=["delivery_date"]))
 
 
 def approx_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the heavy end of shipment weights per carrier."""
     feed = Feed(spark, data_dir)
-    return shares.weight_quantiles(gold_rows(feed.shipments(), feed.carriers()))
+    return shares.weight_quantiles(gold_rows(feed.shipments(), feed.carriers(), without=["ship_date", "delivery_date"]))
 
 
 def approx_busy_lanes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _split(gold: DataFrame, features: list[str], outcome: Column, trained_before
         {
             "outcome": outcome,
             "is_training": outcome.isNotNull() & (F.col("ship_date") < trained_before),
-            "weekday": F.dayname("ship_date"),
+            "weekday": F.weekday("ship_date").cast("string"),
             "weight_class": F.width_bucket(F.log2("weight"), F.lit(0), F.lit(_WEIGHT_CLASSES), _WEIGHT_CLASSES),
             "unweighed": F.col("weight").isNull().cast("double"),
         }

@@ -32,13 +32,15 @@ def transit_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of failure of the shipments that the model did not learn from, pending ones included."""
     feed = Feed(spark, data_dir)
-    return predict_failure(gold_rows(feed.shipments(), feed.carriers(), feed.warehouses()), TRAINED_BEFORE)
+    gold = gold_rows(feed.shipments(), feed.carriers(), feed.warehouses(), without=["delivery_date"])
+    return predict_failure(gold, TRAINED_BEFORE)
 
 
 def region_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's forecast and actual daily shipments in the first two weeks of June."""
     feed = Feed(spark, data_dir)
-    return forecast_volume(gold_rows(feed.shipments(), warehouses=feed.warehouses()), FORECAST_FROM)
+    gold = gold_rows(feed.shipments(), warehouses=feed.warehouses(), without=["delivery_date"])
+    return forecast_volume(gold, FORECAST_FROM)
 
 
 def warehouse_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ class Timelines:
 
     @classmethod
     def of(cls, reports: DataFrame, key: str, min_slice_rows: int = MIN_SLICE_ROWS) -> Timelines:
-        reports = reports.where(F.col(key).isNotNull())
         cuts = _sample_cuts(reports, key, min_slice_rows)
+        reports = reports.where(F.col(key).isNotNull())
         sliced = None
         if cuts:
             is_long = F.col(key).isin(sorted({cut[key] for cut in cuts}))
@@ -118,7 +118,7 @@ def _sample_cuts(reports: DataFrame, key: str, min_slice_rows: int) -> list[Row]
         return []
     partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(total / min_slice_rows, partitions * _SAMPLES_PER_PARTITION, _MAX_SAMPLES)
-    sample = reports.select(key, *ARRIVAL_ORDER).sample(fraction=wanted / total, seed=0).collect()
+    sample = reports.select(key, *ARRIVAL_ORDER).sample(fraction=wanted / total, seed=0).dropna().collect()
     hits = Counter(position[key] for position in sample)
     return sorted({position for position in sample if hits[position[key]] >= _SAMPLES_OF_A_LONG_KEY})
 

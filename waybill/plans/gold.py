@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,14 +34,20 @@ def above_mark(silver: DataFrame, mark: datetime) -> DataFrame:
 
 
 def gold_rows(
-    shipments: DataFrame, carriers: DataFrame | None = None, warehouses: DataFrame | None = None
+    shipments: DataFrame,
+    carriers: DataFrame | None = None,
+    warehouses: DataFrame | None = None,
+    *,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """Gold rows straight from raw tables, with one shuffle and without storing any layer.
 
-    carrier_name and region are added only if their table is given. As no load stamps these rows,
-    copied_at is the time at which the shipment's latest report landed.
+    carrier_name and region are added only if their table is given. Spark prunes unused columns by
+    itself, except for the two dates: name one in ``without`` to keep it from being read. As no load
+    stamps these rows, copied_at is the time at which the shipment's latest report landed.
     """
-    rows = cleaned(current_shipments(shipments)).withColumn("copied_at", F.col("landed_at"))
+    current = current_shipments(shipments).withColumns(dict.fromkeys(without, F.lit(None).cast("string")))
+    rows = cleaned(current).drop(*without).withColumn("copied_at", F.col("landed_at"))
     if carriers is not None:
         rows = with_carrier_name(rows, current_carriers(carriers))
     if warehouses is not None:

@@ -91,7 +91,8 @@ def defect_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that pass cleaning but are implausible for their warehouse, such as grams entered as kilograms."""
-    return defects.implausible_weights(gold_rows(Feed(spark, data_dir).shipments()))
+    gold = gold_rows(Feed(spark, data_dir).shipments(), without=["ship_date", "delivery_date"])
+    return defects.implausible_weights(gold)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

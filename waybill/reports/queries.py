@@ -31,7 +31,8 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions, statuses and range of ship dates that the dashboard's filters offer."""
     feed = Feed(spark, data_dir)
-    return dashboard.filter_choices(gold_rows(feed.shipments(), warehouses=feed.warehouses()), TODAY)
+    gold = gold_rows(feed.shipments(), warehouses=feed.warehouses(), without=["delivery_date"])
+    return dashboard.filter_choices(gold, TODAY)
 
 
 def shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +116,15 @@ def slowest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day outbound volume of every warehouse over the half year."""
     feed = Feed(spark, data_dir)
-    return operations.rolling_volume(gold_rows(feed.shipments()), feed.warehouses(), FIRST_DAY, LAST_DAY)
+    gold = gold_rows(feed.shipments(), without=["delivery_date"])
+    return operations.rolling_volume(gold, feed.warehouses(), FIRST_DAY, LAST_DAY)
 
 
 def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of pending shipments by region and age."""
     feed = Feed(spark, data_dir)
-    return operations.backlog_by_age(gold_rows(feed.shipments(), warehouses=feed.warehouses()), TODAY)
+    gold = gold_rows(feed.shipments(), warehouses=feed.warehouses(), without=["delivery_date"])
+    return operations.backlog_by_age(gold, TODAY)
 
 
 def in_transit_daily(spark: SparkSession, data_dir: str) -> DataFrame:

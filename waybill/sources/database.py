@@ -35,6 +35,11 @@ class Database:
         """Most databases refuse NaN and the infinities."""
         return self.url.startswith("jdbc:postgresql:")
 
+    def scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """Read a table with one task per SQL condition; the conditions must not overlap."""
+        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
+        return _from_jdbc_times(rows)
+
     def read(self, table: str, split_by: str, above: int | datetime | None = None) -> DataFrame:
         """Read a table in parallel ranges of the whole-number or timestamp column ``split_by``.
 
@@ -44,7 +49,7 @@ class Database:
         wanted = "1 = 1" if above is None else f"{column} > {_literal(above)}"
         low, high = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {wanted}").first()
         ranges = _ranges(column, low, high, self.connections)
-        return self._scan(table, [f"{wanted} AND ({within})" for within in ranges])
+        return self.scan(table, [f"{wanted} AND ({within})" for within in ranges])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` exactly once and all together, creating the table if it is absent.
@@ -82,11 +87,7 @@ class Database:
         _to_jdbc_times(rows).write.jdbc(self.url, table, mode=mode, properties=self._options())
 
     def _query(self, sql: str) -> DataFrame:
-        return self._scan(f"({sql}) answer")
-
-    def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options())
-        return _from_jdbc_times(rows)
+        return self.scan(f"({sql}) answer")
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
