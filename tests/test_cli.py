@@ -2,9 +2,11 @@
 
 import pytest
 
+from tests.comparing import assert_same_rows
 from waybill.cli import main
+from waybill.sources.feed import Feed
 from waybill.sources.lake import Lake
-from waybill.tables import GOLD_SHIPMENTS
+from waybill.tables import GOLD_SHIPMENTS, RAW_SHIPMENTS
 
 
 @pytest.fixture
@@ -33,6 +35,19 @@ def test_failed_run_is_reported_in_the_exit_status(waybill, tmp_path, caplog):
     assert "failed at step 'land'" in caplog.text
 
 
+def test_mistyped_root_is_an_error(waybill, tmp_path, caplog):
+    assert waybill("dashboard", tmp_path / "nowhere") == 1
+    assert "there is no lake" in caplog.text
+
+
+def test_stream_command_drains_a_folder(spark, waybill, small_feed, tmp_path):
+    reports = Feed(spark, small_feed).shipments()
+    reports.write.parquet(str(tmp_path / "inbox"))
+    assert waybill("stream", tmp_path / "lake", "landing", tmp_path / "inbox") == 0
+    landed = Lake(spark, str(tmp_path / "lake")).read(RAW_SHIPMENTS)
+    assert_same_rows(landed, reports.where("shipment_id IS NOT NULL").distinct())
+
+
 def test_ready_made_query_runs_by_name(waybill, small_feed, capsys):
     assert waybill("query", "reports.regional_summary", small_feed) == 0
     assert "warehouse_region" in capsys.readouterr().out

@@ -26,7 +26,7 @@ def test_append_keeps_earlier_rows_and_a_parallel_read_finds_each_once(spark, da
     stored = database.read("lines", split_by="n")
     assert stored.rdd.getNumPartitions() == database.connections
     assert_same_rows(stored, ROWS * 2)
-    assert_same_rows(database.read("lines", split_by="n", above=1), ROWS[-1:] * 2)
+    assert_same_rows(database.read("lines", split_by="n", above=("n", 1)), ROWS[-1:] * 2)
 
 
 def test_times_keep_their_value_on_a_machine_outside_utc(spark, database, request):
@@ -36,7 +36,7 @@ def test_times_keep_their_value_on_a_machine_outside_utc(spark, database, reques
     times = [day(8) + timedelta(hours=2, microseconds=n) for n in (-1, 0, 1)]
     database.append("times", frame(spark, "moment timestamp_ntz", zip([*times, None])))
     assert_same_rows(database.read("times", split_by="moment"), zip([*times, None]))
-    assert_same_rows(database.read("times", split_by="moment", above=times[1]), zip(times[2:]))
+    assert_same_rows(database.read("times", split_by="moment", above=("moment", times[1])), zip(times[2:]))
 
 
 def test_task_that_commits_twice_does_not_duplicate_rows(spark, database, monkeypatch):
@@ -60,10 +60,11 @@ def test_gold_load_fetches_only_rows_above_its_own_mark(spark, database, lake):
         database.append(SILVER_SHIPMENTS.name, frame(spark, SILVER_SHIPMENTS, shipments))
 
     database.append(SILVER_WAREHOUSES.name, frame(spark, SILVER_WAREHOUSES, [("W1", "North", day(1))]))
+    silver = DatabaseSilver(database, split_by="copied_at")
     add_silver(("S1", "W1", 1), ("S2", "W1 ", 2))
-    DatabaseSilver(database).load_gold(lake)
+    silver.load_gold(lake)
     add_silver(("at the mark", "W1", 2), ("S3", "W1", 2.001))
-    assert_same_rows(DatabaseSilver(database).load_gold(lake).select("shipment_id"), [("S3",)])
+    assert_same_rows(silver.load_gold(lake).select("shipment_id"), [("S3",)])
     gold = lake.read(GOLD_SHIPMENTS).select("shipment_id", "region")
     assert_same_rows(gold, [("S1", "North"), ("S2", None), ("S3", "North")])
 

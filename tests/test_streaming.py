@@ -1,5 +1,6 @@
 """The streams under awkward splits, restarts and replays. Each instalment is read by a newly started query."""
 
+import os
 import random
 from datetime import timedelta
 from itertools import count
@@ -131,6 +132,29 @@ def test_deadline_passes_only_strictly_after_it(inbox, lake):
     assert_same_rows(lake.read(events.OVERDUE_ALERTS), alerts)
 
 
+@pytest.mark.parametrize("writer", [events.status_event_writer, events.overdue_writer])
+def test_event_streams_refuse_to_go_back_in_time(inbox, lake, writer):
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        stream(inbox, lake, writer, [report(2, 2, "S1")], [report(1, 1, "S1", "DELIVERED")])
+    assert lake.snapshot().version == 1
+
+
+def test_capped_instalments_take_every_file_however_old(spark, lake, tmp_path):
+    def land(no, modified_at):
+        file = tmp_path / "inbox" / f"{no}.parquet"
+        pq.write_table(arrow_table(RAW_SHIPMENTS.types, [report(no, 1, "S1")]), file)
+        os.utime(file, (modified_at.timestamp(),) * 2)
+
+    (tmp_path / "inbox").mkdir()
+    job = landing.landing_writer(landed_files(spark, RAW_SHIPMENTS, str(tmp_path / "inbox"), max_files=1), lake)
+    land(1, day(300))
+    land(2, day(300))
+    job.drain()
+    land(3, day(1))
+    job.drain()
+    assert lake.snapshot().version == lake.read(RAW_SHIPMENTS).count() == 3
+
+
 def test_reports_wait_for_a_carrier_stream_that_lags_far_behind(spark, inbox, lake, tmp_path):
     carriers = Inbox(spark, tmp_path / "carriers", RAW_CARRIERS)
 

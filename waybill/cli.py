@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
-    except (RunFailed, StaleStampError, ConstraintViolation, ConcurrentWriteError) as failure:
+    except (RunFailed, StaleStampError, ConstraintViolation, ConcurrentWriteError, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -75,18 +75,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Accept a delivery's carrier renames and new regions, and update the shipments concerned."""
     delivery = Feed(spark, args.delivery).delivery()
-    changes = backfill_dimensions(Lake(spark, args.root), delivery.carriers, delivery.warehouses, args.stamp)
+    changes = backfill_dimensions(_existing_lake(spark, args.root), delivery.carriers, delivery.warehouses, args.stamp)
     _show(changes.groupBy("changed_columns").count())
 
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append what has really changed in gold to the change feed."""
-    _show(publish_changes(Lake(spark, args.root)).groupBy("change_type").count())
+    _show(publish_changes(_existing_lake(spark, args.root)).groupBy("change_type").count())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the superseded raw shipments that landed before a time."""
-    _show(compact_raw(Lake(spark, args.root), args.before).orderBy("landed_month"))
+    _show(compact_raw(_existing_lake(spark, args.root), args.before).orderBy("landed_month"))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,27 +100,27 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the rows of each layer's tables, and preview the raw carriers."""
-    snapshot = Lake(spark, args.root).snapshot()
+    snapshot = _existing_lake(spark, args.root).snapshot()
     _show(row_counts(snapshot, ("raw", "bronze", "silver", "gold")))
     _show(preview(snapshot, tables.RAW_CARRIERS))
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the newest versions of the lake no longer need."""
-    for folder in Lake(spark, args.root).expired_parts(args.keep_versions):
+    for folder in _existing_lake(spark, args.root).expired_parts(args.keep_versions):
         print(folder)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the dashboard's panels for a selection, and save them if a folder is given."""
-    view = dashboard(Lake(spark, args.root), _selection(args))
-    for panel in (view.save(args.out) if args.out else view):
+    view = dashboard(_existing_lake(spark, args.root), _selection(args))
+    for panel in view.save(args.out) if args.out else view:
         _show(panel)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all gold rows of a selection to a new folder."""
-    export_selection(Lake(spark, args.root).read(tables.GOLD_SHIPMENTS), _selection(args), args.out)
+    export_selection(_existing_lake(spark, args.root).read(tables.GOLD_SHIPMENTS), _selection(args), args.out)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +132,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+def _existing_lake(spark: SparkSession, root: str) -> Lake:
+    """A mistyped root would otherwise look like a lake without shipments."""
+    lake = Lake(spark, root)
+    if lake.snapshot().version == 0:
+        raise FileNotFoundError(f"there is no lake at {lake.root}")
+    return lake
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=40)
 

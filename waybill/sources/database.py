@@ -40,13 +40,13 @@ class Database:
         rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
         return _from_jdbc_times(rows)
 
-    def read(self, table: str, split_by: str, above: int | datetime | None = None) -> DataFrame:
+    def read(self, table: str, split_by: str, above: tuple[str, int | datetime] | None = None) -> DataFrame:
         """Read a table in parallel ranges of the whole-number or timestamp column ``split_by``.
 
-        With ``above``, the database sends only the rows in which that column is greater.
+        With ``above``, a column and a value, the database sends only the rows that exceed the value.
         """
         column = self._quoted(split_by)
-        wanted = "1 = 1" if above is None else f"{column} > {_literal(above)}"
+        wanted = f"{self._quoted(above[0])} > {_literal(above[1])}" if above else "1 = 1"
         low, high = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {wanted}").first()
         ranges = _ranges(column, low, high, self.connections)
         return self.scan(table, [f"{wanted} AND ({within})" for within in ranges])

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.dates import instant
 from waybill.sources.lake import Draft
 
 
-def advance_clock(draft: Draft, job: str, rows: DataFrame) -> Column:
-    """The greatest landed_at that a job has seen, ``rows`` included, as a literal."""
-    mark = f"{job}.clock"
-    before = datetime.fromisoformat(draft.marks[mark]) if mark in draft.marks else datetime.min
-    now = max(before, rows.agg(F.max("landed_at")).first()[0] or before)
-    draft.marks[mark] = now.isoformat()
-    return instant(now)
+class OutOfOrderError(ValueError):
+    """A job that depends on the order of its stream was handed rows from before the time it has reached."""
+
+
+def advance_clock(draft: Draft, stream_name: str, rows: DataFrame) -> datetime | None:
+    """Record and return the greatest landed_at that a stream has shown so far, ``rows`` included."""
+    mark = f"{stream_name}.clock"
+    reached = datetime.fromisoformat(draft.marks[mark]) if mark in draft.marks else None
+    first, last = rows.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if last is None:
+        return reached
+    if reached is not None and first < reached:
+        raise OutOfOrderError(f"{stream_name} has reached {reached}, but a row landed at {first}")
+    draft.marks[mark] = last.isoformat()
+    return last

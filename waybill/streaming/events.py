@@ -1,4 +1,8 @@
-"""Events and alerts on single shipments, from a stream of reports in arrival order."""
+"""Events and alerts on single shipments.
+
+Both jobs need their instalments in arrival order. They stop at one that goes back in time, rather
+than emit events that cannot be taken back.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.concurrency import together
+from waybill.functions.dates import instant
 from waybill.functions.statuses import PENDING, canonical_status
 from waybill.history.versions import status_moves
 from waybill.operators.keyed import latest
@@ -37,6 +42,7 @@ def status_event_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
 
 
 def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
+    advance_clock(draft, "status_events", reports)
     moves = status_moves(reports).rows().withColumnRenamed("landed_at", "changed_at")
     # Only a shipment's first report in the instalment needs the stored status, so this join is one to one.
     stored = draft.read(LAST_STATUSES).withColumnRenamed("to_status", "from_status")
@@ -57,7 +63,7 @@ def _raise_alerts(draft: Draft, reports: DataFrame) -> None:
     now, unanswered = together(
         draft.spark, lambda: advance_clock(draft, "overdue", reports), lambda: _unanswered(watched)
     )
-    is_due = F.col("due_at") < now
+    is_due = F.col("due_at") < instant(now or datetime.min)
     together(
         draft.spark,
         lambda: draft.append(OVERDUE_ALERTS, unanswered.where(is_due).withColumnRenamed("landed_at", "pending_at")),

@@ -14,10 +14,14 @@ from waybill.tables import Table
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def landed_files(spark: SparkSession, table: Table, folder: str, files_per_instalment: int = 10_000) -> DataFrame:
-    """The Parquet files that land in or below ``folder``, oldest first, as a stream of rows of a raw table."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_instalment)
-    return reader.parquet(folder, recursiveFileLookup=True)
+def landed_files(spark: SparkSession, table: Table, folder: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that land in or below ``folder``, however old, as a stream of rows of a raw table.
+
+    An instalment is all files that are waiting. ``max_files`` cuts it by file time, which mixes up
+    the rows of files written together, and so suits only the jobs that accept any order.
+    """
+    reader = spark.readStream.schema(table.ddl).options(maxFileAge="36500d", recursiveFileLookup=True)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ decides it.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill.concurrency import together
 from waybill.functions.carriers import canonical_carrier
+from waybill.functions.dates import instant
 from waybill.operators.keyed import earliest
 from waybill.operators.lookup import lookup
 from waybill.sources.lake import Draft, Lake
@@ -53,18 +54,23 @@ def _match_instalment(draft: Draft, both: DataFrame, max_carrier_lag: timedelta
     carriers = RAW_CARRIERS.conform(both.where("shipment_id IS NULL"))
     reports = HELD_REPORTS.conform(both.where("shipment_id IS NOT NULL"))
     first_rows = earliest(draft.read(FIRST_CARRIER_ROWS).union(carriers), "carrier_id")
-    carrier_time = F.when(F.col("shipment_id").isNull(), F.col("landed_at"))
-    if max_carrier_lag is not None:
-        carrier_time = carrier_time.otherwise(F.col("landed_at") - max_carrier_lag)
     now, _ = together(
         draft.spark,
-        lambda: advance_clock(draft, "waiting", both.withColumn("landed_at", carrier_time)),
+        lambda: _carrier_time(draft, carriers, reports, max_carrier_lag),
         lambda: draft.replace(FIRST_CARRIER_ROWS, first_rows),
     )
-    is_decided = F.least("carrier_landed_at", F.col("landed_at") + PATIENCE) < now
+    is_decided = F.least("carrier_landed_at", F.col("landed_at") + PATIENCE) < instant(now)
     _settle(draft, draft.read(HELD_REPORTS).union(reports), is_decided)
 
 
+def _carrier_time(draft: Draft, carriers: DataFrame, reports: DataFrame, max_lag: timedelta | None) -> datetime:
+    """The moment before which all carrier rows have been seen."""
+    now = advance_clock(draft, "waiting.carriers", carriers) or datetime.min
+    if max_lag is not None and (report_time := advance_clock(draft, "waiting.reports", reports)):
+        return max(now, report_time - max_lag)
+    return now
+
+
 def _settle(draft: Draft, reports: DataFrame, is_decided: Column) -> None:
     carriers = draft.read(FIRST_CARRIER_ROWS).select(
         "carrier_id",
