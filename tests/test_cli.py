@@ -27,6 +27,16 @@ def test_generated_delivery_reaches_the_dashboard_and_an_export(spark, waybill,
     assert spark.read.parquet(str(export)).select("status", "region").distinct().collect() == [("Pending", "North")]
 
 
+def test_attached_feed_is_loaded_and_backfilled(waybill, small_feed, tmp_path, capsys):
+    assert waybill("attach", tmp_path, small_feed) == 0
+    assert waybill("run", tmp_path, "--stamp", "2026-07-01") == 0
+    assert waybill("backfill", tmp_path, "--stamp", "2026-07-02", "--delivery", small_feed) == 0
+    assert "carrier_name" in capsys.readouterr().out
+    assert waybill("expired", tmp_path, "--keep-versions", 1) == 0
+    replaced = capsys.readouterr().out.split()
+    assert len(replaced) == 4 and all("/dim_" in folder for folder in replaced)
+
+
 def test_failed_run_is_reported_in_the_exit_status(waybill, tmp_path, caplog):
     for name in ("shipments", "carriers", "warehouses"):
         # Deliberately corrupt files, made up for the test.

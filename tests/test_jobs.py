@@ -9,10 +9,10 @@ from tests.feeds import day, frame, report
 from waybill import tables
 from waybill.jobs import loads
 from waybill.jobs.backfill import backfill_dimensions
-from waybill.jobs.changes import publish_changes
+from waybill.jobs.changes import publish_changes, stale_rows
 from waybill.jobs.compaction import ARCHIVED_SHIPMENTS, compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, land_delivery
-from waybill.jobs.refresh import RunFailed, Step, run
+from waybill.jobs.refresh import RunFailed, Step, refresh_gold, run
 from waybill.jobs.strict import REFUSED_SHIPMENTS, batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
 from waybill.operators.constraints import ConstraintViolation
@@ -138,7 +138,8 @@ def test_broken_foreign_key_publishes_nothing(lake, monkeypatch):
 def test_landing_keeps_stored_rows_and_numbers_new_ones_in_line_order(spark, lake, odd_feed):
     feed = Feed(spark, odd_feed)
     attach_raw(lake, feed)
-    land_delivery(lake, feed.delivery(), day(200))
+    for _ in range(2):
+        land_delivery(lake, feed.delivery(), day(200))
     stored = sorted(lake.read(RAW_SHIPMENTS).collect(), key=lambda row: row.arrival_no)
     n_before = feed.shipments().count()
     assert_same_rows(stored[:n_before], feed.shipments())
@@ -147,6 +148,13 @@ def test_landing_keeps_stored_rows_and_numbers_new_ones_in_line_order(spark, lak
     assert len({row.arrival_no for row in stored[n_before - 1 :]}) == len(lines) + 1
 
 
+def test_landing_closes_gaps_when_arrival_numbers_run_short(spark, lake):
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(2**63 - 3, 1, "S0")])})
+    land_delivery(lake, delivery(spark, SHIPMENTS[:2]), FIRST_RUN)
+    landed = lake.read(RAW_SHIPMENTS).select("shipment_id", "arrival_no")
+    assert_same_rows(landed, [("S0", 2**63 - 3), ("S1", 2**63 - 2), ("S2", 2**63 - 1)])
+
+
 def test_strict_run_refuses_a_batch_whole_and_goes_on(spark, lake):
     refused = [report(2, 2, "S1", "DELIVERED"), report(3, 2, "S2"), report(4, 2, None)]
     copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(1, 1, "S1"), *refused, report(5, 3, "")])})
@@ -157,12 +165,18 @@ def test_strict_run_refuses_a_batch_whole_and_goes_on(spark, lake):
     assert_same_rows(batch_ledger(lake.snapshot()), ledger)
 
 
-def test_gold_load_without_newer_silver_rows_changes_nothing(loaded):
+def test_gold_load_takes_only_rows_above_the_mark_and_the_audit_finds_the_others(loaded):
     version = loaded.snapshot().version
-    with loaded.publishing() as draft:
-        assert loads.load_gold(draft).isEmpty()
+    assert refresh_gold(loaded).isEmpty() and stale_rows(loaded.snapshot()).isEmpty()
     assert loaded.snapshot().version == version
 
+    edited = loaded.read(tables.SILVER_SHIPMENTS).replace("FedEx", "DHL")
+    with loaded.publishing() as draft:
+        draft.replace(tables.SILVER_SHIPMENTS, edited)
+        draft.upsert(tables.SILVER_SHIPMENTS, stamped(edited.where("shipment_id = 'S1'"), SECOND_RUN))
+    assert_same_rows(refresh_gold(loaded), [(*FIRST_GOLD[0][:7], "DHL", "North", SECOND_RUN)])
+    assert_same_rows(stale_rows(loaded.snapshot()).select("shipment_id", "changed_columns"), [("S2", "carrier_name")])
+
 
 def test_backfill_restamps_only_affected_rows_and_outlasts_the_next_run(spark, loaded):
     lists = delivery(spark, carriers=[("C1", "FEDEX"), ("C2", "Maersk")], warehouses=[("W1", "Moved"), ("W3", "East")])
@@ -210,3 +224,12 @@ def test_compaction_loses_no_row_and_changes_no_shipment(spark, lake, odd_feed):
     assert kept.count() < feed.shipments().count() * 0.6
     assert_same_rows(kept.union(lake.read(ARCHIVED_SHIPMENTS)), feed.shipments())
     assert_same_rows(current_shipments(kept), current_shipments(feed.shipments()))
+
+
+def test_compaction_that_would_lose_a_row_publishes_nothing(spark, lake, monkeypatch):
+    assert compact_raw(lake, day(5)).isEmpty()
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(1, 1, "S1"), report(2, 2, "S1")])})
+    monkeypatch.setattr("waybill.jobs.compaction.split_for_compaction", lambda rows, _: (rows.limit(1), rows.limit(0)))
+    with pytest.raises(ConstraintViolation):
+        compact_raw(lake, day(5))
+    assert lake.read(RAW_SHIPMENTS).count() == 2

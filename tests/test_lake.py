@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.feeds import frame
 from waybill.sources import lake as lake_module
 from waybill.sources.lake import ConcurrentWriteError, Lake
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, shared_folder
 from waybill.tables import Table
 
 ITEMS = Table("shop.items", {"k": "bigint", "v": "string"}, key="k", bucketed=True)
@@ -116,3 +117,11 @@ def test_union_of_bucketed_tables_is_grouped_correctly(spark, lake):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(5), "numbers").inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_cluster_never_falls_back_on_a_local_folder(master):
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)

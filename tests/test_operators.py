@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate, groupby, pairwise
 from statistics import median_low
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +12,12 @@ from pyspark.sql import functions as F
 from tests.brute_force import components, edit_distance
 from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
-from waybill.operators import keyed
+from waybill.operators import keyed, similarity
 from waybill.operators.components import connected_components
 from waybill.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, primary_key_violations
 from waybill.operators.lookup import lookup
 from waybill.operators.ordering import with_running_total
 from waybill.operators.quantiles import lower_medians
-from waybill.operators.similarity import within_edit_distance
 from waybill.operators.sizes import estimated_bytes
 from waybill.operators.timelines import Timelines
 
@@ -126,11 +126,28 @@ def test_components_match_brute_force(spark, edges_in_memory):
     assert_same_rows(found, [(node, min(group), len(group)) for group in components(edges) for node in group])
 
 
-@pytest.mark.parametrize(("max_edits", "max_block"), [(0, 100), (2, 100), (4, 100), (2, 20)])
-def test_edit_distance_join_matches_brute_force(spark, max_edits, max_block):
-    rng = random.Random(4)
-    texts = ["".join(rng.choices("abc\U0001f69a", k=rng.randrange(9))) + rng.choice(["", " cargo"]) for _ in range(240)]
-    left, right = texts[:150], texts[100:]
+def assert_finds_all_close_pairs(spark, left, right, max_edits, **options):
     sides = (frame(spark, "text string", zip([*side, None])) for side in (left, right))
     expected = {(a, b, distance) for a in left for b in right if (distance := edit_distance(a, b)) <= max_edits}
-    assert_same_rows(within_edit_distance(*sides, max_edits, max_block), expected)
+    assert_same_rows(similarity.within_edit_distance(*sides, max_edits, **options), expected)
+
+
+@pytest.mark.parametrize("max_edits", [0, 2, 4])
+def test_edit_distance_join_matches_brute_force(spark, max_edits):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abc\U0001f69a", k=rng.randrange(9))) + rng.choice(["", " cargo"]) for _ in range(240)]
+    assert_finds_all_close_pairs(spark, texts[:150], texts[100:], max_edits)
+
+
+def test_edit_distance_join_loses_no_pair_when_it_splits_crowded_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+
+    def mistyped(text):
+        at = rng.randrange(len(text))
+        return text[:at] + rng.choice(["", "a", "b"]) + text[at + rng.randrange(2) :]
+
+    texts = [mistyped(f"north{''.join(rng.choices('abcd', k=3))}cargo") for _ in range(150)]
+    cutting = Mock(wraps=similarity._pieces)
+    monkeypatch.setattr(similarity, "_pieces", cutting)
+    assert_finds_all_close_pairs(spark, texts, texts, 2, max_block=8)
+    assert cutting.call_count >= 3

@@ -125,7 +125,8 @@ def test_stream_survives_parted_copies_and_a_crash_after_publishing(inbox, lake,
 
 def test_deadline_passes_only_strictly_after_it(inbox, lake):
     pending = [report(1, 2, "silent"), report(2, 2, "just in time"), report(3, 2, "just too late")]
-    stream(inbox, lake, events.overdue_writer, [*pending, report(4, 9, None)], [report(5, 9, "just in time", "??")])
+    instalments = [], [*pending, report(4, 9, None)], [report(5, 9, "just in time", "??")]
+    stream(inbox, lake, events.overdue_writer, *instalments)
     assert lake.read(events.OVERDUE_ALERTS).isEmpty()
     stream(inbox, lake, events.overdue_writer, [report(6, 9 + ONE_MICROSECOND, "just too late", "DELIVERED")])
     alerts = [(1, "silent", day(2), day(9)), (3, "just too late", day(2), day(9))]

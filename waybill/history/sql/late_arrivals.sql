@@ -5,6 +5,7 @@ SELECT
     avg(first_seen - ship_date) AS avg_delay_days,
     max(first_seen - ship_date)::INTEGER AS max_delay_days
 FROM gold
-JOIN (SELECT shipment_id, min(landed_at)::DATE AS first_seen FROM raw_shipments GROUP BY shipment_id) USING (shipment_id)
+JOIN (SELECT shipment_id, min(landed_at)::DATE AS first_seen FROM raw_shipments GROUP BY shipment_id)
+    USING (shipment_id)
 WHERE ship_date IS NOT NULL
 GROUP BY ship_date

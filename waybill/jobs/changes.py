@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.lake import Lake
-from waybill.tables import GOLD_SHIPMENTS, STAMP, Table
+from waybill.plans.gold import with_region
+from waybill.sources.lake import Lake, Snapshot
+from waybill.tables import GOLD_SHIPMENTS, SILVER_SHIPMENTS, SILVER_WAREHOUSES, STAMP, Table
 
 _VALUES = {name: kind for name, kind in GOLD_SHIPMENTS.types.items() if name not in ("shipment_id", "copied_at")}
 _VERSION_COVERED = "change_feed_version"
@@ -21,6 +22,7 @@ GOLD_CHANGES = Table(
         **STAMP,
     },
 )
+DIMENSION_CHANGES = ("old_carrier_name", "new_carrier_name", "old_region", "new_region")
 
 
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -37,6 +39,12 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return GOLD_CHANGES.conform(paired.where(~F.col("changed_columns").eqNullSafe("")))
 
 
+def stale_rows(snapshot: Snapshot) -> DataFrame:
+    """The changes that a full reload would make to gold, such as regions that became known after a row was loaded."""
+    current = with_region(snapshot.read(SILVER_SHIPMENTS), snapshot.read(SILVER_WAREHOUSES))
+    return gold_changes(snapshot.read(GOLD_SHIPMENTS), current)
+
+
 def publish_changes(lake: Lake, since_version: int | None = None) -> DataFrame:
     """Append and return gold's changes since a version of the lake, by default since the last call."""
     with lake.publishing() as draft:

@@ -18,6 +18,7 @@ from waybill.tables import LAYER_TABLES, RAW, RAW_CARRIERS, RAW_SHIPMENTS, RAW_W
 _LAST_DELIVERY = "last_delivery"
 # Line numbers that span more than this are renumbered, lest their gaps use up the arrival numbers.
 _MAX_LINE_SPAN = 1 << 40
+_MAX_ARRIVAL_NO = 2**63 - 1
 _RENUMBERING_BLOCKS = 1 << 16
 
 
@@ -70,10 +71,10 @@ def receive(draft: Draft, table: Table, lines: DataFrame, stamp: datetime) -> No
     first, last, highest = bounds.select("first", "last", F.coalesce(highest_stored, F.lit(0))).first()
     if first is None:
         return
-    if last - first <= _MAX_LINE_SPAN:
+    if last - first < min(_MAX_LINE_SPAN, _MAX_ARRIVAL_NO - highest):
         placed = lines.withColumn("place", F.col("line_no") - first + 1)
     else:
-        block = F.call_function("div", F.col("line_no"), F.lit((last - first) // _RENUMBERING_BLOCKS))
+        block = F.call_function("div", F.col("line_no"), F.lit((last - first) // _RENUMBERING_BLOCKS + 1))
         placed = with_running_total(lines, "place", F.lit(1), order="line_no", block=block)
     draft.append(table, placed.withColumns({"arrival_no": F.col("place") + highest, "landed_at": instant(stamp)}))
 

@@ -8,45 +8,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import tables
-from waybill.concurrency import together
 from waybill.jobs import exchange, loads
 from waybill.jobs.backfill import backfill_dimensions
-from waybill.jobs.changes import gold_changes, publish_changes
+from waybill.jobs.changes import DIMENSION_CHANGES, publish_changes
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, ingest_report, land_delivery
 from waybill.jobs.inspection import CARRIER_PREVIEW, preview, row_counts
 from waybill.jobs.refresh import RunFailed, Step, refresh_silver, run
 from waybill.jobs.strict import batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
-from waybill.periods import DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, TODAY
-from waybill.plans.bronze import (
-    current_carriers,
-    current_shipments,
-    current_warehouses,
-    landed_before,
-    landed_from,
-)
-from waybill.plans.gold import gold_rows, with_region
+from waybill.periods import DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, START_OF_JUNE, TODAY
+from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses, landed_before, landed_from
+from waybill.plans.gold import with_region
 from waybill.plans.silver import cleaned
 from waybill.sources import synthetic
-from waybill.sources.database import session_database
+from waybill.sources.database import new_table_name, session_database
 from waybill.sources.feed import Feed
 from waybill.sources.lake import Lake, Snapshot
 from waybill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-START_OF_JUNE = datetime(2026, 6, 1)
-_DIMENSION_CHANGES = ("old_carrier_name", "new_carrier_name", "old_region", "new_region")
-
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one run over the raw tables."""
@@ -127,24 +115,6 @@ def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.SILVER_SHIPMENTS)
 
 
-def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after one load per quarter from a silver layer that stamps shipments as they land."""
-    feed, lake = Feed(spark, data_dir), Lake.in_scratch(spark)
-    for known_before in (QUARTER_RUN, None):
-        _store_silver_as_landed(lake, feed, known_before)
-        with lake.publishing() as draft:
-            draft.create([tables.GOLD_SHIPMENTS])
-            loads.load_gold(draft)
-    return lake.read(tables.GOLD_SHIPMENTS)
-
-
-def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that incremental loading has left with an outdated carrier name or region."""
-    feed = Feed(spark, data_dir)
-    rebuilt = gold_rows(feed.shipments(), feed.carriers(), feed.warehouses())
-    return gold_changes(gold_incremental_load(spark, data_dir), rebuilt).select("shipment_id", *_DIMENSION_CHANGES)
-
-
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what readers see of each layer while a run is stopped twice and restarted."""
     feed, lake = Feed(spark, data_dir), Lake.in_scratch(spark)
@@ -178,21 +148,11 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table in the session's database, read back after appending the delivered shipments."""
     with session_database(spark) as database:
-        table = _new_database_table("raw_shipments")
+        table = new_table_name("raw_shipments")
         exchange.append_delivery(database, Feed(spark, data_dir).incoming_shipments(), table)
         return materialize(exchange.read_deliveries(database, table), "database-raw")
 
 
-def database_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows loaded, above a mark at the start of June, from new silver tables in the session's database."""
-    lake = Lake.in_scratch(spark)
-    _store_silver_as_landed(lake, Feed(spark, data_dir))
-    with session_database(spark) as database:
-        silver = exchange.DatabaseSilver(database, _new_database_table("shipments"), _new_database_table("warehouses"))
-        silver.fill_from(lake.snapshot())
-        return silver.load_gold(lake, START_OF_JUNE)
-
-
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows that the run for the next delivery really inserts or changes."""
     feed = Feed(spark, data_dir)
@@ -208,7 +168,7 @@ def dimension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     lake = _refreshed_lake(feed)
     changes = backfill_dimensions(lake, feed.incoming_carriers(), feed.incoming_warehouses(), DELIVERY_RUN)
-    return changes.select("shipment_id", *_DIMENSION_CHANGES)
+    return changes.select("shipment_id", *DIMENSION_CHANGES)
 
 
 def daily_summary_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,21 +206,6 @@ def _refreshed_lake(feed: Feed, strict: bool = False) -> Lake:
     return lake
 
 
-def _store_silver_as_landed(lake: Lake, feed: Feed, known_before: datetime | None = None) -> None:
-    """Store silver with each shipment stamped at the landing of its latest report."""
-    carriers, warehouses, shipments = (landed_before(feed.read(table), known_before) for table in tables.RAW)
-    with lake.publishing() as draft:
-        together(
-            lake.spark,
-            lambda: loads.load_silver_warehouses(draft, current_warehouses(warehouses), known_before or HALF_YEAR_RUN),
-            lambda: draft.replace(tables.SILVER_SHIPMENTS, gold_rows(shipments, carriers)),
-        )
-
-
-def _new_database_table(purpose: str) -> str:
-    return f"waybill_{uuid4().hex[:8]}_{purpose}"
-
-
 def _interrupt(start_run: Callable[..., DataFrame], at: Step) -> None:
     def stop(step: Step) -> None:
         if step is at:

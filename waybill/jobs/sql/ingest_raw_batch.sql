@@ -3,7 +3,8 @@ WITH ids (table_name, id, is_offered, is_stored) AS (
     UNION ALL SELECT 'raw_carriers', carrier_id, false, true FROM raw_carriers
     UNION ALL SELECT 'raw_warehouses', warehouse_id, false, true FROM raw_warehouses
     UNION ALL SELECT 'raw_shipments', shipment_id, true, true FROM incoming_shipments
-    UNION ALL SELECT 'raw_carriers', carrier_id, true, NOT EXISTS (FROM raw_carriers r WHERE r.carrier_id = i.carrier_id)
+    UNION ALL SELECT 'raw_carriers', carrier_id, true,
+        NOT EXISTS (FROM raw_carriers r WHERE r.carrier_id = i.carrier_id)
     FROM incoming_carriers i
     UNION ALL SELECT
         'raw_warehouses', warehouse_id, true, NOT EXISTS (FROM raw_warehouses r WHERE r.warehouse_id = i.warehouse_id)

@@ -30,7 +30,9 @@ def within_edit_distance(left: DataFrame, right: DataFrame, max_edits: int, max_
         left, right = _possible_pieces(left, max_edits), _pieces(right, max_edits)
         crowded = materialize(_crowded_blocks(left, right, max_block), "crowded-blocks")
         roomy = _in_blocks(left, crowded, "left_anti").selectExpr("block", "text AS left_text")
-        candidates.append(roomy.join(right.selectExpr("block", "text AS right_text"), "block").drop("block"))
+        # Spark's size estimates ignore that each text has many pieces, so it must not choose to broadcast.
+        pieces = right.selectExpr("block", "text AS right_text").hint("merge")
+        candidates.append(roomy.join(pieces, "block").drop("block"))
         if crowded.isEmpty():
             break
         left = materialize(_in_blocks(left, crowded, "left_semi").distinct(), "crowded-texts")

@@ -16,7 +16,8 @@ spellings AS (
     WHERE carrier_name IS NOT NULL
 ),
 name_readings AS (
-    SELECT carrier_name, folded, min(rule_no) AS rule_no, coalesce(arg_min(label, rule_no), carrier_name) AS canonical_name
+    SELECT carrier_name, folded, min(rule_no) AS rule_no,
+        coalesce(arg_min(label, rule_no), carrier_name) AS canonical_name
     FROM spellings LEFT JOIN naming_rules ON contains(folded, token)
     GROUP BY carrier_name, folded
 ),
@@ -98,7 +99,8 @@ report_kinds AS (
             WHEN lag(content) OVER arrival IS NOT DISTINCT FROM content THEN 'resent'
             ELSE 'changed'
         END AS kind
-    FROM (SELECT *, (order_id, carrier_id, warehouse_id, ship_date, delivery_date, status, weight) AS content FROM timelines)
+    FROM (SELECT *, (order_id, carrier_id, warehouse_id, ship_date, delivery_date, status, weight) AS content
+        FROM timelines)
     WINDOW arrival AS (PARTITION BY shipment_id ORDER BY landed_at, arrival_no)
 ),
 status_moves AS (

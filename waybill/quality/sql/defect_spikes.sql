@@ -1,7 +1,8 @@
 WITH flags AS (
     SELECT
         landed_at::DATE AS landed_date,
-        unnest(['bad_ship_date', 'bad_delivery_date', 'delivery_before_ship', 'unknown_status', 'bad_weight']) AS defect,
+        unnest(['bad_ship_date', 'bad_delivery_date', 'delivery_before_ship', 'unknown_status',
+            'bad_weight']) AS defect,
         unnest([
             (ship_date IS NULL) <> (shipped_on IS NULL), (delivery_date IS NULL) <> (delivered_on IS NULL),
             delivered_on < shipped_on, clean_status = 'NA', (weight IS NULL) <> (clean_weight IS NULL)

@@ -1,6 +1,7 @@
 WITH layout (table_name, column_names) AS (
     VALUES
-        ('raw_shipments', ['shipment_id', 'order_id', 'carrier_id', 'warehouse_id', 'ship_date', 'delivery_date', 'status']),
+        ('raw_shipments', ['shipment_id', 'order_id', 'carrier_id', 'warehouse_id', 'ship_date',
+            'delivery_date', 'status']),
         ('raw_carriers', ['carrier_id', 'carrier_name']),
         ('raw_warehouses', ['warehouse_id', 'region'])
 ),
@@ -12,7 +13,8 @@ records (table_name, texts) AS (
 ),
 counted AS (
     SELECT *, count(*) AS n
-    FROM (SELECT table_name, unnest(column_names) AS column_name, unnest(texts) AS cell FROM records NATURAL JOIN layout)
+    FROM (SELECT table_name, unnest(column_names) AS column_name, unnest(texts) AS cell
+        FROM records NATURAL JOIN layout)
     GROUP BY ALL
 )
 SELECT
@@ -24,5 +26,6 @@ SELECT
     max(length(cell))::INTEGER AS max_length,
     first(cell ORDER BY n DESC, cell) FILTER (cell IS NOT NULL) AS top_value,
     max(n) FILTER (cell IS NOT NULL) AS top_count
-FROM (SELECT table_name, unnest(column_names) AS column_name FROM layout) LEFT JOIN counted USING (table_name, column_name)
+FROM (SELECT table_name, unnest(column_names) AS column_name FROM layout) LEFT JOIN counted
+    USING (table_name, column_name)
 GROUP BY table_name, column_name

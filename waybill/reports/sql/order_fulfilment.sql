@@ -5,7 +5,8 @@ SELECT
     min(ship_date) AS first_ship_date,
     max(delivery_date) AS last_delivery_date,
     sum(weight) AS weight_kg,
-    ['Delivered', 'Pending', 'Failed'][max(coalesce(list_position(['Delivered', 'Pending'], status), 3))] AS order_status
+    ['Delivered', 'Pending', 'Failed'][max(CASE status WHEN 'Delivered' THEN 1 WHEN 'Pending' THEN 2 ELSE 3 END)]
+        AS order_status
 FROM gold
 WHERE order_id IS NOT NULL
 GROUP BY order_id

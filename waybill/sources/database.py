@@ -144,6 +144,11 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
+def new_table_name(purpose: str) -> str:
+    """An unused name, for work that must not touch a database's real tables."""
+    return f"waybill_{uuid4().hex[:8]}_{purpose}"
+
+
 def _to_jdbc_times(rows: DataFrame) -> DataFrame:
     """JDBC passes a time without zone as the instant at which the JVM's clock shows it."""
     zone = _jvm_zone(rows.sparkSession)

@@ -14,6 +14,8 @@ from waybill.concurrency import together
 from waybill.plans.bronze import landed_before, landed_from
 from waybill.sources.files import Location
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def replay(rows_by_folder: Mapping[str, DataFrame], instalments: int = 3) -> Iterator[int]:
     """Land every row, unchanged, in its folder: one equal period of landed_at at a time, yielding after each.
@@ -21,22 +23,24 @@ def replay(rows_by_folder: Mapping[str, DataFrame], instalments: int = 3) -> Ite
     All periods are written at once, under names that Spark treats as hidden, and then revealed in turn.
     """
     times = reduce(DataFrame.union, (rows.select("landed_at") for rows in rows_by_folder.values()))
-    spark, periods = times.sparkSession, _equal_periods(times, instalments)
+    spark = times.sparkSession
+    first, last, n_rows = times.agg(F.min("landed_at"), F.max("landed_at"), F.count("*")).first()
+    if n_rows == 0:
+        return
+    starts = sorted({first + (last - first) * no // instalments for no in range(instalments)})
+    # Enough files per period for every core to read one, however few the stored table has.
+    rows_per_file = max(n_rows // (instalments * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+
+    def write(rows: DataFrame, start: datetime, end: datetime | None, path: str) -> None:
+        landed_before(landed_from(rows, start), end).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+
     writes = (
-        partial(landed_before(landed_from(rows, start), end).write.parquet, f"{folder}/_period-{no}")
+        partial(write, rows, *period, f"{folder}/_period-{no}")
         for folder, rows in rows_by_folder.items()
-        for no, (start, end) in enumerate(periods)
+        for no, period in enumerate(pairwise([*starts, None]))
     )
     together(spark, *writes)
-    for no in range(len(periods)):
+    for no in range(len(starts)):
         for folder in rows_by_folder:
             Location(spark, f"{folder}/_period-{no}").rename(f"period-{no}")
         yield no
-
-
-def _equal_periods(times: DataFrame, count: int) -> list[tuple[datetime, datetime | None]]:
-    first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
-    if first is None:
-        return []
-    starts = sorted({first + (last - first) * no // count for no in range(count)})
-    return list(pairwise([*starts, None]))

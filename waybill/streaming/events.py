@@ -6,7 +6,7 @@ than emit events that cannot be taken back.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from waybill.tables import RECEIPT, Table
 
 SILENCE_ALLOWED = timedelta(hours=168)
 
+_NEEDED = (*RECEIPT, "shipment_id", "status")
 _REPORT = {"arrival_no": "bigint", "shipment_id": "string"}
 STATUS_EVENTS = Table(
     "feeds.status_events", {**_REPORT, "changed_at": "timestamp_ntz", "from_status": "string", "to_status": "string"}
@@ -38,7 +39,7 @@ OPEN_DEADLINES = Table("streams.open_deadlines", {**RECEIPT, "shipment_id": "str
 
 def status_event_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Append a ``STATUS_EVENTS`` row for each shipment's first report and each change of its canonical status."""
-    return LakeWriter(reports, lake, "status_events", _emit_status_events)
+    return LakeWriter(reports.select(*_NEEDED), lake, "status_events", _emit_status_events)
 
 
 def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
@@ -54,7 +55,7 @@ def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
 
 def overdue_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Append an ``OVERDUE_ALERTS`` row when a pending report is followed by a week of silence on its shipment."""
-    return LakeWriter(reports, lake, "overdue", _raise_alerts)
+    return LakeWriter(reports.select(*_NEEDED), lake, "overdue", _raise_alerts)
 
 
 def _raise_alerts(draft: Draft, reports: DataFrame) -> None:

@@ -29,7 +29,8 @@ class LakeWriter:
     """A streaming job that publishes one version of a lake per instalment, and keeps its checkpoint there.
 
     Spark replays an instalment after a stop between publishing it and checkpointing it. Each version
-    therefore records its instalment, and a replay changes nothing.
+    therefore records its instalment, and a replay changes nothing. Spark does not prune the columns
+    of an instalment, so ``stream`` should have only those that ``apply`` needs.
 
     ``state_partitions`` is for a stream that aggregates. It is run in update mode, with so many
     state stores instead of one per shuffle partition of the session.

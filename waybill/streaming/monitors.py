@@ -42,7 +42,7 @@ DEFECT_WINDOWS = Table(
 
 def region_kpi_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     """Keep ``REGION_KPIS`` current from reports in any order, with regions from the lake's raw warehouses."""
-    return LakeWriter(reports, lake, "region_kpis", _revise_region_kpis)
+    return LakeWriter(reports.select(COUNTED_SHIPMENTS.columns), lake, "region_kpis", _revise_region_kpis)
 
 
 def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
