@@ -2,10 +2,13 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_same_table, duck
 from waybill.cli import main
+from waybill.crosscheck import crosscheck_sql
+from waybill.jobs.summary import read_summary
 from waybill.sources.feed import Feed
 from waybill.sources.lake import Lake
+from waybill.streaming.waiting import RELEASED_REPORTS
 from waybill.tables import GOLD_SHIPMENTS, RAW_SHIPMENTS
 
 
@@ -27,15 +30,22 @@ def test_generated_delivery_reaches_the_dashboard_and_an_export(spark, waybill,
     assert spark.read.parquet(str(export)).select("status", "region").distinct().collect() == [("Pending", "North")]
 
 
-def test_attached_feed_is_loaded_and_backfilled(waybill, small_feed, tmp_path, capsys):
+def test_attached_feed_is_loaded_backfilled_and_summarised(spark, waybill, small_feed, tmp_path, capsys):
     assert waybill("attach", tmp_path, small_feed) == 0
     assert waybill("run", tmp_path, "--stamp", "2026-07-01") == 0
+    assert waybill("summarise", tmp_path) == 0
     assert waybill("backfill", tmp_path, "--stamp", "2026-07-02", "--delivery", small_feed) == 0
     assert "carrier_name" in capsys.readouterr().out
     assert waybill("expired", tmp_path, "--keep-versions", 1) == 0
     replaced = capsys.readouterr().out.split()
     assert len(replaced) == 4 and all("/dim_" in folder for folder in replaced)
 
+    assert waybill("summarise", tmp_path) == 0
+    stored = Lake(spark, str(tmp_path)).snapshot()
+    group = ["ship_date", "region", "status"]
+    afresh = stored.read(GOLD_SHIPMENTS).groupBy(group).count()
+    assert_same_rows(read_summary(stored).select(*group, "n_shipments"), afresh)
+
 
 def test_failed_run_is_reported_in_the_exit_status(waybill, tmp_path, caplog):
     for name in ("shipments", "carriers", "warehouses"):
@@ -58,6 +68,15 @@ def test_stream_command_drains_a_folder(spark, waybill, small_feed, tmp_path):
     assert_same_rows(landed, reports.where("shipment_id IS NOT NULL").distinct())
 
 
+def test_held_reports_are_all_released_at_the_end(spark, waybill, small_feed, tmp_path):
+    feed, shipments, carriers = Feed(spark, small_feed), str(tmp_path / "shipments"), str(tmp_path / "carriers")
+    feed.shipments().write.parquet(shipments)
+    feed.carriers().write.parquet(carriers)
+    assert waybill("await-carriers", tmp_path / "lake", shipments, carriers, "--final") == 0
+    released = Lake(spark, str(tmp_path / "lake")).read(RELEASED_REPORTS).drop("landed_at")
+    assert_same_table(released.toArrow(), duck(small_feed, crosscheck_sql("streaming", "stream_await_carrier")))
+
+
 def test_ready_made_query_runs_by_name(waybill, small_feed, capsys):
     assert waybill("query", "reports.regional_summary", small_feed) == 0
     assert "warehouse_region" in capsys.readouterr().out

@@ -164,6 +164,11 @@ def test_strict_run_refuses_a_batch_whole_and_goes_on(spark, lake):
     ledger = [(day(1), 1, 0, True, 1), (day(2), 3, 1, False, 1), (day(3), 1, 0, True, 2)]
     assert_same_rows(batch_ledger(lake.snapshot()), ledger)
 
+    straggler = report(6, 2, "S3")
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [refused[0], straggler])})
+    assert run_on(lake, SECOND_RUN, strict=True).count() == 2
+    assert_same_rows(lake.read(REFUSED_SHIPMENTS), frame(spark, RAW_SHIPMENTS, [*refused, straggler]))
+
 
 def test_gold_load_takes_only_rows_above_the_mark_and_the_audit_finds_the_others(loaded):
     version = loaded.snapshot().version

@@ -72,6 +72,17 @@ def test_draft_without_changes_publishes_no_version(lake):
     assert lake.snapshot().version == 1
 
 
+def test_greatest_value_is_remembered_and_follows_appends(spark, lake):
+    found = []
+    for key in (9, 10, 2):
+        with lake.publishing() as draft:
+            found.append(draft.greatest(LOG, "k"))
+            draft.append(LOG, items(spark, {key: None}))
+    lake.store(LOG, items(spark, {3: "all that a compaction kept"}))
+    with lake.publishing() as draft:
+        assert [*found, draft.greatest(LOG, "k")] == [None, 9, 10, 10]
+
+
 def test_upserts_rewrite_the_table_only_once_their_patches_are_many_and_large(spark, lake, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_PATCHES", 3)
     rng = random.Random(5)

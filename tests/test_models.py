@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, layer_rows
 from tests.feeds import frame
 from waybill.models import queries
 from waybill.models.adjustment import adjusted_transit
+from waybill.models.forecast import forecast_volume
 from waybill.models.outcomes import predict_failure, predict_transit
 from waybill.models.segments import FEATURES, peer_groups
 from waybill.plans.gold import gold_rows
@@ -85,6 +86,14 @@ def test_volume_forecast(spark, feed, large_feed):
         assert error <= 0.35 * sum(abs(row.actual_shipments - flat[row.region]) for row in forecast)
 
 
+def test_forecast_follows_steady_growth_despite_a_peak(spark):
+    start = queries.FORECAST_FROM
+    per_monday = {week: 200 + 10 * week for week in range(-16, 2)} | {-6: 900}
+    rows = [("North", start + timedelta(weeks=week)) for week, n in per_monday.items() for _ in range(n)]
+    for row in forecast_volume(frame(spark, "region string, ship_date date", rows), start).collect():
+        assert row.forecast_shipments == pytest.approx(row.actual_shipments)
+
+
 @on_all_feeds
 def test_warehouses_lie_closest_to_their_own_segment(spark, feed):
     features = layer_rows(

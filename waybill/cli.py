@@ -19,14 +19,15 @@ from waybill.jobs.ingest import attach_raw
 from waybill.jobs.inspection import preview, row_counts
 from waybill.jobs.loads import StaleStampError
 from waybill.jobs.refresh import RunFailed, run
+from waybill.jobs.summary import summarise_gold
 from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.selection import Selection
-from waybill.reports.dashboard import dashboard, export_selection
+from waybill.reports.dashboard import KPI_CUBE, dashboard, export_selection, kpi_cube
 from waybill.session import build_session
 from waybill.sources.feed import Feed
 from waybill.sources.lake import ConcurrentWriteError, Lake
 from waybill.sources.synthetic import synthetic_delivery
-from waybill.streaming import events, landing, monitors
+from waybill.streaming import events, landing, monitors, waiting
 from waybill.streaming.instalments import landed_files
 from waybill.streaming.refresh import refresh_writer
 
@@ -84,6 +85,13 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(publish_changes(_existing_lake(spark, args.root)).groupBy("change_type").count())
 
 
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the stored daily summary and the cube of headline measures from gold."""
+    lake = _existing_lake(spark, args.root)
+    summarise_gold(lake)
+    lake.store(KPI_CUBE, kpi_cube(lake.read(tables.GOLD_SHIPMENTS)))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive the superseded raw shipments that landed before a time."""
     _show(compact_raw(_existing_lake(spark, args.root), args.before).orderBy("landed_month"))
@@ -98,6 +106,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         writer.drain()
 
 
+def _await_carriers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold the shipment reports that landed before their carrier, and release those that are settled."""
+    lake = Lake(spark, args.root)
+    reports = landed_files(spark, tables.RAW_SHIPMENTS, args.shipments)
+    waiting.waiting_writer(reports, landed_files(spark, tables.RAW_CARRIERS, args.carriers), lake).drain()
+    if args.final:
+        waiting.release_all(lake)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the rows of each layer's tables, and preview the raw carriers."""
     snapshot = _existing_lake(spark, args.root).snapshot()
@@ -190,11 +207,16 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--strict", action="store_true", help="refuse batches that hold a shipment without an id")
     command("backfill", _backfill, lake, stamp).add_argument("--delivery", required=True)
     command("changes", _changes, lake)
+    command("summarise", _summarise, lake)
     command("compact", _compact, lake).add_argument("--before", type=_moment, required=True)
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    holding = command("await-carriers", _await_carriers, lake)
+    holding.add_argument("shipments", help="the folder in which raw shipment files land")
+    holding.add_argument("carriers", help="the folder in which raw carrier files land")
+    holding.add_argument("--final", action="store_true", help="no more files will come: release all held reports")
     command("inspect", _inspect, lake)
     command("expired", _expired, lake).add_argument("--keep-versions", type=int, required=True)
     command("dashboard", _dashboard, lake, selection, out)

@@ -66,11 +66,10 @@ def unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def receive(draft: Draft, table: Table, lines: DataFrame, stamp: datetime) -> None:
     """Append lines to a raw table, with arrival numbers above all stored ones that rise with line_no."""
-    highest_stored = draft.read(table).agg(F.max("arrival_no")).scalar()
-    bounds = lines.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-    first, last, highest = bounds.select("first", "last", F.coalesce(highest_stored, F.lit(0))).first()
+    first, last = lines.agg(F.min("line_no"), F.max("line_no")).first()
     if first is None:
         return
+    highest = draft.greatest(table, "arrival_no") or 0
     if last - first < min(_MAX_LINE_SPAN, _MAX_ARRIVAL_NO - highest):
         placed = lines.withColumn("place", F.col("line_no") - first + 1)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import TALLIES
 from waybill.operators.totals import revised_tallies
 from waybill.sources.lake import Lake, Snapshot
-from waybill.tables import Table
+from waybill.tables import GOLD_SHIPMENTS, Table
 
 _GROUP = {"ship_date": "date", "region": "string", "status": "string"}
 _WEIGHT_PLACES = 15
@@ -33,6 +33,15 @@ def update_summary(lake: Lake, shipments: DataFrame) -> None:
         draft.replace(DAILY_SUMMARY, revised)
 
 
+def summarise_gold(lake: Lake) -> None:
+    """Bring the summary level with the lake's gold table, whichever jobs have changed that."""
+    snapshot = lake.snapshot()
+    contribution = F.struct(*SUMMARISED_SHIPMENTS.columns)
+    counted = snapshot.read(SUMMARISED_SHIPMENTS).select("shipment_id", contribution.alias("counted"))
+    gold = snapshot.read(GOLD_SHIPMENTS).join(counted, "shipment_id", "left")
+    update_summary(lake, gold.where(~contribution.eqNullSafe(F.col("counted"))))
+
+
 def read_summary(snapshot: Snapshot) -> DataFrame:
     """Per group: shipments, those with both dates, and the sums of their transit days and weights."""
     weight_kg = (F.col("exact_kg").cast("double") + F.col("excess_kg")).alias("weight_kg")

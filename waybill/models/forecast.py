@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,40 +13,47 @@ from waybill.functions.dates import each_day
 from waybill.sources.scratch import materialize
 
 _LEVEL_WEEKS = 4
-_PROFILE_WEEKS = 26
-# A region's own weekday profile and the network's count equally once it has this many shipments.
-_PROFILE_CREDIBILITY = 20_000
+_HISTORY_WEEKS = 16
 
 
 def forecast_volume(gold: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast and actual shipments per region for ``days`` days from ``first_day``, learning only from before it.
 
-    A forecast is the region's recent weekly volume times the share of a week that falls on that
-    weekday. Small regions borrow those shares from the whole network.
+    A forecast is the region's recent weekly volume, times the share of a week that falls on that
+    weekday, times the growth since. Shares and growth come from the whole network, because a single
+    region's are mostly noise.
     """
     located = gold.dropna(subset=["region", "ship_date"])
     daily = materialize(located.groupBy("region", "ship_date").agg(F.count("*").alias("n")), "daily-volume")
-    age = F.datediff(F.lit(first_day), "ship_date")
-    past = daily.where(age > 0).select(
-        "region",
-        F.weekday("ship_date").alias("weekday"),
-        F.when(age <= 7 * _LEVEL_WEEKS, F.col("n")).otherwise(0).alias("recent"),
-        F.when(age <= 7 * _PROFILE_WEEKS, F.col("n")).otherwise(0).alias("n"),
-    )
-    by_weekday = F.array(*(F.sum(F.when(F.col("weekday") == day, F.col("n")).otherwise(0)) for day in range(7)))
-    regions = past.groupBy("region").agg(
-        (F.sum("recent") / _LEVEL_WEEKS).alias("per_week"), by_weekday.alias("own"), F.sum("n").alias("own_total")
-    )
-    network = past.agg(F.struct(by_weekday.alias("counts"), F.sum("n").alias("total"))).scalar()
-    calendar = regions.withColumn("network", network).withColumn(
-        "ship_date", each_day(first_day, first_day + timedelta(days=days - 1))
-    )
-    weekday = F.weekday("ship_date")
-    network_share = F.zeroifnull(F.try_divide(F.get("network.counts", weekday), "network.total"))
-    share = (F.get("own", weekday) + network_share * _PROFILE_CREDIBILITY) / (F.col("own_total") + _PROFILE_CREDIBILITY)
+    offset = F.datediff("ship_date", F.lit(first_day))
+    past = daily.withColumn("offset", offset).where(offset < 0)
+
+    recent = F.when(offset >= -7 * _LEVEL_WEEKS, F.col("n")).otherwise(0)
+    regions = past.groupBy("region").agg((F.sum(recent) / _LEVEL_WEEKS).alias("per_week"))
+    factors = F.lit(_day_factors(_network_weeks(past), days))
+    calendar = regions.withColumn("ship_date", each_day(first_day, first_day + timedelta(days=days - 1)))
     return calendar.join(daily, ["region", "ship_date"], "left").select(
         "region",
         "ship_date",
         F.zeroifnull("n").alias("actual_shipments"),
-        (F.col("per_week") * share).alias("forecast_shipments"),
+        (F.col("per_week") * F.get(factors, offset)).alias("forecast_shipments"),
     )
+
+
+def _network_weeks(past: DataFrame) -> np.ndarray:
+    """The shipments of all regions together, as one row of seven days for each of the last weeks."""
+    totals = np.zeros(7 * _HISTORY_WEEKS)
+    for offset, n in past.where(F.col("offset") >= -len(totals)).groupBy("offset").sum("n").collect():
+        totals[offset] = n
+    return totals.reshape(_HISTORY_WEEKS, 7)
+
+
+def _day_factors(weeks: np.ndarray, days: int) -> list[float]:
+    """For each day ahead, its expected shipments as a share of a recent week's."""
+    weekday_shares = weeks.sum(axis=0) / max(weeks.sum(), 1)
+    weekly = weeks.sum(axis=1)
+    # The median of all slopes (Theil-Sen) is not bent by a peak week, as a least-squares line would be.
+    slopes = [(weekly[j] - weekly[i]) / (j - i) for i, j in combinations(np.flatnonzero(weekly), 2)]
+    growth = np.median(slopes or 0) / max(weekly[-_LEVEL_WEEKS:].mean(), 1)
+    weeks_ahead = np.arange(days) // 7 + (_LEVEL_WEEKS + 1) / 2
+    return (np.resize(weekday_shares, days) * np.maximum(1 + growth * weeks_ahead, 0)).tolist()

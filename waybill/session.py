@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per day or carrier in memory, instead of sorting the rows beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Runs and stream instalments repeat the same plans. These two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -17,6 +17,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.operators import keyed
 from waybill.operators.sizes import largest_source_bytes
@@ -147,6 +148,15 @@ class Draft(Snapshot):
             self._merge_patches(table)
         return self._scan(table, [patch])
 
+    def greatest(self, table: Table, column: str) -> Any:
+        """The greatest value in a column of an append-only table. It is bookmarked, so no part is read twice."""
+        mark = f"{table.name}.greatest_{column}"
+        version, known = self.marks.get(mark, (0, None))
+        overall = F.greatest(F.max(column), F.lit(known).cast(table.types[column]))
+        value, as_text = self.read_appended(table, version).agg(overall, overall.cast("string")).first()
+        self.marks[mark] = [self.published.version, as_text]
+        return value
+
     def colocate(self, table: Table, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` like a bucketed table, so that combining the two leaves the table in place.
 

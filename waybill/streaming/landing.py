@@ -27,9 +27,12 @@ def _land_instalment(draft: Draft, reports: DataFrame) -> None:
         return
 
     def append_unseen(table: Table, condition: str) -> None:
-        # Copies share their landed_at, so Parquet statistics skip everything that landed earlier.
-        stored = landed_from(draft.read(table), oldest)
-        draft.append(table, reports.where(condition).distinct().join(stored, "arrival_no", "left_anti"))
+        rows = reports.where(condition).distinct()
+        # Copies share their landed_at, so only stored rows as new as this instalment can have any in it.
+        newest = draft.greatest(table, "landed_at")
+        if newest is not None and newest >= oldest:
+            rows = rows.join(landed_from(draft.read(table), oldest), "arrival_no", "left_anti")
+        draft.append(table, rows)
 
     together(draft.spark, *(partial(append_unseen, *route) for route in _ROUTES.items()))
 
