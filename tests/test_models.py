@@ -142,8 +142,8 @@ def test_adjusted_transit_is_the_least_squares_solution(spark, feed):
         assert terms == pytest.approx(least_squares_terms(trips), rel=1e-8)
 
 
-@pytest.mark.parametrize(("chain_length", "max_local_lanes"), [(60, 1_000), (3, 0)])
-def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length, max_local_lanes):
+@pytest.mark.parametrize(("chain_length", "max_direct_size"), [(60, 1_000), (5, 0)])
+def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length, max_direct_size):
     rng = random.Random(8)
     lanes = [(f"C{n}", f"W{n + step}") for n in range(chain_length) for step in (0, 1)] + [("alone", "far"), ("", "")]
     trips = [(*lane, rng.randrange(12)) for lane in lanes for _ in range(rng.randrange(1, 6))]
@@ -153,5 +153,5 @@ def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length
         "carrier_name string, warehouse_id string, status string, ship_date date, delivery_date date",
         [(carrier, warehouse, "Delivered", shipped, shipped + timedelta(days)) for carrier, warehouse, days in trips],
     )
-    terms = adjusted_transit(gold, max_local_lanes).select("carrier_name", "adjusted_days")
+    terms = adjusted_transit(gold, max_direct_size).select("carrier_name", "adjusted_days")
     assert dict(terms.collect()) == pytest.approx(least_squares_terms(trips), abs=1e-7)

@@ -1,104 +1,87 @@
 """Comparing carriers fairly, by fitting transit as a carrier term plus a warehouse term.
 
 Shipments are first reduced to one row per lane, a pair of carrier and warehouse. Given the carrier
-terms, the best warehouse terms are plain means, so only the carrier terms are solved for, by
-conjugate gradients. As in any linear model, those coefficients live in the calling process.
+terms, the best warehouse terms are plain means, so only the carrier terms are solved for.
+
+Both solvers start from the carriers' plain means and make the smallest correction, weighted by
+shipments. That never shifts the mean of a connected set of carriers, so the warehouse terms of each
+set average zero, which makes the solution unique.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.lookup import lookup
 from waybill.plans.gold import deliveries
 from waybill.sources.scratch import materialize
 
-# Up to this many lanes, a solver step is cheaper in NumPy than as a Spark job.
-MAX_LOCAL_LANES = 200_000
-_TOLERANCE = 1e-12
-
-# Maps a term per carrier to each carrier's total, over its shipments, of their warehouse's mean term.
-Smoother = Callable[[np.ndarray], np.ndarray]
+# Up to this many carriers and warehouses, the normal equations are one small matrix.
+MAX_DIRECT_SIZE = 1_000
+_TOLERANCE = 1e-11
 
 
-def adjusted_transit(gold: DataFrame, max_local_lanes: int = MAX_LOCAL_LANES) -> DataFrame:
+def adjusted_transit(gold: DataFrame, max_direct_size: int = MAX_DIRECT_SIZE) -> DataFrame:
     """Each carrier's plain mean transit, and its least-squares term with the warehouses' effects removed."""
-    lanes = _lanes(gold)
-    carriers = (
-        lanes.groupBy("carrier_name")
-        .agg(
-            F.sum("n").alias("n_shipments"),
-            (F.sum("days") / F.sum("n")).alias("avg_days"),
-            F.sum(F.col("days") - F.col("n") * F.col("warehouse_mean")).alias("excess_days"),
-            F.count("*").alias("n_lanes"),
-        )
-        .toArrow()
-    )
-    names = carriers["carrier_name"]
-    is_small = carriers["n_lanes"].to_numpy().sum() <= max_local_lanes
-    smoother = _local_smoother(lanes, names) if is_small else partial(_smooth_on_spark, lanes, names)
-    terms = _solve(smoother, *(carriers[name].to_numpy() for name in ("n_shipments", "avg_days", "excess_days")))
-    result = carriers.select(["carrier_name", "n_shipments", "avg_days"]).append_column("adjusted_days", [terms])
-    return gold.sparkSession.createDataFrame(result)
-
-
-def _lanes(gold: DataFrame) -> DataFrame:
     known = deliveries(gold).dropna(subset=["carrier_name", "warehouse_id"])
     totals = F.count("*").alias("n"), F.sum("transit_days").alias("days")
     lanes = materialize(known.groupBy("carrier_name", "warehouse_id").agg(*totals), "lanes")
-    warehouses = lanes.groupBy("warehouse_id").agg((F.sum("days") / F.sum("n")).alias("warehouse_mean"))
-    return lookup(lanes, warehouses, "warehouse_id", spread_by="carrier_name")
-
-
-def _solve(smoother: Smoother, counts: np.ndarray, means: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Solve ``counts * terms - smoother(terms) = excess``.
-
-    Starting from the plain means and scaling by the counts never shifts the weighted mean of a
-    connected set of carriers. So the warehouse terms of each set average zero, as they should.
-    """
-    terms = means.copy()
-    residual = excess - (counts * terms - smoother(terms))
-    direction = residual / counts
-    error = residual @ direction
-    negligible = _TOLERANCE**2 * (counts @ means**2)
-    for _ in range(10 * len(terms) + 1):
+    carriers = lanes.groupBy("carrier_name").agg(
+        F.sum("n").alias("n_shipments"), (F.sum("days") / F.sum("n")).alias("avg_days")
+    )
+    size = max(lanes.agg(F.count_distinct("carrier_name"), F.count_distinct("warehouse_id")).first())
+    terms = _solve_directly(lanes) if size <= max_direct_size else _solve_iteratively(lanes, carriers, 10 * size)
+    return carriers.join(terms.selectExpr("carrier_name", "term AS adjusted_days"), "carrier_name")
+
+
+def _solve_directly(lanes: DataFrame) -> DataFrame:
+    held = lanes.toArrow()
+    carrier, warehouse = (held[key].combine_chunks().dictionary_encode() for key in ("carrier_name", "warehouse_id"))
+    n, days = np.zeros((2, len(carrier.dictionary), len(warehouse.dictionary)))
+    cells = carrier.indices.to_numpy(), warehouse.indices.to_numpy()
+    n[cells], days[cells] = held["n"], held["days"]
+
+    counts, shares = n.sum(axis=1), n / n.sum(axis=0)
+    means = days.sum(axis=1) / counts
+    system = np.diag(counts) - shares @ n.T
+    residual = days.sum(axis=1) - shares @ days.sum(axis=0) - system @ means
+    # Scaled like this, the eigenvalues lie from 0 to 1, with one zero for each connected set.
+    values, vectors = np.linalg.eigh(system / np.sqrt(np.outer(counts, counts)))
+    directions = vectors[:, values > _TOLERANCE] / np.sqrt(counts)[:, None]
+    terms = means + directions @ (directions.T @ residual / values[values > _TOLERANCE])
+    return lanes.sparkSession.createDataFrame(pa.table({"carrier_name": carrier.dictionary, "term": terms}))
+
+
+def _solve_iteratively(lanes: DataFrame, carriers: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, with every vector a column of a table of carriers."""
+    term, residual, direction, effect = map(F.col, ("term", "residual", "direction", "effect"))
+    count = F.col("n_shipments")
+    state = materialize(carriers.withColumnRenamed("avg_days", "term"), "carrier-terms")
+    state = _with_centred_total(state, lanes, "residual", F.col("days") - F.col("n") * term)
+    state = state.withColumn("direction", residual / count)
+    error, negligible = _total(state, residual**2 / count), _total(state, count * term**2) * _TOLERANCE**2
+    for _ in range(max_steps):
         if error <= negligible:
-            return terms
-        effect = counts * direction - smoother(direction)
-        step = error / (direction @ effect)
-        terms, residual = terms + step * direction, residual - step * effect
-        error, previous_error = residual @ (residual / counts), error
-        direction = residual / counts + error / previous_error * direction
+            return state
+        state = _with_centred_total(state, lanes, "effect", F.col("n") * direction)
+        step = error / _total(state, direction * effect)
+        state = state.withColumns({"term": term + step * direction, "residual": residual - step * effect})
+        error, previous_error = _total(state, residual**2 / count), error
+        state = state.withColumn("direction", residual / count + error / previous_error * direction).drop("effect")
     raise ArithmeticError("the carrier terms did not converge")
 
 
-def _local_smoother(lanes: DataFrame, names: pa.ChunkedArray) -> Smoother:
-    held = lanes.select("carrier_name", "warehouse_id", "n").toArrow()
-    carrier = pc.index_in(held["carrier_name"], names).to_numpy()
-    warehouse = held["warehouse_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    n = held["n"].to_numpy()
-
-    def smooth(terms: np.ndarray) -> np.ndarray:
-        warehouse_means = np.bincount(warehouse, n * terms[carrier]) / np.bincount(warehouse, n)
-        return np.bincount(carrier, n * warehouse_means[warehouse])
+def _with_centred_total(carriers: DataFrame, lanes: DataFrame, name: str, lane_total: Column) -> DataFrame:
+    """Add each carrier's total of a quantity, after taking its warehouse's mean off every shipment."""
+    valued = lookup(lanes, carriers, "carrier_name", spread_by="warehouse_id")
+    means = materialize(valued.groupBy("warehouse_id").agg((F.sum(lane_total) / F.sum("n")).alias("mean")), "means")
+    centred = F.sum(lane_total - F.col("n") * F.col("mean")).alias(name)
+    totals = lookup(valued, means, "warehouse_id", spread_by="carrier_name").groupBy("carrier_name").agg(centred)
+    return materialize(carriers.join(totals, "carrier_name"), "carrier-terms")
 
-    return smooth
 
-
-def _smooth_on_spark(lanes: DataFrame, names: pa.ChunkedArray, terms: np.ndarray) -> np.ndarray:
-    coefficients = lanes.sparkSession.createDataFrame(pa.table({"carrier_name": names, "term": terms}))
-    warehouse_means = (
-        lookup(lanes, coefficients, "carrier_name", spread_by="warehouse_id")
-        .groupBy("warehouse_id")
-        .agg((F.sum(F.col("n") * F.col("term")) / F.sum("n")).alias("mean"))
-    )
-    smoothed = lookup(lanes, materialize(warehouse_means, "warehouse-means"), "warehouse_id", spread_by="carrier_name")
-    totals = dict(smoothed.groupBy("carrier_name").agg(F.sum(F.col("n") * F.col("mean"))).collect())
-    return np.array([totals[name] for name in names.to_pylist()])
+def _total(rows: DataFrame, value: Column) -> float:
+    return rows.agg(F.sum(value)).first()[0]
