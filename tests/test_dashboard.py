@@ -7,9 +7,17 @@ from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
+from waybill.plans.gold import dated, gold_rows
 from waybill.plans.selection import Selection
-from waybill.reports.dashboard import dashboard, export_selection, headline_measures
-from waybill.tables import GOLD_SHIPMENTS
+from waybill.reports.dashboard import (
+    dashboard,
+    export_selection,
+    headline_measures,
+    shipment_list,
+    shipment_list_from_raw,
+)
+from waybill.sources.feed import Feed
+from waybill.tables import GOLD_SHIPMENTS, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WAREHOUSES
 
 
 def june(number):
@@ -64,6 +72,12 @@ def test_choices_ignore_the_selection(lake, gold):
     assert_same_rows(regions, [("region", 1, "All"), ("region", 2, "North"), ("region", 3, None)])
 
 
+@pytest.mark.parametrize(("feed", "length"), [("medium", 100), ("odd", 5), ("odd", 300)], indirect=["feed"])
+def test_list_from_the_last_day_of_raw_equals_the_list_from_all_of_it(spark, feed, length):
+    raw = [Feed(spark, feed).read(table) for table in (RAW_SHIPMENTS, RAW_CARRIERS, RAW_WAREHOUSES)]
+    assert shipment_list_from_raw(*raw, length).collect() == shipment_list(dated(gold_rows(*raw)), length).collect()
+
+
 def test_absurd_weight_does_not_fail_the_total(spark):
     rows = [{"status": "Pending", "weight": weight} for weight in (1e300, 0.5)]
     assert headline_measures(frame(spark, GOLD_SHIPMENTS, rows)).collect() == [(2, None, 1e300, 2, 0, 0, None)]

@@ -77,7 +77,7 @@ def test_stored_shipments_are_checked_and_compared_without_a_shuffle(plan, confi
     assert "Exchange" not in plan(gold_changes(old, patched))
 
 
-@pytest.mark.parametrize("query", [reports.recent_shipments, reports.in_transit_daily, quality.cleaning_audit])
+@pytest.mark.parametrize("query", [reports.search_shipments, reports.in_transit_daily, quality.cleaning_audit])
 def test_generated_code_is_small_enough_to_be_compiled(spark, plan, configure, small_feed, query):
     configure("spark.sql.adaptive.enabled", "false")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(query(spark, small_feed), "codegen"))

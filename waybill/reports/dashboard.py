@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from waybill.concurrency import together
 from waybill.functions.measures import KPIS, kpis, mean_transit_to_tenth, summed, tallies
 from waybill.operators.ordering import sorted_report
-from waybill.plans.gold import dated, timed
+from waybill.plans.gold import dated, gold_rows, timed
 from waybill.plans.selection import Selection
 from waybill.sources.lake import Lake
-from waybill.sources.scratch import write_new
+from waybill.sources.scratch import materialize, write_new
 from waybill.tables import GOLD_SHIPMENTS, Table
 
 LIST_COLUMNS = ("shipment_id", "order_id", "carrier_name", "region", "ship_date", "delivery_date", "status", "weight")
@@ -77,6 +77,23 @@ def shipment_list(gold: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return sorted_report(gold.orderBy(*newest_first).limit(length), *newest_first).select(*LIST_COLUMNS, "sort_no")
 
 
+def shipment_list_from_raw(
+    reports: DataFrame, carriers: DataFrame, warehouses: DataFrame, length: int = LIST_LENGTH
+) -> DataFrame:
+    """The default view's list over all raw reports, usually without shuffling more than their last day.
+
+    A shipment reported on that day has its latest report there, and precedes every shipment that
+    was not. So if that day fills the list, the list is exact; otherwise all reports are used.
+    """
+
+    def listed(candidates: DataFrame) -> DataFrame:
+        return shipment_list(dated(gold_rows(candidates, carriers, warehouses)), length)
+
+    day_before_newest = reports.agg(F.max("landed_at") - timedelta(days=1)).scalar()
+    from_last_day = materialize(listed(reports.where(F.col("landed_at") > day_before_newest)), "shipment-list")
+    return from_last_day.orderBy("sort_no") if from_last_day.count() == length else listed(reports)
+
+
 def kpi_cube(gold: DataFrame) -> DataFrame:
     """The headline measures for every choice of region, status and ship month, each one value or all.
 

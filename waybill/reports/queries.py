@@ -64,7 +64,8 @@ def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's list of the most recently reported shipments."""
-    return dashboard.shipment_list(dated(_gold(Feed(spark, data_dir))))
+    feed = Feed(spark, data_dir)
+    return dashboard.shipment_list_from_raw(feed.shipments(), feed.carriers(), feed.warehouses())
 
 
 def search_shipments(
