@@ -220,6 +220,15 @@ def test_summary_moves_shipments_between_groups_and_ignores_a_repeat(spark, lake
         assert_same_rows(summary, [(None, "Pending", 1, 1, 3, 0.0), ("", "NA", 2, 2, 6, 2.2)])
 
 
+def test_summary_forgets_junk_weights_once_they_are_corrected(spark, lake):
+    current = {}
+    for weights in ({"S1": 1e33, "S2": 1e15, "S3": 1.7e308}, {"S3": None}, {"S1": 5.0}, {"S2": 7.0}):
+        rows = [{"shipment_id": shipment, "weight": weight} for shipment, weight in weights.items()]
+        update_summary(lake, frame(spark, GOLD_SHIPMENTS, rows))
+        current |= weights
+        assert read_summary(lake.snapshot()).first().weight_kg == sum(filter(None, current.values()))
+
+
 def test_compaction_loses_no_row_and_changes_no_shipment(spark, lake, odd_feed):
     feed = Feed(spark, odd_feed)
     attach_raw(lake, feed)

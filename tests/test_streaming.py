@@ -3,7 +3,7 @@
 import os
 import random
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -97,6 +97,16 @@ def test_region_measures_do_not_depend_on_the_order_of_reports(spark, inbox, lak
     assert_same_table(lake.read(monitors.REGION_KPIS).toArrow(), expected)
 
 
+@pytest.mark.parametrize("cuts", [(4,), (2, 4), (1, 3, 4)])
+def test_corrected_junk_weights_leave_no_trace_in_the_measures(inbox, lake, cuts):
+    weights = [("S1", 1e33), ("S2", 1e15), ("S1", 5.0), ("S2", 7.0)]
+    reports = [report(no, 1, shipment, weight=weight) for no, (shipment, weight) in enumerate(weights)]
+    for first, last in pairwise((0, *cuts)):
+        stream(inbox, lake, monitors.region_kpi_writer, reports[first:last])
+        afresh = sum(dict(weights[:last]).values())
+        assert lake.read(monitors.REGION_KPIS).first().total_weight_kg == afresh
+
+
 @pytest.mark.parametrize(
     ("query", "writer", "result"),
     [

@@ -1,31 +1,30 @@
 """The seven headline measures.
 
 They are computed in two steps: additive tallies first, ratios last. Tallies can be stored, rolled
-up and withdrawn, which the cube, the as-of report and the live stream all rely on.
+up and withdrawn, which the cube, the as-of report and the live stream all rely on. A group has one
+row of tallies for each scale of weight in it, so that every tally is an exact number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import transit_days
 from waybill.functions.statuses import is_delivered, is_failed, is_pending
-from waybill.functions.weights import summable_weight
+from waybill.functions.weights import scaled_weight, total_weight, weight_scale
 
-TALLIES = {
+SUMS = {
     "n_shipments": "bigint",
     "n_timed": "bigint",
     "transit_days": "bigint",
     "n_weighed": "bigint",
-    "exact_kg": "decimal(38,6)",
-    "excess_kg": "double",
+    "scaled_kg": "decimal(38,6)",
     "n_pending": "bigint",
     "n_delivered": "bigint",
     "n_failed": "bigint",
 }
+TALLIES = {"weight_scale": "int", **SUMS}
 
 KPIS = {
     "total_shipments": "bigint",
@@ -52,43 +51,42 @@ def mean_transit_to_tenth() -> Column:
     return ratio_to_tenth(F.sum(transit_days()), F.count(transit_days()))
 
 
-def tallies(sign: Column | None = None, weight_places: int = 6) -> list[Column]:
-    """Aggregates that turn cleaned shipments into ``TALLIES``. Rows whose ``sign`` is -1 are withdrawn."""
-    exact_kg, excess_kg = summable_weight(weight_places)
+def tally(shipments: DataFrame, *keys: str | Column, sign: Column | None = None, weight_places: int = 6) -> DataFrame:
+    """The ``TALLIES`` of cleaned shipments per ``keys``. Rows whose ``sign`` is -1 are withdrawn."""
     shares = {
         "n_shipments": F.lit(1),
         "n_timed": transit_days().isNotNull().cast("int"),
         "transit_days": transit_days(),
         "n_weighed": F.col("weight").isNotNull().cast("int"),
-        "exact_kg": exact_kg,
-        "excess_kg": excess_kg,
+        "scaled_kg": scaled_weight(weight_places),
         "n_pending": is_pending().cast("int"),
         "n_delivered": is_delivered().cast("int"),
         "n_failed": is_failed().cast("int"),
     }
     if sign is not None:
         shares = {name: F.when(sign < 0, -share).otherwise(share) for name, share in shares.items()}
-    return [_total(share).alias(name) for name, share in shares.items()]
+    groups = shipments.withColumn("weight_scale", weight_scale()).groupBy(*keys, "weight_scale")
+    return groups.agg(*(total(share).alias(name) for name, share in shares.items()))
 
 
-def summed(names: Iterable[str] = TALLIES) -> list[Column]:
-    """Aggregates that combine rows of tallies."""
-    return [_total(F.col(name)).alias(name) for name in names]
+def total(value: str | Column) -> Column:
+    """Aggregate: the sum, or 0 without any value."""
+    return F.zeroifnull(F.sum(value))
 
 
-def _total(value: Column) -> Column:
-    return F.zeroifnull(F.sum(value))
+def mean_transit() -> Column:
+    """Aggregate over tallies: the mean transit of the shipments with both dates, to one decimal."""
+    return ratio_to_tenth(total("transit_days"), total("n_timed"))
 
 
 def kpis() -> list[Column]:
-    """The ``KPIS`` of a row of tallies. Pending shipments are left out of the success rate."""
-    delivered, failed = F.col("n_delivered"), F.col("n_failed")
-    weight = F.round("exact_kg", 1).cast("double") + F.col("excess_kg")
+    """Aggregates that turn tallies into ``KPIS``. Pending shipments are left out of the success rate."""
+    delivered, failed = total("n_delivered"), total("n_failed")
     return [
-        F.col("n_shipments").alias("total_shipments"),
-        ratio_to_tenth(F.col("transit_days"), F.col("n_timed")).alias("avg_days_in_transit"),
-        F.when(F.col("n_weighed") > 0, weight).alias("total_weight_kg"),
-        F.col("n_pending").alias("pending_shipments"),
+        total("n_shipments").alias("total_shipments"),
+        mean_transit().alias("avg_days_in_transit"),
+        F.when(total("n_weighed") > 0, total_weight(1)).alias("total_weight_kg"),
+        total("n_pending").alias("pending_shipments"),
         delivered.alias("delivered_shipments"),
         failed.alias("failed_shipments"),
         ratio_to_tenth(delivered * 100, delivered + failed).alias("success_rate"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_DIGITS = 15
+_SCALED_BITS = 56
+_SCALED_DIGITS = 17
 
 
 def valid_weight(column: str = "weight") -> Column:
@@ -14,14 +15,24 @@ def valid_weight(column: str = "weight") -> Column:
     return F.when((weight > 0) & (weight < float("inf")), weight)
 
 
-def summable_weight(places: int) -> tuple[Column, Column]:
-    """A cleaned weight as (decimal, excess), of which exactly one carries it.
+def weight_scale() -> Column:
+    """The least power of 16 that brings a cleaned weight within a decimal's range; 0 for any real weight.
 
-    Sums of decimals don't depend on row order, and a contribution can be withdrawn without leaving
-    a residue. Nothing bounds a junk weight, though, so one too large for a decimal stays a double.
+    Nothing bounds a junk weight. Dividing by a power of two loses no digit, and leaves a whole number.
     """
-    fits = f"weight < 1e{_WHOLE_DIGITS}"
-    return (
-        F.expr(f"CAST(if({fits}, weight, 0) AS DECIMAL({_WHOLE_DIGITS + places}, {places}))"),
-        F.expr(f"if(NOT {fits}, weight, 0)"),
-    )
+    return F.greatest(F.ceil((F.log2("weight") - _SCALED_BITS) / 4), F.lit(0)).cast("int")
+
+
+def scaled_weight(places: int) -> Column:
+    """The weight as a decimal, in units of 16 to the power of ``weight_scale``.
+
+    Sums of decimals don't depend on row order, and a contribution can be withdrawn without a residue.
+    """
+    return (F.col("weight") / F.pow(16.0, "weight_scale")).cast(f"decimal({_SCALED_DIGITS + places}, {places})")
+
+
+def total_weight(places: int) -> Column:
+    """Aggregate: the kilograms in sums ``scaled_kg``, rounded halves up. Only those of scale 0 have fractions."""
+    scale, scaled = F.col("weight_scale"), F.col("scaled_kg")
+    with_fractions = F.round(F.sum(F.when(scale == 0, scaled).otherwise(0)), places).cast("double")
+    return with_fractions + F.sum(F.when(scale > 0, scaled * F.pow(16.0, scale)).otherwise(0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import safe_date
-from waybill.functions.measures import kpis, summed, tallies
+from waybill.functions.measures import kpis, tally
 from waybill.functions.statuses import is_pending
 from waybill.operators.keyed import earliest, latest
 from waybill.plans.gold import dated, deliveries
@@ -32,13 +32,12 @@ def measures_as_of(reports: DataFrame, days: Sequence[date]) -> DataFrame:
     replaced_on = F.lead("counts_from").over(Window.partitionBy("shipment_id").orderBy("counts_from"))
     spans = dated(cleaned(versions.withColumn("replaced_on", replaced_on)))
     per_day = (
-        spans.groupBy("counts_from", "replaced_on")
-        .agg(*tallies())
+        tally(spans, "counts_from", "replaced_on")
         .withColumn("as_of", F.explode(F.lit(days)))
         .where("as_of >= counts_from AND (replaced_on IS NULL OR as_of < replaced_on)")
     )
     all_days = reports.sparkSession.tvf.explode(F.lit(days)).toDF("as_of")
-    return all_days.join(per_day, "as_of", "left").groupBy("as_of").agg(*summed()).select("as_of", *kpis())
+    return all_days.join(per_day, "as_of", "left").groupBy("as_of").agg(*kpis())
 
 
 def estimate_accuracy(reports: DataFrame, gold: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import TALLIES
+from waybill.functions.measures import TALLIES, total
+from waybill.functions.weights import total_weight
 from waybill.operators.totals import revised_tallies
 from waybill.sources.lake import Lake, Snapshot
 from waybill.tables import GOLD_SHIPMENTS, Table
@@ -13,7 +14,7 @@ from waybill.tables import GOLD_SHIPMENTS, Table
 _GROUP = {"ship_date": "date", "region": "string", "status": "string"}
 _WEIGHT_PLACES = 15
 
-DAILY_SUMMARY = Table("summaries.daily", _GROUP | TALLIES | {"exact_kg": f"decimal(38,{_WEIGHT_PLACES})"})
+DAILY_SUMMARY = Table("summaries.daily", _GROUP | TALLIES | {"scaled_kg": f"decimal(38,{_WEIGHT_PLACES})"})
 # What each shipment contributes at present, which is what has to be withdrawn when it changes.
 SUMMARISED_SHIPMENTS = Table(
     "summaries.daily_shipments",
@@ -44,5 +45,5 @@ def summarise_gold(lake: Lake) -> None:
 
 def read_summary(snapshot: Snapshot) -> DataFrame:
     """Per group: shipments, those with both dates, and the sums of their transit days and weights."""
-    weight_kg = (F.col("exact_kg").cast("double") + F.col("excess_kg")).alias("weight_kg")
-    return snapshot.read(DAILY_SUMMARY).select(*_GROUP, "n_shipments", "n_timed", "transit_days", weight_kg)
+    counts = (total(name).alias(name) for name in ("n_shipments", "n_timed", "transit_days"))
+    return snapshot.read(DAILY_SUMMARY).groupBy(*_GROUP).agg(*counts, total_weight(_WEIGHT_PLACES).alias("weight_kg"))

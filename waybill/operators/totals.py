@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import TALLIES, summed, tallies
+from waybill.functions.measures import SUMS, TALLIES, tally, total
 
 
 def revised_tallies(
@@ -15,6 +15,6 @@ def revised_tallies(
 ) -> DataFrame:
     """The stored tallies per ``keys``, plus the added shipments, minus the withdrawn. Emptied groups vanish."""
     signed = added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
-    changes = signed.groupBy(*keys).agg(*tallies(F.col("sign"), weight_places))
-    combined = stored.select(*keys, *TALLIES).unionByName(changes)
-    return combined.groupBy(*keys).agg(*summed()).where(F.col("n_shipments") > 0)
+    changes = tally(signed, *keys, sign=F.col("sign"), weight_places=weight_places)
+    combined = stored.select(*keys, *TALLIES).unionByName(changes).groupBy(*keys, "weight_scale")
+    return combined.agg(*(total(name).alias(name) for name in SUMS)).where(F.col("n_shipments") > 0)

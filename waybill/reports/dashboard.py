@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.concurrency import together
-from waybill.functions.measures import KPIS, kpis, mean_transit_to_tenth, summed, tallies
+from waybill.functions.measures import KPIS, kpis, mean_transit_to_tenth, tally
 from waybill.operators.ordering import sorted_report
 from waybill.plans.gold import dated, gold_rows, timed
 from waybill.plans.selection import Selection
@@ -52,7 +52,7 @@ def filter_choices(gold: DataFrame, today: date) -> DataFrame:
 
 def headline_measures(gold: DataFrame) -> DataFrame:
     """One row with the seven headline measures."""
-    return gold.agg(*tallies()).select(*kpis())
+    return tally(gold).agg(*kpis())
 
 
 def carrier_panel(gold: DataFrame) -> DataFrame:
@@ -100,10 +100,9 @@ def kpi_cube(gold: DataFrame) -> DataFrame:
     Shipments are tallied once, at the finest grain; only those tallies fan out into the cube.
     """
     month = F.trunc("ship_date", "month").alias("ship_month")
-    finest = dated(gold).groupBy("region", "status", month).agg(*tallies())
+    finest = tally(dated(gold), "region", "status", month)
     all_regions = (F.grouping("region") == 1).alias("all_regions")
-    cube = finest.cube("region", "status", "ship_month").agg(all_regions, *summed())
-    return cube.select("all_regions", "region", "status", "ship_month", *kpis())
+    return finest.cube("region", "status", "ship_month").agg(all_regions, *kpis()).select(KPI_CUBE.columns)
 
 
 class DashboardView(NamedTuple):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import KPIS, TALLIES, kpis, summed
+from waybill.functions.measures import KPIS, TALLIES, kpis
 from waybill.operators.keyed import superseding
 from waybill.operators.totals import revised_tallies
 from waybill.plans.bronze import current_shipments, current_warehouses
@@ -54,7 +54,7 @@ def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
     revised = revised_tallies(draft.read(WAREHOUSE_TALLIES), dated(added), dated(withdrawn), ["warehouse_id"])
     by_warehouse = draft.replace(WAREHOUSE_TALLIES, revised)
     located = by_warehouse.join(current_warehouses(draft.read(RAW_WAREHOUSES)), "warehouse_id", "left")
-    draft.replace(REGION_KPIS, located.groupBy("region").agg(*summed()).select("region", *kpis()))
+    draft.replace(REGION_KPIS, located.groupBy("region").agg(*kpis()))
 
 
 def defect_window_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
