@@ -15,7 +15,7 @@ from tests.feeds import frame
 from waybill.models import queries
 from waybill.models.adjustment import adjusted_transit
 from waybill.models.forecast import forecast_volume
-from waybill.models.outcomes import predict_failure, predict_transit
+from waybill.models.outcomes import _FIT, predict_failure, predict_transit
 from waybill.models.segments import FEATURES, peer_groups
 from waybill.plans.gold import gold_rows
 from waybill.sources.feed import Feed
@@ -60,6 +60,13 @@ def test_failure_model(spark, feed, medium_feed):
         assert mean([*failed, *delivered]) == pytest.approx(len(failed) / (len(failed) + len(delivered)), abs=0.02)
 
 
+@pytest.mark.parametrize("query", [queries.transit_days_model, queries.failure_risk_model])
+def test_fit_that_stops_short_of_its_tolerance_is_an_error(spark, small_feed, monkeypatch, query):
+    monkeypatch.setitem(_FIT, "maxIter", 3)
+    with pytest.raises(ArithmeticError, match="tolerance"):
+        query(spark, small_feed)
+
+
 def test_models_fall_back_without_anything_to_learn_from(spark, odd_feed):
     feed = Feed(spark, odd_feed)
     gold = gold_rows(feed.shipments(), feed.carriers(), feed.warehouses()).where("status = 'Pending'")
@@ -94,6 +101,14 @@ def test_forecast_follows_steady_growth_despite_a_peak(spark):
         assert row.forecast_shipments == pytest.approx(row.actual_shipments)
 
 
+def test_forecast_remembers_a_region_that_has_been_silent_for_months(spark):
+    start = queries.FORECAST_FROM
+    rows = [("North", start - timedelta(days=n)) for n in range(1, 200)] + [("South", start - timedelta(weeks=20))]
+    forecast = forecast_volume(frame(spark, "region string, ship_date date", rows), start).collect()
+    assert all(0 < row.forecast_shipments < 0.01 for row in forecast if row.region == "South")
+    assert sum(row.forecast_shipments for row in forecast) == pytest.approx(14)
+
+
 @on_all_feeds
 def test_warehouses_lie_closest_to_their_own_segment(spark, feed):
     features = layer_rows(
@@ -142,8 +157,8 @@ def test_adjusted_transit_is_the_least_squares_solution(spark, feed):
         assert terms == pytest.approx(least_squares_terms(trips), rel=1e-8)
 
 
-@pytest.mark.parametrize(("chain_length", "max_direct_size"), [(60, 1_000), (5, 0)])
-def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length, max_direct_size):
+@pytest.mark.parametrize("chain_length", [5, 60])
+def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length):
     rng = random.Random(8)
     lanes = [(f"C{n}", f"W{n + step}") for n in range(chain_length) for step in (0, 1)] + [("alone", "far"), ("", "")]
     trips = [(*lane, rng.randrange(12)) for lane in lanes for _ in range(rng.randrange(1, 6))]
@@ -153,5 +168,5 @@ def test_adjustment_handles_chains_and_disconnected_carriers(spark, chain_length
         "carrier_name string, warehouse_id string, status string, ship_date date, delivery_date date",
         [(carrier, warehouse, "Delivered", shipped, shipped + timedelta(days)) for carrier, warehouse, days in trips],
     )
-    terms = adjusted_transit(gold, max_direct_size).select("carrier_name", "adjusted_days")
+    terms = adjusted_transit(gold).select("carrier_name", "adjusted_days")
     assert dict(terms.collect()) == pytest.approx(least_squares_terms(trips), abs=1e-7)

@@ -3,28 +3,26 @@
 Shipments are first reduced to one row per lane, a pair of carrier and warehouse. Given the carrier
 terms, the best warehouse terms are plain means, so only the carrier terms are solved for.
 
-Both solvers start from the carriers' plain means and make the smallest correction, weighted by
+The solver starts from the carriers' plain means and makes the smallest correction, weighted by
 shipments. That never shifts the mean of a connected set of carriers, so the warehouse terms of each
 set average zero, which makes the solution unique.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.lookup import lookup
 from waybill.plans.gold import deliveries
 from waybill.sources.scratch import materialize
 
-# Up to this many carriers and warehouses, the normal equations are one small matrix.
-MAX_DIRECT_SIZE = 1_000
 _TOLERANCE = 1e-11
+# Without rounding, one step per carrier would always be enough.
+_MAX_STEPS_PER_CARRIER = 10
 
 
-def adjusted_transit(gold: DataFrame, max_direct_size: int = MAX_DIRECT_SIZE) -> DataFrame:
+def adjusted_transit(gold: DataFrame) -> DataFrame:
     """Each carrier's plain mean transit, and its least-squares term with the warehouses' effects removed."""
     known = deliveries(gold).dropna(subset=["carrier_name", "warehouse_id"])
     totals = F.count("*").alias("n"), F.sum("transit_days").alias("days")
@@ -32,56 +30,49 @@ def adjusted_transit(gold: DataFrame, max_direct_size: int = MAX_DIRECT_SIZE) ->
     carriers = lanes.groupBy("carrier_name").agg(
         F.sum("n").alias("n_shipments"), (F.sum("days") / F.sum("n")).alias("avg_days")
     )
-    size = max(lanes.agg(F.count_distinct("carrier_name"), F.count_distinct("warehouse_id")).first())
-    terms = _solve_directly(lanes) if size <= max_direct_size else _solve_iteratively(lanes, carriers, 10 * size)
-    return carriers.join(terms.selectExpr("carrier_name", "term AS adjusted_days"), "carrier_name")
-
-
-def _solve_directly(lanes: DataFrame) -> DataFrame:
-    held = lanes.toArrow()
-    carrier, warehouse = (held[key].combine_chunks().dictionary_encode() for key in ("carrier_name", "warehouse_id"))
-    n, days = np.zeros((2, len(carrier.dictionary), len(warehouse.dictionary)))
-    cells = carrier.indices.to_numpy(), warehouse.indices.to_numpy()
-    n[cells], days[cells] = held["n"], held["days"]
-
-    counts, shares = n.sum(axis=1), n / n.sum(axis=0)
-    means = days.sum(axis=1) / counts
-    system = np.diag(counts) - shares @ n.T
-    residual = days.sum(axis=1) - shares @ days.sum(axis=0) - system @ means
-    # Scaled like this, the eigenvalues lie from 0 to 1, with one zero for each connected set.
-    values, vectors = np.linalg.eigh(system / np.sqrt(np.outer(counts, counts)))
-    directions = vectors[:, values > _TOLERANCE] / np.sqrt(counts)[:, None]
-    terms = means + directions @ (directions.T @ residual / values[values > _TOLERANCE])
-    return lanes.sparkSession.createDataFrame(pa.table({"carrier_name": carrier.dictionary, "term": terms}))
-
-
-def _solve_iteratively(lanes: DataFrame, carriers: DataFrame, max_steps: int) -> DataFrame:
-    """Conjugate gradients, with every vector a column of a table of carriers."""
-    term, residual, direction, effect = map(F.col, ("term", "residual", "direction", "effect"))
-    count = F.col("n_shipments")
-    state = materialize(carriers.withColumnRenamed("avg_days", "term"), "carrier-terms")
-    state = _with_centred_total(state, lanes, "residual", F.col("days") - F.col("n") * term)
-    state = state.withColumn("direction", residual / count)
-    error, negligible = _total(state, residual**2 / count), _total(state, count * term**2) * _TOLERANCE**2
-    for _ in range(max_steps):
-        if error <= negligible:
+    solved = _conjugate_gradients(lanes, materialize(carriers.withColumn("term", F.col("avg_days")), "carrier-terms"))
+    return solved.select(*carriers.columns, F.col("term").alias("adjusted_days"))
+
+
+def _conjugate_gradients(lanes: DataFrame, state: DataFrame) -> DataFrame:
+    """Improve ``term``, with every vector a column of the table of carriers.
+
+    In this form (Chronopoulos and Gear, 1989) a step needs both its sums at the same moment, so it
+    is a single write that observes them.
+    """
+    n_carriers = state.count()
+    if n_carriers == 0:
+        return state
+    term, residual, direction, effect, response = map(F.col, ("term", "residual", "direction", "effect", "response"))
+    correction = residual / F.col("n_shipments")
+    sums = {"error": residual * correction, "curvature": response * correction, "size": F.col("n_shipments") * term**2}
+
+    state = materialize(_with_centred_total(state, lanes, "residual", F.col("days") - F.col("n") * term), "residuals")
+    state = state.withColumns({"direction": F.lit(0.0), "effect": F.lit(0.0)})
+    step, previous_error = 1.0, float("inf")
+    for _ in range(_MAX_STEPS_PER_CARRIER * n_carriers):
+        observed = Observation()
+        state = _with_centred_total(state, lanes, "response", F.col("n") * correction)
+        state = materialize(state.observe(observed, *(F.sum(sums[name]).alias(name) for name in sums)), "carrier-terms")
+        error, curvature, size = (observed.get[name] for name in sums)
+        if error <= size * _TOLERANCE**2:
             return state
-        state = _with_centred_total(state, lanes, "effect", F.col("n") * direction)
-        step = error / _total(state, direction * effect)
-        state = state.withColumns({"term": term + step * direction, "residual": residual - step * effect})
-        error, previous_error = _total(state, residual**2 / count), error
-        state = state.withColumn("direction", residual / count + error / previous_error * direction).drop("effect")
+        momentum = error / previous_error
+        step, previous_error = error / (curvature - momentum * error / step), error
+        state = (
+            state.withColumns({"direction": correction + momentum * direction, "effect": response + momentum * effect})
+            .withColumns({"term": term + step * direction, "residual": residual - step * effect})
+            .drop("response")
+        )
     raise ArithmeticError("the carrier terms did not converge")
 
 
 def _with_centred_total(carriers: DataFrame, lanes: DataFrame, name: str, lane_total: Column) -> DataFrame:
-    """Add each carrier's total of a quantity, after taking its warehouse's mean off every shipment."""
-    valued = lookup(lanes, carriers, "carrier_name", spread_by="warehouse_id")
-    means = materialize(valued.groupBy("warehouse_id").agg((F.sum(lane_total) / F.sum("n")).alias("mean")), "means")
-    centred = F.sum(lane_total - F.col("n") * F.col("mean")).alias(name)
-    totals = lookup(valued, means, "warehouse_id", spread_by="carrier_name").groupBy("carrier_name").agg(centred)
-    return materialize(carriers.join(totals, "carrier_name"), "carrier-terms")
-
-
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0]
+    """Add each carrier's total of a quantity, after taking its warehouse's mean off every shipment.
+
+    A warehouse has at most one lane per carrier, however many shipments it sends.
+    """
+    warehouse = Window.partitionBy("warehouse_id")
+    centred = lane_total - F.col("n") * F.sum(lane_total).over(warehouse) / F.sum("n").over(warehouse)
+    valued = lookup(lanes, carriers, "carrier_name", spread_by="warehouse_id").withColumn(name, centred)
+    return valued.groupBy(carriers.columns).agg(F.sum(name).alias(name))

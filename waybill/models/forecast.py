@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,48 +11,58 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import each_day
 from waybill.sources.scratch import materialize
 
-_LEVEL_WEEKS = 4
-_HISTORY_WEEKS = 16
+_REWEIGHTINGS = 200
 
 
-def forecast_volume(gold: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_volume(gold: DataFrame, first_day: date, days: int = 14, half_life_weeks: float = 8) -> DataFrame:
     """Forecast and actual shipments per region for ``days`` days from ``first_day``, learning only from before it.
 
-    A forecast is the region's recent weekly volume, times the share of a week that falls on that
-    weekday, times the growth since. Shares and growth come from the whole network, because a single
-    region's are mostly noise.
+    A forecast is the trend of the whole network's weekly volume, times the weekday's share of a week,
+    times the region's share of the network; a single region's trend is mostly noise. Every earlier
+    day counts, with a weight that halves every ``half_life_weeks``.
     """
     located = gold.dropna(subset=["region", "ship_date"])
     daily = materialize(located.groupBy("region", "ship_date").agg(F.count("*").alias("n")), "daily-volume")
     offset = F.datediff("ship_date", F.lit(first_day))
     past = daily.withColumn("offset", offset).where(offset < 0)
 
-    recent = F.when(offset >= -7 * _LEVEL_WEEKS, F.col("n")).otherwise(0)
-    regions = past.groupBy("region").agg((F.sum(recent) / _LEVEL_WEEKS).alias("per_week"))
-    factors = F.lit(_day_factors(_network_weeks(past), days))
+    weighted = F.col("n") * F.pow(2.0, F.floor(offset / 7) / half_life_weeks)
+    regions = past.groupBy("region").agg(F.sum(weighted).alias("weighted"))
+    factors = F.lit(_day_factors(_network_weeks(past), days, half_life_weeks))
     calendar = regions.withColumn("ship_date", each_day(first_day, first_day + timedelta(days=days - 1)))
     return calendar.join(daily, ["region", "ship_date"], "left").select(
         "region",
         "ship_date",
         F.zeroifnull("n").alias("actual_shipments"),
-        (F.col("per_week") * F.get(factors, offset)).alias("forecast_shipments"),
+        (F.col("weighted") * F.get(factors, offset)).alias("forecast_shipments"),
     )
 
 
 def _network_weeks(past: DataFrame) -> np.ndarray:
-    """The shipments of all regions together, as one row of seven days for each of the last weeks."""
-    totals = np.zeros(7 * _HISTORY_WEEKS)
-    for offset, n in past.where(F.col("offset") >= -len(totals)).groupBy("offset").sum("n").collect():
-        totals[offset] = n
-    return totals.reshape(_HISTORY_WEEKS, 7)
-
-
-def _day_factors(weeks: np.ndarray, days: int) -> list[float]:
-    """For each day ahead, its expected shipments as a share of a recent week's."""
-    weekday_shares = weeks.sum(axis=0) / max(weeks.sum(), 1)
-    weekly = weeks.sum(axis=1)
-    # The median of all slopes (Theil-Sen) is not bent by a peak week, as a least-squares line would be.
-    slopes = [(weekly[j] - weekly[i]) / (j - i) for i, j in combinations(np.flatnonzero(weekly), 2)]
-    growth = np.median(slopes or 0) / max(weekly[-_LEVEL_WEEKS:].mean(), 1)
-    weeks_ahead = np.arange(days) // 7 + (_LEVEL_WEEKS + 1) / 2
-    return (np.resize(weekday_shares, days) * np.maximum(1 + growth * weeks_ahead, 0)).tolist()
+    """The shipments of all regions together, as a row of seven days for every week. The calendar bounds its size."""
+    offsets, counts = (column.to_numpy() for column in past.groupBy("offset").sum("n").toArrow().columns)
+    totals = np.zeros(-7 * (offsets.min(initial=-1) // 7))
+    totals[offsets] = counts
+    return totals.reshape(-1, 7)
+
+
+def _day_factors(weeks: np.ndarray, days: int, half_life_weeks: float) -> list[float]:
+    """For each day ahead, its expected shipments per weighted past shipment."""
+    week_nos = np.arange(-len(weeks), 0)
+    weights = 2 ** (week_nos / half_life_weeks)
+    by_weekday = weights @ weeks
+    if by_weekday.sum() < np.finfo(float).eps:
+        return [0.0] * days
+    level, slope = _median_line(week_nos + 1, weeks.sum(axis=1), weights)
+    weekly = np.maximum(level + slope * (np.arange(days) // 7 + 1), 0)
+    return (np.resize(by_weekday, days) * weekly / by_weekday.sum() ** 2).tolist()
+
+
+def _median_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Intercept and slope of least weighted absolute error. Unlike least squares, a peak week does not bend it."""
+    design, errors = np.column_stack([np.ones(len(x)), x]), np.ones(len(x))
+    for _ in range(_REWEIGHTINGS):
+        scale = np.sqrt(weights / errors)
+        line = np.linalg.lstsq(design * scale[:, None], y * scale)[0]
+        errors = np.maximum(np.abs(y - design @ line), 1e-9)
+    return line

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -24,42 +25,58 @@ _RISK_FEATURES = ["carrier_name", "warehouse_id", "region", "weight_class", "unw
 # Weekends delay a shipment, but do not endanger it.
 _TRANSIT_FEATURES = [*_RISK_FEATURES, "weekday"]
 _HASHED_FEATURES = 1 << 14
-# A weight class is a doubling of kilograms. The last one takes everything heavier, such as weights in grams.
-_WEIGHT_CLASSES = 11
 # The penalty on the total loss. It holds back the terms of carriers and warehouses with few shipments.
 _RIDGE = 5.0
-# Transits above this quantile, such as dates a year off, are learnt as that quantile.
-_TRANSIT_CEILING = 0.99
-_FIT = {"weightCol": "n", "standardization": False, "maxIter": 25, "tol": 1e-4}
+_FIT = {"weightCol": "n", "standardization": False, "maxIter": 1_000, "tol": 1e-4}
 
 
-def predict_transit(gold: DataFrame, trained_before: date) -> DataFrame:
-    """Learn from real deliveries shipped before a day, and give every other dated shipment predicted_days."""
+def predict_transit(
+    gold: DataFrame, trained_before: date, weight_classes: int = 11, ceiling_quantile: float = 0.99
+) -> DataFrame:
+    """Learn from real deliveries shipped before a day, and give every other dated shipment predicted_days.
+
+    Each of the ``weight_classes`` is a doubling of kilograms, and one more takes everything heavier,
+    such as weights in grams. Transits above the ``ceiling_quantile``, such as dates a year off, are
+    learnt as that quantile; 1 learns all as they are.
+    """
     actual_days = F.when(is_delivered() & ~F.col("repaired"), transit_days())
-    training, others = _split(gold, _TRANSIT_FEATURES, actual_days, trained_before)
-    quantile = F.percentile("label", _TRANSIT_CEILING, frequency=F.col("n"))
+    training, others = _split(gold, _TRANSIT_FEATURES, actual_days, trained_before, weight_classes)
+    quantile = F.percentile("label", ceiling_quantile, frequency=F.col("n"))
     n, least, ceiling = training.agg(F.sum("n"), F.min("label"), quantile).first()
     if least == ceiling:
         predicted = others.withColumn("prediction", F.lit(least if n else float(REPAIRED_TRANSIT_DAYS)))
     else:
         capped = training.withColumn("label", F.least("label", F.lit(ceiling)))
-        predicted = LinearRegression(regParam=_RIDGE / n, solver="l-bfgs", **_FIT).fit(capped).transform(others)
+        predicted = _converged(LinearRegression(regParam=_RIDGE / n, solver="l-bfgs", **_FIT), capped).transform(others)
     return predicted.selectExpr("shipment_id", "outcome AS actual_days", "greatest(prediction, 0) AS predicted_days")
 
 
-def predict_failure(gold: DataFrame, trained_before: date) -> DataFrame:
-    """Learn from settled shipments shipped before a day, and give every other dated shipment its risk of failing."""
-    training, others = _split(gold, _RISK_FEATURES, F.when(~is_pending(), is_failed()), trained_before)
+def predict_failure(gold: DataFrame, trained_before: date, weight_classes: int = 11) -> DataFrame:
+    """Learn from settled shipments shipped before a day, and give every other dated shipment its risk of failing.
+
+    ``weight_classes`` is as in ``predict_transit``.
+    """
+    training, others = _split(gold, _RISK_FEATURES, F.when(~is_pending(), is_failed()), trained_before, weight_classes)
     n, n_failed = training.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum(F.col("n") * F.col("label")))).first()
     if n_failed in (0, n):
         scored = others.withColumn("risk", F.lit((n_failed + 1) / (n + 2)))
     else:
-        model = LogisticRegression(regParam=_RIDGE / n, **_FIT).fit(training)
+        model = _converged(LogisticRegression(regParam=_RIDGE / n, **_FIT), training)
         scored = model.transform(others).withColumn("risk", vector_to_array("probability")[1])
     return scored.selectExpr("shipment_id", "outcome AS failed", "risk")
 
 
-def _split(gold: DataFrame, features: list[str], outcome: Column, trained_before: date) -> tuple[DataFrame, DataFrame]:
+def _converged(estimator: Estimator, examples: DataFrame) -> Model:
+    """Fit to the tolerance. A fit that runs out of iterations is an error, not a result."""
+    model = estimator.fit(examples)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise ArithmeticError(f"the fit did not reach its tolerance in {estimator.getMaxIter()} iterations")
+    return model
+
+
+def _split(
+    gold: DataFrame, features: list[str], outcome: Column, trained_before: date, weight_classes: int
+) -> tuple[DataFrame, DataFrame]:
     """The weighted examples to learn from, and all other dated shipments with their ``outcome``.
 
     Hashing needs no vocabulary, and copes with null and unseen carriers and warehouses.
@@ -69,7 +86,7 @@ def _split(gold: DataFrame, features: list[str], outcome: Column, trained_before
             "outcome": outcome,
             "is_training": outcome.isNotNull() & (F.col("ship_date") < trained_before),
             "weekday": F.weekday("ship_date").cast("string"),
-            "weight_class": F.width_bucket(F.log2("weight"), F.lit(0), F.lit(_WEIGHT_CLASSES), _WEIGHT_CLASSES),
+            "weight_class": F.width_bucket(F.log2("weight"), F.lit(0), F.lit(weight_classes), weight_classes),
             "unweighed": F.col("weight").isNull().cast("double"),
         }
     )
