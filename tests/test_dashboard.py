@@ -7,17 +7,13 @@ from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
-from waybill.plans.gold import dated, gold_rows
+from waybill.jobs.ingest import attach_raw
+from waybill.jobs.refresh import run
 from waybill.plans.selection import Selection
-from waybill.reports.dashboard import (
-    dashboard,
-    export_selection,
-    headline_measures,
-    shipment_list,
-    shipment_list_from_raw,
-)
+from waybill.reports.dashboard import dashboard, export_selection, headline_measures
+from waybill.reports.queries import recent_shipments
 from waybill.sources.feed import Feed
-from waybill.tables import GOLD_SHIPMENTS, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WAREHOUSES
+from waybill.tables import GOLD_SHIPMENTS
 
 
 def june(number):
@@ -36,7 +32,7 @@ GOLD = [
 
 @pytest.fixture
 def gold(spark, lake):
-    return lake.store(GOLD_SHIPMENTS, frame(spark, GOLD_SHIPMENTS, GOLD))
+    return lake.store(GOLD_SHIPMENTS, frame(spark, GOLD_SHIPMENTS, [(*row[:-1], day(9), row[-1]) for row in GOLD]))
 
 
 def test_default_view_is_sorted_and_unaffected_by_a_later_run(lake, gold, tmp_path):
@@ -61,10 +57,12 @@ def test_default_view_is_sorted_and_unaffected_by_a_later_run(lake, gold, tmp_pa
         (Selection(search=""), "S1 S2 S4 S5 S6", 5),
     ],
 )
-def test_selection_narrows_the_list_and_the_measures(lake, gold, selection, listed, counted):
+def test_selection_narrows_the_list_the_measures_and_the_export(lake, gold, tmp_path, selection, listed, counted):
     view = dashboard(lake, selection)
     assert_same_rows(view.shipments.select("shipment_id"), zip(listed.split()))
     assert view.measures.first().total_shipments == counted
+    exported = export_selection(gold, selection, str(tmp_path / "export"))
+    assert_same_rows(exported, view.shipments.drop("sort_no"))
 
 
 def test_choices_ignore_the_selection(lake, gold):
@@ -72,10 +70,15 @@ def test_choices_ignore_the_selection(lake, gold):
     assert_same_rows(regions, [("region", 1, "All"), ("region", 2, "North"), ("region", 3, None)])
 
 
-@pytest.mark.parametrize(("feed", "length"), [("medium", 100), ("odd", 5), ("odd", 300)], indirect=["feed"])
-def test_list_from_the_last_day_of_raw_equals_the_list_from_all_of_it(spark, feed, length):
-    raw = [Feed(spark, feed).read(table) for table in (RAW_SHIPMENTS, RAW_CARRIERS, RAW_WAREHOUSES)]
-    assert shipment_list_from_raw(*raw, length).collect() == shipment_list(dated(gold_rows(*raw)), length).collect()
+def test_list_after_a_run_shows_the_most_recently_reported_shipments(spark, lake, small_feed):
+    attach_raw(lake, Feed(spark, small_feed))
+    run(spark, str(lake.root), day(200))
+    assert dashboard(lake).shipments.collect() == recent_shipments(spark, small_feed).collect()
+
+
+def test_a_view_needs_no_right_to_write_to_the_catalog(lake, gold, monkeypatch):
+    monkeypatch.delattr("waybill.sources.lake._catalog_name")
+    assert all(panel.collect() for panel in dashboard(lake))
 
 
 def test_absurd_weight_does_not_fail_the_total(spark):
@@ -88,4 +91,4 @@ def test_export_never_overwrites_a_folder(gold, tmp_path):
     exported = export_selection(gold, Selection(status="Delivered"), folder)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         export_selection(gold, Selection(), folder)
-    assert_same_rows(exported.select("shipment_id"), [("S1",), ("S3",)])
+    assert_same_rows(exported.select("shipment_id"), [("S1",)])

@@ -72,7 +72,7 @@ def loaded(lake):
 
 
 def test_first_run_builds_all_layers_and_a_repeat_changes_only_stamps(loaded):
-    assert_same_rows(loaded.read(GOLD_SHIPMENTS), [(*row, FIRST_RUN) for row in FIRST_GOLD])
+    assert_same_rows(loaded.browse(GOLD_SHIPMENTS), [(*row, FIRST_RUN) for row in FIRST_GOLD])
     assert {table.name for table in tables.LAYER_TABLES} <= set(loaded.snapshot().parts)
 
     assert_same_rows(run_on(loaded, SECOND_RUN), [(*row, SECOND_RUN) for row in FIRST_GOLD])
@@ -113,7 +113,7 @@ def test_three_runs_over_batches_out_of_order_equal_one_run(spark, lake, odd_fee
         run_on(lake, stamp)
     at_once = stamped(gold_rows(feed.shipments(), feed.carriers(), feed.warehouses()), THIRD_RUN)
     lake.snapshot().create_views([GOLD_SHIPMENTS])
-    assert_same_rows(spark.sql("SELECT * FROM gold_shipments"), GOLD_SHIPMENTS.conform(at_once))
+    assert_same_rows(spark.sql("SELECT * FROM gold_shipments"), GOLD_SHIPMENTS.public.conform(at_once))
 
 
 def test_run_stopped_at_every_step_in_turn_lands_its_delivery_once(lake):

@@ -12,7 +12,7 @@ from waybill.plans.gold import gold_rows
 from waybill.plans.selection import Selection
 from waybill.quality import queries as quality
 from waybill.reports import queries as reports
-from waybill.reports.dashboard import dashboard
+from waybill.reports.dashboard import panel_tallies
 from waybill.sources.feed import Feed
 from waybill.tables import GOLD_SHIPMENTS, SHIPMENT_VALUES
 
@@ -62,8 +62,9 @@ def test_search_drops_other_shipments_before_the_shuffle(spark, plan, small_feed
 
 def test_selection_reaches_the_scan_of_stored_gold(plan, lake, gold):
     lake.store(GOLD_SHIPMENTS, gold)
-    view = dashboard(lake, Selection("Saltmere", "Pending", date(2026, 3, 1), date(2026, 3, 31)))
-    (pushed,) = re.findall("PushedFilters: .*", plan(view.measures, "formatted"))
+    selection = Selection("Saltmere", "Pending", date(2026, 3, 1), date(2026, 3, 31))
+    tallies = panel_tallies(lake.browse(GOLD_SHIPMENTS), selection)
+    (pushed,) = re.findall("PushedFilters: .*", plan(tallies, "formatted"))
     assert all(f in pushed for f in ("EqualTo(region,", "EqualTo(status,", "GreaterThanOrEqual(ship_date,"))
 
 

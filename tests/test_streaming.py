@@ -73,7 +73,7 @@ def test_replayed_refresh_equals_the_batch_refresh(spark, feed):
 def test_refresh_does_not_depend_on_the_order_of_reports(spark, inbox, lake, odd_feed):
     attach_raw(lake, Feed(spark, odd_feed), (RAW_CARRIERS, RAW_WAREHOUSES))
     stream(inbox, lake, refresh_writer, *shuffled_instalments())
-    assert_same_table(lake.read(GOLD_SHIPMENTS).drop("copied_at").toArrow(), batch_gold(odd_feed))
+    assert_same_table(lake.browse(GOLD_SHIPMENTS).drop("copied_at").toArrow(), batch_gold(odd_feed))
 
 
 def test_refresh_reloads_only_the_shipments_of_changed_dimensions(spark, inbox, lake):

@@ -137,7 +137,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all gold rows of a selection to a new folder."""
-    export_selection(_existing_lake(spark, args.root).read(tables.GOLD_SHIPMENTS), _selection(args), args.out)
+    export_selection(_existing_lake(spark, args.root).browse(tables.GOLD_SHIPMENTS), _selection(args), args.out)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

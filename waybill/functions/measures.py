@@ -46,11 +46,6 @@ def ratio_to_tenth(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", top * 20 + bottom, bottom * 2) / 10
 
 
-def mean_transit_to_tenth() -> Column:
-    """Aggregate: the mean transit of the gold rows with both dates, to one decimal."""
-    return ratio_to_tenth(F.sum(transit_days()), F.count(transit_days()))
-
-
 def tally(shipments: DataFrame, *keys: str | Column, sign: Column | None = None, weight_places: int = 6) -> DataFrame:
     """The ``TALLIES`` of cleaned shipments per ``keys``. Rows whose ``sign`` is -1 are withdrawn."""
     shares = {

@@ -9,7 +9,7 @@ from waybill.plans.gold import with_region
 from waybill.sources.lake import Lake, Snapshot
 from waybill.tables import GOLD_SHIPMENTS, SILVER_SHIPMENTS, SILVER_WAREHOUSES, STAMP, Table
 
-_VALUES = {name: kind for name, kind in GOLD_SHIPMENTS.types.items() if name not in ("shipment_id", "copied_at")}
+_VALUES = {name: kind for name, kind in GOLD_SHIPMENTS.public.types.items() if name not in ("shipment_id", *STAMP)}
 _VERSION_COVERED = "change_feed_version"
 
 GOLD_CHANGES = Table(

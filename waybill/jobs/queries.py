@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one run over the raw tables."""
-    return _refreshed_lake(Feed(spark, data_dir)).read(tables.GOLD_SHIPMENTS)
+    return _refreshed_lake(Feed(spark, data_dir)).browse(tables.GOLD_SHIPMENTS)
 
 
 def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def bronze_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
         with lake.publishing() as draft:
             loads.load_bronze_shipments(draft, landed, stamp)
             loads.check_keys(draft, tables.BRONZE_SHIPMENTS)
-    return lake.read(tables.BRONZE_SHIPMENTS).drop(*tables.RECEIPT)
+    return lake.browse(tables.BRONZE_SHIPMENTS)
 
 
 def silver_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark)
     attach_raw(lake, Feed(spark, data_dir))
     refresh_silver(lake, HALF_YEAR_RUN)
-    return lake.read(tables.SILVER_SHIPMENTS)
+    return lake.browse(tables.SILVER_SHIPMENTS)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from waybill.functions.text import matches_search
 class Selection:
     """What a user has chosen. None means no choice, so a region named "All" is an ordinary region.
 
-    The range of ship dates includes its ends and applies only when both are given. ``search``
-    narrows the list of shipments, but not the aggregates.
+    The range of ship dates includes its ends and applies only when both are given. Untouched, it
+    spans all ship dates, and so leaves out shipments without one. ``search`` narrows the list
+    of shipments, but not the aggregates.
     """
 
     region: str | None = None
@@ -37,6 +38,8 @@ class Selection:
             gold = gold.where(F.col("status") == self.status)
         if self.has_date_range:
             gold = gold.where(F.col("ship_date").between(self.first_day, self.last_day))
+        elif self.first_day is None and self.last_day is None:
+            gold = gold.where(F.col("ship_date").isNotNull())
         return gold
 
     def found(self, gold: DataFrame) -> DataFrame:

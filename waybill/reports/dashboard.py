@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.concurrency import together
-from waybill.functions.measures import KPIS, kpis, mean_transit_to_tenth, tally
+from waybill.functions.measures import KPIS, kpis, mean_transit, tally, total
 from waybill.operators.ordering import sorted_report
-from waybill.plans.gold import dated, gold_rows, timed
+from waybill.plans.gold import dated, timed
 from waybill.plans.selection import Selection
 from waybill.sources.lake import Lake
 from waybill.sources.scratch import materialize, write_new
@@ -57,41 +57,32 @@ def headline_measures(gold: DataFrame) -> DataFrame:
 
 def carrier_panel(gold: DataFrame) -> DataFrame:
     """Shipments with both dates and their mean transit per carrier, fastest first."""
-    return sorted_report(_transit_by(gold, "carrier_name"), F.asc("avg_days"), F.asc_nulls_last("carrier_name"))
+    return _ranked_carriers(timed(gold).withColumn("n_timed", F.lit(1)))
 
 
 def region_panel(gold: DataFrame) -> DataFrame:
     """Shipments with both dates and their mean transit per region, largest first."""
-    regions = _transit_by(gold, "region").withColumnRenamed("region", "warehouse_region")
-    return sorted_report(regions, F.desc("total_shipments"), F.asc_nulls_last("warehouse_region"))
-
+    return _ranked_regions(timed(gold).withColumn("n_timed", F.lit(1)))
 
-def _transit_by(gold: DataFrame, column: str) -> DataFrame:
-    measures = F.count("*").alias("total_shipments"), mean_transit_to_tenth().alias("avg_days")
-    return timed(gold).groupBy(column).agg(*measures)
 
+def _ranked_carriers(tallies: DataFrame) -> DataFrame:
+    return sorted_report(_transit_by(tallies, "carrier_name"), F.asc("avg_days"), F.asc_nulls_last("carrier_name"))
 
-def shipment_list(gold: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """The most recently loaded shipments, newest first, with ties by id."""
-    newest_first = F.desc("copied_at"), F.asc("shipment_id")
-    return sorted_report(gold.orderBy(*newest_first).limit(length), *newest_first).select(*LIST_COLUMNS, "sort_no")
 
+def _ranked_regions(tallies: DataFrame) -> DataFrame:
+    regions = _transit_by(tallies, "region").withColumnRenamed("region", "warehouse_region")
+    return sorted_report(regions, F.desc("total_shipments"), F.asc_nulls_last("warehouse_region"))
 
-def shipment_list_from_raw(
-    reports: DataFrame, carriers: DataFrame, warehouses: DataFrame, length: int = LIST_LENGTH
-) -> DataFrame:
-    """The default view's list over all raw reports, usually without shuffling more than their last day.
 
-    A shipment reported on that day has its latest report there, and precedes every shipment that
-    was not. So if that day fills the list, the list is exact; otherwise all reports are used.
-    """
+def _transit_by(tallies: DataFrame, column: str) -> DataFrame:
+    measures = total("n_timed").alias("total_shipments"), mean_transit().alias("avg_days")
+    return tallies.where("n_timed > 0").groupBy(column).agg(*measures)
 
-    def listed(candidates: DataFrame) -> DataFrame:
-        return shipment_list(dated(gold_rows(candidates, carriers, warehouses)), length)
 
-    day_before_newest = reports.agg(F.max("landed_at") - timedelta(days=1)).scalar()
-    from_last_day = materialize(listed(reports.where(F.col("landed_at") > day_before_newest)), "shipment-list")
-    return from_last_day.orderBy("sort_no") if from_last_day.count() == length else listed(reports)
+def shipment_list(gold: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """The most recently reported shipments, newest first, with ties by id."""
+    newest_first = F.desc("landed_at"), F.asc("shipment_id")
+    return sorted_report(gold.orderBy(*newest_first).limit(length), *newest_first).select(*LIST_COLUMNS, "sort_no")
 
 
 def kpi_cube(gold: DataFrame) -> DataFrame:
@@ -121,22 +112,23 @@ class DashboardView(NamedTuple):
 
 
 def dashboard(lake: Lake, selection: Selection = Selection(), today: date | None = None) -> DashboardView:
-    """All panels under one selection, from one version of gold however many runs publish meanwhile.
-
-    An untouched date filter spans all ship dates, and so leaves out shipments without one.
-    """
-    gold = lake.read(GOLD_SHIPMENTS)
-    in_view = dated(gold) if selection.first_day is None and selection.last_day is None else gold
-    selected = selection.selected(in_view)
+    """All panels under one selection, from one version of gold however many runs publish meanwhile."""
+    gold = lake.snapshot().browse(GOLD_SHIPMENTS)
+    tallies = materialize(panel_tallies(gold, selection), "panel-tallies")
     return DashboardView(
         choices=filter_choices(gold, today or date.today()),
-        measures=headline_measures(selected),
-        carriers=carrier_panel(selected),
-        regions=region_panel(selected),
-        shipments=shipment_list(selection.found(in_view)),
+        measures=tallies.agg(*kpis()),
+        carriers=_ranked_carriers(tallies),
+        regions=_ranked_regions(tallies),
+        shipments=shipment_list(selection.found(gold)),
     )
 
 
+def panel_tallies(gold: DataFrame, selection: Selection) -> DataFrame:
+    """All that the three aggregate panels need, from one scan."""
+    return tally(selection.selected(gold), "carrier_name", "region")
+
+
 def export_selection(gold: DataFrame, selection: Selection, folder: str) -> DataFrame:
-    """Write all shipments behind a selection, not just those listed, to a new folder, and return them."""
+    """Write all shipments behind a view, not just those listed, to a new folder, and return them."""
     return write_new(selection.found(gold).select(*LIST_COLUMNS), folder)

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.statuses import DELIVERED, FAILED
-from waybill.periods import FIRST_DAY, LAST_DAY, TODAY
+from waybill.periods import FIRST_DAY, HALF_YEAR_RUN, LAST_DAY, TODAY
+from waybill.plans.bronze import stamped
 from waybill.plans.gold import dated, gold_rows
 from waybill.plans.selection import Selection
 from waybill.reports import carriers, dashboard, operations
@@ -64,8 +65,7 @@ def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's list of the most recently reported shipments."""
-    feed = Feed(spark, data_dir)
-    return dashboard.shipment_list_from_raw(feed.shipments(), feed.carriers(), feed.warehouses())
+    return dashboard.shipment_list(dated(_gold(Feed(spark, data_dir))))
 
 
 def search_shipments(
@@ -74,13 +74,13 @@ def search_shipments(
     selection: Selection = Selection(region="Highfell", status=DELIVERED, search="a_7"),
 ) -> DataFrame:
     """The dashboard's list for a search by a fragment of the shipment id."""
-    return dashboard.shipment_list(selection.found(dated(_gold(Feed(spark, data_dir)))))
+    return dashboard.shipment_list(selection.found(_gold(Feed(spark, data_dir))))
 
 
 def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export of the failures shipped from February to April whose day of failure is known."""
     selection = Selection(status=FAILED, first_day=date(2026, 2, 1), last_day=date(2026, 4, 30))
-    gold = _lake_with_gold(Feed(spark, data_dir)).read(GOLD_SHIPMENTS)
+    gold = _lake_with_gold(Feed(spark, data_dir)).browse(GOLD_SHIPMENTS)
     return dashboard.export_selection(gold.where("delivery_date IS NOT NULL"), selection, new_folder(spark, "export"))
 
 
@@ -145,5 +145,5 @@ def _gold(feed: Feed) -> DataFrame:
 
 def _lake_with_gold(feed: Feed) -> Lake:
     lake = Lake.in_scratch(feed.spark)
-    lake.store(GOLD_SHIPMENTS, _gold(feed))
+    lake.store(GOLD_SHIPMENTS, stamped(_gold(feed), HALF_YEAR_RUN))
     return lake

@@ -63,6 +63,10 @@ class Snapshot:
         """The table's rows; a table that was never written is empty."""
         return self._resolve(table, self.parts.get(table.name, ()))
 
+    def browse(self, table: Table) -> DataFrame:
+        """The same rows without their bucketing, and so without needing the right to write to Spark's catalog."""
+        return self.read(dataclasses.replace(table, bucketed=False))
+
     def read_appended(self, table: Table, after_version: int) -> DataFrame:
         """The rows written to an append-only table since a version, without opening older files."""
         return self._scan(table, [part for part in self.parts.get(table.name, ()) if part.version > after_version])
@@ -73,7 +77,7 @@ class Snapshot:
     def create_views(self, tables: Iterable[Table]) -> None:
         """Offer tables to SQL users; ``gold.shipments`` becomes the view ``gold_shipments``."""
         for table in tables:
-            self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
+            self.browse(table.public).createOrReplaceTempView(table.name.replace(".", "_"))
 
     def _resolve(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         base = self._scan(table, [part for part in parts if not part.is_patch])
@@ -216,6 +220,10 @@ class Lake:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def browse(self, table: Table) -> DataFrame:
+        """A table's newest rows as users see them: read-only, and without internal columns."""
+        return self.snapshot().browse(table.public)
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of one table, and return it as stored."""
         with self.publishing() as draft:

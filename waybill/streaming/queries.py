@@ -24,7 +24,7 @@ from waybill.tables import GOLD_SHIPMENTS, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WARE
 
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, kept current from landing shipment files instead of by full runs."""
-    return _replayed(Feed(spark, data_dir), refresh_writer, RAW_CARRIERS, RAW_WAREHOUSES).read(GOLD_SHIPMENTS)
+    return _replayed(Feed(spark, data_dir), refresh_writer, RAW_CARRIERS, RAW_WAREHOUSES).browse(GOLD_SHIPMENTS)
 
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ cleaned. Gold is one wide row per shipment, and the only input of the dashboard.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,8 @@ class Table:
     """A table named ``layer.name``.
 
     ``bucketed`` tables are stored hash-partitioned on their key, so that joins and groupings on it
-    don't shuffle them. ``sort_by`` orders the rows of a bucket, which lets range filters skip pages.
+    don't shuffle them. ``sort_by`` orders the rows of a bucket, which lets filters skip pages.
+    ``internal`` columns serve the jobs and the dashboard, and are left out of what users are handed.
     """
 
     name: str
@@ -25,6 +26,12 @@ class Table:
     key: str | None = None
     bucketed: bool = False
     sort_by: str | None = None
+    internal: tuple[str, ...] = ()
+
+    @property
+    def public(self) -> Table:
+        """This table without its internal columns."""
+        return replace(self, types={name: kind for name, kind in self.types.items() if name not in self.internal})
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +69,8 @@ WAREHOUSE = {"warehouse_id": "string", "region": "string"}
 RECEIPT = {"arrival_no": "bigint", "landed_at": "timestamp_ntz"}
 LINE = {"line_no": "bigint"}
 STAMP = {"copied_at": "timestamp_ntz"}
+# When a shipment was last reported. Its stamp cannot tell, as a run gives all shipments the same.
+LAST_REPORTED = {"landed_at": "timestamp_ntz"}
 
 # What "earlier" and "later" mean, among raw rows and within a delivery that has not landed yet.
 ARRIVAL_ORDER = ("landed_at", "arrival_no")
@@ -78,7 +87,13 @@ RAW_SHIPMENTS = Table("raw.fact_shipments", RECEIPT | SHIPMENT)
 BRONZE_CARRIERS = Table("bronze.dim_carriers", CARRIER, key="carrier_id")
 BRONZE_WAREHOUSES = Table("bronze.dim_warehouses", WAREHOUSE, key="warehouse_id")
 # Bronze remembers the receipt of the winning report, so that a stale one read later cannot replace it.
-BRONZE_SHIPMENTS = Table("bronze.fact_shipments", SHIPMENT | STAMP | RECEIPT, key="shipment_id", bucketed=True)
+BRONZE_SHIPMENTS = Table(
+    "bronze.fact_shipments",
+    SHIPMENT | STAMP | RECEIPT,
+    key="shipment_id",
+    bucketed=True,
+    internal=tuple(RECEIPT),
+)
 
 SILVER_CARRIERS = Table("silver.dim_carriers", {"carrier_name": "string"} | STAMP, key="carrier_name")
 SILVER_WAREHOUSES = Table("silver.dim_warehouses", WAREHOUSE | STAMP, key="warehouse_id")
@@ -94,9 +109,11 @@ SILVER_SHIPMENTS = Table(
         "status": "string",
         "weight": "double",
         **STAMP,
+        **LAST_REPORTED,
     },
     key="shipment_id",
     bucketed=True,
+    internal=tuple(LAST_REPORTED),
 )
 
 GOLD_SHIPMENTS = Table(
@@ -112,9 +129,11 @@ GOLD_SHIPMENTS = Table(
         "carrier_name": "string",
         "region": "string",
         **STAMP,
+        **LAST_REPORTED,
     },
     key="shipment_id",
     bucketed=True,
+    internal=tuple(LAST_REPORTED),
     sort_by="ship_date",
 )
 
