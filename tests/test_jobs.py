@@ -11,7 +11,7 @@ from waybill.jobs import loads
 from waybill.jobs.backfill import backfill_dimensions
 from waybill.jobs.changes import publish_changes, stale_rows
 from waybill.jobs.compaction import ARCHIVED_SHIPMENTS, compact_raw
-from waybill.jobs.ingest import attach_raw, copy_raw, land_delivery
+from waybill.jobs.ingest import StampTakenError, attach_raw, copy_raw, land_delivery
 from waybill.jobs.refresh import RunFailed, Step, refresh_gold, run
 from waybill.jobs.strict import REFUSED_SHIPMENTS, batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
@@ -83,8 +83,8 @@ def test_first_run_builds_all_layers_and_a_repeat_changes_only_stamps(loaded):
 
     version = loaded.snapshot().version
     run_on(loaded, SECOND_RUN)
-    for used_stamp in (FIRST_RUN, SECOND_RUN):
-        with pytest.raises(loads.StaleStampError):
+    for used_stamp, refusal in {FIRST_RUN: StampTakenError, SECOND_RUN: loads.StaleStampError}.items():
+        with pytest.raises(refusal):
             run_on(loaded, used_stamp, SHIPMENTS)
     assert loaded.snapshot().version == version
 
@@ -148,7 +148,18 @@ def test_landing_keeps_stored_rows_and_numbers_new_ones_in_line_order(spark, lak
     assert len({row.arrival_no for row in stored[n_before - 1 :]}) == len(lines) + 1
 
 
-def test_landing_closes_gaps_when_arrival_numbers_run_short(spark, lake):
+def test_a_delivery_lands_once_however_often_it_is_offered_and_another_under_its_stamp_is_refused(spark, lake):
+    first, second = delivery(spark, SHIPMENTS[:2]), delivery(spark, SHIPMENTS[2:3])
+    for offered, stamp in [(first, FIRST_RUN), (second, SECOND_RUN), (first, FIRST_RUN), (second, SECOND_RUN)]:
+        land_delivery(lake, offered, stamp)
+    for other in (delivery(spark, SHIPMENTS[3:4]), delivery(spark, SHIPMENTS[2:3], CARRIERS)):
+        with pytest.raises(StampTakenError):
+            run(spark, str(lake.root), SECOND_RUN, other)
+    assert lake.snapshot().version == 2
+    assert_same_rows(lake.read(RAW_SHIPMENTS).select("shipment_id", "arrival_no"), [("S1", 1), ("S2", 2), ("S3", 3)])
+
+
+def test_landing_closes_the_gaps_between_line_numbers(spark, lake):
     copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(2**63 - 3, 1, "S0")])})
     land_delivery(lake, delivery(spark, SHIPMENTS[:2]), FIRST_RUN)
     landed = lake.read(RAW_SHIPMENTS).select("shipment_id", "arrival_no")

@@ -15,7 +15,7 @@ from waybill import tables
 from waybill.jobs.backfill import backfill_dimensions
 from waybill.jobs.changes import publish_changes
 from waybill.jobs.compaction import compact_raw
-from waybill.jobs.ingest import attach_raw
+from waybill.jobs.ingest import StampTakenError, attach_raw
 from waybill.jobs.inspection import preview, row_counts
 from waybill.jobs.loads import StaleStampError
 from waybill.jobs.refresh import RunFailed, run
@@ -42,6 +42,14 @@ STREAMS = {
     "overdue": events.overdue_writer,
 }
 _ROWS_SHOWN = 100
+_EXPECTED_FAILURES = (
+    RunFailed,
+    StaleStampError,
+    StampTakenError,
+    ConstraintViolation,
+    ConcurrentWriteError,
+    FileNotFoundError,
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -50,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
-    except (RunFailed, StaleStampError, ConstraintViolation, ConcurrentWriteError, FileNotFoundError) as failure:
+    except _EXPECTED_FAILURES as failure:
         log.error("%s", failure)
         return 1
     return 0

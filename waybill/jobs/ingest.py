@@ -15,11 +15,11 @@ from waybill.sources.feed import FILE_NAMES, Delivery, Feed
 from waybill.sources.lake import Draft, Lake, Snapshot
 from waybill.tables import LAYER_TABLES, RAW, RAW_CARRIERS, RAW_SHIPMENTS, RAW_WAREHOUSES, Table
 
-_LAST_DELIVERY = "last_delivery"
-# Line numbers that span more than this are renumbered, lest their gaps use up the arrival numbers.
-_MAX_LINE_SPAN = 1 << 40
-_MAX_ARRIVAL_NO = 2**63 - 1
-_RENUMBERING_BLOCKS = 1 << 16
+_RENUMBERING_BLOCKS = 1 << 14
+
+
+class StampTakenError(ValueError):
+    """Another delivery has already landed under this stamp."""
 
 
 def attach_raw(lake: Lake, feed: Feed, tables: tuple[Table, ...] = RAW) -> None:
@@ -40,10 +40,11 @@ def copy_raw(lake: Lake, rows: dict[Table, DataFrame]) -> None:
 def land_delivery(lake: Lake, delivery: Delivery, stamp: datetime) -> None:
     """Append every shipment line, and the carrier and warehouse lines whose id raw does not hold yet.
 
-    The stamp identifies the delivery, so that a restarted run does not land it twice.
+    The lake remembers what landed under each stamp. So a restarted run does not land its delivery
+    twice, and other lines under a used stamp are refused instead of being lost.
     """
     with lake.publishing() as draft:
-        if has_landed(draft, stamp):
+        if has_landed(draft, delivery, stamp):
             return
         draft.create(LAYER_TABLES)
         lines = {
@@ -51,12 +52,28 @@ def land_delivery(lake: Lake, delivery: Delivery, stamp: datetime) -> None:
             RAW_CARRIERS: unseen(delivery.carriers, draft.read(RAW_CARRIERS), "carrier_id"),
             RAW_WAREHOUSES: unseen(delivery.warehouses, draft.read(RAW_WAREHOUSES), "warehouse_id"),
         }
-        together(lake.spark, *(partial(receive, draft, table, offered, stamp) for table, offered in lines.items()))
-        draft.marks[_LAST_DELIVERY] = stamp.isoformat()
+        receipts = (partial(receive, draft, table, offered, stamp) for table, offered in lines.items())
+        draft.marks[_delivery_mark(stamp)], *_ = together(lake.spark, partial(_digest, delivery), *receipts)
+
+
+def has_landed(snapshot: Snapshot, delivery: Delivery, stamp: datetime) -> bool:
+    """Whether this very delivery has landed under ``stamp``. It is an error if another has."""
+    landed = snapshot.marks.get(_delivery_mark(stamp))
+    if landed is not None and landed != _digest(delivery):
+        raise StampTakenError(f"a different delivery has already landed at {stamp}")
+    return landed is not None
+
+
+def _delivery_mark(stamp: datetime) -> str:
+    return f"delivery.{stamp.isoformat()}"
 
 
-def has_landed(snapshot: Snapshot, stamp: datetime) -> bool:
-    return snapshot.marks.get(_LAST_DELIVERY) == stamp.isoformat()
+def _digest(delivery: Delivery) -> str:
+    """The number of a delivery's lines and the sum of their hashes, whatever their order."""
+    tables = (delivery.shipments, delivery.carriers, delivery.warehouses)
+    hashes = (lines.select(F.xxhash64(F.to_json(F.struct(*sorted(lines.columns)))).alias("hash")) for lines in tables)
+    n_lines, total = reduce(DataFrame.union, hashes).agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first()
+    return f"{n_lines}/{total}"
 
 
 def unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -65,17 +82,16 @@ def unseen(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def receive(draft: Draft, table: Table, lines: DataFrame, stamp: datetime) -> None:
-    """Append lines to a raw table, with arrival numbers above all stored ones that rise with line_no."""
-    first, last = lines.agg(F.min("line_no"), F.max("line_no")).first()
+    """Append lines to a raw table, under the next arrival numbers in the order of their line_no."""
+    (first, last), highest = together(
+        draft.spark, lines.agg(F.min("line_no"), F.max("line_no")).first, partial(draft.greatest, table, "arrival_no")
+    )
     if first is None:
         return
-    highest = draft.greatest(table, "arrival_no") or 0
-    if last - first < min(_MAX_LINE_SPAN, _MAX_ARRIVAL_NO - highest):
-        placed = lines.withColumn("place", F.col("line_no") - first + 1)
-    else:
-        block = F.call_function("div", F.col("line_no"), F.lit((last - first) // _RENUMBERING_BLOCKS + 1))
-        placed = with_running_total(lines, "place", F.lit(1), order="line_no", block=block)
-    draft.append(table, placed.withColumns({"arrival_no": F.col("place") + highest, "landed_at": instant(stamp)}))
+    block = F.call_function("div", F.col("line_no"), F.lit((last - first) // _RENUMBERING_BLOCKS + 1))
+    placed = with_running_total(lines, "place", F.lit(1), order="line_no", block=block)
+    receipt = {"arrival_no": F.col("place") + (highest or 0), "landed_at": instant(stamp)}
+    draft.append(table, placed.withColumns(receipt))
 
 
 def ingest_report(before: Snapshot, after: Snapshot, delivery: Delivery) -> DataFrame:
