@@ -1,4 +1,4 @@
-"""The command line, from a generated delivery to an export."""
+"""The command line, from a delivery to an export."""
 
 import pytest
 
@@ -17,17 +17,21 @@ def waybill(spark):
     return lambda *args: main([str(arg) for arg in args], spark)
 
 
-def test_generated_delivery_reaches_the_dashboard_and_an_export(spark, waybill, tmp_path, capsys):
-    delivery, root, export = tmp_path / "delivery", tmp_path / "lake", tmp_path / "export"
-    assert waybill("generate", delivery, "--shipments", 137) == 0
-    assert waybill("run", root, "--stamp", "2026-07-01T12:00+02:00", "--delivery", delivery) == 0
-    n_dated = Lake(spark, str(root)).read(GOLD_SHIPMENTS).where("ship_date IS NOT NULL").count()
-    counts_shown = {"inspect": 137, "dashboard": n_dated, "changes": 137, "compact --before 2026-08-01": 137}
+def test_delivery_reaches_the_dashboard_and_an_export(spark, waybill, small_feed, tmp_path, capsys):
+    root, export = tmp_path / "lake", tmp_path / "export"
+    assert waybill("run", root, "--stamp", "2026-07-01T12:00+02:00", "--delivery", small_feed) == 0
+    n_lines, gold = Feed(spark, small_feed).incoming_shipments().count(), Lake(spark, str(root)).read(GOLD_SHIPMENTS)
+    counts_shown = {
+        "inspect": n_lines,
+        "dashboard": gold.where("ship_date IS NOT NULL").count(),
+        "changes": gold.count(),
+        "compact --before 2026-08-01": n_lines,
+    }
     for command, count in counts_shown.items():
         assert waybill(*command.split(), root) == 0
         assert f" {count}|" in capsys.readouterr().out
-    assert waybill("export", root, export, "--status", "Pending", "--region", "North") == 0
-    assert spark.read.parquet(str(export)).select("status", "region").distinct().collect() == [("Pending", "North")]
+    assert waybill("export", root, export, "--status", "Pending", "--region", "Saltmere") == 0
+    assert spark.read.parquet(str(export)).select("status", "region").distinct().collect() == [("Pending", "Saltmere")]
 
 
 def test_attached_feed_is_loaded_backfilled_and_summarised(spark, waybill, small_feed, tmp_path, capsys):

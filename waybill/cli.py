@@ -26,7 +26,6 @@ from waybill.reports.dashboard import KPI_CUBE, dashboard, export_selection, kpi
 from waybill.session import build_session
 from waybill.sources.feed import Feed
 from waybill.sources.lake import ConcurrentWriteError, Lake
-from waybill.sources.synthetic import synthetic_delivery
 from waybill.streaming import events, landing, monitors, waiting
 from waybill.streaming.instalments import landed_files
 from waybill.streaming.refresh import refresh_writer
@@ -64,11 +63,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a made-up delivery to a new folder."""
-    Feed(spark, args.folder).write_delivery(synthetic_delivery(spark, args.shipments, date.today(), args.seed))
-
-
 def _attach(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a lake from existing raw tables, without copying them."""
     attach_raw(Lake(spark, args.root), Feed(spark, args.feed))
@@ -205,10 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--last-day", type=date.fromisoformat)
     selection.add_argument("--search", help="a fragment of the shipment id; _ and %% are wildcards")
 
-    generate = command("generate", _generate)
-    generate.add_argument("folder")
-    generate.add_argument("--shipments", type=int, default=100)
-    generate.add_argument("--seed", type=int, default=0)
     command("attach", _attach, lake).add_argument("feed", help="a folder with the three raw_* tables")
     scheduled = command("run", _run, lake, stamp)
     scheduled.add_argument("--delivery", help="a folder with the three incoming_* tables")

@@ -23,11 +23,10 @@ from waybill.jobs.inspection import CARRIER_PREVIEW, preview, row_counts
 from waybill.jobs.refresh import RunFailed, Step, refresh_silver, run
 from waybill.jobs.strict import batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
-from waybill.periods import DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, START_OF_JUNE, TODAY
+from waybill.periods import DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, START_OF_JUNE
 from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses, landed_before, landed_from
 from waybill.plans.gold import with_region
 from waybill.plans.silver import cleaned
-from waybill.sources import synthetic
 from waybill.sources.database import new_table_name, session_database
 from waybill.sources.feed import Feed
 from waybill.sources.lake import Lake, Snapshot
@@ -189,16 +188,6 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw(lake, START_OF_JUNE)
 
 
-def synthesize_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load-test delivery as large as the feed's history, free of real values: one line per raw report."""
-    return synthetic.clean_shipments(Feed(spark, data_dir).shipments().select("arrival_no").distinct(), TODAY)
-
-
-def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered shipments with a known share of bad values written in, to rehearse cleaning and monitoring."""
-    return synthetic.with_defects(Feed(spark, data_dir).incoming_shipments())
-
-
 def _refreshed_lake(feed: Feed, strict: bool = False) -> Lake:
     lake = Lake.in_scratch(feed.spark)
     attach_raw(lake, feed)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses
 from waybill.plans.gold import gold_rows
-from waybill.quality import defects, keys, rules
+from waybill.quality import defects, drills, keys, rules
 from waybill.quality.profile import text_profile
 from waybill.sources.feed import FILE_NAMES, Feed
 from waybill.sources.lake import Lake
@@ -89,6 +89,11 @@ def defect_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.spikes(Feed(spark, data_dir).shipments())
 
 
+def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered shipments with a known share of each defect written in, to rehearse cleaning and monitoring."""
+    return drills.spoil(Feed(spark, data_dir).incoming_shipments())
+
+
 def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that pass cleaning but are implausible for their warehouse, such as grams entered as kilograms."""
     gold = gold_rows(Feed(spark, data_dir).shipments(), without=["ship_date", "delivery_date"])
