@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.statuses import UNKNOWN, canonical_status
+from waybill.functions.statuses import PENDING, UNKNOWN, canonical_status
 from waybill.functions.weights import valid_weight
 from waybill.operators.lookup import lookup
 from waybill.operators.quantiles import lower_medians
@@ -62,19 +62,22 @@ def spikes(reports: DataFrame, factor: float = 2, deviations: float = 5) -> Data
     """The days of landing on which a value defect was far more common than on the median day.
 
     A spike must exceed the expected rows by ``factor``, which a large feed's small drifts don't,
-    and by so many standard ``deviations``, which a small feed's bad luck doesn't.
+    and by so many standard ``deviations``, which a small feed's bad luck doesn't. Pending reports
+    have other defects than final ones, so ``usual_share`` is what the day's own mix of them expects.
     """
-    days = (
+    kinds = (
         with_value_defects(reports)
-        .groupBy(F.to_date("landed_at").alias("landed_date"))
+        .groupBy(F.to_date("landed_at").alias("landed_date"), (canonical_status() == PENDING).alias("is_pending"))
         .agg(F.count("*").alias("n_rows"), *(F.count_if(defect).alias(defect) for defect in VALUE_DEFECTS))
-        .unpivot(["landed_date", "n_rows"], list(VALUE_DEFECTS), "defect", "n_defective")
+        .unpivot(["landed_date", "is_pending", "n_rows"], list(VALUE_DEFECTS), "defect", "n_defective")
     )
-    found, expected = F.col("n_defective"), F.col("usual_share") * F.col("n_rows")
+    n_rows, found, expected = F.col("n_rows"), F.col("n_defective"), F.col("expected")
     return (
-        days.withColumn("usual_share", F.median(found / F.col("n_rows")).over(Window.partitionBy("defect")))
+        kinds.withColumn("expected", n_rows * F.median(found / n_rows).over(Window.partitionBy("defect", "is_pending")))
+        .groupBy("landed_date", "defect")
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_defective", "expected")))
         .where((found > factor * expected) & (found > expected + deviations * F.sqrt(expected + 1)))
-        .select("landed_date", "defect", "n_rows", "n_defective", "usual_share")
+        .select("landed_date", "defect", "n_rows", "n_defective", (expected / n_rows).alias("usual_share"))
     )
 
 

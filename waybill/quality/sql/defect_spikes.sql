@@ -1,6 +1,7 @@
 WITH flags AS (
     SELECT
         landed_at::DATE AS landed_date,
+        clean_status = 'Pending' AS is_pending,
         unnest(['bad_ship_date', 'bad_delivery_date', 'delivery_before_ship', 'unknown_status',
             'bad_weight']) AS defect,
         unnest([
@@ -9,9 +10,15 @@ WITH flags AS (
         ]) AS is_present
     FROM reports
 ),
+kinds AS (
+    SELECT landed_date, is_pending, defect, count(*) AS n, count(*) FILTER (is_present) AS found FROM flags GROUP BY ALL
+),
 days AS (
-    SELECT landed_date, defect, count(*) AS n_rows, count(*) FILTER (is_present) AS n_defective FROM flags GROUP BY ALL
+    SELECT landed_date, defect, sum(n)::BIGINT AS n_rows, sum(found)::BIGINT AS n_defective, sum(n * share) AS expected
+    FROM kinds JOIN (SELECT defect, is_pending, median(found / n) AS share FROM kinds GROUP BY ALL)
+        USING (defect, is_pending)
+    GROUP BY ALL
 )
-SELECT landed_date, defect, n_rows, n_defective, usual_share
-FROM days JOIN (SELECT defect, median(n_defective / n_rows) AS usual_share FROM days GROUP BY defect) USING (defect)
-WHERE n_defective > greatest(2 * usual_share * n_rows, usual_share * n_rows + 5 * sqrt(usual_share * n_rows + 1))
+SELECT landed_date, defect, n_rows, n_defective, expected / n_rows AS usual_share
+FROM days
+WHERE n_defective > greatest(2 * expected, expected + 5 * sqrt(expected + 1))
