@@ -44,10 +44,12 @@ def test_active_shipments(spark, feed):
     assert estimated == {last: (len(ids[last]), active(last, 1), active(last, 7), active(last, 28)) for last in ids}
 
 
-def test_stored_sketches_absorb_a_second_batch_of_the_same_day(spark, lake):
-    record_activity(lake, frame(spark, RAW_SHIPMENTS, [report(1, 1, "S1"), report(2, 8, "")]))
-    sketches = record_activity(lake, frame(spark, RAW_SHIPMENTS, [report(3, 8.5, ""), report(4, 8.5, "S2")]))
-    assert_same_rows(active_shipments(sketches), [(day(1).date(), 1, 1, 1, 1), (day(8).date(), 3, 2, 2, 3)])
+def test_stored_sketches_absorb_a_second_batch_of_the_same_day_and_ignore_repeats(spark, lake):
+    first, second = [report(1, 1, "S1"), report(2, 8, "")], [report(3, 8.5, ""), report(4, 8.5, "S2")]
+    record_activity(lake, frame(spark, RAW_SHIPMENTS, first))
+    for offered in (second, second, first + second):
+        sketches = record_activity(lake, frame(spark, RAW_SHIPMENTS, offered))
+        assert_same_rows(active_shipments(sketches), [(day(1).date(), 1, 1, 1, 1), (day(8).date(), 3, 2, 2, 3)])
 
 
 @on_all_feeds

@@ -14,7 +14,10 @@ from waybill.tables import Table
 # 2^14 registers: a standard error of 0.8%, in at most 16 KB per sketch.
 _LOG_REGISTERS = 14
 
-DAILY_SKETCHES = Table("summaries.daily_sketches", {"landed_date": "date", "n_rows": "bigint", "shipments": "binary"})
+DAILY_SKETCHES = Table(
+    "summaries.daily_sketches",
+    {"landed_date": "date", "n_rows": "bigint", "last_arrival_no": "bigint", "shipments": "binary"},
+)
 
 
 def _sketch(column: str) -> Column:
@@ -39,20 +42,23 @@ def orders_served(gold: DataFrame) -> DataFrame:
 
 
 def record_activity(lake: Lake, reports: DataFrame) -> DataFrame:
-    """Merge newly landed reports into ``DAILY_SKETCHES``, and return that table."""
-    days = (
-        reports.where("shipment_id IS NOT NULL")
-        .groupBy(F.to_date("landed_at").alias("landed_date"))
-        .agg(F.count("*").alias("n_rows"), _sketch("shipment_id").alias("shipments"))
-    )
+    """Merge reports into ``DAILY_SKETCHES``, and return that table.
+
+    Each day remembers its highest arrival number, and only reports above it are new to it. So the
+    same reports, or all of raw, can be offered again and again.
+    """
     with lake.publishing() as draft:
-        merged = (
-            draft.read(DAILY_SKETCHES)
-            .unionByName(days)
+        stored = draft.read(DAILY_SKETCHES)
+        keyed = reports.where("shipment_id IS NOT NULL").withColumn("landed_date", F.to_date("landed_at"))
+        days = (
+            lookup(keyed, stored.select("landed_date", "last_arrival_no"), "landed_date", spread_by="arrival_no")
+            .where("last_arrival_no IS NULL OR arrival_no > last_arrival_no")
             .groupBy("landed_date")
-            .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("shipments").alias("shipments"))
+            .agg(F.count("*"), F.max("arrival_no"), _sketch("shipment_id"))
         )
-        return draft.replace(DAILY_SKETCHES, merged)
+        totals = F.sum("n_rows"), F.max("last_arrival_no"), F.hll_union_agg("shipments")
+        merged = stored.union(days).groupBy("landed_date").agg(*totals)
+        return draft.replace(DAILY_SKETCHES, merged.toDF(*DAILY_SKETCHES.columns))
 
 
 def active_shipments(daily_sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
