@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,18 +45,12 @@ class LakeWriter:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
+        writer = self.stream.writeStream
+        if self.state_partitions is not None:
+            own = _in_own_session(self.stream, {_SHUFFLE_PARTITIONS: str(self.state_partitions)})
+            writer = own.writeStream.outputMode("update")
         checkpoint = str(self.lake.root / f"_streams/{self.job}")
-        writer = self.stream.writeStream.foreachBatch(self._publish).trigger(**trigger)
-        if self.state_partitions is None:
-            return writer.start(checkpointLocation=checkpoint)
-        # A query copies the session's settings when it starts.
-        settings = self.stream.sparkSession.conf
-        session_partitions = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start(checkpointLocation=checkpoint, outputMode="update")
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, session_partitions)
+        return writer.foreachBatch(self._publish).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def drain(self) -> None:
         """Process all files that have landed and were not finished before, then stop."""
@@ -71,3 +66,17 @@ class LakeWriter:
             elif self.state_partitions is not None:
                 # An aggregation commits its state only when its rows are consumed.
                 rows.write.save(format="noop", mode="append")
+
+
+def _in_own_session(stream: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, so that changing settings affects no other query."""
+    shared, name = stream.sparkSession, f"waybill_{uuid4().hex}"
+    own = shared.newSession()
+    for setting, value in {**shared.conf.getAll, **overrides}.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        shared.catalog.dropGlobalTempView(name)
