@@ -8,13 +8,15 @@ import pytest
 from waybill.estimates import queries as estimates
 from waybill.jobs.changes import gold_changes
 from waybill.operators.constraints import primary_key_violations
+from waybill.operators.keyed import reachable
 from waybill.plans.gold import gold_rows
 from waybill.plans.selection import Selection
 from waybill.quality import queries as quality
 from waybill.reports import queries as reports
 from waybill.reports.dashboard import panel_tallies
 from waybill.sources.feed import Feed
-from waybill.tables import GOLD_SHIPMENTS, SHIPMENT_VALUES
+from waybill.sources.lake import SORTED_PAGE_ROWS
+from waybill.tables import BRONZE_SHIPMENTS, GOLD_SHIPMENTS, SHIPMENT_VALUES
 
 JIT_METHOD_LIMIT = 8_000
 
@@ -68,6 +70,16 @@ def test_selection_reaches_the_scan_of_stored_gold(plan, lake, gold):
     assert all(f in pushed for f in ("EqualTo(region,", "EqualTo(status,", "GreaterThanOrEqual(ship_date,"))
 
 
+def test_a_few_keys_read_only_their_own_pages_of_stored_shipments(spark, lake):
+    shipments = spark.range(60_000).selectExpr("md5(string(id)) AS shipment_id")
+    stored = lake.store(BRONZE_SHIPMENTS, BRONZE_SHIPMENTS.empty(spark).unionByName(shipments, True))
+    for n_keys in (1, 15):
+        found = reachable(stored, shipments.limit(n_keys), key="shipment_id")
+        assert len(found.collect()) == n_keys
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < scan.metrics().apply("numOutputRows").value() <= n_keys * SORTED_PAGE_ROWS
+
+
 def test_stored_shipments_are_checked_and_compared_without_a_shuffle(plan, configure, lake, gold):
     old = lake.store(GOLD_SHIPMENTS, gold)
     with lake.publishing() as draft:

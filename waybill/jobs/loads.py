@@ -67,7 +67,8 @@ def load_bronze_warehouses(draft: Draft, reports: DataFrame, order: Sequence[str
 def load_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> DataFrame:
     """Upsert the shipments that ``reports`` adds or updates, and return them. Others keep their stamps."""
     reported = draft.colocate(BRONZE_SHIPMENTS, current_shipments(reports))
-    updates = keyed.superseding(reported, draft.read(BRONZE_SHIPMENTS), key="shipment_id")
+    stored = draft.read(BRONZE_SHIPMENTS).select("shipment_id", *ARRIVAL_ORDER)
+    updates = keyed.superseding(reported, keyed.reachable(stored, reports, key="shipment_id"), key="shipment_id")
     written, _ = together(
         draft.spark,
         lambda: draft.upsert(BRONZE_SHIPMENTS, stamped(updates, stamp)),

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from waybill.tables import ARRIVAL_ORDER
 
+MAX_PUSHED_KEYS = 2_000
+# Up to this length, Spark hands Parquet a list as single values, each of which can skip pages.
+_KEYS_PER_LIST = 10
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, place: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``place``.
@@ -56,10 +60,25 @@ def fill_nulls(stored: DataFrame, load: DataFrame, *, key: str, column: str) ->
 
 
 def superseding(load: DataFrame, stored: DataFrame, *, key: str) -> DataFrame:
-    """The loaded rows whose key is new, or which arrived later than the stored row."""
-    arrival = F.struct(*ARRIVAL_ORDER)
-    paired = load.join(stored.select(key, arrival.alias("_stored")), key, "left")
-    return paired.where(F.col("_stored").isNull() | (arrival > F.col("_stored"))).drop("_stored")
+    """The loaded rows whose key is new, or which arrived later than the stored row, with that as ``superseded``."""
+    paired = load.join(stored.select(key, F.struct("*").alias("superseded")), key, "left")
+    is_later = F.struct(*ARRIVAL_ORDER) > F.struct(*(f"superseded.{column}" for column in ARRIVAL_ORDER))
+    return paired.where(F.isnull(f"superseded.{key}") | is_later)
+
+
+def reachable(stored: DataFrame, load: DataFrame, *, key: str) -> DataFrame:
+    """``stored`` for a join with ``load``, without the buckets and pages that none of its keys can be in.
+
+    The keys are pushed into the scan. More than ``MAX_PUSHED_KEYS`` would make too long a filter,
+    so they leave it to the join alone, which finds the same rows.
+    """
+    keys = [row[0] for row in load.select(key).dropna().limit(MAX_PUSHED_KEYS + 1).collect()]
+    return stored if len(keys) > MAX_PUSHED_KEYS else stored.where(_is_among(F.col(key), sorted(set(keys))))
+
+
+def _is_among(key: Column, keys: Sequence) -> Column:
+    half = len(keys) // 2
+    return key.isin(keys) if len(keys) <= _KEYS_PER_LIST else _is_among(key, keys[:half]) | _is_among(key, keys[half:])
 
 
 def differing(before: DataFrame, after: DataFrame, *, key: str, column: str) -> DataFrame:

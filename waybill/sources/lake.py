@@ -27,6 +27,8 @@ from waybill.tables import Table
 
 BUCKET_BYTES = 512 << 20
 MAX_BUCKETS = 1 << 16
+# A filter on the sort column reads whole pages.
+SORTED_PAGE_ROWS = 1_000
 # This many patches are merged into one, or into their table if they have reached the given share of its size.
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.25
@@ -191,7 +193,7 @@ class Draft(Snapshot):
         # Spark skips this shuffle when the rows derive from bucketed tables.
         writer = self.colocate(table, table.conform(rows)).write.bucketBy(self._buckets, table.key)
         if table.sort_by:
-            writer = writer.sortBy(table.sort_by)
+            writer = writer.sortBy(table.sort_by).option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
         with _catalog_name(self.spark) as name:
             writer.saveAsTable(name, format="parquet", path=str(folder))
         return Part(str(folder), self.version, folder.size(), self._buckets, is_patch)

@@ -15,7 +15,7 @@ from waybill.concurrency import together
 from waybill.functions.dates import instant
 from waybill.functions.statuses import PENDING, canonical_status
 from waybill.history.versions import status_moves
-from waybill.operators.keyed import latest
+from waybill.operators.keyed import latest, reachable
 from waybill.operators.timelines import Timelines
 from waybill.sources.lake import Draft, Lake
 from waybill.sources.scratch import materialize
@@ -31,7 +31,11 @@ STATUS_EVENTS = Table(
     "feeds.status_events", {**_REPORT, "changed_at": "timestamp_ntz", "from_status": "string", "to_status": "string"}
 )
 LAST_STATUSES = Table(
-    "streams.last_statuses", {"shipment_id": "string", "to_status": "string"}, key="shipment_id", bucketed=True
+    "streams.last_statuses",
+    {"shipment_id": "string", "to_status": "string"},
+    key="shipment_id",
+    bucketed=True,
+    sort_by="shipment_id",
 )
 OVERDUE_ALERTS = Table("feeds.overdue_alerts", {**_REPORT, "pending_at": "timestamp_ntz", "due_at": "timestamp_ntz"})
 OPEN_DEADLINES = Table("streams.open_deadlines", {**RECEIPT, "shipment_id": "string"})
@@ -46,7 +50,7 @@ def _emit_status_events(draft: Draft, reports: DataFrame) -> None:
     advance_clock(draft, "status_events", reports)
     moves = status_moves(reports).rows().withColumnRenamed("landed_at", "changed_at")
     # Only a shipment's first report in the instalment needs the stored status, so this join is one to one.
-    stored = draft.read(LAST_STATUSES).withColumnRenamed("to_status", "from_status")
+    stored = reachable(draft.read(LAST_STATUSES), reports, key="shipment_id").toDF("shipment_id", "from_status")
     firsts = draft.colocate(LAST_STATUSES, moves.where("from_status IS NULL").drop("from_status"))
     first_moves = firsts.join(stored, "shipment_id", "left").where("NOT from_status <=> to_status")
     written = draft.append(STATUS_EVENTS, moves.where("from_status IS NOT NULL").unionByName(first_moves))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.concurrency import together
 from waybill.functions.measures import KPIS, TALLIES, kpis
-from waybill.operators.keyed import superseding
+from waybill.operators.keyed import reachable, superseding
 from waybill.operators.totals import revised_tallies
 from waybill.plans.bronze import current_shipments, current_warehouses
 from waybill.plans.gold import dated
 from waybill.plans.silver import cleaned
 from waybill.quality.defects import with_value_defects
 from waybill.sources.lake import Draft, Lake
+from waybill.sources.scratch import materialize
 from waybill.streaming.instalments import LakeWriter
 from waybill.tables import RAW_WAREHOUSES, RECEIPT, SILVER_SHIPMENTS, Table
 
@@ -22,6 +24,7 @@ COUNTED_SHIPMENTS = Table(
     {column: SILVER_SHIPMENTS.types[column] for column in _COUNTED} | RECEIPT,
     key="shipment_id",
     bucketed=True,
+    sort_by="shipment_id",
 )
 WAREHOUSE_TALLIES = Table("streams.warehouse_tallies", {"warehouse_id": "string", **TALLIES})
 REGION_KPIS = Table("summaries.region_kpis", {"region": "string", **KPIS})
@@ -46,13 +49,15 @@ def region_kpi_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
 
 
 def _revise_region_kpis(draft: Draft, reports: DataFrame) -> None:
-    counted = draft.read(COUNTED_SHIPMENTS)
-    updates = superseding(draft.colocate(COUNTED_SHIPMENTS, current_shipments(reports)), counted, key="shipment_id")
-    added = draft.upsert(COUNTED_SHIPMENTS, cleaned(updates))
-    withdrawn = counted.join(added, "shipment_id", "left_semi")
+    counted = reachable(draft.read(COUNTED_SHIPMENTS), reports, key="shipment_id")
+    reported = draft.colocate(COUNTED_SHIPMENTS, current_shipments(reports))
+    updates = materialize(cleaned(superseding(reported, counted, key="shipment_id")), "counted-updates")
+    added, withdrawn = COUNTED_SHIPMENTS.conform(updates), updates.select("superseded.*")
     # Tallies are kept per warehouse, so one that is listed late takes its past shipments to its region.
     revised = revised_tallies(draft.read(WAREHOUSE_TALLIES), dated(added), dated(withdrawn), ["warehouse_id"])
-    by_warehouse = draft.replace(WAREHOUSE_TALLIES, revised)
+    by_warehouse, _ = together(
+        draft.spark, lambda: draft.replace(WAREHOUSE_TALLIES, revised), lambda: draft.upsert(COUNTED_SHIPMENTS, added)
+    )
     located = by_warehouse.join(current_warehouses(draft.read(RAW_WAREHOUSES)), "warehouse_id", "left")
     draft.replace(REGION_KPIS, located.groupBy("region").agg(*kpis()))
 

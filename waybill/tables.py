@@ -92,6 +92,7 @@ BRONZE_SHIPMENTS = Table(
     SHIPMENT | STAMP | RECEIPT,
     key="shipment_id",
     bucketed=True,
+    sort_by="shipment_id",
     internal=tuple(RECEIPT),
 )
 
