@@ -10,8 +10,9 @@ from waybill import tables
 from waybill.jobs import loads
 from waybill.jobs.backfill import backfill_dimensions
 from waybill.jobs.changes import publish_changes, stale_rows
-from waybill.jobs.compaction import ARCHIVED_SHIPMENTS, compact_raw
+from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import StampTakenError, attach_raw, copy_raw, land_delivery
+from waybill.jobs.inspection import preview
 from waybill.jobs.refresh import RunFailed, Step, refresh_gold, run
 from waybill.jobs.strict import REFUSED_SHIPMENTS, batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
@@ -19,12 +20,12 @@ from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.bronze import current_shipments, stamped
 from waybill.plans.gold import gold_rows
 from waybill.sources.feed import Delivery, Feed
-from waybill.tables import GOLD_SHIPMENTS, RAW_SHIPMENTS
+from waybill.tables import ARCHIVED_SHIPMENTS, GOLD_SHIPMENTS, RAW_SHIPMENTS
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = day(100), day(100.5), day(101)
 
 CARRIERS = [("C1", "FedEx Express"), ("C2", "DHL_ERR"), ("C3", "Postal Service?"), (None, "No Id")]
-WAREHOUSES = [("W1", "North"), ("W2", "South"), ("W3", None)]
+WAREHOUSES = [("W1", "North"), ("W2", "South"), ("W3", None), (None, "Nowhere")]
 SHIPMENTS = [
     ("S1", "O1", "C1", "W1", "2026-06-01", "2026-06-04", "DELIVERED", 10.25),
     ("S2", "O2", "C1", "W1", "2026-06-02", "2026-05-31", "PENDING", 20.5),
@@ -80,6 +81,7 @@ def test_first_run_builds_all_layers_and_a_repeat_changes_only_stamps(loaded):
     assert_same_rows(names, [(name, FIRST_RUN) for name in ("FedEx", "DHL", "Postal Service?")])
     assert_same_rows(loaded.read(tables.KEYLESS_SHIPMENTS).select("order_id"), [("O6",)])
     assert_same_rows(loaded.read(tables.KEYLESS_CARRIERS).select("carrier_name"), [("No Id",)])
+    assert_same_rows(loaded.read(tables.KEYLESS_WAREHOUSES), [(4, FIRST_RUN, None, None, "Nowhere")])
 
     version = loaded.snapshot().version
     run_on(loaded, SECOND_RUN)
@@ -89,6 +91,14 @@ def test_first_run_builds_all_layers_and_a_repeat_changes_only_stamps(loaded):
     assert loaded.snapshot().version == version
 
 
+def test_preview_shows_whole_stored_rows_and_no_more_than_asked_for(spark, lake):
+    stored = [(no, day(1), f"C{no}", f"Carrier {no}") for no in range(7)]
+    copy_raw(lake, {tables.RAW_CARRIERS: frame(spark, tables.RAW_CARRIERS, stored)})
+    shown = set(map(tuple, preview(lake.snapshot(), tables.RAW_CARRIERS).collect()))
+    assert len(shown) == 5 and shown < set(stored)
+    assert_same_rows(preview(lake.snapshot(), tables.RAW_CARRIERS, 9), stored)
+
+
 def test_second_delivery_replaces_whole_rows_and_shows_in_the_change_feed(loaded):
     assert publish_changes(loaded).where("change_type = 'insert'").count() == 5
     shipments = [
@@ -181,6 +191,22 @@ def test_strict_run_refuses_a_batch_whole_and_goes_on(spark, lake):
     assert_same_rows(lake.read(REFUSED_SHIPMENTS), frame(spark, RAW_SHIPMENTS, [*refused, straggler]))
 
 
+@pytest.mark.parametrize("jobs", ["compact run", "run compact", "run compact run"])
+def test_compaction_changes_neither_gold_nor_the_ledger_of_strict_runs(spark, lake, jobs):
+    refused = [report(3, 2, "S1", "DELIVERED"), report(4, 2, "S3"), report(5, 2, None)]
+    reports = [report(1, 1, "S1"), report(2, 1, "S2"), *refused, report(6, 3, "S2", "FAIL")]
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, reports)})
+    for job, stamp in zip(jobs.split(), (FIRST_RUN, SECOND_RUN, THIRD_RUN)):
+        if job == "run":
+            run_on(lake, stamp, strict=True)
+        else:
+            compact_raw(lake, day(50))
+    assert_same_rows(lake.read(GOLD_SHIPMENTS).select("shipment_id", "status"), [("S1", "Pending"), ("S2", "Failed")])
+    assert_same_rows(lake.read(REFUSED_SHIPMENTS), frame(spark, RAW_SHIPMENTS, refused))
+    ledger = [(day(1), 2, 0, True, 2), (day(2), 3, 1, False, 2), (day(3), 1, 0, True, 2)]
+    assert_same_rows(batch_ledger(lake.snapshot()), ledger)
+
+
 def test_gold_load_takes_only_rows_above_the_mark_and_the_audit_finds_the_others(loaded):
     version = loaded.snapshot().version
     assert refresh_gold(loaded).isEmpty() and stale_rows(loaded.snapshot()).isEmpty()
@@ -254,7 +280,8 @@ def test_compaction_loses_no_row_and_changes_no_shipment(spark, lake, odd_feed):
 def test_compaction_that_would_lose_a_row_publishes_nothing(spark, lake, monkeypatch):
     assert compact_raw(lake, day(5)).isEmpty()
     copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(1, 1, "S1"), report(2, 2, "S1")])})
-    monkeypatch.setattr("waybill.jobs.compaction.split_for_compaction", lambda rows, _: (rows.limit(1), rows.limit(0)))
+    losing_a_row = lake.read(RAW_SHIPMENTS).limit(1).selectExpr("*", "false AS is_superseded")
+    monkeypatch.setattr("waybill.jobs.compaction.with_superseded_flag", lambda *_: losing_a_row)
     with pytest.raises(ConstraintViolation):
         compact_raw(lake, day(5))
     assert lake.read(RAW_SHIPMENTS).count() == 2

@@ -65,15 +65,15 @@ def transition_counts(reports: DataFrame) -> DataFrame:
 
 def batch_balance(reports: DataFrame) -> DataFrame:
     """Account for every row of every batch as a copy, a keyless row, a new shipment, a resend or a change."""
-    kinds = ("n_keyless", "n_new", "n_resent", "n_changed")
-    kind = F.when(F.col("previous").isNull(), "n_new").when(_repeats_previous(), "n_resent").otherwise("n_changed")
-    keyed = _with_previous_values(reports).rows().select("landed_at", kind.alias("kind"))
-    keyless = reports.where("shipment_id IS NULL").select(*ARRIVAL_ORDER).distinct()
-    counts = (
-        keyed.union(keyless.selectExpr("landed_at", "'n_keyless'"))
-        .union(reports.selectExpr("landed_at", "'n_rows'"))
-        .groupBy("landed_at")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in ("n_rows", *kinds)))
-    )
-    n_copies = F.col("n_rows") - sum(map(F.col, kinds))
-    return counts.select("landed_at", "n_rows", n_copies.alias("n_copies"), *kinds)
+    kinds = {
+        "n_new": F.isnull("previous"),
+        "n_resent": _repeats_previous(),
+        "n_changed": F.isnotnull("previous") & ~_repeats_previous(),
+    }
+    batches = _with_previous_values(reports).rows().groupBy("landed_at")
+    keyed = batches.agg(*(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()))
+    n_keyless = F.count_distinct(F.when(F.isnull("shipment_id"), F.col("arrival_no")))
+    landed = reports.groupBy("landed_at").agg(F.count("*").alias("n_rows"), n_keyless.alias("n_keyless"))
+    accounted = ("n_keyless", *kinds)
+    n_copies = (F.col("n_rows") - sum(map(F.col, accounted))).alias("n_copies")
+    return landed.join(keyed, "landed_at", "left").fillna(0).select("landed_at", "n_rows", n_copies, *accounted)

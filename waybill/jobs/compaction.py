@@ -5,58 +5,68 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.concurrency import together
+from waybill.functions.dates import instant
 from waybill.operators.constraints import ConstraintViolation
-from waybill.plans.bronze import current_shipments, landed_before, landed_from
-from waybill.sources.lake import Lake
-from waybill.tables import ARRIVAL_ORDER, RAW_SHIPMENTS, Table
+from waybill.operators.lookup import lookup
+from waybill.plans.bronze import current_shipments, landed_before
+from waybill.sources.lake import Draft, Lake
+from waybill.sources.scratch import materialize
+from waybill.tables import ARCHIVED_SHIPMENTS, ARRIVAL_ORDER, RAW_SHIPMENTS, Table
 
-ARCHIVED_SHIPMENTS = Table("archive.fact_shipments", RAW_SHIPMENTS.types)
 LAST_COMPACTION = Table(
     "audit.last_compaction",
     {"landed_month": "date", "rows_before": "bigint", "rows_kept": "bigint", "rows_archived": "bigint"},
 )
 
 # Copies are equal in every column; only their place in storage tells them apart.
-_PLACE = ("stored_in", "stored_at")
+_PLACE = {
+    "file": "xxhash64(_metadata.file_path)",
+    "stretch": "_metadata.row_index div 64",
+    "bit": "shiftleft(1L, int(_metadata.row_index % 64))",
+}
 
 
-def split_for_compaction(stored_reports: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Divide a scan of raw shipment files into (kept, archived).
+def with_superseded_flag(stored_reports: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add ``is_superseded`` to a scan of raw shipment files.
 
-    Kept are all rows landed from ``cutoff`` on, and one copy of each shipment's latest report. The
-    archive is found by a join on the rows' places in storage, which no hot shipment can skew.
+    It is false for all rows landed from ``cutoff`` on, and for one copy of each shipment's latest
+    report. Those winners are found once, from ids and receipts alone, and come back as one bit per
+    stored row, in a join that no hot shipment can skew.
     """
-    placed = stored_reports.selectExpr("*", "_metadata.file_path AS stored_in", "_metadata.row_index AS stored_at")
-    deciding = landed_before(current_shipments(placed, (*ARRIVAL_ORDER, *_PLACE)), cutoff)
-    kept = landed_from(stored_reports, cutoff).unionByName(deciding.drop(*_PLACE))
-    archived = landed_before(placed, cutoff).join(deciding.select(*_PLACE), list(_PLACE), "left_anti")
-    return kept, archived.drop(*_PLACE)
+    placed = stored_reports.selectExpr("*", *(f"{value} AS {name}" for name, value in _PLACE.items()))
+    winners = landed_before(current_shipments(placed, (*ARRIVAL_ORDER, *_PLACE)), cutoff)
+    bitmaps = winners.groupBy("file", "stretch").agg(F.bit_or("bit").alias("winners"))
+    marked = lookup(placed, materialize(bitmaps, "winner-bitmaps"), "file", "stretch", spread_by="bit")
+    has_lost = F.zeroifnull("winners").bitwiseAND(F.col("bit")) == 0
+    return marked.withColumn("is_superseded", (F.col("landed_at") < instant(cutoff)) & has_lost)
 
 
 def compact_raw(lake: Lake, cutoff: datetime) -> DataFrame:
-    """Move superseded rows landed before ``cutoff`` to the archive, and return the balance per month.
-
-    Nothing is published unless the stored rows of every month add up.
-    """
+    """Move superseded rows landed before ``cutoff`` to the archive, and return the balance per month."""
     with lake.publishing() as draft:
-        before = draft.read(RAW_SHIPMENTS)
         if not draft.was_written(RAW_SHIPMENTS):
             return LAST_COMPACTION.empty(lake.spark)
-        to_keep, to_archive = split_for_compaction(before, cutoff)
-        kept, archived = together(
-            lake.spark,
-            lambda: draft.replace(RAW_SHIPMENTS, to_keep),
-            lambda: draft.append(ARCHIVED_SHIPMENTS, to_archive),
-        )
-        counts = _monthly_counts(rows_before=before, rows_kept=kept, rows_archived=archived)
-        balance = draft.replace(LAST_COMPACTION, counts)
-        if unbalanced := balance.where("rows_before <> rows_kept + rows_archived").first():
-            raise ConstraintViolation(f"compaction would lose or repeat rows: {unbalanced}")
-        return balance
+        flagged = with_superseded_flag(draft.read(RAW_SHIPMENTS), cutoff)
+        balance = move_reports(draft, RAW_SHIPMENTS, ARCHIVED_SHIPMENTS, flagged, F.col("is_superseded"))
+        return draft.replace(LAST_COMPACTION, balance.withColumnRenamed("rows_moved", "rows_archived"))
+
+
+def move_reports(draft: Draft, source: Table, target: Table, reports: DataFrame, is_moved: Column) -> DataFrame:
+    """Move some of a table's ``reports`` to another, and return the rows before, kept and moved per month.
+
+    It is an error unless the stored rows of every month add up.
+    """
+    # Bookmarking the highest arrival number keeps it from being given out again.
+    draft.greatest(source, "arrival_no")
+    before = draft.read(source)
+    kept, moved = draft.move(source, target, reports, is_moved)
+    balance = materialize(_monthly_counts(rows_before=before, rows_kept=kept, rows_moved=moved), "balance")
+    if unbalanced := balance.where("rows_before <> rows_kept + rows_moved").first():
+        raise ConstraintViolation(f"moving reports out of {source.name} would lose or repeat rows: {unbalanced}")
+    return balance
 
 
 def _monthly_counts(**tables: DataFrame) -> DataFrame:

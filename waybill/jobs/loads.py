@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.concurrency import together
 from waybill.operators import keyed
-from waybill.operators.constraints import enforce, foreign_key_violations, primary_key_violations
+from waybill.operators.constraints import enforce, key_violations, primary_key_violations
 from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses, stamped
 from waybill.plans.gold import above_mark, high_water_mark, with_region
 from waybill.plans.silver import carrier_names, silver_rows
@@ -132,10 +132,10 @@ def carry_to_gold(draft: Draft, bronze_shipments: DataFrame, stamp: datetime) ->
 
 def check_keys(draft: Draft, *tables: Table) -> None:
     """Raise unless the tables' primary keys, and the carrier foreign key of silver shipments, hold."""
-    checks = {f"{table.name}({table.key})": primary_key_violations(draft.read(table), table.key) for table in tables}
+    checks = {table.name: primary_key_violations(draft.read(table), table.key) for table in tables}
     if SILVER_SHIPMENTS in tables:
-        orphans = foreign_key_violations(draft.read(SILVER_SHIPMENTS), draft.read(SILVER_CARRIERS), "carrier_name")
-        checks[f"{SILVER_SHIPMENTS.name}(carrier_name)"] = orphans
+        shipments, carriers = draft.read(SILVER_SHIPMENTS), draft.read(SILVER_CARRIERS)
+        checks[SILVER_SHIPMENTS.name] = key_violations(shipments, "shipment_id", carriers, "carrier_name")
     enforce(checks)
 
 

@@ -16,7 +16,8 @@ def order_groups(reports: DataFrame) -> DataFrame:
     The orders of a rebooked shipment are each linked to the least of them, not to one another, and
     the many orders that were never rebooked stay out of the graph.
     """
-    bookings = reports.select("shipment_id", "order_id").where("shipment_id <> '' AND order_id <> ''")
+    booked = reports.select("shipment_id", "order_id").where("shipment_id <> '' AND order_id <> ''")
+    bookings = materialize(booked.distinct(), "bookings")
     spans = bookings.groupBy("shipment_id").agg(F.min("order_id").alias("anchor"), F.max("order_id").alias("last"))
     rebooked = materialize(spans.where("anchor <> last").drop("last"), "rebooked")
     anchored = lookup(bookings, rebooked, "shipment_id", spread_by="order_id", how="inner")

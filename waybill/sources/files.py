@@ -30,11 +30,13 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give the file or folder another, unused name within its folder."""
-        renamed = Location(self._spark, f"{self._path.getParent().toString()}/{name}")
-        if renamed.exists():
-            raise FileExistsError(str(renamed))
-        if not self._fs.rename(self._path, renamed._path):
-            raise OSError(f"could not rename {self} to {name}")
+        self.move_to(Location(self._spark, f"{self._path.getParent().toString()}/{name}"))
+
+    def move_to(self, unused: Location) -> None:
+        if unused.exists():
+            raise FileExistsError(str(unused))
+        if not self._fs.rename(self._path, unused._path):
+            raise OSError(f"could not move {self} to {unused}")
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""

@@ -16,7 +16,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators import keyed
@@ -154,6 +154,21 @@ class Draft(Snapshot):
             self._merge_patches(table)
         return self._scan(table, [patch])
 
+    def move(self, source: Table, target: Table, rows: DataFrame, is_moved: Column) -> tuple[DataFrame, DataFrame]:
+        """In one pass, append some ``rows`` of an unbucketed table to another, and leave it only the rest."""
+        staging = self._new_part_folder(source)
+        rows.select(*source.columns, is_moved.alias("moved")).write.partitionBy("moved").parquet(str(staging))
+        self.parts[source.name] = ()
+        self.create([target])
+        written = []
+        for table, staged in ((source, staging / "moved=false"), (target, staging / "moved=true")):
+            folder = self._new_part_folder(table)
+            staged.make_folder()
+            staged.move_to(folder)
+            self.parts[table.name] += (Part(str(folder), self.version, folder.size()),)
+            written.append(self._scan(table, self.parts[table.name][-1:]))
+        return tuple(written)
+
     def greatest(self, table: Table, column: str) -> Any:
         """The greatest value in a column of an append-only table. It is bookmarked, so no part is read twice."""
         mark = f"{table.name}.greatest_{column}"
@@ -185,8 +200,11 @@ class Draft(Snapshot):
     def _folder(self, table: Table) -> Location:
         return self._root / table.name.replace(".", "/")
 
+    def _new_part_folder(self, table: Table) -> Location:
+        return self._folder(table) / f"v{self.version}-{uuid4().hex[:12]}"
+
     def _write(self, table: Table, rows: DataFrame, is_patch: bool = False) -> Part:
-        folder = self._folder(table) / f"v{self.version}-{uuid4().hex[:12]}"
+        folder = self._new_part_folder(table)
         if not table.bucketed:
             table.conform(rows).write.parquet(str(folder))
             return Part(str(folder), self.version, folder.size(), None, is_patch)

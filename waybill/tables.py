@@ -83,6 +83,8 @@ INCOMING_SHIPMENTS = Table("incoming.shipments", LINE | SHIPMENT)
 RAW_CARRIERS = Table("raw.dim_carriers", RECEIPT | CARRIER)
 RAW_WAREHOUSES = Table("raw.dim_warehouses", RECEIPT | WAREHOUSE)
 RAW_SHIPMENTS = Table("raw.fact_shipments", RECEIPT | SHIPMENT)
+# The reports that compaction has moved out of raw.
+ARCHIVED_SHIPMENTS = Table("archive.fact_shipments", RAW_SHIPMENTS.types)
 
 BRONZE_CARRIERS = Table("bronze.dim_carriers", CARRIER, key="carrier_id")
 BRONZE_WAREHOUSES = Table("bronze.dim_warehouses", WAREHOUSE, key="warehouse_id")
