@@ -9,6 +9,7 @@ from tests.feeds import day, frame, report
 from waybill import tables
 from waybill.jobs import loads
 from waybill.jobs.backfill import backfill_dimensions
+from waybill.jobs.catalog import NAMES, publish_names
 from waybill.jobs.changes import publish_changes, stale_rows
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import StampTakenError, attach_raw, copy_raw, land_delivery
@@ -137,6 +138,29 @@ def test_run_stopped_at_every_step_in_turn_lands_its_delivery_once(lake):
     assert lake.read(RAW_SHIPMENTS).count() == len(SHIPMENTS)
 
 
+def test_names_show_another_session_each_finished_job_and_no_unfinished_run(spark, loaded):
+    for _ in range(2):
+        publish_names(loaded, "named_")
+    other = spark.newSession()
+
+    def assert_names_show(snapshot):
+        for table, name in NAMES.items():
+            assert_same_rows(other.table(f"named_{name}"), snapshot.browse(table.public))
+
+    first = loaded.snapshot()
+    with pytest.raises(RunFailed):
+        run_on(loaded, SECOND_RUN, [("S9", *SHIPMENTS[0][1:])], on_step=stop_at(Step.GOLD))
+    assert_names_show(first)
+
+    run_on(loaded, SECOND_RUN, [("S9", *SHIPMENTS[0][1:])])
+    for stamp, name in {THIRD_RUN: "Maersk", day(102): "DPD"}.items():
+        lists = delivery(spark, carriers=[("C2", name)])
+        backfill_dimensions(loaded, lists.carriers, lists.warehouses, stamp)
+    assert_names_show(loaded.snapshot())
+    rules = other.sql("SELECT named_silver.safe_date('Mar 9, 2026'), named_silver.canonical_carrier('my dhl')")
+    assert_same_rows(rules, [(date(2026, 3, 9), "DHL")])
+
+
 def test_broken_foreign_key_publishes_nothing(lake, monkeypatch):
     monkeypatch.setattr(loads, "load_silver_carriers", lambda *args: None)
     with pytest.raises(RunFailed, match="orphan_key") as failure:

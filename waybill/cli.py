@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill import tables
 from waybill.jobs.backfill import backfill_dimensions
+from waybill.jobs.catalog import publish_names
 from waybill.jobs.changes import publish_changes
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import StampTakenError, attach_raw
@@ -82,6 +83,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(changes.groupBy("changed_columns").count())
 
 
+def _publish_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the layers and the cleaning rules lasting names in Spark's catalog."""
+    publish_names(_existing_lake(spark, args.root), args.prefix)
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append what has really changed in gold to the change feed."""
     _show(publish_changes(_existing_lake(spark, args.root)).groupBy("change_type").count())
@@ -204,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--delivery", help="a folder with the three incoming_* tables")
     scheduled.add_argument("--strict", action="store_true", help="refuse batches that hold a shipment without an id")
     command("backfill", _backfill, lake, stamp).add_argument("--delivery", required=True)
+    command("publish-names", _publish_names, lake).add_argument("--prefix", default="", help="of the schemas' names")
     command("changes", _changes, lake)
     command("summarise", _summarise, lake)
     command("compact", _compact, lake).add_argument("--before", type=_moment, required=True)

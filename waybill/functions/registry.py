@@ -21,8 +21,10 @@ def register_sql_functions(spark: SparkSession, *names: str) -> None:
     They are SQL functions with the very bodies that the loads use, so Spark inlines them.
     """
     for name in names or SQL_FUNCTIONS:
-        returns, body = SQL_FUNCTIONS[name]
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(raw_text STRING) "
-            f"RETURNS {returns} DETERMINISTIC RETURN {body('raw_text')}"
-        )
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function_definition(name)}")
+
+
+def function_definition(name: str) -> str:
+    """What follows CREATE FUNCTION."""
+    returns, body = SQL_FUNCTIONS[name]
+    return f"{name}(raw_text STRING) RETURNS {returns} DETERMINISTIC RETURN {body('raw_text')}"

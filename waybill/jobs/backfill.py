@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.concurrency import together
 from waybill.jobs import loads
+from waybill.jobs.catalog import publishing_layers
 from waybill.jobs.changes import gold_changes
 from waybill.jobs.ingest import receive
 from waybill.operators.keyed import differing
@@ -34,7 +35,7 @@ def backfill_dimensions(lake: Lake, carrier_lines: DataFrame, warehouse_lines: D
     The scheduled run ignores lines for known ids. Here a known carrier is renamed, and a known
     warehouse gets a region if it had none. Only the affected shipments are rewritten and restamped.
     """
-    with lake.publishing() as draft:
+    with publishing_layers(lake) as draft:
         together(
             lake.spark,
             lambda: _accept_carriers(draft, carrier_lines, stamp),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import instant
+from waybill.jobs.catalog import publishing_layers
 from waybill.operators.constraints import ConstraintViolation
 from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_shipments, landed_before
@@ -46,7 +47,7 @@ def with_superseded_flag(stored_reports: DataFrame, cutoff: datetime) -> DataFra
 
 def compact_raw(lake: Lake, cutoff: datetime) -> DataFrame:
     """Move superseded rows landed before ``cutoff`` to the archive, and return the balance per month."""
-    with lake.publishing() as draft:
+    with publishing_layers(lake) as draft:
         if not draft.was_written(RAW_SHIPMENTS):
             return LAST_COMPACTION.empty(lake.spark)
         flagged = with_superseded_flag(draft.read(RAW_SHIPMENTS), cutoff)

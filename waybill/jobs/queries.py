@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waybill import tables
 from waybill.jobs import exchange, loads
 from waybill.jobs.backfill import backfill_dimensions
+from waybill.jobs.catalog import publish_names
 from waybill.jobs.changes import DIMENSION_CHANGES, publish_changes
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, ingest_report, land_delivery
@@ -34,6 +35,18 @@ from waybill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+SHIPMENT_TRAIL = """
+SELECT shipment_id, n_reports, {prefix}silver.safe_date(bronze.ship_date) AS ship_date, carriers.carrier_name,
+       silver.status, gold.region, gold.copied_at
+FROM {prefix}golden.obt_shipments AS gold
+JOIN {prefix}silver.fact_shipments AS silver USING (shipment_id)
+JOIN {prefix}bronze.fact_shipments AS bronze USING (shipment_id)
+JOIN (SELECT shipment_id, count(*) AS n_reports FROM {prefix}raw.fact_shipments GROUP BY 1) USING (shipment_id)
+LEFT JOIN (
+    SELECT carrier_id, {prefix}silver.canonical_carrier(carrier_name) AS carrier_name FROM {prefix}bronze.dim_carriers
+) AS carriers USING (carrier_id)
+"""
+
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one run over the raw tables."""
@@ -144,6 +157,15 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(audited)
 
 
+def sql_catalog_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment followed from raw to gold by another session, through names given before the latest run."""
+    feed, prefix = Feed(spark, data_dir), new_table_name("")
+    lake = _refreshed_lake(feed)
+    publish_names(lake, prefix)
+    run(spark, str(lake.root), DELIVERY_RUN, feed.delivery())
+    return spark.newSession().sql(SHIPMENT_TRAIL.format(prefix=prefix))
+
+
 def database_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table in the session's database, read back after appending the delivered shipments."""
     with session_database(spark) as database:

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.jobs.catalog import publishing_layers
 from waybill.sources.lake import Draft, Lake
 from waybill.tables import Table
 
@@ -59,7 +60,7 @@ class LakeWriter:
     def _publish(self, rows: DataFrame, instalment_no: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark, instalment = f"{self.job}.last_instalment", f"{stream_id}/{instalment_no}"
-        with self.lake.publishing() as draft:
+        with publishing_layers(self.lake) as draft:
             if draft.marks.get(mark) != instalment:
                 self.apply(draft, rows)
                 draft.marks[mark] = instalment

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from waybill.concurrency import together
 from waybill.jobs import loads
 from waybill.jobs.backfill import shipments_of_changed_dimensions
+from waybill.jobs.catalog import publishing_layers
 from waybill.sources.lake import Draft, Lake
 from waybill.streaming.instalments import LakeWriter
 from waybill.tables import (
@@ -29,7 +30,7 @@ def refresh_writer(reports: DataFrame, lake: Lake) -> LakeWriter:
     Carriers and warehouses come from the lake's raw tables. Changes to them are taken up now, as no
     shipment file may be waiting, and again before every instalment.
     """
-    with lake.publishing() as draft:
+    with publishing_layers(lake) as draft:
         draft.create(LAYER_TABLES)
         _refresh_dimensions(draft)
     return LakeWriter(reports, lake, "refresh", _load_instalment)
