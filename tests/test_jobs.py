@@ -15,8 +15,9 @@ from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import StampTakenError, attach_raw, copy_raw, land_delivery
 from waybill.jobs.inspection import preview
 from waybill.jobs.refresh import RunFailed, Step, refresh_gold, run
+from waybill.jobs.rollback import WITHDRAWN_SHIPMENTS, roll_back
 from waybill.jobs.strict import REFUSED_SHIPMENTS, batch_ledger
-from waybill.jobs.summary import read_summary, update_summary
+from waybill.jobs.summary import read_summary, summarise_gold, update_summary
 from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.bronze import current_shipments, stamped
 from waybill.plans.gold import gold_rows
@@ -267,6 +268,30 @@ def test_backfill_does_not_hide_rows_that_a_stopped_run_owes_gold(spark, lake):
     assert lake.read(GOLD_SHIPMENTS).count() == len(FIRST_GOLD)
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_rollback_restores_or_removes_shipments_for_good_and_readers_follow(spark, loaded, compacted):
+    broken = [(key, "O0", "C2", "W2", "junk", None, "FAIL", 1.0) for key in ("S1", "S1", "S8", None)]
+    run_on(loaded, SECOND_RUN, broken)
+    publish_changes(loaded)
+    summarise_gold(loaded)
+    if compacted:
+        compact_raw(loaded, THIRD_RUN)
+
+    versions = set()
+    for _ in range(2):
+        gold = roll_back(spark, str(loaded.root), SECOND_RUN, SECOND_RUN, THIRD_RUN)
+        assert_same_rows(gold, [(*row, THIRD_RUN if row[0] == "S1" else SECOND_RUN) for row in FIRST_GOLD])
+        versions.add(loaded.snapshot().version)
+    assert len(versions) == 1
+    assert_same_rows(loaded.read(WITHDRAWN_SHIPMENTS).select(*tables.SHIPMENT), broken)
+    assert_same_rows(publish_changes(loaded).select("shipment_id", "change_type"), [("S1", "update"), ("S8", "delete")])
+    summarise_gold(loaded)
+    group = ["ship_date", "region", "status"]
+    assert_same_rows(read_summary(loaded.snapshot()).select(*group, "n_shipments"), gold.groupBy(group).count())
+    assert_same_rows(run_on(loaded, day(102), SHIPMENTS[:1]).drop("copied_at"), FIRST_GOLD)
+    assert loaded.read(RAW_SHIPMENTS).groupBy().max("arrival_no").first()[0] == len(SHIPMENTS + broken) + 1
+
+
 def test_summary_moves_shipments_between_groups_and_ignores_a_repeat(spark, lake):
     def shipments(*rows):
         dates = date(2026, 6, 1), date(2026, 6, 4)

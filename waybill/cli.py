@@ -20,6 +20,7 @@ from waybill.jobs.ingest import StampTakenError, attach_raw
 from waybill.jobs.inspection import preview, row_counts
 from waybill.jobs.loads import StaleStampError
 from waybill.jobs.refresh import RunFailed, run
+from waybill.jobs.rollback import roll_back
 from waybill.jobs.summary import summarise_gold
 from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.selection import Selection
@@ -83,6 +84,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(changes.groupBy("changed_columns").count())
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw the shipment reports of a period, and return their shipments to what remains."""
+    roll_back(spark, str(_existing_lake(spark, args.root).root), args.first, args.last, args.stamp)
+
+
 def _publish_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give the layers and the cleaning rules lasting names in Spark's catalog."""
     publish_names(_existing_lake(spark, args.root), args.prefix)
@@ -210,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--delivery", help="a folder with the three incoming_* tables")
     scheduled.add_argument("--strict", action="store_true", help="refuse batches that hold a shipment without an id")
     command("backfill", _backfill, lake, stamp).add_argument("--delivery", required=True)
+    rollback = command("roll-back", _roll_back, lake, stamp)
+    rollback.add_argument("--first", type=_moment, required=True, help="when the first broken batch landed")
+    rollback.add_argument("--last", type=_moment, required=True, help="when the last one did")
     command("publish-names", _publish_names, lake).add_argument("--prefix", default="", help="of the schemas' names")
     command("changes", _changes, lake)
     command("summarise", _summarise, lake)

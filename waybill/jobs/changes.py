@@ -50,4 +50,11 @@ def publish_changes(lake: Lake, since_version: int | None = None) -> DataFrame:
     with lake.publishing() as draft:
         old = lake.snapshot(draft.marks.get(_VERSION_COVERED, 0) if since_version is None else since_version)
         draft.marks[_VERSION_COVERED] = draft.published.version
-        return draft.append(GOLD_CHANGES, gold_changes(old.read(GOLD_SHIPMENTS), draft.read(GOLD_SHIPMENTS)))
+        versions = old.read(GOLD_SHIPMENTS), draft.read(GOLD_SHIPMENTS)
+        return draft.append(GOLD_CHANGES, gold_changes(*versions).unionByName(_deletions(*versions), True))
+
+
+def _deletions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The shipments that a rollback has removed. They have neither new values nor a stamp."""
+    values = (f"{name} AS old_{name}" for name in _VALUES)
+    return old.join(new, "shipment_id", "left_anti").selectExpr("shipment_id", "'delete' AS change_type", *values)

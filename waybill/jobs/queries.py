@@ -22,9 +22,10 @@ from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import attach_raw, copy_raw, ingest_report, land_delivery
 from waybill.jobs.inspection import CARRIER_PREVIEW, preview, row_counts
 from waybill.jobs.refresh import RunFailed, Step, refresh_silver, run
+from waybill.jobs.rollback import roll_back
 from waybill.jobs.strict import batch_ledger
 from waybill.jobs.summary import read_summary, update_summary
-from waybill.periods import DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, START_OF_JUNE
+from waybill.periods import BROKEN_BATCHES, DELIVERY_RUN, HALF_YEAR_RUN, QUARTER_RUN, START_OF_JUNE
 from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses, landed_before, landed_from
 from waybill.plans.gold import with_region
 from waybill.plans.silver import cleaned
@@ -210,6 +211,11 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw(lake, START_OF_JUNE)
 
 
+def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the batches of the source's broken spell in March have been undone."""
+    return roll_back(spark, str(_refreshed_lake(Feed(spark, data_dir)).root), *BROKEN_BATCHES, DELIVERY_RUN)
+
+
 def _refreshed_lake(feed: Feed, strict: bool = False) -> Lake:
     lake = Lake.in_scratch(feed.spark)
     attach_raw(lake, feed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import TALLIES, total
 from waybill.functions.weights import total_weight
 from waybill.operators.totals import revised_tallies
-from waybill.sources.lake import Lake, Snapshot
+from waybill.sources.lake import Draft, Lake, Snapshot
 from waybill.tables import GOLD_SHIPMENTS, Table
 
 _GROUP = {"ship_date": "date", "region": "string", "status": "string"}
@@ -29,18 +29,25 @@ def update_summary(lake: Lake, shipments: DataFrame) -> None:
     with lake.publishing() as draft:
         counted = draft.read(SUMMARISED_SHIPMENTS)
         added = draft.upsert(SUMMARISED_SHIPMENTS, shipments)
-        withdrawn = counted.join(added, "shipment_id", "left_semi")
-        revised = revised_tallies(draft.read(DAILY_SUMMARY), added, withdrawn, list(_GROUP), _WEIGHT_PLACES)
-        draft.replace(DAILY_SUMMARY, revised)
+        _revise(draft, added, counted.join(added, "shipment_id", "left_semi"))
 
 
 def summarise_gold(lake: Lake) -> None:
     """Bring the summary level with the lake's gold table, whichever jobs have changed that."""
-    snapshot = lake.snapshot()
-    contribution = F.struct(*SUMMARISED_SHIPMENTS.columns)
-    counted = snapshot.read(SUMMARISED_SHIPMENTS).select("shipment_id", contribution.alias("counted"))
-    gold = snapshot.read(GOLD_SHIPMENTS).join(counted, "shipment_id", "left")
-    update_summary(lake, gold.where(~contribution.eqNullSafe(F.col("counted"))))
+    with lake.publishing() as draft:
+        counted = draft.read(SUMMARISED_SHIPMENTS)
+        current = draft.replace(SUMMARISED_SHIPMENTS, draft.read(GOLD_SHIPMENTS))
+        _revise(draft, _not_among(current, counted), _not_among(counted, current))
+
+
+def _not_among(shipments: DataFrame, others: DataFrame) -> DataFrame:
+    paired = shipments.join(others.select("shipment_id", F.struct("*").alias("other")), "shipment_id", "left")
+    return paired.where(~F.struct(*shipments.columns).eqNullSafe(F.col("other"))).drop("other")
+
+
+def _revise(draft: Draft, added: DataFrame, withdrawn: DataFrame) -> None:
+    revised = revised_tallies(draft.read(DAILY_SUMMARY), added, withdrawn, list(_GROUP), _WEIGHT_PLACES)
+    draft.replace(DAILY_SUMMARY, revised)
 
 
 def read_summary(snapshot: Snapshot) -> DataFrame:

@@ -11,3 +11,6 @@ START_OF_JUNE = datetime(2026, 6, 1)
 QUARTER_RUN = datetime(2026, 4, 1)
 HALF_YEAR_RUN = datetime(2026, 7, 1)
 DELIVERY_RUN = datetime(2026, 7, 1, 12)
+
+# The first and the last batch of a spell in which the source sent unreadable dates.
+BROKEN_BATCHES = (datetime(2026, 3, 17, 12), datetime(2026, 3, 19))
