@@ -6,6 +6,7 @@ import re
 import string
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def sql_literal(text: str) -> str:
@@ -18,6 +19,11 @@ def ascii_lower_sql(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def ascii_upper(text: Column) -> Column:
+    """Upper-cases only a to z."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def matches_search(text: Column, search: str) -> Column:
     """Whether ``search`` occurs in ``text``, in any case.
 

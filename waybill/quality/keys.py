@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.text import ascii_lower_sql
+from waybill.functions.text import ascii_lower_sql, ascii_upper
 from waybill.operators.constraints import primary_key_violations
+from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_carriers, current_warehouses
-from waybill.tables import LINE_ORDER
+from waybill.sources.scratch import materialize
+from waybill.tables import ARRIVAL_ORDER, LINE_ORDER
 
 _MEMBER = ["dimension", "member_id"]
 
@@ -55,6 +57,24 @@ def id_corrections(shipments: DataFrame, carriers: DataFrame, warehouses: DataFr
     )
 
 
+def id_twins(gold: DataFrame) -> DataFrame:
+    """The shipments whose id equals another's but for outer spaces and ASCII case.
+
+    ``is_latest`` marks the one that would win if they were one id; the others are counted in excess.
+    """
+    plain = gold.select("shipment_id", ascii_upper(F.trim("shipment_id")).alias("plain_id"), "status", *ARRIVAL_ORDER)
+    spellings = materialize(plain.where("plain_id <> ''"), "id-spellings")
+    # At most one of a group is spelt plainly, so the few others lead to all groups.
+    doubtful = materialize(spellings.where("shipment_id <> plain_id").select("plain_id").distinct(), "doubtful-ids")
+    candidates = lookup(spellings, doubtful, "plain_id", spread_by="shipment_id", how="left_semi")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    groups = candidates.groupBy("plain_id").agg(F.count("*").alias("n_spellings"), F.max(arrival).alias("latest"))
+    twinned = materialize(groups.where("n_spellings > 1"), "twin-groups")
+    return lookup(spellings, twinned, "plain_id", spread_by="shipment_id", how="inner").select(
+        "shipment_id", "plain_id", "status", "n_spellings", (arrival == F.col("latest")).alias("is_latest")
+    )
+
+
 def drift(
     shipments: DataFrame,
     carriers: DataFrame,

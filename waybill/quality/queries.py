@@ -61,6 +61,11 @@ def orphan_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.id_corrections(current_shipments(feed.shipments()), feed.carriers(), feed.warehouses())
 
 
+def shipment_id_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipments that gold counts more than once, because their id was reported in several spellings."""
+    return keys.id_twins(gold_rows(Feed(spark, data_dir).shipments(), without=["ship_date", "delivery_date"]))
+
+
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers and warehouses that the next delivery adds, changes or no longer lists."""
     feed = Feed(spark, data_dir)
