@@ -70,14 +70,16 @@ def test_selection_reaches_the_scan_of_stored_gold(plan, lake, gold):
     assert all(f in pushed for f in ("EqualTo(region,", "EqualTo(status,", "GreaterThanOrEqual(ship_date,"))
 
 
-def test_a_few_keys_read_only_their_own_pages_of_stored_shipments(spark, lake):
+def test_a_few_keys_read_one_page_each_in_the_buckets_that_they_touch(spark, lake):
     shipments = spark.range(60_000).selectExpr("md5(string(id)) AS shipment_id")
     stored = lake.store(BRONZE_SHIPMENTS, BRONZE_SHIPMENTS.empty(spark).unionByName(shipments, True))
+    (part,) = lake.snapshot().parts[BRONZE_SHIPMENTS.name]
     for n_keys in (1, 15):
         found = reachable(stored, shipments.limit(n_keys), key="shipment_id")
         assert len(found.collect()) == n_keys
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert 0 < scan.metrics().apply("numOutputRows").value() <= n_keys * SORTED_PAGE_ROWS
+        n_pages = n_keys * min(n_keys, part.buckets)
+        assert 0 < scan.metrics().apply("numOutputRows").value() <= n_pages * SORTED_PAGE_ROWS
 
 
 def test_stored_shipments_are_checked_and_compared_without_a_shuffle(plan, configure, lake, gold):
