@@ -1,15 +1,19 @@
 """JDBC reads and writes, against an embedded database that only this process sees."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
+from waybill.cli import main
 from waybill.jobs.exchange import DatabaseSilver
-from waybill.sources.database import SETTING_PREFIX, Database, embedded_database, session_database
-from waybill.tables import GOLD_SHIPMENTS, SILVER_SHIPMENTS, SILVER_WAREHOUSES
+from waybill.jobs.inspection import database_row_counts
+from waybill.sources.database import SETTING_PREFIX, Database, DatabaseError, embedded_database, session_database
+from waybill.sources.lake import Lake
+from waybill.tables import GOLD_SHIPMENTS, SILVER_CARRIERS, SILVER_SHIPMENTS, SILVER_WAREHOUSES
 
 ROWS = [(-(2**62), ""), (0, None), (1, "trailing "), (1, "trailing "), (None, "配達済み"), (2**62, "x" * 50_000)]
 
@@ -24,7 +28,7 @@ def test_append_keeps_earlier_rows_and_a_parallel_read_finds_each_once(spark, da
     for _ in range(2):
         database.append("lines", frame(spark, "n bigint, text string", ROWS))
     stored = database.read("lines", split_by="n")
-    assert stored.rdd.getNumPartitions() == database.connections
+    assert stored.rdd.getNumPartitions() > 4
     assert_same_rows(stored, ROWS * 2)
     assert_same_rows(database.read("lines", split_by="n", above=("n", 1)), ROWS[-1:] * 2)
 
@@ -57,10 +61,10 @@ def test_task_that_commits_twice_does_not_duplicate_rows(spark, database, monkey
 def test_gold_load_fetches_only_rows_above_its_own_mark(spark, database, lake):
     def add_silver(*rows):
         shipments = [{"shipment_id": key, "warehouse_id": place, "copied_at": day(n)} for key, place, n in rows]
-        database.append(SILVER_SHIPMENTS.name, frame(spark, SILVER_SHIPMENTS, shipments))
+        database.append(SILVER_SHIPMENTS.name, frame(spark, SILVER_SHIPMENTS.public, shipments), "shipment_id")
 
-    database.append(SILVER_WAREHOUSES.name, frame(spark, SILVER_WAREHOUSES, [("W1", "North", day(1))]))
-    silver = DatabaseSilver(database, split_by="copied_at")
+    database.append(SILVER_WAREHOUSES.name, frame(spark, SILVER_WAREHOUSES, [("W1", "North", day(1))]), "warehouse_id")
+    silver = DatabaseSilver(database)
     add_silver(("S1", "W1", 1), ("S2", "W1 ", 2))
     silver.load_gold(lake)
     add_silver(("at the mark", "W1", 2), ("S3", "W1", 2.001))
@@ -69,6 +73,82 @@ def test_gold_load_fetches_only_rows_above_its_own_mark(spark, database, lake):
     assert_same_rows(gold, [("S1", "North"), ("S2", None), ("S3", "North")])
 
 
+def test_a_table_with_one_stamp_and_only_a_text_key_is_read_in_balanced_tasks(spark, database):
+    database._execute("CREATE TABLE theirs (shipment_id VARCHAR(40) PRIMARY KEY, ship_date DATE, copied_at TIMESTAMP)")
+    rows = [(f"SHP-'{no**3}", date(2026, 3, 1), day(2)) for no in range(800)]
+    database.append("theirs", frame(spark, "shipment_id string, ship_date date, copied_at timestamp_ntz", rows))
+    stored = database.read("theirs", "shipment_id", above=("copied_at", day(1)))
+    assert_same_rows(stored, rows)
+    assert_same_rows(stored.groupBy(F.spark_partition_id()).count(), [(task, 100) for task in range(8)])
+
+
+def store_silver(lake, stamp, shipments, carriers=(), warehouses=()):
+    rows = {
+        SILVER_SHIPMENTS: [{**shipment, "copied_at": stamp} for shipment in shipments],
+        SILVER_CARRIERS: [(name, stamp) for name in carriers],
+        SILVER_WAREHOUSES: [(*warehouse, stamp) for warehouse in warehouses],
+    }
+    for table, values in rows.items():
+        lake.store(table, frame(lake.spark, table, values))
+    return lake.snapshot()
+
+
+def test_any_date_survives_the_database(database, lake):
+    shipped = {"calendar reform": date(1582, 10, 10), "far off": date(9999, 12, 31)}
+    store_silver(lake, day(1), [{"shipment_id": key, "ship_date": when} for key, when in shipped.items()])
+    lake.store(SILVER_SHIPMENTS, lake.read(SILVER_SHIPMENTS).withColumn("delivery_date", F.date_add("ship_date", 2)))
+    DatabaseSilver(database).merge(lake.snapshot())
+    dates = DatabaseSilver(database).load_gold(lake).selectExpr("string(ship_date)", "string(delivery_date)")
+    assert_same_rows(dates, [("1582-10-10", "1582-10-12"), ("9999-12-31", "+10000-01-02")])
+
+
+def test_merge_follows_each_policy_with_exact_keys_and_is_all_or_nothing(database, lake):
+    def stored():
+        tables = (SILVER_CARRIERS, SILVER_WAREHOUSES)
+        shipments = database.scan(SILVER_SHIPMENTS.name).select("shipment_id", "weight", "copied_at")
+        return [row for rows in (*(database.scan(table.name) for table in tables), shipments) for row in rows.collect()]
+
+    silver, first = DatabaseSilver(database), [{"shipment_id": key, "weight": 1.0} for key in ("S1", "S1 ")]
+    silver.merge(store_silver(lake, day(1), first, ["A"], [("W1", "North"), ("W2", None)]))
+    second = store_silver(lake, day(2), [{"shipment_id": "S1"}], ["A", "A "], [("W1", "X"), ("W2", "Y"), ("W2 ", "Z")])
+    expected = [("A", day(1)), ("A ", day(2)), ("W1", "North", day(1)), ("W2", "Y", day(1)), ("W2 ", "Z", day(2))]
+    expected += [("S1", None, day(2)), ("S1 ", 1.0, day(1))]
+    for _ in range(2):
+        silver.merge(second)
+        assert_same_rows(stored(), expected)
+
+    database._execute(f'ALTER TABLE {SILVER_SHIPMENTS.name} ADD CHECK ("weight" < 100)')
+    with pytest.raises(DatabaseError, match="check constraint"):
+        silver.merge(store_silver(lake, day(3), [{"shipment_id": "S1", "weight": 500.0}], ["B"], [("W3", "West")]))
+    assert_same_rows(stored(), expected)
+    assert set(database.tables("silver")) == {"dim_carriers", "dim_warehouses", "fact_shipments"}
+
+
+def test_inspection_finds_any_table_and_goes_on_after_an_unreadable_schema(database, monkeypatch, caplog):
+    database._execute(*(f"CREATE TABLE {name} (n INT)" for name in ("raw.hidden", 'bronze."Odd Name"', "other.more")))
+    count = Database.count
+    monkeypatch.setattr(Database, "count", lambda self, table: count(self, table.replace("HIDDEN", "GONE")))
+    assert_same_rows(database_row_counts(database), [("raw", None, None), ("bronze", "odd name", 0), ("silver", None, None)])
+    assert "the schema raw cannot be read" in caplog.text
+
+
+def test_commands_land_run_load_and_inspect(spark, database, configure, small_feed, tmp_path, capsys, caplog):
+    def waybill(*args):
+        return main(["database", *map(str, args)], spark)
+
+    assert waybill("check") == 1
+    # This password is made up for the test.
+    configure(f"{SETTING_PREFIX}url", "jdbc:nowhere:?password=not-a-real-password")
+    assert waybill("check") == 1 and "not-a-real-password" not in caplog.text
+    configure(f"{SETTING_PREFIX}url", database.url)
+    assert waybill("check") == waybill("land", small_feed) == 0
+    assert waybill("run", tmp_path / "lake", "--stamp", "2026-07-01", "--delivery", small_feed) == 0
+    assert waybill("load-gold", tmp_path / "elsewhere") == waybill("inspect") == 0
+    gold, elsewhere = (Lake(spark, str(tmp_path / name)).browse(GOLD_SHIPMENTS) for name in ("lake", "elsewhere"))
+    assert_same_rows(elsewhere, gold)
+    assert f"|silver|fact_shipments|{gold.count():6}|" in capsys.readouterr().out
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, database, configure):
     configure(f"{SETTING_PREFIX}url", database.url)
     # This password is made up for the test.

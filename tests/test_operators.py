@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.feeds import day, frame
 from waybill.operators import keyed, similarity
 from waybill.operators.components import connected_components
-from waybill.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, primary_key_violations
+from waybill.operators.constraints import ConstraintViolation, enforce, key_violations, primary_key_violations
 from waybill.operators.lookup import lookup
 from waybill.operators.ordering import with_running_total
 from waybill.operators.quantiles import lower_medians
@@ -65,9 +65,11 @@ def test_gate_names_every_broken_key(spark):
     rows = frame(spark, "k string", zip(["a", "a", "A", "", None]))
     parents = frame(spark, "k string", zip(["a", "a", ""]))
     assert_same_rows(primary_key_violations(rows, "k"), [("a", "duplicate_key", 2), (None, "null_key", 1)])
-    assert_same_rows(foreign_key_violations(rows, parents, "k"), [("A", "orphan_key", 1)])
+    children = frame(spark, "id bigint, k string", [(1, "a"), (2, "A"), (3, None), (4, ""), (4, "")])
+    orphans = key_violations(children, "id", parents, "k")
+    assert_same_rows(orphans, [("2", "orphan_key", 1), ("4", "duplicate_key", 2)])
     with pytest.raises(ConstraintViolation, match="parent.*orphan_key.*unique.*duplicate_key"):
-        enforce({"parent": foreign_key_violations(rows, parents, "k"), "unique": primary_key_violations(rows, "k")})
+        enforce({"parent": orphans, "unique": primary_key_violations(rows, "k")})
     enforce({"unique": primary_key_violations(parents.distinct(), "k")})
 
 

@@ -16,16 +16,18 @@ from waybill.jobs.backfill import backfill_dimensions
 from waybill.jobs.catalog import publish_names
 from waybill.jobs.changes import publish_changes
 from waybill.jobs.compaction import compact_raw
+from waybill.jobs.exchange import DatabaseSilver, append_delivery, append_dimensions
 from waybill.jobs.ingest import StampTakenError, attach_raw
-from waybill.jobs.inspection import preview, row_counts
+from waybill.jobs.inspection import database_preview, database_row_counts, preview, row_counts
 from waybill.jobs.loads import StaleStampError
-from waybill.jobs.refresh import RunFailed, run
+from waybill.jobs.refresh import RunFailed, refresh_gold, run
 from waybill.jobs.rollback import roll_back
 from waybill.jobs.summary import summarise_gold
 from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.selection import Selection
 from waybill.reports.dashboard import KPI_CUBE, dashboard, export_selection, kpi_cube
 from waybill.session import build_session
+from waybill.sources.database import SETTING_PREFIX, Database, DatabaseError, session_database
 from waybill.sources.feed import Feed
 from waybill.sources.lake import ConcurrentWriteError, Lake
 from waybill.streaming import events, landing, monitors, waiting
@@ -49,6 +51,7 @@ _EXPECTED_FAILURES = (
     StampTakenError,
     ConstraintViolation,
     ConcurrentWriteError,
+    DatabaseError,
     FileNotFoundError,
 )
 
@@ -77,6 +80,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("the run of %s is complete", args.stamp)
 
 
+def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load only the silver shipments above gold's high-water mark."""
+    log.info("%d shipments loaded", refresh_gold(_existing_lake(spark, args.root)).count())
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Accept a delivery's carrier renames and new regions, and update the shipments concerned."""
     delivery = Feed(spark, args.delivery).delivery()
@@ -136,6 +144,44 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(preview(snapshot, tables.RAW_CARRIERS))
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work with the relational database that the spark.waybill.database.* settings name."""
+    if not spark.conf.get(f"{SETTING_PREFIX}url", None):
+        raise DatabaseError(f"set {SETTING_PREFIX}url")
+    with session_database(spark) as database:
+        args.job(database, args)
+
+
+def _check_database(database: Database, args: argparse.Namespace) -> None:
+    """Check that the database can be reached."""
+    log.info("connected to %s", database.check_connection())
+
+
+def _inspect_database(database: Database, args: argparse.Namespace) -> None:
+    """Count the rows of the tables in its raw, bronze and silver schemas, and preview the raw carriers."""
+    _show(database_row_counts(database, prefix=args.prefix))
+    _show(database_preview(database, tables.RAW_CARRIERS, prefix=args.prefix))
+
+
+def _land_in_database(database: Database, args: argparse.Namespace) -> None:
+    """Append a delivery to its raw tables, without the carriers and warehouses that they know."""
+    delivery = Feed(database.spark, args.delivery).delivery()
+    append_dimensions(database, delivery, args.prefix)
+    append_delivery(database, delivery.shipments, args.prefix + tables.RAW_SHIPMENTS.name)
+
+
+def _run_through_database(database: Database, args: argparse.Namespace) -> None:
+    """Do a run that merges silver into the database and loads gold from there."""
+    delivery = Feed(database.spark, args.delivery).delivery() if args.delivery else None
+    DatabaseSilver(database, args.prefix).run(args.root, args.stamp, delivery)
+
+
+def _load_gold_from_database(database: Database, args: argparse.Namespace) -> None:
+    """Load its silver shipments above gold's high-water mark."""
+    loaded = DatabaseSilver(database, args.prefix).load_gold(Lake(database.spark, args.root))
+    log.info("%d shipments loaded", loaded.count())
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that the newest versions of the lake no longer need."""
     for folder in _existing_lake(spark, args.root).expired_parts(args.keep_versions):
@@ -201,7 +247,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    lake, stamp, selection, out = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, stamp, selection, out, prefix = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    prefix.add_argument("--prefix", default="", help="what goes before the name of each schema")
     lake.add_argument("root", help="the lake's folder")
     stamp.add_argument("--stamp", type=_moment, required=True, help="the run's time, such as 2026-07-01T12:00")
     out.add_argument("--out", help="a new folder for the result")
@@ -215,11 +262,12 @@ def _parser() -> argparse.ArgumentParser:
     scheduled = command("run", _run, lake, stamp)
     scheduled.add_argument("--delivery", help="a folder with the three incoming_* tables")
     scheduled.add_argument("--strict", action="store_true", help="refuse batches that hold a shipment without an id")
+    command("load-gold", _load_gold, lake)
     command("backfill", _backfill, lake, stamp).add_argument("--delivery", required=True)
     rollback = command("roll-back", _roll_back, lake, stamp)
     rollback.add_argument("--first", type=_moment, required=True, help="when the first broken batch landed")
     rollback.add_argument("--last", type=_moment, required=True, help="when the last one did")
-    command("publish-names", _publish_names, lake).add_argument("--prefix", default="", help="of the schemas' names")
+    command("publish-names", _publish_names, lake, prefix)
     command("changes", _changes, lake)
     command("summarise", _summarise, lake)
     command("compact", _compact, lake).add_argument("--before", type=_moment, required=True)
@@ -238,4 +286,17 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, out)
     query.add_argument("query", type=_ready_made_query)
     query.add_argument("feed")
+
+    jobs = command("database", _database).add_subparsers(required=True, metavar="JOB")
+
+    def database_job(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = jobs.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[*parents, prefix])
+        subparser.set_defaults(job=job)
+        return subparser
+
+    database_job("check", _check_database)
+    database_job("inspect", _inspect_database)
+    database_job("land", _land_in_database).add_argument("delivery")
+    database_job("run", _run_through_database, lake, stamp).add_argument("--delivery")
+    database_job("load-gold", _load_gold_from_database, lake)
     return parser

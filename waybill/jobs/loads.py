@@ -155,6 +155,10 @@ def gold_is_behind(snapshot: Snapshot) -> bool:
     return snapshot.marks.get(_GOLD_STAMP) != snapshot.marks.get(_SILVER_STAMP)
 
 
+def note_gold_is_level(draft: Draft) -> None:
+    draft.marks[_GOLD_STAMP] = draft.marks.get(_SILVER_STAMP)
+
+
 def _claim_stamp(draft: Draft, stamp: datetime) -> None:
     require_new_stamp(draft, stamp)
     draft.marks[_SILVER_STAMP] = stamp.isoformat()
@@ -166,5 +170,5 @@ def _silver_above_mark(draft: Draft) -> DataFrame:
 
 def _for_gold(draft: Draft, silver_shipments: DataFrame) -> DataFrame:
     """Add regions to the rows that bring gold level with silver, and note that it then is."""
-    draft.marks[_GOLD_STAMP] = draft.marks.get(_SILVER_STAMP)
+    note_gold_is_level(draft)
     return with_region(silver_shipments, draft.read(SILVER_WAREHOUSES))

@@ -175,6 +175,16 @@ def database_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(exchange.read_deliveries(database, table), "database-raw")
 
 
+def database_silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after two runs through new silver tables in the session's database, with its dimensions' first stamps."""
+    feed, lake = Feed(spark, data_dir), Lake.in_scratch(spark)
+    attach_raw(lake, feed)
+    with session_database(spark) as database:
+        silver = exchange.DatabaseSilver(database, new_table_name(""))
+        silver.run(str(lake.root), HALF_YEAR_RUN)
+        return silver.with_first_stamps(silver.run(str(lake.root), DELIVERY_RUN, feed.delivery()))
+
+
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows that the run for the next delivery really inserts or changes."""
     feed = Feed(spark, data_dir)

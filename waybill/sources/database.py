@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from math import ceil
+from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,33 @@ from waybill.sources.scratch import new_folder, runs_in_one_process
 
 SETTING_PREFIX = "spark.waybill.database."
 _WRITE_ATTEMPTS = 3
+# The longest text that Derby can compare.
+_COMPARABLE_LENGTH = 32_672
 _DERBY_SHUT_DOWN = "08006"
 
 
+class DatabaseError(RuntimeError):
+    """The database could not be reached, or refused a statement."""
+
+
+class Merge(NamedTuple):
+    """Rows with unique keys for a table. New keys are inserted.
+
+    A stored row is replaced whole with ``replace``. Otherwise it stays, but for a null in the column ``fill``.
+    """
+
+    table: str
+    rows: DataFrame
+    key: str
+    replace: bool = False
+    fill: str | None = None
+
+
+class StoredColumn(NamedTuple):
+    quoted: str
+    kind: str
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL, with connection properties such as user and password, and a cap on parallel connections."""
@@ -30,10 +57,36 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    @property
-    def stores_any_double(self) -> bool:
-        """Most databases refuse NaN and the infinities."""
-        return self.url.startswith("jdbc:postgresql:")
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """Most databases refuse NaN and the infinities. For them doubles become text, which reads back unchanged."""
+        if self.url.startswith("jdbc:postgresql:"):
+            return rows
+        return rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "double"})
+
+    def check_connection(self) -> str:
+        """The database's product name; a ``DatabaseError`` if it cannot be reached."""
+        with self._connection() as connection:
+            return connection.getMetaData().getDatabaseProductName()
+
+    def tables(self, schema: str) -> dict[str, str]:
+        """A schema's tables by their names in lower case, each with the quoted name that SQL finds it by."""
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            spellings = [row[0] for row in _rows_of(about.getSchemas()) if row[0].lower() == schema.lower()]
+            listed = [row for spelling in spellings for row in _rows_of(about.getTables(None, spelling, "%", None))]
+        return {
+            name.lower(): f"{self._quoted(owner)}.{self._quoted(name)}"
+            for _, owner, name, kind, *_ in listed
+            if owner in spellings and kind.endswith("TABLE")
+        }
+
+    def has_table(self, table: str) -> bool:
+        schema, _, name = table.rpartition(".")
+        with self._connection() as connection:
+            return name.lower() in self.tables(schema or connection.getSchema())
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        return int(self._fetch(f"SELECT COUNT(*) FROM {table} WHERE {condition}")[0][0])
 
     def scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """Read a table with one task per SQL condition; the conditions must not overlap."""
@@ -41,66 +94,138 @@ class Database:
         return _from_jdbc_times(rows)
 
     def read(self, table: str, split_by: str, above: tuple[str, int | datetime] | None = None) -> DataFrame:
-        """Read a table in parallel ranges of the whole-number or timestamp column ``split_by``.
+        """Read a table in parallel, equally filled ranges of ``split_by``, which should have an index.
 
         With ``above``, a column and a value, the database sends only the rows that exceed the value.
         """
-        column = self._quoted(split_by)
-        wanted = f"{self._quoted(above[0])} > {_literal(above[1])}" if above else "1 = 1"
-        low, high = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} WHERE {wanted}").first()
-        ranges = _ranges(column, low, high, self.connections)
+        columns, wanted = self._columns(table), "1 = 1"
+        if above:
+            wanted = f"{columns[above[0]].quoted} > {_literal(str(above[1]), columns[above[0]].kind)}"
+        ranges = _ranges(columns[split_by].quoted, self._cuts(table, columns[split_by], wanted))
         return self.scan(table, [f"{wanted} AND ({within})" for within in ranges])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` exactly once and all together, creating the table if it is absent.
+    def create(self, table: str, like: DataFrame, key: str | None = None) -> None:
+        """Create a table with the columns of ``like`` and an index on ``key``, unless it exists.
+
+        Dates become ISO text, because a DATE column loses the year 10000 and ten days of October 1582.
+        The index is not unique, because some databases take keys with trailing spaces for the same.
+        """
+        if self.has_table(table):
+            return
+        dates = {name: F.col(name).cast("string") for name, kind in like.dtypes if kind == "date"}
+        comparable = [*dates, *(name for name, kind in like.dtypes if (name, kind) == (key, "string"))]
+        types = ", ".join(f"{name} VARCHAR({_COMPARABLE_LENGTH})" for name in comparable)
+        self._write(table, like.withColumns(dates).limit(0), mode="errorifexists", column_types=types)
+        if key:
+            self._execute(f"CREATE INDEX {new_table_name('index')} ON {table} ({self._quoted(key)})")
+
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add ``rows`` exactly once and all together, after creating the table if it is absent."""
+        self.create(table, rows, key)
+        with self._staged(table, rows) as staging:
+            self._execute(self._insert_sql(table, staging, rows.columns))
+
+    def merge(self, *merges: Merge) -> None:
+        """Apply merges in order, in one transaction, after creating the absent tables. Keys compare exactly."""
+        statements = []
+        with ExitStack() as stagings:
+            for table, rows, key, replace, fill in merges:
+                self.create(table, rows, key)
+                staging, stored = stagings.enter_context(self._staged(table, rows, key)), self._columns(table)
+                ours, theirs = f"{staging}.{self._quoted(key)}", f"{table}.{stored[key].quoted}"
+                same_key = f"{ours} = {theirs} AND LENGTH({ours}) = LENGTH({theirs})"
+                insert = self._insert_sql(table, staging, rows.columns)
+                if replace:
+                    statements.append(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})")
+                    statements.append(insert)
+                else:
+                    statements.append(f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})")
+                if fill:
+                    gap, offer = stored[fill].quoted, f"SELECT {self._quoted(fill)} FROM {staging} WHERE {same_key}"
+                    statements.append(f"UPDATE {table} SET {gap} = ({offer}) WHERE {gap} IS NULL")
+            self._execute(*statements)
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame, key: str | None = None) -> Iterator[str]:
+        """A short-lived table that holds exactly ``rows``, in the types of ``table``.
 
         Each task commits on its own, and one that is retried after committing writes its rows twice.
-        So the rows go to a staging table, and move on in one statement only if its count is right.
+        So the rows are staged anew until their count is right.
         """
-        self._write(table, rows.limit(0))
-        stored_types = {name.lower(): kind for name, kind in self._query(f"SELECT * FROM {table}").dtypes}
-        rows = rows.select(*(F.col(name).cast(stored_types[name.lower()]) for name in rows.columns))
-        columns = ", ".join(map(self._quoted, rows.columns))
+        stored = self._columns(table)
+        rows = rows.select(*(F.col(name).cast(stored[name.lower()].kind) for name in rows.columns))
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            with self._staging_table(table, rows) as staging:
-                if self._query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0] == expected:
-                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            staging = f"{table}_{uuid4().hex[:12]}"
+            self.create(staging, rows, key)
+            try:
+                self._write(staging, rows)
+                if self.count(staging) == expected:
+                    yield staging
                     return
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}; the table is unchanged")
-
-    @contextmanager
-    def _staging_table(self, table: str, rows: DataFrame) -> Iterator[str]:
-        staging = f"{table}_{uuid4().hex[:12]}"
-        self._write(staging, rows.limit(0), mode="errorifexists")
-        try:
-            self._write(staging, rows)
-            yield staging
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        raise DatabaseError(f"could not stage exactly {expected} rows for {table}; the table is unchanged")
+
+    def _insert_sql(self, table: str, staging: str, names: Sequence[str]) -> str:
+        stored = self._columns(table)
+        targets = ", ".join(stored[name.lower()].quoted for name in names)
+        return f"INSERT INTO {table} ({targets}) SELECT {', '.join(map(self._quoted, names))} FROM {staging}"
+
+    def _cuts(self, table: str, column: StoredColumn, wanted: str) -> list[str]:
+        """Values that divide the wanted rows evenly, in the database's own order, from one walk along the column."""
+        step, cuts = ceil(self.count(table, wanted) / self.connections), []
+        while step and len(cuts) < self.connections - 1:
+            onward = f"> {cuts[-1]}" if cuts else "IS NOT NULL"
+            found = self._fetch(
+                f"SELECT {column.quoted} FROM {table} WHERE {wanted} AND {column.quoted} {onward} "
+                f"ORDER BY {column.quoted} OFFSET {step - 1} ROWS FETCH FIRST 1 ROWS ONLY"
+            )
+            if not found:
+                break
+            cuts.append(_literal(found[0][0], column.kind))
+        return cuts
+
+    def _columns(self, table: str) -> dict[str, StoredColumn]:
+        return {name.lower(): StoredColumn(self._quoted(name), kind) for name, kind in self.scan(table).dtypes}
 
     def _options(self) -> dict[str, str]:
         defaults = {"fetchsize": "10000", "numPartitions": str(self.connections)}
         return {**defaults, **self.properties, "preferTimestampNTZ": "false"}
 
-    def _write(self, table: str, rows: DataFrame, mode: str = "append") -> None:
-        _to_jdbc_times(rows).write.jdbc(self.url, table, mode=mode, properties=self._options())
+    def _write(self, table: str, rows: DataFrame, mode: str = "append", column_types: str = "") -> None:
+        options = self._options() | ({"createTableColumnTypes": column_types} if column_types else {})
+        _to_jdbc_times(rows).write.jdbc(self.url, table, mode=mode, properties=options)
+
+    def _quoted(self, name: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
-    def _query(self, sql: str) -> DataFrame:
-        return self.scan(f"({sql}) answer")
+    def _fetch(self, query: str) -> list[list[str | None]]:
+        with self._connection() as connection:
+            return _rows_of(connection.createStatement().executeQuery(query))
 
-    def _quoted(self, column: str) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def _execute(self, statement: str) -> None:
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+            with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+                yield connection
+        except Py4JJavaError as failure:
+            # The URL may hold a password.
+            raise DatabaseError(failure.java_exception.toString().replace(self.url, "the database URL")) from None
 
 
 @contextmanager
@@ -168,14 +293,22 @@ def _jvm_zone(spark: SparkSession) -> str:
     return spark._jvm.java.time.ZoneId.systemDefault().toString()
 
 
-def _literal(value: int | datetime) -> str:
-    return f"{{ts '{value.isoformat(sep=' ')}'}}" if isinstance(value, datetime) else str(int(value))
+def _rows_of(result: JavaObject) -> list[list[str | None]]:
+    """A small JDBC result, with its values as text."""
+    places, rows = range(1, result.getMetaData().getColumnCount() + 1), []
+    while result.next():
+        rows.append([result.getString(place) for place in places])
+    return rows
+
+
+def _literal(value: str, kind: str) -> str:
+    quoted = "'" + value.replace("'", "''") + "'"
+    return {"string": quoted, "date": f"{{d {quoted}}}", "timestamp_ntz": f"{{ts {quoted}}}"}.get(kind, value)
 
 
-def _ranges(column: str, low: int | datetime | None, high: int | datetime | None, count: int) -> list[str]:
+def _ranges(column: str, cuts: Sequence[str]) -> list[str]:
     """Conditions on ``column`` that every row meets exactly one of, null included."""
-    if low == high or count == 1:
+    if not cuts:
         return ["1 = 1"]
-    cuts = [_literal(cut) for cut in sorted({low + (high - low) * no // count for no in range(1, count)})]
     between = (f"{column} > {lower} AND {column} <= {upper}" for lower, upper in pairwise(cuts))
     return [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
