@@ -1,5 +1,6 @@
 WITH remaining AS (
-    FROM cleaned_reports WHERE landed_at NOT BETWEEN '2026-03-17 12:00:00' AND '2026-03-19 00:00:00'
+    FROM cleaned_reports
+    WHERE NOT is_incoming AND landed_at NOT BETWEEN '2026-03-17 12:00:00' AND '2026-03-19 00:00:00'
     QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, arrival_no DESC) = 1
 )
 SELECT
