@@ -37,12 +37,13 @@ def test_rows_and_extra_columns_pass_through(spark, added):
     # The address is made up for the test.
     rows = [(1, "to jo@mail.example", "a"), (1, "to jo@mail.example", "a"), (None, None, None), (-(2**63), "", "")]
     extras = [f"'{name}' AS `{name}`" for name in [*WORKING_NAMES, added.upper()]]
+    extras += ["named_struct('odd field', array(1, NULL)) AS nested", "NULL AS untyped"]
     result = OPERATORS[added](spark.createDataFrame(rows, SCHEMA).selectExpr("*", *extras))
     assert [name for name in result.columns if name.lower() == added] == [added]
     found = result.collect()
     assert sorted((row.doc_id for row in found), key=str) == sorted((row[0] for row in rows), key=str)
     assert all(row[name] == name for row in found for name in WORKING_NAMES)
-    assert all(row[added] != added.upper() for row in found)
+    assert all(row[added] != added.upper() and row.nested["odd field"] == [1, None] for row in found)
 
 
 @pytest.mark.parametrize("operator", [*OPERATORS.values(), near_duplicate_texts, matching_documents])

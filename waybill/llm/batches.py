@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from waybill.llm.arrays import slices_within
 from waybill.operators.sizes import largest_source_bytes
@@ -42,7 +43,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def map_chunks(
-    rows: DataFrame, compute: Callable[..., Sequence], fields: Mapping[str, str], chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    fields: Mapping[str, str | DataType],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Call ``compute`` with the Arrow columns of each chunk of rows. It returns columns of the types in ``fields``.
 
@@ -57,8 +61,8 @@ def map_chunks(
                 yield pa.record_batch(list(compute(*batch[chunk].columns)), names)
 
     numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(names, fields.values()))
-    return numbered.mapInArrow(apply, schema).toDF(*fields)
+    types = (DataType.fromDDL(kind) if isinstance(kind, str) else kind for kind in fields.values())
+    return numbered.mapInArrow(apply, StructType(list(map(StructField, names, types)))).toDF(*fields)
 
 
 def annotate(
@@ -74,7 +78,7 @@ def annotate(
     # The kept columns travel as one struct, whose field names cannot clash with anything.
     carried = F.struct(F.lit(True).alias("_"), *(named(name).alias(f"_{no}") for no, name in enumerate(keep)))
     selected = spread(rows.select(carried.alias("_carried"), *inputs))
-    all_fields = {"_carried": selected.schema[0].dataType.simpleString(), **fields}
+    all_fields = {"_carried": selected.schema[0].dataType, **fields}
     result = map_chunks(selected, lambda kept, *columns: [kept, *compute(*columns)], all_fields, chunk_bytes)
     return result.select(*(F.col(f"_carried._{no}").alias(name) for no, name in enumerate(keep)), *fields)
 
