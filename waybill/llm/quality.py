@@ -69,13 +69,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     sample = materialize(lookup(texts, chosen, "doc_id", spread_by="text", how="inner").distinct(), "labelled-texts")
 
     n_shards = ceil((sample.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) / SHARD_BYTES)
-    mean = np.zeros((N_BUCKETS + 1, N_CLASSES), np.float32)
+    mean = np.zeros((N_BUCKETS + 1, N_CLASSES))
     if n_shards:
         shards = sample.groupBy(F.pmod("draw", F.lit(n_shards)))
         fitted = shards.applyInArrow(lambda shard: _fit_shard(shard, training), "weights binary")
-        for weights in sorted(row.weights for row in fitted.collect()):
-            mean += np.frombuffer(weights, np.float32).reshape(mean.shape) / n_shards
-    return QualityModel(logits=mean[:-1], bias=mean[-1])
+        for shard in materialize(fitted, "shard-models").toLocalIterator():
+            mean += np.frombuffer(shard.weights, np.float32).reshape(mean.shape) / n_shards
+    return QualityModel(logits=mean[:-1].astype(np.float32), bias=mean[-1].astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
