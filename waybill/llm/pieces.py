@@ -139,7 +139,7 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     lattice = model.trie.keys_ending(codes, is_start)
     lattice[lattice[:, 0] == NO_KEY, 0] = model.unknown_id
 
-    ends, piece_ids = _best_paths(lattice, bounds, model.log_scores)
+    ends, piece_ids = _best_paths(lattice, model.log_scores)
     unknown = piece_ids == model.unknown_id
     if model.byte_ids is not None and unknown.any():
         characters = codes[ends[unknown] - 1]
@@ -150,9 +150,17 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     return lists_of(piece_ids, np.diff(np.searchsorted(ends, bounds, side="right")))
 
 
-def _best_paths(lattice: np.ndarray, bounds: np.ndarray, log_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Viterbi search in all words at once, a character per step: where the chosen pieces end, and their ids."""
-    log_scores = np.append(log_scores, -np.inf)
+def _unspanned(lattice: np.ndarray) -> np.ndarray:
+    """The positions that no piece reaches across. Every path passes them, in scripts without spaces too."""
+    positions = np.arange(len(lattice))
+    earliest_start = positions - lattice.shape[1] + (lattice[:, ::-1] != NO_KEY).argmax(axis=1)
+    reached_from_later = np.minimum.accumulate(earliest_start[:0:-1])[::-1]
+    return positions[np.append(reached_from_later == positions[:-1], True)]
+
+
+def _best_paths(lattice: np.ndarray, log_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Viterbi search in all independent stretches at once: where the chosen pieces end, and their ids."""
+    log_scores, bounds = np.append(log_scores, -np.inf), _unspanned(lattice)
     lengths = np.diff(bounds)
     by_length = np.argsort(lengths)
     starts, lengths = bounds[by_length], lengths[by_length]
@@ -160,7 +168,7 @@ def _best_paths(lattice: np.ndarray, bounds: np.ndarray, log_scores: np.ndarray)
     for n_read in range(1, lengths[-1] + 1):
         ends = starts[lengths.searchsorted(n_read) :] + n_read
         options = np.arange(min(n_read, lattice.shape[1]), 0, -1)
-        # A piece that is the whole word so far has nothing before it; that slot is the previous word's.
+        # A piece that is the whole stretch so far has nothing before it; that slot is the previous stretch's.
         before = best[ends[:, None] - options] * (options < n_read)
         totals = before + log_scores[lattice[ends, options[0] - 1 :: -1]]
         choice = totals.argmax(axis=1)
