@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -6,15 +7,15 @@ import pytest
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, sample_texts
 from waybill.llm import queries
 from waybill.llm.license_templates import BSD_TEXT, BSD_THIRD_CLAUSE, MIT_TEXT, TEMPLATES, Template, read_templates
-from waybill.llm.licenses import normalise, scan_licenses
+from waybill.llm.licenses import plain_lines, scan_licenses
 
 
 def bigrams(text):
-    return Counter(pairwise(normalise(text).split()))
+    return Counter(pairwise(plain_lines(text).split()))
 
 
 def paragraphs(text):
-    lines = normalise(text).split("\n")
+    lines = plain_lines(text).split("\n")
     return ["\n".join(run) for worded, run in groupby(lines, key=lambda line: bool(line.split())) if worded]
 
 
@@ -27,7 +28,7 @@ def brute_force(text, threshold):
     parts = paragraphs(text)
     runs = ["\n".join(parts[at : at + n]) for n in RUN_LENGTHS for at in range(len(parts) - n + 1)]
     found = {}
-    for ours in map(bigrams, {text, *text.split("\n"), *runs}):
+    for ours in map(bigrams, {text, *text.split("\n"), *re.split(r"\n|\. ", text), *runs}):
         minus_dice, _, name = min(
             (-2 * (theirs & ours).total() / (ours.total() + theirs.total()), -theirs.total(), name)
             for name, theirs in TEMPLATE_BIGRAMS
@@ -37,14 +38,18 @@ def brute_force(text, threshold):
     return found
 
 
+def scores(scanned):
+    return [{match.license: match.dice for match in matches} for matches in by_id(scanned, "matches")]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_bounds_lose_no_match(spark, threshold):
     wordings = [template.text for template in TEMPLATES[::5] + TEMPLATES[-12:]]
     texts = [edited(text, no, len(text.split(" ")) * no // 25) for text in wordings for no in range(5)]
     texts += [f"{prose(no, 30)}\n\n{text} {prose(no, no % 4)}\n\n{prose(no, 9)}" for no, text in enumerate(wordings)]
     texts += ODD_TEXTS
-    found = by_id(scan_licenses(documents(spark, texts), threshold=threshold), "matches")
-    assert [{m.license: m.dice for m in matches} for matches in found] == [brute_force(t or "", threshold) for t in texts]
+    found = scores(scan_licenses(documents(spark, texts), threshold=threshold))
+    assert found == [brute_force(text or "", threshold) for text in texts]
 
 
 def test_a_commented_header_and_a_notice_are_found_with_their_lines(spark):
@@ -60,7 +65,7 @@ def test_close_relatives_are_told_apart(spark):
         BSD_TEXT.format(third_clause=""): "BSD-2-Clause",
         BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE).replace("the copyright holder", "Example"): "BSD-3-Clause",
         "Licenced under CC BY-NC 4.0": "CC-BY-NC-4.0",
-        "licensed under cc by 4.0": "CC-BY-4.0",
+        "A photo by nobody. licensed under cc by 4.0. Taken in May": "CC-BY-4.0",
         "Released under the bridge, with a license.": None,
     }
     assert by_id(scan_licenses(documents(spark, list(texts))), "license") == list(texts.values())
@@ -75,6 +80,6 @@ def test_own_templates_are_read_from_a_folder_and_ties_go_by_name(spark, tmp_pat
 
 
 def test_query_finds_the_notices_of_the_sample_corpus(spark, small_feed):
-    found = [{m.license: m.dice for m in matches} for matches in by_id(queries.document_licenses(spark, small_feed), "matches")]
+    found = scores(queries.document_licenses(spark, small_feed))
     assert found == [brute_force(text, 0.8) for text in sample_texts(small_feed)]
     assert any(found)

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from waybill.llm.batches import whole_text
 from waybill.llm.license_templates import TEMPLATES, Template
 
-# Replacements in lower-case text, in order; each pattern reads alike in Java and Python. They keep line breaks.
+# Replacements in lower-case text, in order; each pattern reads alike in Java and Python. Besides words
+# they leave only line breaks and the full stops that end a sentence.
 NORMALISATION = (
     ("licenc", "licens"),
     ("https:", "http:"),
-    (r"[^\p{L}\p{N}\n ]+", " "),
+    (r"[^\p{L}\p{N}\n ](?<!\.(?= ))", " "),
 )
 TEMPLATES_TYPE = "array<struct<license: string, size: int, bigrams: array<struct<bigram: string, n: int>>>>"
 
@@ -32,17 +33,17 @@ TEMPLATES_TYPE = "array<struct<license: string, size: int, bigrams: array<struct
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add to each row the ``matches`` in its ``text``, and the ``license`` and ``dice`` of the best one.
 
-    The passages are every line, every run of as many paragraphs as some template has, and the whole
-    text. A passage matches its best template if that scores ``threshold`` or more. ``matches`` has
-    the best passage per licence: license, dice, first_line and last_line, counted from 1. Higher
-    scores come first, then longer templates, then names and lines in ascending order.
+    The passages are every sentence, every line, every run of as many paragraphs as some template has,
+    and the whole text. A passage matches its best template if that scores ``threshold`` or more.
+    ``matches`` has the best passage per licence: license, dice, first_line and last_line, counted
+    from 1. Higher scores come first, then longer templates, then names and lines in ascending order.
 
     A text without a match, a null or empty one included, has no ``matches`` and null in the other two.
     Rows are independent of each other, and input columns with those three names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    bags = [Counter(map(" ".join, pairwise(normalise(template.text).split()))) for template in templates]
+    bags = [Counter(map(" ".join, pairwise(plain_lines(template.text).split()))) for template in templates]
     if not bags or not all(bags):
         raise ValueError("there must be templates, of two words or more each")
     # The margin keeps rounding from ruling out a passage exactly on a bound.
@@ -54,33 +55,29 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     ]
     library = F.from_json(F.lit(json.dumps(described)), TEMPLATES_TYPE)
     known_bigrams = sorted(set().union(*bags))
-    run_lengths = sorted({len(regex.split(r"\n\s*\n", normalise(template.text).strip())) for template in templates})
+    run_lengths = sorted({len(regex.split(r"\n\s*\n", plain_lines(template.text).strip())) for template in templates})
 
-    def match_of(words: Column, passage: Column) -> Column:
+    def match_of(words: Column, first_line: Column, last_line: Column) -> Column:
         size = F.size(words) - 1
         bigrams = F.zip_with(F.slice(words, 1, size), F.slice(words, 2, size), lambda a, b: F.concat_ws(" ", a, b))
         known = F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
         best = _let(known, lambda known: F.when(F.size(known) >= size * ratio, _best(library, known, size, threshold)))
-        placed = best.withField("first_line", passage["first"]).withField("last_line", passage["last"])
+        placed = _let(best, lambda best: best.withField("first_line", first_line).withField("last_line", last_line))
         return F.when(size.between(min(sizes) * ratio, max(sizes) / ratio), placed)
 
-    def matches_in(lines: Column) -> Column:
-        def in_passage(passage: Column) -> Column:
-            words = F.flatten(F.slice(lines, passage["first"], passage["last"] - passage["first"] + 1))
-            return _let(words, lambda words: match_of(words, passage))
-
-        return F.array_sort(F.array_compact(F.transform(_passages(lines, run_lengths), in_passage)))
-
-    matched = docs.withColumn("matches", _let(_let(_words_per_line(whole_text()), matches_in), _best_per_license))
+    passages = _let(_sentences_per_line(whole_text()), lambda lines: _passages(lines, run_lengths))
+    found = F.transform(passages, lambda passage: match_of(passage["words"], passage["first"], passage["last"]))
+    matched = docs.withColumn("matches", _let(F.array_sort(F.array_compact(found)), _best_per_license))
     best = F.get("matches", 0)
     return matched.withColumns({"license": best["license"], "dice": best["dice"]})
 
 
-def normalise(text: str) -> str:
+def plain_lines(text: str) -> str:
+    """The normalised words of a text, line by line."""
     text = text.lower()
     for pattern, replacement in NORMALISATION:
         text = regex.sub(pattern, replacement, text)
-    return text
+    return text.replace(".", " ")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,32 +85,45 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words_per_line(text: Column) -> Column:
+def _sentences_per_line(text: Column) -> Column:
+    """Lines of sentences of normalised words."""
     text = F.lower(text)
     for pattern, replacement in NORMALISATION:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.transform(F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
+
+    def sentences(line: Column) -> Column:
+        return F.transform(F.split(line, r"\."), lambda sentence: F.array_remove(F.split(sentence, " "), ""))
+
+    return F.transform(F.split(text, "\n"), sentences)
 
 
 def _passages(lines: Column, run_lengths: Sequence[int]) -> Column:
-    """The distinct passages, as their ``first`` and ``last`` line. Lines without words separate paragraphs."""
+    """Each passage's ``first`` and ``last`` line and its ``words``. Lines without words separate paragraphs."""
+
+    def passage(first: Column, last: Column, words: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), words.alias("words"))
+
+    def within(line_no: Column) -> Column:
+        sentences = F.element_at(lines, line_no)
+        with_line = F.when(F.size(sentences) > 1, F.array_append(sentences, F.flatten(sentences))).otherwise(sentences)
+        return F.transform(with_line, lambda words: passage(line_no, line_no, words))
 
-    def passage(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"))
+    def across(first: Column, last: Column) -> Column:
+        return F.when(first < last, passage(first, last, F.flatten(F.flatten(F.slice(lines, first, last - first + 1)))))
 
     def has_words(line_no: Column) -> Column:
-        return F.coalesce(F.array_size(F.get(lines, line_no - 1)), F.lit(0)) > 0
+        return F.exists(F.get(lines, line_no - 1), lambda words: F.size(words) > 0).eqNullSafe(True)
 
     def runs(firsts: Column, lasts: Column) -> Column:
-        ending = (F.zip_with(firsts, F.slice(lasts, length, F.size(lasts)), passage) for length in run_lengths)
-        return F.filter(F.concat(*ending), lambda run: run["first"] < run["last"])
+        whole = F.when(~F.size(firsts).isin(*run_lengths), across(F.array_min(firsts), F.array_max(lasts)))
+        by_length = (F.zip_with(firsts, F.slice(lasts, length, F.size(lasts)), across) for length in run_lengths)
+        return F.array_compact(F.concat(*by_length, F.array(whole)))
 
     def all_passages(worded: Column) -> Column:
         firsts = F.filter(worded, lambda line_no: ~has_words(line_no - 1))
         lasts = F.filter(worded, lambda line_no: ~has_words(line_no + 1))
-        whole = F.when(~F.size(firsts).isin(0, *run_lengths), passage(F.array_min(worded), F.array_max(worded)))
         paragraphs = _let(firsts, lambda firsts: _let(lasts, lambda lasts: runs(firsts, lasts)))
-        return F.concat(F.transform(worded, lambda no: passage(no, no)), paragraphs, F.array_compact(F.array(whole)))
+        return F.concat(F.flatten(F.transform(worded, within)), paragraphs)
 
     return _let(F.filter(F.sequence(F.lit(1), F.size(lines)), has_words), all_passages)
 
