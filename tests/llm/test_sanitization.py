@@ -25,11 +25,16 @@ PLAIN_FORMS = [
     ("card", r"[0-9]([ -]?[0-9])+", is_card),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(re.findall("[0-9]", match)) <= 15),
 ]
-PARTS = ["a", "_", "@", "b.c", "a@b.c", ".", "-", " ", "+", "(", "0", "1.2", "256", "0000", "4111111111111111", "😀", "٣"]
+PARTS = [*"a_@.- +(0😀٣", "b.c", "a@b.c", "1.2", "256", "0000", "4111111111111111"]
 
 
 def brute_force(text):
-    return [(kind, *m.span()) for kind, pattern, accepts in PLAIN_FORMS for m in re.finditer(pattern, text) if accepts(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, accepts in PLAIN_FORMS
+        for match in re.finditer(pattern, text or "")
+        if accepts(match[0])
+    ]
 
 
 @settings(max_examples=3000, deadline=None, database=None)
@@ -51,11 +56,11 @@ def test_entities_are_masked_and_other_texts_left_alone(spark):
     result = sanitize(documents(spark, texts + ODD_TEXTS))
     masked = ["😀 [EMAIL], [IP]; call [PHONE]", "[PHONE] or [CARD]", "1.2.3.456"]
     assert by_id(result, "text") == masked + ODD_TEXTS
-    assert [list(map(tuple, spans)) for spans in by_id(result, "spans")] == [brute_force(t or "") for t in texts + ODD_TEXTS]
+    assert [list(map(tuple, spans)) for spans in by_id(result, "spans")] == list(map(brute_force, texts + ODD_TEXTS))
 
 
 def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
-    """Of 100 texts, 4 mention the address and so carry log(25) each. A word in 4 + k texts discloses log(100 / (4 + k))."""
+    """The address is in 4 of 100 texts and carries log(25). A word in those and k more discloses log(100 / (4 + k))."""
     mentions = [f"Harpist Zyx of the lake, {address} writes" for address in ["jo@mail.example", "JO@mail.example"] * 2]
     others = ["the harbour of the town"] * 92 + ["lake", "writes", "writes", "Quaint once@mail.example"]
     texts = by_id(sanitize(documents(spark, mentions + others)), "text")
@@ -64,7 +69,7 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
 
     stricter = sanitize(documents(spark, mentions + others), Policy(max_disclosure=0.85, window=1))
     assert by_id(stricter, "text")[0] == "Harpist Zyx of the [REMOVED], [EMAIL] [REMOVED]"
-    assert list(map(tuple, by_id(stricter, "spans")[0])) == [("email", 25, 40), ("removed", 19, 23), ("removed", 41, 47)]
+    assert by_id(stricter, "spans")[0] == [("email", 25, 40), ("removed", 19, 23), ("removed", 41, 47)]
 
 
 def test_listed_names_are_protected_too(spark):

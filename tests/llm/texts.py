@@ -83,5 +83,6 @@ def least_reached(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 
 
 def brute_force_classes(bags: Mapping[int, Counter], threshold: float) -> dict[int, int]:
-    touching = ((a, b) for a, b in combinations(bags, 2) if not bags[a] or not bags[a].keys().isdisjoint(bags[b].keys()))
+    elements = {node: set(bag) for node, bag in bags.items()}
+    touching = ((a, b) for a, b in combinations(bags, 2) if not elements[a] or elements[a] & elements[b])
     return least_reached(bags, [(a, b) for a, b in touching if weighted_jaccard(bags[a], bags[b]) >= threshold])

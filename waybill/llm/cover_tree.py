@@ -109,7 +109,7 @@ class Tree:
 
 
 def linked_nodes(left: Tree, right: Tree, threshold: float) -> Iterator[tuple[Level, Level]]:
-    """Batches of node pairs, such that two points have a cosine of ``threshold`` or more if exactly one pair holds them."""
+    """Batches of node pairs that hold each two points with a cosine of ``threshold`` or more once, and no others."""
     reach = reach_of(threshold)
     pairs_at_once = max(1, CELLS_AT_ONCE // left.rows.shape[1])
 

@@ -197,7 +197,7 @@ def _build_block(radii: list[float], block: pa.Table) -> pa.Table:
 
 
 def _traverse(tile: pa.Table, threshold: float) -> pa.Table:
-    """Count the links between a tile's two blocks, or within its one, and connect each point to the least it reaches."""
+    """Count the links between a tile's two blocks, or within its one, and name the first point each reaches."""
     tile = tile.sort_by([("side", "ascending"), ("place", "ascending")])
     n_left = len(tile) - pc.sum(tile["side"]).as_py()
     blocks = [block for block in (tile[:n_left], tile[n_left:]) if len(block)]
