@@ -40,6 +40,12 @@ def test_copies_meet_the_targets_whatever_the_partitioning(spark):
         assert row.taken == pytest.approx(row.target, rel=0.04)
 
 
+def test_each_document_gets_its_extra_copy_with_the_probability_of_the_fraction(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "'a' AS source", "1 + id % 2 * 9 AS n_tokens")
+    plan = plan_mix(docs, spark.createDataFrame([("a", 1.0)], WEIGHTS), volume=2.3, size=F.col("n_tokens"))
+    assert [row[1] for row in plan.groupBy("size").avg("copies").collect()] == [pytest.approx(2.3, abs=0.012)] * 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", "x y z\x0b\n"), (1, "a", "x y z\x0b\n"), (None, "a", None), (2, None, ""), (3, "a", " ")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "9 AS Size", "8 AS draw", "7 AS `a.b`", "6 AS row")
@@ -58,5 +64,5 @@ def test_query_has_the_targets_of_its_sql(spark, medium_feed):
         connection.read_parquet(f"{medium_feed}/documents.parquet").create_view("documents")
         expected = connection.sql(queries.MIX_TARGETS_SQL).fetchall()
     assert_same_rows(mixed.select("doc_id", "size", "source_size", "target"), expected)
-    taken, size = mixed.agg(F.sum("taken"), F.sum("size")).first()
-    assert taken == pytest.approx(1.5 * size, rel=0.05)
+    for _, target, taken in mixed.groupBy("source_size", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.05)

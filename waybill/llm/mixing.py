@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,28 +47,35 @@ def plan_mix(
     volume: float = 1.0,
     max_rate: float = 4.0,
     size: Column | None = None,
-    seed: int = 0,
+    seeds: Sequence[int] = range(16),
+    tolerance: float = 0.03,
 ) -> DataFrame:
     """Add to each document its ``size``, its source's figures from ``source_targets``, and its ``copies``.
 
     A document has floor(rate) copies, and one more with the probability of the rate's fraction. That
-    draw is a hash of ``doc_id`` and ``seed``, so reruns and repeated rows agree; rows without an id
-    are told apart by their size. ``size`` defaults to the words of ``text``, and null counts 0. Input
-    columns named like the added ones are replaced. Documents are shuffled only if the sources are
-    too many to broadcast.
+    draw is a hash of ``doc_id`` and a seed, so reruns and repeated rows agree; rows without an id are
+    told apart by their size. A source of few documents can miss its target by chance, so each takes
+    the first of the ``seeds`` that brings it within a share ``tolerance`` of it, or else the closest.
+
+    ``size`` defaults to the words of ``text``, and null counts 0. Input columns named like the added
+    ones are replaced. Documents are shuffled only if the sources are too many to broadcast.
     """
     size = F.coalesce((word_count() if size is None else size).cast("bigint"), F.lit(0))
     sized = docs.select(F.struct("*").alias("row"), "source", size.alias("size"))
-    targets = source_targets(sized, weights, volume, max_rate)
+    keyed = sized.withColumn("key", F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), F.col("size"))))
+    sizes = materialize(keyed.drop("row"), "document-sizes")
+    targets = source_targets(sizes, weights, volume, max_rate)
+
+    def miss(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.lit(seed)))
+        return F.greatest(F.abs(taken - F.col("target")), tolerance * F.col("target"))
+
+    misses = F.array(*map(miss, seeds))
+    seed = F.element_at(F.lit(list(seeds)), F.array_position(misses, F.array_min(misses)).cast("int"))
+    seeded = materialize(_with_source(sizes, targets).groupBy(targets.columns).agg(seed.alias("seed")), "source-seeds")
 
-    # Arrays are equal even where they hold null.
-    null_safe = {"source": F.array("source")}
-    bits = F.xxhash64(F.lit("mix"), F.lit(seed), "row.doc_id", F.when(F.isnull("row.doc_id"), F.col("size")))
-    drawn = sized.withColumns({**null_safe, "draw": F.shiftrightunsigned(bits, 64 - DRAW_BITS) / 2.0**DRAW_BITS})
-    rated = lookup(drawn, targets.withColumns(null_safe), "source", spread_by="draw")
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("bigint")
     passed_on = [F.col("row")[name].alias(name) for name in unshadowed(docs.columns, PLAN_COLUMNS)]
-    return rated.withColumn("copies", copies).select(*passed_on, *PLAN_COLUMNS)
+    return _with_source(keyed, seeded).withColumn("copies", _copies(F.col("seed"))).select(*passed_on, *PLAN_COLUMNS)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
@@ -75,6 +84,17 @@ def emit_copies(plan: DataFrame) -> DataFrame:
     return plan.withColumn("copy_no", F.explode(numbers))
 
 
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("key", seed.cast("bigint")), 64 - DRAW_BITS) / 2.0**DRAW_BITS
+    return F.floor("rate") + (draw < F.col("rate") % 1).cast("bigint")
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    # Arrays are equal even where they hold null.
+    boxed = (side.withColumn("source", F.array("source")) for side in (rows, sources))
+    return lookup(*boxed, "source", spread_by="key").withColumn("source", F.col("source")[0])
+
+
 def _size_per_weight(sources: DataFrame, stop: Column, volume: float) -> float:
     """What a unit of weight is given, once the sources that have reached their stop are set aside."""
     share = 0.0
