@@ -42,7 +42,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        secret_group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -86,9 +91,9 @@ def scan_secrets(
     )
     paths = materialize(addressed.drop("text"), "blob-paths")
 
-    unseen = materialize(_unseen(paths, read_ledger(spark, ledger), rules), "unseen-blobs")
-    if not unseen.isEmpty():
-        _scan(lookup(addressed, unseen, "holder", spread_by="blob", how="inner"), rules).write.parquet(ledger, "append")
+    blobs = materialize(_due_rules(paths, read_ledger(spark, ledger), rules), "due-rules")
+    if not blobs.where("size(rules) > 0").isEmpty():
+        _scan(_due_texts(addressed, blobs), rules).write.parquet(ledger, mode="append")
 
     found = materialize(_secrets_per_blob(read_ledger(spark, ledger), rules), "blob-secrets")
     return lookup(paths, found, "blob", spread_by="holder").select(
@@ -98,12 +103,25 @@ def scan_secrets(
     )
 
 
-def _unseen(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each blob that some rule has not seen: one row that is its ``holder``, and those ``rules``."""
+def _due_rules(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each blob: the ``rules`` that have not seen it, its ``n_rows``, and the one that is its ``holder``."""
     both = paths.select("blob", "holder").unionByName(ledger.select("blob", "rules"), allowMissingColumns=True)
-    missing = F.array_except(F.lit([rule.version for rule in rules]), F.flatten(F.collect_set("rules")))
-    blobs = both.groupBy("blob").agg(F.min("holder").alias("holder"), missing.alias("rules"))
-    return blobs.where("holder IS NOT NULL AND size(rules) > 0").drop("blob")
+    due = F.array_except(F.lit([rule.version for rule in rules]), F.flatten(F.collect_set("rules"))).alias("rules")
+    blobs = both.groupBy("blob").agg(due, F.count("holder").alias("n_rows"), F.min("holder").alias("holder"))
+    return blobs.where("n_rows > 0")
+
+
+def _due_texts(addressed: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One text of each blob that is due for any ``rules``.
+
+    Most blobs are due for the same: all rules at first, later none, or a new one. Only the others,
+    and those with copies to skip, are joined to the texts.
+    """
+    usual = F.lit(blobs.groupBy("rules").count().orderBy(F.desc("count")).first().rules).cast("array<string>")
+    unusual = blobs.where((F.col("rules") != usual) | F.expr("n_rows > 1 AND size(rules) > 0"))
+    exceptions = materialize(unusual.selectExpr("blob", "holder AS chosen", "rules"), "unusual-blobs")
+    texts = lookup(addressed, exceptions, "blob", spread_by="holder").where("chosen IS NULL OR chosen = holder")
+    return texts.withColumn("rules", F.coalesce("rules", usual)).where("size(rules) > 0")
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -141,11 +159,6 @@ def _secrets_per_blob(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """What the current rules have found, for the blobs in which they found anything."""
     rule_no = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
     current = ledger.select("blob", F.inline("findings")).withColumn("rule_no", rule_no).where("rule_no > 0")
-    kinds = F.lit([rule.kind for rule in rules])
-    secrets = F.transform(
-        F.sort_array(F.collect_set(F.struct("start", "rule_no", "end"))),
-        lambda found: F.struct(
-            F.element_at(kinds, found["rule_no"]).alias("kind"), found["start"].alias("start"), found["end"].alias("end")
-        ),
-    )
-    return current.groupBy("blob").agg(secrets.alias("secrets"))
+    kind = F.element_at(F.lit([rule.kind for rule in rules]), F.col("rule_no")).alias("kind")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "rule_no", F.struct(kind, "start", "end").alias("span"))))
+    return current.groupBy("blob").agg(in_order["span"].alias("secrets"))
