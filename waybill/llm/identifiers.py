@@ -8,7 +8,8 @@ from typing import NamedTuple
 import regex
 
 # Matches somewhere in every text that has one of the ``FORMS``, and reads alike in Java and Python.
-HINT = r"@[A-Za-z0-9-]|\+[0-9]|[0-9](?:\.[0-9]++\.[0-9]++\.[0-9]|(?:[\x20-]?[0-9]){12})"
+# It begins with a single class, so that ordinary prose is passed over with one test per character.
+HINT = r"[@+0-9](?:(?<=@)[A-Za-z0-9-]|(?<=\+)[0-9]|\.[0-9]++\.[0-9]++\.[0-9]|(?:[\x20-]?[0-9]){12})"
 
 
 class Span(NamedTuple):
