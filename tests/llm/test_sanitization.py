@@ -65,9 +65,10 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
     others = ["the harbour of the town"] * 92 + ["lake", "writes", "writes", "Quaint once@mail.example"]
     texts = by_id(sanitize(documents(spark, mentions + others)), "text")
     assert texts[:4] == ["Har* [REMOVED] of the [REMOVED], [EMAIL] writes"] * 4
-    assert texts[4:] == [*others[:-1], "Quaint [EMAIL]"]
+    assert texts[4:] == [*others[:-1], "[REMOVED] [EMAIL]"]
 
-    stricter = sanitize(documents(spark, mentions + others), Policy(max_disclosure=0.85, window=1))
+    stricter = sanitize(documents(spark, mentions + others), Policy(max_disclosure=0.85, window=1, min_documents=3))
+    assert by_id(stricter, "text")[4:] == [*others[:-1], "Quaint [EMAIL]"]
     assert by_id(stricter, "text")[0] == "Harpist Zyx of the [REMOVED], [EMAIL] [REMOVED]"
     assert by_id(stricter, "spans")[0] == [("email", 25, 40), ("removed", 19, 23), ("removed", 41, 47)]
 

@@ -38,13 +38,13 @@ class Policy:
     Protected are every email address, IP address, card number and phone number, and the ``names``.
     A term is unsafe for an entity if it discloses ``max_disclosure`` or more of its information.
     That is estimated wherever they stand within ``window`` words in at least ``min_documents``
-    documents; fewer are no evidence, as every rare word would give away the rare entity beside it.
+    documents. With 1, a word that occurs nowhere but beside an entity, such as a surname, is unsafe.
     """
 
     names: tuple[str, ...] = ()
     max_disclosure: float = 0.9
     window: int = 25
-    min_documents: int = 3
+    min_documents: int = 1
 
     @property
     def forms(self) -> tuple[Form, ...]:
