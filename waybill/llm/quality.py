@@ -33,11 +33,15 @@ SHARD_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. At most ``max_rows`` labelled documents are used, chosen by a hash of their id."""
+    """How to fit. At most ``max_rows`` labelled documents are used, chosen by a hash of their id.
+
+    A shard is gone through until it has made ``steps`` updates, or ``max_epochs`` times.
+    """
 
     max_rows: int = 10_000
     dimensions: int = 8
     steps: int = 12_000
+    max_epochs: int = 250
     embedding_rate: float = 10.0
     output_rate: float = 0.05
     seed: int = 0
@@ -139,7 +143,8 @@ def _fit_shard(shard: pa.Table, training: Training) -> pa.Table:
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, N_CLASSES)).astype(np.float32)
     bias = np.zeros(N_CLASSES, np.float32)
 
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(ceil(training.steps / len(labels)))])
+    n_epochs = min(ceil(training.steps / len(labels)), training.max_epochs)
+    order = np.concatenate([random.permutation(len(labels)) for _ in range(n_epochs)])
     for step, example in enumerate(order):
         buckets, shares = examples[example]
         used = vectors.take(buckets, axis=0)
