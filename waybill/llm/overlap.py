@@ -33,6 +33,7 @@ from waybill.sources.scratch import materialize
 BLOCK_DOCUMENTS = 256
 BLOCK_ELEMENTS = 1 << 18
 MATRIX_CELLS = 1 << 22
+TILE = ("group", "low", "high")
 
 BagsOf = Callable[[pa.Array], Bags]
 
@@ -167,8 +168,9 @@ class _Comparison:
         tiles = lookup(self._texts, dealt, "doc_id", spread_by="text", how="inner")
         tiles = tiles.select("doc_id", "text", F.xxhash64("doc_id").alias("rank"), F.inline("tiles"))
         id_type = self._texts.schema["doc_id"].dataType.simpleString()
-        found = tiles.groupBy("group", "low", "high").applyInArrow(self._in_tile, f"doc_id {id_type}, linked {id_type}")
-        return materialize(found, "verified-links")
+        # Ranges are filled evenly, where a hash would now and then give one task several full tiles.
+        by_tile = tiles.repartitionByRange(*TILE).groupBy(*TILE)
+        return materialize(by_tile.applyInArrow(self._in_tile, f"doc_id {id_type}, linked {id_type}"), "verified-links")
 
     def _dealt_to_tiles(self, members: DataFrame) -> DataFrame:
         """The ``tiles`` of each document. A group's probe blocks come first, and each meets every later block."""
