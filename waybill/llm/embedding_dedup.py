@@ -11,7 +11,7 @@ bound; for them the work approaches that of comparing all blocks.
 from __future__ import annotations
 
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ MAX_CHILDREN = 64
 # A node's centres are chosen among about so many of its vectors. That shapes the tree, never the result.
 CENTRE_SAMPLE = 1024
 LEVELS_IN_BLOCK = 4
+TILES_PER_CORE = 4
+MIN_BLOCK_SIZE = 2048
+CENTRE = "array<double>"
 
 
 def near_duplicate_vectors(
@@ -42,14 +45,18 @@ def near_duplicate_vectors(
     that is null, empty or zero, or holds a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Rows that share an id are one vector, the greatest of
     them; rows without an id are left out, and other columns are ignored. A task holds two blocks of
-    about ``block_size`` vectors.
+    about ``block_size`` vectors at most; blocks are smaller where that is needed to occupy all cores.
     """
     if not -1 < threshold < 1 - MARGIN:
         raise ValueError("threshold must lie between -1 and 1")
     rows = vectors.select("vec_id", named(column).alias("vector")).where("vec_id IS NOT NULL")
     is_usable = F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(is_usable).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    points, nodes, pairs = _upper_levels(usable, reach_of(threshold), block_size)
+    unplaced = {"node": F.array(F.size("vector")), "distance": F.lit(ROOT_RADIUS), "centre": F.lit(None).cast(CENTRE)}
+    at_roots = materialize(usable.withColumns(unplaced), "tree-points")
+    blocks_wanted = sqrt(TILES_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism)
+    block_size = min(block_size, max(MIN_BLOCK_SIZE, ceil(at_roots.count() / blocks_wanted)))
+    points, nodes, pairs = _upper_levels(at_roots, reach_of(threshold), block_size)
 
     all_linked = F.col("distance") + F.col("slack") <= reach_of(threshold)
     in_bulk = _links_in_bulk(points, nodes, pairs.where(all_linked))
@@ -67,10 +74,8 @@ def near_duplicate_vectors(
     )
 
 
-def _upper_levels(usable: DataFrame, reach: float, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _upper_levels(points: DataFrame, reach: float, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The points with their ``node``, the nodes, and the pairs ``a`` <= ``b`` of nodes that may hold links."""
-    unplaced = {"distance": F.lit(ROOT_RADIUS), "centre": F.lit(None).cast("array<double>")}
-    points = materialize(usable.withColumns({"node": F.array(F.size("vector")), **unplaced}), "tree-points")
     nodes = _nodes(points)
     pairs = _within_reach(nodes.select(F.struct("*").alias("a"), F.struct("*").alias("b")), reach)
 
