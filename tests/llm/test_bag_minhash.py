@@ -47,14 +47,29 @@ def test_overlaps_count_repeats_across_slabs(monkeypatch):
     assert overlaps(shingle_bags(pa.array(texts), 5)).tolist() == [[(a & b).total() for b in bags] for a in bags]
 
 
-@pytest.mark.parametrize("block_documents", [7, 256])
-def test_classes_equal_those_of_comparing_all_pairs(spark, block_documents):
+@pytest.mark.parametrize(("block_documents", "fan_out"), [(7, 3), (256, 1024)])
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_documents, fan_out):
+    monkeypatch.setattr(overlap, "FAN_OUT", fan_out)
     texts = families() + ODD_TEXTS
     rows = near_duplicate_texts(documents(spark, texts), block_documents=block_documents).collect()
     expected = brute_force_classes(dict(enumerate(map(shingles, texts))), 0.8)
     assert sorted(map(tuple, rows)) == [(no, least, no == least) for no, least in expected.items()]
 
 
+def test_a_large_group_of_near_copies_is_settled_with_each_text_read_about_twice(spark, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting_bags(texts, shingle_words):
+        n_read.add(len(texts))
+        return shingle_bags(texts, shingle_words)
+
+    monkeypatch.setattr(bag_minhash, "shingle_bags", counting_bags)
+    texts = [edited(original, no, 1) for no, original in enumerate([prose(1, 200)] * 3000)]
+    classes = near_duplicate_texts(documents(spark, texts), block_documents=50)
+    assert {row.class_id for row in classes.collect()} == {0}
+    assert n_read.value < 2.1 * 3000
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not(spark):
     one, other = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (one, one[:84], other, other[:83])]

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.texts import ODD_TEXTS
+from waybill.llm import queries
 from waybill.llm.corpus import DOCUMENT_COLUMNS, read_table
 from waybill.llm.identifiers import find_identifiers
 from waybill.sources.scratch import materialize
@@ -40,6 +41,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_feed):
     assert Counter(row.doc_id for row in encoded if row.round_trips) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.secret_findings])
+def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, small_feed, monkeypatch, query):
+    expected = sorted(query(spark, small_feed).collect())
+    monkeypatch.setattr("waybill.operators.lookup.MAX_BROADCAST_BYTES", -1)
+    assert sorted(query(spark, small_feed).collect()) == expected
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path, texts):
     rows = [(no or None, text, None, [None, "a"][no % 2], None) for no, text in enumerate(texts)]

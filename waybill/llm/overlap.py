@@ -33,6 +33,7 @@ from waybill.sources.scratch import materialize
 BLOCK_DOCUMENTS = 256
 BLOCK_ELEMENTS = 1 << 18
 MATRIX_CELLS = 1 << 22
+FAN_OUT = 1024
 TILE = ("group", "low", "high")
 
 BagsOf = Callable[[pa.Array], Bags]
@@ -164,16 +165,15 @@ class _Comparison:
 
     def links(self, members: DataFrame) -> DataFrame:
         """Enough of the verified links, as ``doc_id`` and ``linked``, to connect all that the others would."""
-        dealt = self._dealt_to_tiles(materialize(members, "group-members"))
-        tiles = lookup(self._texts, dealt, "doc_id", spread_by="text", how="inner")
-        tiles = tiles.select("doc_id", "text", F.xxhash64("doc_id").alias("rank"), F.inline("tiles"))
+        places = self._places(materialize(members, "group-members"))
+        tiles = _dealt_to_tiles(lookup(self._texts, places, "doc_id", spread_by="text", how="inner"))
         id_type = self._texts.schema["doc_id"].dataType.simpleString()
         # Ranges are filled evenly, where a hash would now and then give one task several full tiles.
         by_tile = tiles.repartitionByRange(*TILE).groupBy(*TILE)
         return materialize(by_tile.applyInArrow(self._in_tile, f"doc_id {id_type}, linked {id_type}"), "verified-links")
 
-    def _dealt_to_tiles(self, members: DataFrame) -> DataFrame:
-        """The ``tiles`` of each document. A group's probe blocks come first, and each meets every later block."""
+    def _places(self, members: DataFrame) -> DataFrame:
+        """Each member's ``own`` block, and how many of its group's blocks it meets. The probes' blocks come first."""
         probe = F.col("is_probe")
         load = F.least(F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / self._block_documents)), F.lit(1.0))
         groups = members.groupBy("group").agg(
@@ -183,10 +183,20 @@ class _Comparison:
 
         draw, n_probing, n_other = F.xxhash64("group", "doc_id"), F.col("n_probing"), F.col("n_other")
         own = F.when(probe, F.pmod(draw, n_probing)).otherwise(n_probing + F.pmod(draw, n_other))
-        partners = F.array_remove(F.sequence(F.lit(0), n_probing + F.when(probe, n_other).otherwise(0) - 1), own)
-        met = sized.select("doc_id", "group", own.alias("own"), F.explode(partners).alias("partner"))
-        tile = F.struct("group", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"))
-        return materialize(met.groupBy("doc_id").agg(F.collect_set(tile).alias("tiles")), "document-tiles")
+        n_met = n_probing + F.when(probe, n_other).otherwise(0)
+        return materialize(sized.select("doc_id", "group", own.alias("own"), n_met.alias("n_met")), "member-places")
+
+
+def _dealt_to_tiles(placed: DataFrame) -> DataFrame:
+    """Repeat each text for every other block that it meets. Beyond ``FAN_OUT`` copies, other tasks help."""
+    further = placed.where(F.col("n_met") > FAN_OUT).withColumn(
+        "first", F.explode(F.sequence(F.lit(FAN_OUT), F.col("n_met") - 1, F.lit(FAN_OUT)))
+    )
+    spans = placed.withColumn("first", F.lit(0)).union(further.repartition("doc_id", "first"))
+    partners = F.sequence("first", F.least(F.col("first") + FAN_OUT, "n_met") - 1)
+    met = spans.withColumn("partner", F.explode(F.array_remove(partners, F.col("own"))))
+    tile = "group", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
+    return met.select(*tile, "doc_id", "text", F.xxhash64("doc_id").alias("rank"))
 
 
 def _links_in_tile(tile: pa.Table, bags_of: BagsOf, threshold: float) -> pa.Table:
