@@ -128,7 +128,8 @@ def test_inspection_finds_any_table_and_goes_on_after_an_unreadable_schema(datab
     database._execute(*(f"CREATE TABLE {name} (n INT)" for name in ("raw.hidden", 'bronze."Odd Name"', "other.more")))
     count = Database.count
     monkeypatch.setattr(Database, "count", lambda self, table: count(self, table.replace("HIDDEN", "GONE")))
-    assert_same_rows(database_row_counts(database), [("raw", None, None), ("bronze", "odd name", 0), ("silver", None, None)])
+    expected = [("raw", None, None), ("bronze", "odd name", 0), ("silver", None, None)]
+    assert_same_rows(database_row_counts(database), expected)
     assert "the schema raw cannot be read" in caplog.text
 
 

@@ -61,9 +61,3 @@ class Feed:
 
     def delivery(self) -> Delivery:
         return Delivery(self.incoming_shipments(), self.incoming_carriers(), self.incoming_warehouses())
-
-    def write_delivery(self, delivery: Delivery) -> None:
-        """Store a delivery as this feed's incoming tables, which must not exist yet."""
-        delivery.shipments.write.parquet(self.path(tables.INCOMING_SHIPMENTS))
-        delivery.carriers.write.parquet(self.path(tables.INCOMING_CARRIERS))
-        delivery.warehouses.write.parquet(self.path(tables.INCOMING_WAREHOUSES))
