@@ -60,7 +60,7 @@ def test_entities_are_masked_and_other_texts_left_alone(spark):
 
 
 def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
-    """The address is in 4 of 100 texts and carries log(25). A word in those and k more discloses log(100 / (4 + k))."""
+    """The address, in 4 of 100 texts, carries log(25). A word in those and k more discloses log(100 / (4 + k))."""
     mentions = [f"Harpist Zyx of the lake, {address} writes" for address in ["jo@mail.example", "JO@mail.example"] * 2]
     others = ["the harbour of the town"] * 92 + ["lake", "writes", "writes", "Quaint once@mail.example"]
     texts = by_id(sanitize(documents(spark, mentions + others)), "text")
