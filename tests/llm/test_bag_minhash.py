@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, brute_force_classes, documents, families, prose, sample_texts
+from tests.llm.texts import ODD_TEXTS, brute_force_classes, documents, edited, families, prose, sample_texts
 from waybill.llm import bag_minhash, overlap, queries
 from waybill.llm.bag_minhash import near_duplicate_texts, shingle_bags, signatures
 from waybill.llm.overlap import keep_one_per_class, overlaps
@@ -56,18 +56,36 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_do
     assert sorted(map(tuple, rows)) == [(no, least, no == least) for no, least in expected.items()]
 
 
-def test_a_large_group_of_near_copies_is_settled_with_each_text_read_about_twice(spark, monkeypatch):
-    n_read = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def n_read(spark, monkeypatch):
+    """Counts how often any task turns a text into shingles."""
+    count = spark.sparkContext.accumulator(0)
 
     def counting_bags(texts, shingle_words):
-        n_read.add(len(texts))
+        count.add(len(texts))
         return shingle_bags(texts, shingle_words)
 
     monkeypatch.setattr(bag_minhash, "shingle_bags", counting_bags)
+    return count
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, n_read):
     texts = [edited(original, no, 1) for no, original in enumerate([prose(1, 200)] * 3000)]
     classes = near_duplicate_texts(documents(spark, texts), block_documents=50)
     assert {row.class_id for row in classes.collect()} == {0}
-    assert n_read.value < 2.1 * 3000
+    assert n_read.value < 2.1 * len(texts)
+
+
+def test_a_passage_that_all_texts_share_takes_linear_work_and_hides_no_near_copy(spark, n_read):
+    def work_per_text(n_texts):
+        before = n_read.value
+        texts = [f"{passage} {prose(10 + no // 2, 35)} end{no}" for no in range(n_texts)]
+        classes = near_duplicate_texts(documents(spark, texts), block_documents=50)
+        assert all(row.class_id == row.doc_id // 2 * 2 for row in classes.collect())
+        return (n_read.value - before) / n_texts
+
+    passage = prose(1, 100)
+    assert work_per_text(3000) < 1.1 * work_per_text(600)
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_just_below_is_not(spark):

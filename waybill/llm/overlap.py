@@ -7,7 +7,8 @@ bucket, yet pairs are never listed:
 2. Each bucket has a hub, its member of least hash. Each document is compared with the least of its
    hubs, which settles a group of near copies in one comparison per copy.
 3. Where a bucket's members are then still not all known to be connected, its outsiders are compared
-   with everyone in it.
+   with everyone in it. A bucket with many blocks of outsiders, as a shared passage makes one,
+   is first divided by its members' rarest elements, which loses no similar pair.
 
 Comparisons run in tiles of two bounded blocks, and a tile returns one link per document at most.
 """
@@ -15,6 +16,8 @@ Comparisons run in tiles of two bounded blocks, and a tile returns one link per
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from waybill.llm.arrays import connect, offsets_of
+from waybill.llm.arrays import connect, lists_of, offsets_of
 from waybill.llm.batches import annotate, whole_text
-from waybill.llm.words import Bags
+from waybill.llm.rare_tokens import frequent_tokens, leading_tokens
+from waybill.llm.words import Bags, BagsOf
 from waybill.operators.components import connected_components
 from waybill.operators.lookup import lookup
 from waybill.sources.scratch import materialize
@@ -34,10 +38,10 @@ BLOCK_DOCUMENTS = 256
 BLOCK_ELEMENTS = 1 << 18
 MATRIX_CELLS = 1 << 22
 FAN_OUT = 1024
+# From about so many blocks of probes on, counting their tokens is cheaper than letting all blocks meet.
+CROWDED_BLOCKS = 4
 TILE = ("group", "low", "high")
 
-BagsOf = Callable[[pa.Array], Bags]
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -67,7 +71,8 @@ def similarity_classes(
     compare = _Comparison(materialize(wanted.distinct(), "candidate-texts"), bags_of, threshold, block_documents)
 
     near_hubs = compare.links(_stars(candidates, entries))
-    remaining = compare.links(_unsettled(entries, near_hubs))
+    parts = materialize(near_hubs.groupBy("doc_id").agg(_least("linked").alias("part")), "known-parts")
+    remaining = compare.links(compare.uncrowded(_unsettled(entries, parts), parts))
     links = marked.where("first <> doc_id").select("doc_id", "first").union(near_hubs).union(remaining)
 
     classes = connected_components(links).selectExpr("node AS doc_id", "least")
@@ -138,14 +143,13 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
 
 def _stars(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """One group per hub: the hub as its probe, and the documents whose least hub it is."""
-    hubs = entries.where("doc_id = hub").select("doc_id", "size", "hub").distinct()
+    hubs = entries.where("doc_id = hub").select("doc_id", "size", "hub")
     members = candidates.where("doc_id <> hub").unionByName(hubs)
-    return members.selectExpr("hub AS group", "doc_id", "size", "doc_id = hub AS is_probe")
+    return _stored_members(members.selectExpr("*", "hub AS group", "doc_id = hub AS is_probe"))
 
 
-def _unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets that ``links`` leave in several parts, as one group per hub's part. Outsiders are the probes."""
-    parts = materialize(links.groupBy("doc_id").agg(_least("linked").alias("part")), "known-parts")
+def _unsettled(entries: DataFrame, parts: DataFrame) -> DataFrame:
+    """The buckets that span several connected ``parts``, as one group per hub's part. Outsiders are the probes."""
     parted = lookup(entries, parts, "doc_id", spread_by="bucket").withColumn("part", F.coalesce("part", "doc_id"))
     buckets = parted.groupBy("bucket").agg(
         F.min(F.when(F.col("doc_id") == F.col("hub"), F.col("part"))).alias("group"),
@@ -153,29 +157,54 @@ def _unsettled(entries: DataFrame, links: DataFrame) -> DataFrame:
     )
     split = materialize(buckets.where("is_split").drop("is_split"), "split-buckets")
     members = lookup(parted, split, "bucket", spread_by="doc_id", how="inner")
-    return members.selectExpr("group", "doc_id", "size", "part <> group AS is_probe").distinct()
+    return _stored_members(members.withColumn("is_probe", F.col("part") != F.col("group")))
+
+
+def _stored_members(members: DataFrame) -> DataFrame:
+    return materialize(members.select("group", "doc_id", "size", "is_probe").distinct(), "group-members")
 
 
+@dataclass(frozen=True)
 class _Comparison:
     """Compares each probe of a group with all of the group's members."""
 
-    def __init__(self, texts: DataFrame, bags_of: BagsOf, threshold: float, block_documents: int):
-        self._texts, self._block_documents = texts, block_documents
-        self._in_tile = lambda tile: _links_in_tile(tile, bags_of, threshold)
+    texts: DataFrame
+    bags_of: BagsOf
+    threshold: float
+    block_documents: int
 
     def links(self, members: DataFrame) -> DataFrame:
         """Enough of the verified links, as ``doc_id`` and ``linked``, to connect all that the others would."""
-        places = self._places(materialize(members, "group-members"))
-        tiles = _dealt_to_tiles(lookup(self._texts, places, "doc_id", spread_by="text", how="inner"))
-        id_type = self._texts.schema["doc_id"].dataType.simpleString()
+        tiles = _dealt_to_tiles(lookup(self.texts, self._places(members), "doc_id", spread_by="text", how="inner"))
+        in_tile = partial(_links_in_tile, bags_of=self.bags_of, threshold=self.threshold)
+        schema = members.selectExpr("doc_id", "doc_id AS linked").schema
         # Ranges are filled evenly, where a hash would now and then give one task several full tiles.
         by_tile = tiles.repartitionByRange(*TILE).groupBy(*TILE)
-        return materialize(by_tile.applyInArrow(self._in_tile, f"doc_id {id_type}, linked {id_type}"), "verified-links")
+        return materialize(by_tile.applyInArrow(lambda tile: in_tile(tile), schema), "verified-links")
+
+    def uncrowded(self, members: DataFrame, parts: DataFrame) -> DataFrame:
+        """The same comparisons or fewer: groups with many blocks of probes are formed anew from rare elements."""
+        probes = members.where("is_probe").groupBy("group").count()
+        crowded = materialize(probes.where(F.col("count") > CROWDED_BLOCKS * self.block_documents), "crowded-groups")
+        if crowded.isEmpty():
+            return members
+        marked = lookup(members, crowded, "group", spread_by="doc_id")
+        crowd = materialize(marked.where("count IS NOT NULL").select("doc_id").distinct(), "crowd")
+        entries = self._rarest_tokens(lookup(self.texts, crowd, "doc_id", spread_by="text", how="left_semi"))
+        regrouped = _unsettled(_shared_entries(entries), parts)
+        return marked.where("count IS NULL").drop("count").unionByName(regrouped)
+
+    def _rarest_tokens(self, texts: DataFrame) -> DataFrame:
+        """An entry for each of a text's ``leading_tokens``."""
+        frequent = frequent_tokens(texts, self.bags_of)
+        find = partial(_leading_lists, bags_of=self.bags_of, threshold=self.threshold, frequent=frequent)
+        lists = annotate(texts, ["doc_id"], [F.col("text")], find, {"size": "bigint", "buckets": "array<bigint>"})
+        return materialize(lists, "rarest-tokens").select("doc_id", "size", F.explode("buckets").alias("bucket"))
 
     def _places(self, members: DataFrame) -> DataFrame:
         """Each member's ``own`` block, and how many of its group's blocks it meets. The probes' blocks come first."""
         probe = F.col("is_probe")
-        load = F.least(F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / self._block_documents)), F.lit(1.0))
+        load = F.least(F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / self.block_documents)), F.lit(1.0))
         groups = members.groupBy("group").agg(
             F.ceil(F.sum(F.when(probe, load))).alias("n_probing"), F.ceil(F.sum(F.when(~probe, load))).alias("n_other")
         )
@@ -187,6 +216,12 @@ class _Comparison:
         return materialize(sized.select("doc_id", "group", own.alias("own"), n_met.alias("n_met")), "member-places")
 
 
+def _leading_lists(texts: pa.Array, bags_of: BagsOf, threshold: float, frequent: pa.Array) -> list:
+    bags = bags_of(texts)
+    tokens, n_tokens = leading_tokens(bags, threshold, frequent)
+    return [bags.sizes(), lists_of(tokens.view(np.int64), n_tokens)]
+
+
 def _dealt_to_tiles(placed: DataFrame) -> DataFrame:
     """Repeat each text for every other block that it meets. Beyond ``FAN_OUT`` copies, other tasks help."""
     further = placed.where(F.col("n_met") > FAN_OUT).withColumn(

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import lists_of, mix, offsets_of, ranges
-from waybill.llm.batches import annotate, map_chunks, spread, whole_text
+from waybill.llm.arrays import lists_of, mix
+from waybill.llm.batches import annotate, whole_text
 from waybill.llm.overlap import BLOCK_DOCUMENTS, similarity_classes
+from waybill.llm.rare_tokens import MARGIN, frequent_tokens, leading_tokens
 from waybill.llm.words import GOLDEN, Bags, Characters, Words, chain_hashes, count_per_text
 
 # Articles and auxiliary verbs, a line each for English, German, French and Spanish.
@@ -36,7 +37,6 @@ FUNCTION_WORDS = """
     de et ou mais à au en dans sur par pour avec que qui il elle ce se ne pas
     de y o pero a en con por para como que se su lo no
 """
-FREQUENT_SIGNATURES = 200_000
 
 
 @dataclass(frozen=True)
@@ -94,8 +94,9 @@ def matching_documents(
     Texts without words form one class. Rows that share an id are one document, and rows without
     one are left out.
     """
-    buckets_of = partial(_index_keys, threshold=threshold, frequent=_frequent_signatures(docs, spots))
-    return similarity_classes(docs, partial(spot_bags, spots=spots), buckets_of, threshold, block_documents)
+    bags_of = partial(spot_bags, spots=spots)
+    buckets_of = partial(_index_keys, threshold=threshold, frequent=frequent_tokens(docs, bags_of))
+    return similarity_classes(docs, bags_of, buckets_of, threshold, block_documents)
 
 
 def spot_bags(texts: pa.Array, spots: Spots) -> Bags:
@@ -121,34 +122,9 @@ def _is_among(words: Words, listed: str) -> np.ndarray:
     return pc.is_in(words.hash, pa.array(hashes)).to_numpy(zero_copy_only=False)
 
 
-def _frequent_signatures(docs: DataFrame, spots: Spots) -> pa.Array:
-    """A bounded list of the signatures that recur most within chunks, most frequent first.
-
-    Indexing by them last keeps boilerplate from making large buckets. Any list gives the same result.
-    """
-
-    def recurring(texts: pa.Array) -> list[np.ndarray]:
-        tokens, counts = np.unique(spot_bags(texts, spots).tokens(), return_counts=True)
-        return [tokens[counts > 1].view(np.int64), counts[counts > 1]]
-
-    found = map_chunks(spread(docs.select(whole_text())), recurring, {"token": "bigint", "n": "bigint"})
-    ranked = found.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
-    return ranked.limit(FREQUENT_SIGNATURES).toArrow()["token"].combine_chunks()
-
-
 def _index_keys(bags: Bags, threshold: float, frequent: pa.Array) -> pa.ListArray:
-    """Pair each leading signature with the fingerprint's length partition, and with the next.
-
-    All fingerprints rank their signatures in one order, and a match lacks at most a share of
-    1 - ``threshold`` of either. So one more than that from the front of each includes a common one.
-    """
-    sizes, tokens = bags.sizes(), bags.tokens()
-    rarity = pc.index_in(tokens.view(np.int64), frequent).fill_null(len(frequent)).to_numpy()
-    ranked = tokens[np.lexsort([-rarity, np.repeat(np.arange(bags.n_texts), sizes)])]
-    # The margin keeps rounding from narrowing a partition or shortening a front.
-    ratio = threshold - 1e-9
-    partition = (np.log(np.maximum(sizes, 1)) / -np.log(ratio)).astype(np.uint64)
-    n_leading = np.minimum(sizes - np.ceil(sizes * ratio).astype(np.int64) + 1, sizes)
-    leading = ranked[ranges(offsets_of(sizes)[:-1], n_leading)]
+    """Pair each leading signature with the fingerprint's length partition, and with the next."""
+    leading, n_leading = leading_tokens(bags, threshold, frequent)
+    partition = (np.log(np.maximum(bags.sizes(), 1)) / -np.log(threshold - MARGIN)).astype(np.uint64)
     partitions = np.repeat(partition, n_leading)[:, None] + np.arange(2, dtype=np.uint64)
     return lists_of(mix(leading[:, None] + partitions * GOLDEN).ravel().view(np.int64), 2 * n_leading)
