@@ -10,7 +10,7 @@ set average zero, which makes the solution unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.lookup import lookup
@@ -38,23 +38,21 @@ def _conjugate_gradients(lanes: DataFrame, state: DataFrame) -> DataFrame:
     """Improve ``term``, with every vector a column of the table of carriers.
 
     In this form (Chronopoulos and Gear, 1989) a step needs both its sums at the same moment, so it
-    is a single write that observes them.
+    is one write and one small aggregate.
     """
     n_carriers = state.count()
     if n_carriers == 0:
         return state
     term, residual, direction, effect, response = map(F.col, ("term", "residual", "direction", "effect", "response"))
     correction = residual / F.col("n_shipments")
-    sums = {"error": residual * correction, "curvature": response * correction, "size": F.col("n_shipments") * term**2}
+    sums = [F.sum(value) for value in (residual * correction, response * correction, F.col("n_shipments") * term**2)]
 
     state = materialize(_with_centred_total(state, lanes, "residual", F.col("days") - F.col("n") * term), "residuals")
     state = state.withColumns({"direction": F.lit(0.0), "effect": F.lit(0.0)})
     step, previous_error = 1.0, float("inf")
     for _ in range(_MAX_STEPS_PER_CARRIER * n_carriers):
-        observed = Observation()
-        state = _with_centred_total(state, lanes, "response", F.col("n") * correction)
-        state = materialize(state.observe(observed, *(F.sum(sums[name]).alias(name) for name in sums)), "carrier-terms")
-        error, curvature, size = (observed.get[name] for name in sums)
+        state = materialize(_with_centred_total(state, lanes, "response", F.col("n") * correction), "carrier-terms")
+        error, curvature, size = state.agg(*sums).first()
         if error <= size * _TOLERANCE**2:
             return state
         momentum = error / previous_error
