@@ -51,6 +51,15 @@ def test_attached_feed_is_loaded_backfilled_and_summarised(spark, waybill, small
     assert_same_rows(read_summary(stored).select(*group, "n_shipments"), afresh)
 
 
+def test_rolled_back_batches_vanish_from_the_published_names(spark, waybill, small_feed, tmp_path):
+    assert waybill("attach", tmp_path, small_feed) == waybill("publish-names", tmp_path, "--prefix", "cli_") == 0
+    assert waybill("run", tmp_path, "--stamp", "2026-07-01") == waybill("load-gold", tmp_path) == 0
+    period = "--first", "2026-03-17T12:00", "--last", "2026-03-19"
+    assert waybill("roll-back", tmp_path, "--stamp", "2026-07-01T12:00", *period) == 0
+    gold = spark.newSession().table("cli_golden.obt_shipments")
+    assert_same_table(gold.toArrow(), duck(small_feed, crosscheck_sql("jobs", "batch_rollback")))
+
+
 def test_failed_run_is_reported_in_the_exit_status(waybill, tmp_path, caplog):
     for name in ("shipments", "carriers", "warehouses"):
         # Deliberately corrupt files, made up for the test.

@@ -133,6 +133,12 @@ def test_stream_survives_parted_copies_and_a_crash_after_publishing(inbox, lake,
     assert_same_table(result(lake.snapshot()).toArrow(), duck(odd_feed, crosscheck_sql("streaming", query)))
 
 
+def test_aggregating_stream_has_few_state_stores_without_changing_the_shared_session(spark, inbox, lake, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    stream(inbox, lake, monitors.defect_window_writer, [report(1, 1, "S1")])
+    assert len((lake.root / "_streams/defect_windows/state/0").glob("[0-9]*")) == 2
+
+
 def test_deadline_passes_only_strictly_after_it(inbox, lake):
     pending = [report(1, 2, "silent"), report(2, 2, "just in time"), report(3, 2, "just too late")]
     instalments = [], [*pending, report(4, 9, None)], [report(5, 9, "just in time", "??")]
