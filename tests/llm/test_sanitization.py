@@ -52,7 +52,11 @@ def test_long_runs_that_almost_match_take_linear_time():
 
 
 def test_entities_are_masked_and_other_texts_left_alone(spark):
-    texts = ["😀 jo@mail.example, 192.0.2.1; call +1 (555) 010-9999", "+4222222222222 or 4111 1111 1111 1111", "1.2.3.456"]
+    texts = [
+        "😀 jo@mail.example, 192.0.2.1; call +1 (555) 010-9999",
+        "+4222222222222 or 4111 1111 1111 1111",
+        "1.2.3.456",
+    ]
     result = sanitize(documents(spark, texts + ODD_TEXTS), Policy(min_documents=2))
     masked = ["😀 [EMAIL], [IP]; call [PHONE]", "[PHONE] or [CARD]", "1.2.3.456"]
     assert by_id(result, "text") == masked + ODD_TEXTS

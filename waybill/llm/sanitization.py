@@ -60,8 +60,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), keep: Sequence[str] = (
 
     An entity becomes its kind, such as ``[EMAIL]``; overlapping ones become one mask. A word near it
     that is unsafe for it is, throughout that document, ``generalised`` to its first three characters
-    and ``*`` if that stem is safe, and otherwise ``removed``. Spans are listed form by form and then
-    by start, words last, in code points with the end exclusive.
+    and ``*`` if that stem is safe, and otherwise ``removed``. Spans are listed kind by kind, words
+    last, and then by start, in code points with the end exclusive.
 
     A text without an entity, a null one included, is returned as it is, without spans, and is never
     shuffled. Every row counts as a document, whatever its id. Kept columns named like a result are replaced.
@@ -161,7 +161,7 @@ def _rewrite(forms: Sequence[Form], texts: pa.Array, unsafe_terms: pa.ListArray)
             starts, ends, terms = _unmasked_words(text, spans)
             word_unsafe, stem_unsafe = np.isin(terms, unsafe).T
             kinds = np.where(stem_unsafe | (ends - starts <= STEM_LENGTH), "removed", "generalised")
-            spans += map(Span, *(values[word_unsafe].tolist() for values in (kinds, starts, ends)))
+            spans += sorted(map(Span, *(values[word_unsafe].tolist() for values in (kinds, starts, ends))))
         new_texts.append(_masked(text, spans))
         all_spans.append(spans)
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
