@@ -2,8 +2,8 @@
 
 Passage and template are reduced to lower-case words and scored by the Dice coefficient of their
 multisets of word bigrams, 2 |A n B| / (|A| + |B|). A score of t needs t / (2 - t) <= |A| / |B| <=
-(2 - t) / t, so sizes alone rule out most passages before any bigram is made, and most templates
-before any is compared.
+(2 - t) / t, so sizes rule out most templates before any is compared. By the same bound, a passage
+with too few words that any template has is ruled out before its bigrams are made.
 """
 
 from __future__ import annotations
@@ -55,6 +55,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     ]
     library = F.from_json(F.lit(json.dumps(described)), TEMPLATES_TYPE)
     known_bigrams = sorted(set().union(*bags))
+    known_words = sorted({word for bigram in known_bigrams for word in bigram.split()})
     run_lengths = sorted({len(regex.split(r"\n\s*\n", plain_lines(template.text).strip())) for template in templates})
 
     def match_of(words: Column, first_line: Column, last_line: Column) -> Column:
@@ -63,7 +64,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         known = F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
         best = _let(known, lambda known: F.when(F.size(known) >= size * ratio, _best(library, known, size, threshold)))
         placed = _let(best, lambda best: best.withField("first_line", first_line).withField("last_line", last_line))
-        return F.when(size.between(min(sizes) * ratio, max(sizes) / ratio), placed)
+        n_familiar = F.size(F.filter(words, lambda word: word.isin(known_words)))
+        return F.when(size.between(min(sizes) * ratio, max(sizes) / ratio) & (n_familiar - 1 >= size * ratio), placed)
 
     passages = _let(_sentences_per_line(whole_text()), lambda lines: _passages(lines, run_lengths))
     found = F.transform(passages, lambda passage: match_of(passage["words"], passage["first"], passage["last"]))
