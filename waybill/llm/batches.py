@@ -37,9 +37,10 @@ def unshadowed(columns: Iterable[str], added: Iterable[str]) -> list[str]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to be split over all cores, as text is dear to process per byte."""
+    """Deal out an input of a few small files, which would leave most cores idle, as text is dear per byte."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < largest_source_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
+    is_narrow = largest_source_bytes(rows) < cores * MIN_BYTES_PER_CORE and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def map_chunks(
