@@ -60,6 +60,9 @@ def map_chunks(
             sizes = sum(map(_lengths, batch.columns), np.full(batch.num_rows, ROW_BYTES))
             for chunk in slices_within(sizes, chunk_bytes):
                 yield pa.record_batch(list(compute(*batch[chunk].columns)), names)
+            # Workers are reused, and would otherwise keep their largest footprint through all later jobs.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
     types = (DataType.fromDDL(kind) if isinstance(kind, str) else kind for kind in fields.values())
