@@ -57,3 +57,10 @@ def test_query_predicts_the_held_out_labels(spark, large_feed):
     for quality in (0, 1):
         of_class = [rows[label["doc_id"]] for label in labels if label["quality"] == quality]
         assert np.mean([row.predicted == quality for row in of_class if row.held_out]) >= 0.97
+
+
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = documents(spark, ["buy buy buy now now", prose(1, 50)])
+    labels = spark.range(1000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    poor, good = by_id(score_quality(docs, fit_quality(docs, labels, Training(max_rows=2))), "score")
+    assert poor < 0.5 < good

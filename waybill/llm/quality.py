@@ -67,7 +67,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).where(F.col("label").isin(0, 1))
-    drawn = agreed.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+    present = agreed.join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = present.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     chosen = materialize(drawn.orderBy("draw", "doc_id").limit(training.max_rows), "chosen-labels")
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = materialize(lookup(texts, chosen, "doc_id", spread_by="text", how="inner").distinct(), "labelled-texts")
