@@ -3,7 +3,17 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, brute_force_classes, by_id, documents, families, prose, weighted_jaccard
+from tests.llm.texts import (
+    ODD_TEXTS,
+    brute_force_classes,
+    by_id,
+    documents,
+    families,
+    prose,
+    sample_texts,
+    weighted_jaccard,
+)
+from waybill.llm import queries
 from waybill.llm.spot_signatures import Spots, fingerprint, likeness, matching_documents
 
 
@@ -46,3 +56,10 @@ def test_matching_loses_no_pair(spark, threshold):
     expected = brute_force_classes(dict(enumerate(map(spot_signatures, texts))), threshold)
     matched = matching_documents(documents(spark, texts), threshold, block_documents=16)
     assert by_id(matched, "class_id") == list(expected.values())
+
+
+def test_query_finds_the_classes_of_the_sample_corpus(spark, small_feed):
+    rows = sorted(queries.fingerprint_matches(spark, small_feed).collect())
+    bags = {row.doc_id: spot_signatures(text) for row, text in zip(rows, sample_texts(small_feed), strict=True)}
+    assert {row.doc_id: row.class_id for row in rows} == brute_force_classes(bags, 0.8)
+    assert not all(row.kept for row in rows)

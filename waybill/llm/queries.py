@@ -19,6 +19,7 @@ from waybill.llm.pieces import read_piece_model, round_trip
 from waybill.llm.quality import score_quality
 from waybill.llm.sanitization import sanitize
 from waybill.llm.secret_scan import BASE_RULES, scan_secrets
+from waybill.llm.spot_signatures import matching_documents
 from waybill.llm.token_counts import count_tokens, read_merges
 from waybill.sources.scratch import materialize, new_folder
 
@@ -63,6 +64,11 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_texts(read_table(spark, data_dir, "documents"))
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts with the same prose, however framed, by a fingerprint likeness of 0.8 or more."""
+    return matching_documents(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a classifier that has not seen the held-out labels."""
     docs = read_table(spark, data_dir, "documents")
