@@ -18,6 +18,9 @@ CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 256
 MIN_BYTES_PER_CORE = 4 << 20
+# The JVM and the Python worker each hold several copies of the batch that is under way.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -51,8 +54,12 @@ def map_chunks(
 ) -> DataFrame:
     """Call ``compute`` with the Arrow columns of each chunk of rows. It returns columns of the types in ``fields``.
 
-    A chunk holds about ``chunk_bytes`` of text or list items, and never a part of a row.
+    A chunk holds about ``chunk_bytes`` of text or list items, and never a part of a row. A session
+    that has no ``BATCH_SETTING`` of its own is given ``BATCH_BYTES``, which changes no result.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     names = [f"_{number}" for number in range(len(fields))]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
