@@ -232,6 +232,27 @@ def test_compaction_changes_neither_gold_nor_the_ledger_of_strict_runs(spark, la
     assert_same_rows(batch_ledger(lake.snapshot()), ledger)
 
 
+@pytest.mark.parametrize("job", ["compact", "roll back"])
+def test_a_refused_batch_stays_out_of_a_lenient_run_after_raw_is_rewritten(spark, lake, job):
+    refused = [report(2, 2, "S1", "DELIVERED"), report(3, 2, "S2"), report(4, 2, None)]
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, [report(0, 0, "S1"), report(1, 1, "S1"), *refused])})
+    run_on(lake, FIRST_RUN, strict=True)
+    if job == "compact":
+        compact_raw(lake, day(50))
+    else:
+        roll_back(spark, str(lake.root), day(0), day(0), SECOND_RUN)
+    assert_same_rows(run_on(lake, THIRD_RUN).select("shipment_id", "status"), [("S1", "Pending")])
+
+
+def test_a_run_loads_reports_that_were_archived_before_it_saw_them(spark, lake):
+    reports = [report(1, 1, "S1"), report(2, 1, None), report(3, 2, "S1", "FAIL")]
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, reports)})
+    compact_raw(lake, day(50))
+    roll_back(spark, str(lake.root), day(2), day(2), FIRST_RUN)
+    assert_same_rows(run_on(lake, SECOND_RUN).select("shipment_id", "status"), [("S1", "Pending")])
+    assert_same_rows(lake.read(tables.KEYLESS_SHIPMENTS).select("arrival_no"), [(2,)])
+
+
 def test_gold_load_takes_only_rows_above_the_mark_and_the_audit_finds_the_others(loaded):
     version = loaded.snapshot().version
     assert refresh_gold(loaded).isEmpty() and stale_rows(loaded.snapshot()).isEmpty()

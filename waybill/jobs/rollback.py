@@ -13,7 +13,7 @@ from waybill.functions.dates import instant
 from waybill.jobs import loads
 from waybill.jobs.catalog import publishing_layers
 from waybill.jobs.compaction import move_reports
-from waybill.jobs.strict import all_reports, without_refused
+from waybill.jobs.strict import unrefused_reports
 from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_shipments, stamped
 from waybill.sources.lake import Draft, Lake
@@ -47,6 +47,6 @@ def _reload(draft: Draft, affected: DataFrame, stamp: datetime) -> None:
         draft.replace(table, draft.read(table).join(affected, "shipment_id", "left_anti"))
 
     together(draft.spark, *(partial(remove_from, table) for table in _LAYERS))
-    remaining = lookup(all_reports(draft), affected, "shipment_id", spread_by="arrival_no", how="left_semi")
-    restored = stamped(current_shipments(without_refused(draft, remaining)), stamp)
+    remaining = lookup(unrefused_reports(draft), affected, "shipment_id", spread_by="arrival_no", how="left_semi")
+    restored = stamped(current_shipments(remaining), stamp)
     loads.carry_to_gold(draft, draft.upsert(BRONZE_SHIPMENTS, restored), stamp)
