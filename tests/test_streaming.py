@@ -14,6 +14,9 @@ from tests.comparing import assert_same_rows, assert_same_table, duck
 from tests.feeds import arrow_table, day, frame, odd_tables, report
 from waybill.crosscheck import crosscheck_sql
 from waybill.jobs.ingest import attach_raw, copy_raw
+from waybill.jobs.loads import last_stamp
+from waybill.jobs.rollback import roll_back
+from waybill.operators.constraints import ConstraintViolation
 from waybill.sources.feed import Feed
 from waybill.sources.files import Location
 from waybill.streaming import events, landing, monitors, queries, waiting
@@ -88,6 +91,20 @@ def test_refresh_reloads_only_the_shipments_of_changed_dimensions(spark, inbox,
     assert_same_rows(rewritten, [("S2", "DPD", None), ("S3", "DHL", "West")])
 
 
+def test_streamed_reports_can_be_rolled_back_only_once_raw_holds_them(spark, inbox, lake):
+    reports = [report(1, 1, "S1"), report(2, 2, "S1", "FAIL")]
+    stream(inbox, lake, refresh_writer, reports)
+    streamed = lake.snapshot()
+    stamp = last_stamp(streamed) + timedelta(hours=1)
+    with pytest.raises(ConstraintViolation, match="raw does not hold"):
+        roll_back(spark, str(lake.root), day(2), day(2), stamp)
+    assert lake.snapshot().version == streamed.version
+
+    copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, reports)})
+    gold = roll_back(spark, str(lake.root), day(2), day(2), stamp)
+    assert_same_rows(gold.select("shipment_id", "status"), [("S1", "Pending")])
+
+
 def test_region_measures_do_not_depend_on_the_order_of_reports(spark, inbox, lake, odd_feed):
     first, *later = shuffled_instalments()
     stream(inbox, lake, monitors.region_kpi_writer, first)

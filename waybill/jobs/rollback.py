@@ -14,6 +14,7 @@ from waybill.jobs import loads
 from waybill.jobs.catalog import publishing_layers
 from waybill.jobs.compaction import move_reports
 from waybill.jobs.strict import unrefused_reports
+from waybill.operators.constraints import ConstraintViolation
 from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_shipments, stamped
 from waybill.sources.lake import Draft, Lake
@@ -30,18 +31,28 @@ def roll_back(spark: SparkSession, root: str, first: datetime, last: datetime, s
     They move from raw and from the archive to ``WITHDRAWN_SHIPMENTS``. A shipment that one of them
     decided returns to its latest remaining report under ``stamp``, or leaves all layers if it has
     none; the others keep their stamps. All is published together, and a repeat changes nothing.
+
+    It is an error if a deciding report was streamed into bronze past raw, as the lake then lacks
+    both the report to withdraw and those to return to.
     """
     lake, in_period = Lake(spark, root), F.col("landed_at").between(instant(first), instant(last))
     with publishing_layers(lake) as draft:
         for table in (RAW_SHIPMENTS, ARCHIVED_SHIPMENTS):
             if not draft.read(table).where(in_period).isEmpty():
                 move_reports(draft, table, WITHDRAWN_SHIPMENTS, draft.read(table), in_period)
-        affected = materialize(draft.read(BRONZE_SHIPMENTS).where(in_period).select("shipment_id"), "affected")
+        deciding = draft.read(BRONZE_SHIPMENTS).where(in_period)
+        affected = materialize(deciding.select("shipment_id", "arrival_no"), "affected")
         if not affected.isEmpty():
-            _reload(draft, affected, stamp)
+            _require_withdrawn(affected, draft.read(WITHDRAWN_SHIPMENTS).where(in_period))
+            _reload(draft, affected.select("shipment_id"), stamp)
     return lake.browse(GOLD_SHIPMENTS)
 
 
+def _require_withdrawn(affected: DataFrame, withdrawn: DataFrame) -> None:
+    if missing := affected.join(withdrawn.select("arrival_no").distinct(), "arrival_no", "left_anti").first():
+        raise ConstraintViolation(f"shipment {missing.shipment_id!r} was loaded from a report that raw does not hold")
+
+
 def _reload(draft: Draft, affected: DataFrame, stamp: datetime) -> None:
     def remove_from(table: Table) -> None:
         draft.replace(table, draft.read(table).join(affected, "shipment_id", "left_anti"))
