@@ -1,6 +1,8 @@
 import re
+import textwrap
 from collections import Counter
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import accumulate, pairwise, takewhile
 
 import pytest
 
@@ -14,24 +16,34 @@ def bigrams(text):
     return Counter(pairwise(plain_lines(text).split()))
 
 
-def paragraphs(text):
-    lines = plain_lines(text).split("\n")
-    return ["\n".join(run) for worded, run in groupby(lines, key=lambda line: bool(line.split())) if worded]
+TEMPLATE_BIGRAMS = [(template.license, bigrams(template.text)) for template in TEMPLATES]
+LARGEST = max(theirs.total() for _, theirs in TEMPLATE_BIGRAMS)
+KNOWN = set().union(*(theirs for _, theirs in TEMPLATE_BIGRAMS))
 
 
-TEMPLATE_BIGRAMS = [(template.license, bigrams(template.text)) for template in TEMPLATES]
-RUN_LENGTHS = {len(paragraphs(template.text)) for template in TEMPLATES}
+def runs(text, threshold):
+    """The words of all runs of sentences and lines, up to the length at which a whole template scores too little."""
+    parts = [tuple(words) for part in re.split(r"\n|\. ", text) if (words := plain_lines(part).split())]
+    max_words = int(2 * LARGEST / threshold) - LARGEST + 2
+    found = set()
+    for following in {tuple(parts[at : at + max_words]) for at in range(len(parts))}:
+        found.update(takewhile(lambda words: len(words) <= max_words, accumulate(following)))
+    return found
+
+
+@cache
+def overlaps(known):
+    ours = Counter(known)
+    return [((ours & theirs).total(), theirs.total(), name) for name, theirs in TEMPLATE_BIGRAMS]
 
 
 def brute_force(text, threshold):
-    """Every passage against every template, without any bound."""
-    parts = paragraphs(text)
-    runs = ["\n".join(parts[at : at + n]) for n in RUN_LENGTHS for at in range(len(parts) - n + 1)]
+    """Every run, and the whole text, against every template."""
     found = {}
-    for ours in map(bigrams, {text, *text.split("\n"), *re.split(r"\n|\. ", text), *runs}):
+    for words in {tuple(plain_lines(text).split()), *runs(text, threshold)}:
         minus_dice, _, name = min(
-            (-2 * (theirs & ours).total() / (ours.total() + theirs.total()), -theirs.total(), name)
-            for name, theirs in TEMPLATE_BIGRAMS
+            (-2 * n_shared / (max(len(words) - 1, 0) + size), -size, name)
+            for n_shared, size, name in overlaps(tuple(bigram for bigram in pairwise(words) if bigram in KNOWN))
         )
         if -minus_dice >= threshold:
             found[name] = max(found.get(name, 0), -minus_dice)
@@ -60,6 +72,21 @@ def test_a_commented_header_and_a_notice_are_found_with_their_lines(spark):
     assert (row.license, row.dice, len(row)) == ("MIT", 1.0, 5)
 
 
+@pytest.mark.parametrize("width", [30, 72, 10_000])
+def test_a_full_licence_is_found_within_long_prose_without_blank_lines(spark, width):
+    full = [template for template in TEMPLATES if "\n" in template.text]
+    before, after = ([prose(seed + no, 15) for no in range(60)] for seed in (0, 100))
+    wrapped = [textwrap.wrap(" ".join(template.text.split()), width, break_long_words=False) for template in full]
+    scanned = scan_licenses(documents(spark, ["\n".join(before + lines + after) for lines in wrapped]))
+    expected = [[(template.license, 1.0, 61, 60 + len(lines))] for template, lines in zip(full, wrapped)]
+    assert [list(map(tuple, matches[:1])) for matches in by_id(scanned, "matches")] == expected
+
+
+def test_a_licence_may_begin_and_end_within_a_line(spark):
+    text = f"{prose(1, 400)}. {MIT_TEXT.strip()} {prose(2, 400)}"
+    assert scores(scan_licenses(documents(spark, [text, text.replace("\n", " ")]))) == [{"MIT": 1.0}] * 2
+
+
 def test_close_relatives_are_told_apart(spark):
     texts = {
         BSD_TEXT.format(third_clause=""): "BSD-2-Clause",

@@ -3,7 +3,7 @@
 Passage and template are reduced to lower-case words and scored by the Dice coefficient of their
 multisets of word bigrams, 2 |A n B| / (|A| + |B|). A score of t needs t / (2 - t) <= |A| / |B| <=
 (2 - t) / t, so sizes rule out most templates before any is compared. By the same bound, a passage
-with too few words that any template has is ruled out before its bigrams are made.
+with too few bigrams that any template has is ruled out from running totals, before it is put together.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ NORMALISATION = (
     ("https:", "http:"),
     (r"[^\p{L}\p{N}\n ](?<!\.(?= ))", " "),
 )
-TEMPLATES_TYPE = "array<struct<license: string, size: int, bigrams: array<struct<bigram: string, n: int>>>>"
+TEMPLATES_TYPE = (
+    "array<struct<license: string, size: int, bigrams: array<string>, repeated: array<struct<bigram: string, n: int>>>>"
+)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add to each row the ``matches`` in its ``text``, and the ``license`` and ``dice`` of the best one.
 
-    The passages are every sentence, every line, every run of as many paragraphs as some template has,
-    and the whole text. A passage matches its best template if that scores ``threshold`` or more.
+    A text is cut into segments at every line break and sentence end, and the passages are all runs of
+    consecutive segments. A passage matches its best template if that scores ``threshold`` or more.
     ``matches`` has the best passage per licence: license, dice, first_line and last_line, counted
     from 1. Higher scores come first, then longer templates, then names and lines in ascending order.
 
@@ -50,26 +52,24 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     ratio = threshold / (2 - threshold) - 1e-9
     sizes = [bag.total() for bag in bags]
     described = [
-        {"license": template.license, "size": bag.total(), "bigrams": [{"bigram": b, "n": n} for b, n in bag.items()]}
+        {
+            "license": template.license,
+            "size": bag.total(),
+            "bigrams": list(bag),
+            "repeated": [{"bigram": bigram, "n": n} for bigram, n in bag.items() if n > 1],
+        }
         for template, bag in zip(templates, bags)
     ]
     library = F.from_json(F.lit(json.dumps(described)), TEMPLATES_TYPE)
     known_bigrams = sorted(set().union(*bags))
-    known_words = sorted({word for bigram in known_bigrams for word in bigram.split()})
-    run_lengths = sorted({len(regex.split(r"\n\s*\n", plain_lines(template.text).strip())) for template in templates})
-
-    def match_of(words: Column, first_line: Column, last_line: Column) -> Column:
-        size = F.size(words) - 1
-        bigrams = F.zip_with(F.slice(words, 1, size), F.slice(words, 2, size), lambda a, b: F.concat_ws(" ", a, b))
-        known = F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
-        best = _let(known, lambda known: F.when(F.size(known) >= size * ratio, _best(library, known, size, threshold)))
-        placed = _let(best, lambda best: best.withField("first_line", first_line).withField("last_line", last_line))
-        n_familiar = F.size(F.filter(words, lambda word: word.isin(known_words)))
-        return F.when(size.between(min(sizes) * ratio, max(sizes) / ratio) & (n_familiar - 1 >= size * ratio), placed)
-
-    passages = _let(_sentences_per_line(whole_text()), lambda lines: _passages(lines, run_lengths))
-    found = F.transform(passages, lambda passage: match_of(passage["words"], passage["first"], passage["last"]))
-    matched = docs.withColumn("matches", _let(F.array_sort(F.array_compact(found)), _best_per_license))
+
+    def match_of(passage: Column) -> Column:
+        best = _best(library, passage["known"], passage["size"], threshold)
+        return _let(best, lambda best: best.withField("first_line", passage.first).withField("last_line", passage.last))
+
+    segments = _segments(_sentences_per_line(whole_text()), known_bigrams)
+    found = _let(segments, lambda segments: _match_runs(segments, match_of, min(sizes), max(sizes), ratio))
+    matched = docs.withColumn("matches", _let(F.array_sort(found), _best_per_license))
     best = F.get("matches", 0)
     return matched.withColumns({"license": best["license"], "dice": best["dice"]})
 
@@ -99,35 +99,87 @@ def _sentences_per_line(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), sentences)
 
 
-def _passages(lines: Column, run_lengths: Sequence[int]) -> Column:
-    """Each passage's ``first`` and ``last`` line and its ``words``. Lines without words separate paragraphs."""
+def _segments(lines: Column, known_bigrams: Sequence[str]) -> Column:
+    """The sentences with words, line by line: each one's ``line``, ``n_words`` and bigrams that some template has.
+
+    Those within it are ``inner``. ``joined`` also has the one that leads into it from the segment before.
+    """
+    openers = sorted({bigram.split()[0] for bigram in known_bigrams})
+
+    def known(bigrams: Column) -> Column:
+        return F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
+
+    def numbered(sentences: Column, index: Column) -> Column:
+        return F.transform(sentences, lambda words: F.struct((index + 1).alias("line"), words.alias("words")))
+
+    def described(segment: Column, before: Column) -> Column:
+        words = segment["words"]
+        bigrams = F.transform(words, lambda word, at: F.when(word.isin(openers), pair(word, F.get(words, at + 1))))
+        link = known(F.array(pair(F.element_at(before["words"], -1), words[0])))
+        place = (segment["line"].alias("line"), F.size(words).alias("n_words"))
+        return _let(
+            known(bigrams), lambda inner: F.struct(*place, inner.alias("inner"), F.concat(link, inner).alias("joined"))
+        )
+
+    def pair(word: Column, following: Column) -> Column:
+        return F.concat(word, F.lit(" "), following)
+
+    worded = F.filter(F.flatten(F.transform(lines, numbered)), lambda segment: F.size(segment["words"]) > 0)
+    return _let(worded, lambda worded: F.transform(worded, lambda this, no: described(this, F.get(worded, no - 1))))
 
-    def passage(first: Column, last: Column, words: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"), words.alias("words"))
 
-    def within(line_no: Column) -> Column:
-        sentences = F.element_at(lines, line_no)
-        with_line = F.when(F.size(sentences) > 1, F.array_append(sentences, F.flatten(sentences))).otherwise(sentences)
-        return F.transform(with_line, lambda words: passage(line_no, line_no, words))
+def _match_runs(
+    segments: Column, match_of: Callable[[Column], Column], smallest: int, largest: int, ratio: float
+) -> Column:
+    """The matches of all runs of segments, for templates of ``smallest`` to ``largest`` bigrams.
 
-    def across(first: Column, last: Column) -> Column:
-        return F.when(first < last, passage(first, last, F.flatten(F.flatten(F.slice(lines, first, last - first + 1)))))
+    ``match_of`` is given a run's ``first`` and ``last`` line, its ``size`` and its ``known`` bigrams.
+    """
+
+    def matches(words_before: Column, known_before: Column) -> Column:
+        def starting_at(segment: Column, first: Column) -> Column:
+            def size(last: Column) -> Column:
+                return words_before[last + 1] - words_before[first] - 1
+
+            def n_known(last: Column) -> Column:
+                return known_before[last + 1] - known_before[first + 1] + F.size(segment["inner"])
+
+            def within_reach(last: Column) -> Column:
+                # Both counts only grow with the run, so no longer run can match once either is too high.
+                fits = (size(last) <= largest / ratio) & (size(last) - n_known(last) <= largest / ratio - largest)
+                return F.when(last < F.size(segments), fits)
+
+            def may_match(last: Column) -> Column:
+                return n_known(last) >= F.greatest(size(last), F.lit(smallest)) * ratio
 
-    def has_words(line_no: Column) -> Column:
-        return F.exists(F.get(lines, line_no - 1), lambda words: F.size(words) > 0).eqNullSafe(True)
+            def passage(last: Column) -> Column:
+                parts = F.transform(
+                    F.sequence(first, last),
+                    lambda no: F.when(no == first, segment["inner"]).otherwise(segments[no]["joined"]),
+                )
+                lines = (segment["line"].alias("first"), segments[last]["line"].alias("last"))
+                return F.struct(*lines, size(last).alias("size"), F.flatten(parts).alias("known"))
 
-    def runs(firsts: Column, lasts: Column) -> Column:
-        whole = F.when(~F.size(firsts).isin(*run_lengths), across(F.array_min(firsts), F.array_max(lasts)))
-        by_length = (F.zip_with(firsts, F.slice(lasts, length, F.size(lasts)), across) for length in run_lengths)
-        return F.array_compact(F.concat(*by_length, F.array(whole)))
+            lasts = F.filter(F.sequence(first, _farthest(first, int(largest / ratio), within_reach)), may_match)
+            return F.filter(F.transform(F.transform(lasts, passage), match_of), F.isnotnull)
 
-    def all_passages(worded: Column) -> Column:
-        firsts = F.filter(worded, lambda line_no: ~has_words(line_no - 1))
-        lasts = F.filter(worded, lambda line_no: ~has_words(line_no + 1))
-        paragraphs = _let(firsts, lambda firsts: _let(lasts, lambda lasts: runs(firsts, lasts)))
-        return F.concat(F.flatten(F.transform(worded, within)), paragraphs)
+        return F.flatten(F.transform(segments, starting_at))
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(lines)), has_words), all_passages)
+    known_before = _offsets(F.transform(segments, lambda segment: F.size(segment["joined"])))
+    return _let(_offsets(segments["n_words"]), lambda words: _let(known_before, lambda known: matches(words, known)))
+
+
+def _offsets(sizes: Column) -> Column:
+    """0 and the running totals of ``sizes``. Counting each down to 0 takes linear time, unlike growing an array."""
+    countdowns = F.flatten(F.transform(F.concat(F.array(F.lit(0)), sizes), lambda size: F.sequence(size, F.lit(0))))
+    ends = F.filter(F.transform(countdowns, lambda left, at: F.when(left == 0, at)), F.isnotnull)
+    return F.transform(ends, lambda at, no: at - no)
+
+
+def _farthest(start: Column, max_steps: int, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, the last number after ``start`` up to which a condition holds, or else ``start``."""
+    steps = F.lit([1 << bit for bit in reversed(range(min(max_steps.bit_length(), 30)))])
+    return F.aggregate(steps, start, lambda at, step: F.when(holds(at + step), at + step).otherwise(at))
 
 
 def _best(library: Column, known: Column, size: Column, threshold: float) -> Column:
@@ -140,13 +192,19 @@ def _best(library: Column, known: Column, size: Column, threshold: float) -> Col
         return 2 * n_shared / (size + template["size"])
 
     def scored(template: Column) -> Column:
-        def add_shared(total: Column, entry: Column) -> Column:
-            return total + F.least(entry["n"], F.size(known) - F.size(F.array_remove(known, entry["bigram"])))
+        def add_repeats(total: Column, entry: Column) -> Column:
+            n_shared = F.least(entry["n"], F.size(known) - F.size(F.array_remove(known, entry["bigram"])))
+            return total + F.greatest(n_shared - 1, F.lit(0))
 
-        score = dice(F.aggregate(template["bigrams"], F.lit(0), add_shared), template)
+        shared_once = F.size(F.array_intersect(known, template["bigrams"]))
+        score = dice(F.aggregate(template["repeated"], shared_once, add_repeats), template)
         return F.struct((-score).alias("minus_dice"), -template["size"], template["license"].alias("license"))
 
-    fitting = F.filter(library, lambda template: dice(F.least(F.size(known), template["size"]), template) >= threshold)
+    def may_reach(template: Column, n_distinct: Column) -> Column:
+        n_repeats = template["size"] - F.size(template["bigrams"])
+        return dice(F.least(F.size(known), template["size"], n_distinct + n_repeats), template) >= threshold
+
+    fitting = _let(F.size(F.array_distinct(known)), lambda n: F.filter(library, lambda entry: may_reach(entry, n)))
     return F.array_min(F.filter(F.transform(fitting, scored), lambda match: -match["minus_dice"] >= threshold))
 
 
