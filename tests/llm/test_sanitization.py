@@ -71,10 +71,29 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert texts[:4] == ["Har* [REMOVED] of the [REMOVED], [EMAIL] writes"] * 4
     assert texts[4:] == [*others[:-1], "[REMOVED] [EMAIL]"]
 
-    stricter = sanitize(documents(spark, mentions + others), Policy(max_disclosure=0.85, window=1, min_documents=3))
+    stricter = sanitize(documents(spark, mentions + others), Policy(max_disclosure=0.85, min_documents=3))
     assert by_id(stricter, "text")[4:] == [*others[:-1], "Quaint [EMAIL]"]
-    assert by_id(stricter, "text")[0] == "Harpist Zyx of the [REMOVED], [EMAIL] [REMOVED]"
-    assert by_id(stricter, "spans")[0] == [("email", 25, 40), ("removed", 19, 23), ("removed", 41, 47)]
+    assert by_id(stricter, "text")[0] == "Har* [REMOVED] of the [REMOVED], [EMAIL] [REMOVED]"
+    words = [("generalised", 0, 7), ("removed", 8, 11), ("removed", 19, 23), ("removed", 41, 47)]
+    assert by_id(stricter, "spans")[0] == [("email", 25, 40), *words]
+
+
+def test_revealing_words_are_sanitised_however_far_from_the_entity(spark):
+    body = "the town " * 200
+    letters = {
+        f"Zyx {body}jo@mail.example": f"[REMOVED] {body}[EMAIL]",
+        f"{body}Zyx jo@mail.example": f"{body}[REMOVED] [EMAIL]",
+        f"Quaint {body}a@mail.example b@mail.example": f"[REMOVED] {body}[EMAIL] [EMAIL]",
+    }
+    docs = documents(spark, [*letters, *["the town"] * 50])
+    assert by_id(sanitize(docs), "text") == [*letters.values(), *["the town"] * 50]
+    supported = by_id(sanitize(docs, Policy(min_documents=2)), "text")
+    assert supported[:3] == [*list(letters.values())[:2], f"Quaint {body}[EMAIL] [EMAIL]"]
+
+
+def test_a_word_within_an_address_counts_as_occurring_with_it(spark):
+    texts = ["Zyx, the zyx@mail.example", *["the zyx@mail.example"] * 3, *["the town"] * 50]
+    assert by_id(sanitize(documents(spark, texts)), "text")[:2] == ["[REMOVED], the [EMAIL]", "the [EMAIL]"]
 
 
 def test_listed_names_are_protected_too(spark):

@@ -3,7 +3,7 @@
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016.
 With probabilities as shares of all documents, a protected entity c carries IC(c) = -log p(c), and a
 term t discloses PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that. They co-occur in a document if t
-stands near a mention of c.
+stands anywhere in a text that mentions c.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from waybill.llm.arrays import lists_of
 from waybill.llm.batches import annotate, map_chunks, named, spread, unshadowed, whole_text
 from waybill.llm.identifiers import FORMS, HINT, Form, Span, find_identifiers, name_form
-from waybill.llm.words import Characters, Words, count_per_text, element_of
+from waybill.llm.words import Bags, Characters, Words, count_per_text, element_of
 from waybill.operators.lookup import lookup
 from waybill.sources.scratch import materialize
 
@@ -37,13 +38,13 @@ class Policy:
 
     Protected are every email address, IP address, card number and phone number, and the ``names``.
     A term is unsafe for an entity if it discloses ``max_disclosure`` or more of its information.
-    That is estimated wherever they stand within ``window`` words in at least ``min_documents``
-    documents. With 1, a word that occurs nowhere but beside an entity, such as a surname, is unsafe.
+    They must also share at least ``min_documents`` documents, however far apart they stand in them.
+    With 1, a word found only in the one text that mentions an entity, such as a surname, is unsafe,
+    and so is one that is there by chance. A higher number spares both.
     """
 
     names: tuple[str, ...] = ()
     max_disclosure: float = 0.9
-    window: int = 25
     min_documents: int = 1
 
     @property
@@ -58,10 +59,10 @@ class Policy:
 def sanitize(docs: DataFrame, policy: Policy = Policy(), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Row for row: the ``keep`` columns, the sanitised ``text``, and the ``spans`` of the original that changed.
 
-    An entity becomes its kind, such as ``[EMAIL]``; overlapping ones become one mask. A word near it
-    that is unsafe for it is, throughout that document, ``generalised`` to its first three characters
-    and ``*`` if that stem is safe, and otherwise ``removed``. Spans are listed kind by kind, words
-    last, and then by start, in code points with the end exclusive.
+    An entity becomes its kind, such as ``[EMAIL]``; overlapping ones become one mask. A word that is
+    unsafe for it is, throughout every document that mentions it, ``generalised`` to its first three
+    characters and ``*`` if that stem is safe, and otherwise ``removed``. Spans are listed kind by kind,
+    words last, and then by start, in code points with the end exclusive.
 
     A text without an entity, a null one included, is returned as it is, without spans, and is never
     shuffled. Every row counts as a document, whatever its id. Kept columns named like a result are replaced.
@@ -85,36 +86,63 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), keep: Sequence[str] = (
 
 
 def _unsafe_terms(rows: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``row_no``: the ``terms`` that are unsafe for an entity that they stand near in it."""
-    fields = {"row_no": "bigint", "entity": "bigint", "terms": "array<bigint>"}
-    find_contexts = partial(_contexts, policy.forms, policy.window)
-    contexts = materialize(map_chunks(suspects.select("row_no", whole_text()), find_contexts, fields), "contexts")
-    mentions = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    frequent = materialize(mentions.where(F.col("with_entity") >= policy.min_documents), "entity-counts")
-    near = lookup(contexts, frequent, "entity", spread_by="row_no", how="inner").withColumn("term", F.explode("terms"))
-
-    together = near.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
-    pairs = materialize(together.where(F.col("with_both") >= policy.min_documents), "co-occurrences")
-    counted = lookup(pairs, _documents_per_term(rows), "term", spread_by="entity")
-    information = F.log(float(rows.count()) / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
-    revealing = counted.where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
-
+    """Per ``row_no``: the ``terms`` in it that are unsafe for an entity that it mentions."""
+    n_documents = float(rows.count())
+
+    def reveals(with_entity: Column, with_both: Column) -> Column:
+        information = F.log(n_documents / with_entity)
+        disclosed = information + F.log(with_both / F.col("with_term"))
+        is_supported = with_both >= policy.min_documents
+        return is_supported & (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
+
+    def may_reveal(entity: Column) -> Column:
+        """A pair shares at most the documents of the rarer of the two, which rules out common words uncounted."""
+        return reveals(entity["with_entity"], F.least(entity["with_entity"], F.col("with_term")))
+
+    fields = {"row_no": "bigint", "entities": "array<bigint>", "terms": "array<bigint>"}
+    find_contents = partial(_contents, policy.forms)
+    contents = materialize(map_chunks(suspects.select("row_no", whole_text()), find_contents, fields), "contents")
+    terms = contents.select("row_no", F.explode("terms").alias("term"))
+    counted = lookup(terms, _documents_per_term(rows), "term", spread_by="row_no")
+    beside = lookup(counted, _entities_per_row(contents), "row_no", spread_by="term")
+    possible = beside.select("row_no", "term", "with_term", F.inline(F.filter("entities", may_reveal)))
+    pairs = materialize(possible, "co-occurrences")
+
+    together = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(F.count("*").alias("with_both"))
+    revealing = together.where(reveals(F.col("with_entity"), F.col("with_both")))
     unsafe = materialize(revealing.select("entity", "term"), "revealing-terms")
-    found = lookup(near, unsafe, "entity", "term", spread_by="row_no", how="left_semi")
+    found = lookup(pairs, unsafe, "entity", "term", spread_by="row_no", how="left_semi")
     return found.groupBy("row_no").agg(F.collect_set("term").alias("terms"))
 
 
+def _entities_per_row(contents: DataFrame) -> DataFrame:
+    """Per ``row_no``: its ``entities``, each with the number of documents that mention it.
+
+    Entities with the same documents have the same unsafe terms. They count as one, named by a hash of
+    those documents, so that a long list of addresses is not paired with its words address by address.
+    """
+    mentions = contents.select("row_no", F.explode("entities").alias("key"))
+    counts = mentions.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("row_no")).alias("entity"), F.count("*").alias("with_entity")
+    )
+    counted = lookup(mentions, materialize(counts, "entity-counts"), "key", spread_by="row_no")
+    per_row = counted.groupBy("row_no").agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities"))
+    return materialize(per_row, "entities")
+
+
 def _documents_per_term(rows: DataFrame) -> DataFrame:
     def count(texts: pa.Array) -> Sequence[np.ndarray]:
-        words, stems = _terms(texts)
-        bags = count_per_text(len(texts), np.tile(words.text_no, 2), np.concatenate([words.hash, stems]))
-        return np.unique(bags.element.view(np.int64), return_counts=True)
+        return np.unique(_term_bags(texts).element.view(np.int64), return_counts=True)
 
     counts = map_chunks(rows.select(whole_text()), count, {"term": "bigint", "n": "bigint"}, COUNTING_CHUNK_BYTES)
     return materialize(counts.groupBy("term").agg(F.sum("n").alias("with_term")), "term-counts")
 
 
+def _term_bags(texts: pa.Array) -> Bags:
+    words, stems = _terms(texts)
+    return count_per_text(len(texts), np.tile(words.text_no, 2), np.concatenate([words.hash, stems]))
+
+
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words, and the hash of each one's stem. A stem is another term than the word that is spelt like it."""
     characters = Characters(pc.utf8_lower(texts))
@@ -133,18 +161,16 @@ def _unmasked_words(text: str, entities: Sequence[Span]) -> tuple[np.ndarray, np
     return start[outside], end[outside], element_of(np.column_stack([words.hash, stems]))[outside].view(np.int64)
 
 
-def _contexts(forms: Sequence[Form], window: int, row_nos: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    """One row per text and distinct entity in it, with the distinct terms near any of its mentions."""
-    contexts = {}
-    for row_no, text in zip(row_nos.to_pylist(), texts.to_pylist()):
-        if entities := find_identifiers(text, forms):
-            starts, _, terms = _unmasked_words(text, entities)
-            for kind, start, end in entities:
-                place = starts.searchsorted(start)
-                near = terms[max(0, place - window) : place + window]
-                contexts.setdefault((row_no, _entity_key(kind, text[start:end])), set()).update(near.ravel().tolist())
-    keys = np.array(list(contexts), np.int64).reshape(-1, 2)
-    return [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(map(list, contexts.values()), pa.list_(pa.int64()))]
+def _contents(forms: Sequence[Form], row_nos: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """One row per text that has an entity: its distinct entities and terms, those within the entities included."""
+    entities = [
+        list({_entity_key(kind, text[start:end]) for kind, start, end in find_identifiers(text, forms)})
+        for text in texts.to_pylist()
+    ]
+    bags = _term_bags(texts)
+    terms = lists_of(bags.element.view(np.int64), np.bincount(bags.text_no, minlength=len(texts)))
+    has_entity = pa.array(map(bool, entities), pa.bool_())
+    return [column.filter(has_entity) for column in (row_nos, pa.array(entities, pa.list_(pa.int64())), terms)]
 
 
 def _entity_key(kind: str, mention: str) -> int:
