@@ -27,7 +27,9 @@ def spot_signatures(text, spots=Spots()):
             found[word, *chain] += 1
         elif word not in skipped:
             ahead = [word, *ahead][: spots.distance * spots.chain_length]
-    return found or Counter(("", *words[at : at + spots.chain_length]) for at in range(len(words)))
+    if found.total() < min(len(words) / 25, 10):
+        found.update(("", *words[at : at + spots.chain_length]) for at in range(len(words)))
+    return found
 
 
 @pytest.mark.parametrize("spots", [Spots(), Spots(anchors="the", chain_length=2, distance=2)])
@@ -50,6 +52,13 @@ def test_a_menu_before_the_prose_leaves_the_fingerprint_unchanged(spark):
     assert null == wordless == []
 
 
+def test_a_stray_anchor_does_not_stand_for_a_long_text_but_a_paragraph_does(spark):
+    menu, other_menu = (" | ".join(f"{name}{no}" for no in range(2_000)) for name in ("item", "entry"))
+    stray, article = "See the small print", "The " + prose(1, 100)
+    texts = [f"{menu}\n{stray}", f"{other_menu}\n{stray}", f"Home | {menu}", f"{menu}\n{article}", article]
+    assert by_id(matching_documents(documents(spark, texts)), "class_id") == [0, 1, 0, 3, 3]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_matching_loses_no_pair(spark, threshold):
     texts = families() + ODD_TEXTS

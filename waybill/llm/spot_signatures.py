@@ -37,6 +37,10 @@ FUNCTION_WORDS = """
     de et ou mais à au en dans sur par pour avec que qui il elle ce se ne pas
     de y o pero a en con por para como que se su lo no
 """
+# Prose has an anchored chain every 5 to 15 words. Much sparser ones are strays that do not describe their
+# text, unless there are enough of them for a paragraph, which then stands for itself in a frame of any length.
+MAX_WORDS_PER_CHAIN = 25
+PARAGRAPH_CHAINS = 10
 
 
 @dataclass(frozen=True)
@@ -59,8 +63,8 @@ def fingerprint(
 
     A fingerprint is an array with one distinct 64-bit value per occurrence of a signature, in an order
     that makes equal multisets equal arrays. Words are runs of letters and digits, in lower case. In a
-    text without any anchored chain, every word starts one; a null text or one without words has an
-    empty fingerprint. Kept columns named like a result are replaced.
+    text with no anchored chains, or just a few strays for its length, every word starts one too. A null
+    text or one without words has an empty fingerprint. Kept columns named like a result are replaced.
     """
     texts = texts or {"fingerprint": "text"}
 
@@ -111,7 +115,10 @@ def spot_bags(texts: pa.Array, spots: Spots) -> Bags:
     anchors, first = anchors[has_chain], first[has_chain]
     chains = chain_hashes(content, first, words.text_no[anchors], spots.chain_length, spots.distance)
 
-    loose = np.flatnonzero(np.bincount(words.text_no[anchors], minlength=len(texts))[words.text_no] == 0)
+    n_words = np.bincount(words.text_no, minlength=len(texts))
+    n_chains = np.bincount(words.text_no[anchors], minlength=len(texts))
+    is_sparse = (n_chains * MAX_WORDS_PER_CHAIN < n_words) & (n_chains < PARAGRAPH_CHAINS)
+    loose = np.flatnonzero(is_sparse[words.text_no])
     loose_chains = chain_hashes(words, loose, words.text_no[loose], spots.chain_length)
     signatures = np.concatenate([mix(chains + words.hash[anchors]), loose_chains])
     return count_per_text(len(texts), words.text_no[np.concatenate([anchors, loose])], signatures)
