@@ -119,6 +119,12 @@ def test_first_write_chooses_its_buckets_by_the_size_of_its_source(spark, lake,
     assert lake.snapshot().parts[ITEMS.name][0].buckets >= 8
 
 
+def test_a_gigabyte_is_dealt_over_buckets_that_are_small_beside_a_tasks_memory(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "largest_source_bytes", lambda rows: 1 << 30)
+    assert_same_rows(lake.store(ITEMS, items(spark, {1: "a", 2: None})), [(1, "a"), (2, None)])
+    assert lake.snapshot().parts[ITEMS.name][0].buckets >= 32
+
+
 def test_union_of_bucketed_tables_is_grouped_correctly(spark, lake):
     first, second = (lake.store(ITEMS, items(spark, dict.fromkeys(range(50), text))) for text in "ab")
     grouped = first.union(second).groupBy("k").agg(F.min("v"), F.max("v"))

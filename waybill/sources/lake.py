@@ -25,7 +25,8 @@ from waybill.sources.files import Location
 from waybill.sources.scratch import new_folder
 from waybill.tables import Table
 
-BUCKET_BYTES = 512 << 20
+# A task sorts or joins whole buckets, whose rows take over ten times their stored size in memory.
+BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 1 << 16
 # A filter on the sort column reads whole pages.
 SORTED_PAGE_ROWS = 1_000
