@@ -9,7 +9,7 @@ from tests.feeds import day, frame, report
 from waybill import tables
 from waybill.jobs import loads
 from waybill.jobs.backfill import backfill_dimensions
-from waybill.jobs.catalog import NAMES, publish_names
+from waybill.jobs.catalog import NAMES, PARTS_SCHEMA, publish_names
 from waybill.jobs.changes import publish_changes, stale_rows
 from waybill.jobs.compaction import compact_raw
 from waybill.jobs.ingest import StampTakenError, attach_raw, copy_raw, land_delivery
@@ -162,6 +162,18 @@ def test_names_show_another_session_each_finished_job_and_no_unfinished_run(spar
     assert_same_rows(rules, [(date(2026, 3, 9), "DHL")])
 
 
+def test_catalog_lists_the_parts_of_two_versions_and_older_files_stay(spark, lake):
+    listings = []
+    for key in ("S1", "S2", "S3"):
+        lake.store(GOLD_SHIPMENTS, frame(spark, GOLD_SHIPMENTS, [{"shipment_id": key}]))
+        for _ in range(2):
+            publish_names(lake, "Listed_")
+            listings.append(spark.sql(f"SHOW TABLES IN Listed_{PARTS_SCHEMA}").where("NOT isTemporary").count())
+    assert listings == [1, 1, 2, 2, 2, 2]
+    assert_same_rows(spark.table("Listed_golden.obt_shipments").select("shipment_id"), [("S3",)])
+    assert_same_rows(lake.snapshot(1).read(GOLD_SHIPMENTS).select("shipment_id"), [("S1",)])
+
+
 def test_broken_foreign_key_publishes_nothing(lake, monkeypatch):
     monkeypatch.setattr(loads, "load_silver_carriers", lambda *args: None)
     with pytest.raises(RunFailed, match="orphan_key") as failure:

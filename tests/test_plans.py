@@ -5,8 +5,14 @@ from datetime import date
 
 import pytest
 
+from tests.comparing import assert_same_rows
+from tests.feeds import day
 from waybill.estimates import queries as estimates
+from waybill.jobs.catalog import publish_names
 from waybill.jobs.changes import gold_changes
+from waybill.jobs.ingest import attach_raw
+from waybill.jobs.queries import SHIPMENT_TRAIL
+from waybill.jobs.refresh import run
 from waybill.operators.constraints import primary_key_violations
 from waybill.operators.keyed import reachable
 from waybill.plans.gold import gold_rows
@@ -92,6 +98,22 @@ def test_stored_shipments_are_checked_and_compared_without_a_shuffle(plan, confi
     assert "Exchange" not in plan(gold_changes(old, patched))
 
 
+def test_named_layers_are_joined_without_a_shuffle_and_their_union_is_grouped_correctly(spark, plan, lake, small_feed):
+    attach_raw(lake, Feed(spark, small_feed))
+    n_shipments = run(spark, str(lake.root), day(200)).count()
+    publish_names(lake, "joined_")
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = plan(other.sql(SHIPMENT_TRAIL.format(prefix="joined_")))
+    assert text.count("Bucketed: true") == 3
+    shuffled = re.findall(r"Exchange hashpartitioning\(shipment_id.*\n(.*)", text)
+    assert all("HashAggregate" in step for step in shuffled)
+
+    ids = [other.table(f"joined_{layer}.fact_shipments").select("shipment_id") for layer in ("bronze", "silver")]
+    copies = ids[0].union(ids[1]).groupBy("shipment_id").count()
+    assert_same_rows(copies.select("count"), [(2,)] * n_shipments)
+
+
 @pytest.mark.parametrize("query", [reports.search_shipments, reports.in_transit_daily, quality.cleaning_audit])
 def test_generated_code_is_small_enough_to_be_compiled(spark, plan, configure, small_feed, query):
     configure("spark.sql.adaptive.enabled", "false")

@@ -2,6 +2,9 @@
 
 Each table is a view of the files of one published version. The jobs move the views on after they
 have published, and only once gold has caught up, so no name ever shows an unfinished run.
+
+Spark knows of buckets only through its catalog. So the views read bucketed parts through external
+tables in a schema of their own, and SQL joins bronze, silver and gold without shuffling them.
 """
 
 from __future__ import annotations
@@ -9,14 +12,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
+
+from pyspark.sql import SparkSession
 
 from waybill.functions.registry import SQL_FUNCTIONS, function_definition
 from waybill.jobs.loads import gold_is_behind
-from waybill.sources.lake import Draft, Lake, Part, Snapshot
+from waybill.sources.lake import Draft, Lake, Part, Snapshot, register_buckets
 from waybill.tables import GOLD_SHIPMENTS, LAYER_TABLES, Table
 
 SCHEMAS = ("raw", "bronze", "silver", "golden")
 NAMES = {table: table.name for table in LAYER_TABLES} | {GOLD_SHIPMENTS: "golden.obt_shipments"}
+PARTS_SCHEMA = "waybill_parts"
+_PART_TABLE = re.compile(r"part_[0-9a-f]{32}")
 _PREFIX = "catalog_prefix"
 
 
@@ -25,8 +33,7 @@ def publish_names(lake: Lake, prefix: str = "") -> None:
     if not re.fullmatch(r"([A-Za-z_][A-Za-z0-9_]*)?", prefix):
         raise ValueError(f"{prefix!r} cannot begin the name of a schema")
     for schema in SCHEMAS:
-        folder = str(lake.root / f"_schemas/{schema}")
-        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION :folder", args={"folder": folder})
+        _create_schema(lake, prefix, schema)
     for rule in SQL_FUNCTIONS:
         lake.spark.sql(f"CREATE OR REPLACE FUNCTION {prefix}silver.{function_definition(rule)}")
     with publishing_layers(lake) as draft:
@@ -39,26 +46,59 @@ def publishing_layers(lake: Lake) -> Iterator[Draft]:
     with lake.publishing() as draft:
         yield draft
     if _PREFIX in draft.marks and not gold_is_behind(draft):
-        for table, name in NAMES.items():
-            _point(draft, draft.marks[_PREFIX] + name, table)
+        _create_schema(lake, draft.marks[_PREFIX], PARTS_SCHEMA)
+        _move_names(draft, draft.marks[_PREFIX])
+
+
+def _create_schema(lake: Lake, prefix: str, schema: str) -> None:
+    folder = str(lake.root / f"_schemas/{schema}")
+    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION :folder", args={"folder": folder})
+
+
+def _move_names(snapshot: Snapshot, prefix: str) -> None:
+    spark, schema = snapshot.spark, prefix + PARTS_SCHEMA
+    found = (row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect())
+    listed = {f"{schema}.{name}" for name in found if _PART_TABLE.fullmatch(name)}
+    bucketed = ((table, part) for table in NAMES for part in _filled_parts(snapshot, table) if part.buckets)
+    needed = {_source(prefix, part): (table, part) for table, part in bucketed}
+    added = needed.keys() - listed
+    for source in added:
+        register_buckets(spark, source, *needed[source])
+    if added:
+        # What the views show until now stays listed, for the queries that are just looking it up.
+        shown = "".join(_view_sql(spark, prefix + name) for table, name in NAMES.items() if table.bucketed)
+        for source in listed - needed.keys():
+            if source not in shown:
+                spark.sql(f"DROP TABLE IF EXISTS {source}")
+    for table, name in NAMES.items():
+        view, rows = prefix + name, _rows_sql(prefix, table.public, _filled_parts(snapshot, table))
+        # Unlike replacing a view, altering it leaves no moment in which the name is missing.
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {rows}")
+
+
+def _view_sql(spark: SparkSession, view: str) -> str:
+    return spark.sql(f"SHOW CREATE TABLE {view}").first()[0] if spark.catalog.tableExists(view) else ""
+
 
+def _filled_parts(snapshot: Snapshot, table: Table) -> list[Part]:
+    return [part for part in snapshot.parts.get(table.name, ()) if part.size]
 
-def _point(snapshot: Snapshot, name: str, table: Table) -> None:
-    rows = _rows_sql(table.public, [part for part in snapshot.parts.get(table.name, ()) if part.size])
-    # Unlike replacing a view, altering it leaves no moment in which the name is missing.
-    snapshot.spark.sql(f"{'ALTER' if snapshot.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {rows}")
 
+def _source(prefix: str, part: Part) -> str:
+    if part.buckets:
+        return f"{prefix}{PARTS_SCHEMA}.part_{sha256(part.path.encode()).hexdigest()[:32]}"
+    return "parquet.`" + part.path.replace("`", "``") + "`"
 
-def _rows_sql(table: Table, parts: list[Part]) -> str:
-    def files(part: Part) -> str:
-        return "parquet.`" + part.path.replace("`", "``") + "`"
 
+def _rows_sql(prefix: str, table: Table, parts: list[Part]) -> str:
     if not parts:
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in table.types.items())} LIMIT 0"
     columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
     selects = []
     for place, part in enumerate(parts):
         overriding = (later for later in parts[place + 1 :] if later.is_patch)
-        unless_patched = "".join(f" ANTI JOIN {files(patch)} USING ({table.key})" for patch in overriding)
-        selects.append(f"SELECT {columns} FROM {files(part)}{unless_patched}")
+        unless_patched = "".join(f" ANTI JOIN {_source(prefix, patch)} USING ({table.key})" for patch in overriding)
+        # No stored key is null. The filter is there because Spark 4.1 groups a union of bare bucketed scans wrongly.
+        guard = f" WHERE {table.key} IS NOT NULL" if part.buckets else ""
+        selects.append(f"SELECT {columns} FROM {_source(prefix, part)}{unless_patched}{guard}")
     return " UNION ALL ".join(selects)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from waybill.concurrency import together
 from waybill.operators import keyed
 from waybill.operators.constraints import enforce, key_violations, primary_key_violations
+from waybill.operators.sizes import largest_source_bytes
 from waybill.plans.bronze import current_carriers, current_shipments, current_warehouses, stamped
 from waybill.plans.gold import above_mark, high_water_mark, with_region
 from waybill.plans.silver import carrier_names, silver_rows
+from waybill.session import tuned
 from waybill.sources.lake import Draft, Snapshot
 from waybill.tables import (
     ARRIVAL_ORDER,
@@ -32,6 +34,8 @@ from waybill.tables import (
 
 _SILVER_STAMP = "silver_stamp"
 _GOLD_STAMP = "gold_stamp"
+# Rows compress worse by key than by arrival. Without room, silver would outgrow the buckets and be shuffled again.
+_ROOM_PER_RAW_BYTE = 2
 
 
 class StaleStampError(ValueError):
@@ -79,13 +83,10 @@ def load_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) ->
 
 def reload_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
     """Merge ``reports`` into bronze and restamp every shipment. Only the reports are shuffled."""
-    shipments = current_shipments(reports)
-    if draft.was_written(BRONZE_SHIPMENTS):
-        stored = draft.read(BRONZE_SHIPMENTS).drop("copied_at")
-        shipments = current_shipments(stored.unionByName(draft.colocate(BRONZE_SHIPMENTS, shipments)))
+    load = _merge_bronze_shipments if draft.was_written(BRONZE_SHIPMENTS) else _fill_bronze_shipments
     together(
         draft.spark,
-        lambda: draft.replace(BRONZE_SHIPMENTS, stamped(shipments, stamp)),
+        lambda: load(draft, reports, stamp),
         lambda: set_aside_keyless(draft, KEYLESS_SHIPMENTS, reports, "shipment_id"),
     )
 
@@ -159,6 +160,19 @@ def note_gold_is_level(draft: Draft) -> None:
     draft.marks[_GOLD_STAMP] = draft.marks.get(_SILVER_STAMP)
 
 
+def _fill_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
+    buckets = draft.make_room(_ROOM_PER_RAW_BYTE * largest_source_bytes(reports))
+    # With one partition per bucket, the shuffle that finds the latest reports also deals them out.
+    with tuned(reports.sparkSession, "spark.sql.shuffle.partitions", buckets):
+        draft.replace(BRONZE_SHIPMENTS, stamped(current_shipments(reports), stamp))
+
+
+def _merge_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
+    stored = draft.read(BRONZE_SHIPMENTS).drop("copied_at")
+    reported = draft.colocate(BRONZE_SHIPMENTS, current_shipments(reports))
+    draft.replace(BRONZE_SHIPMENTS, stamped(current_shipments(stored.unionByName(reported)), stamp))
+
+
 def _claim_stamp(draft: Draft, stamp: datetime) -> None:
     require_new_stamp(draft, stamp)
     draft.marks[_SILVER_STAMP] = stamp.isoformat()

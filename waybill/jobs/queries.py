@@ -36,13 +36,16 @@ from waybill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The hint brings the counts to the buckets. Spark would otherwise shuffle the joined layers to the counts.
 SHIPMENT_TRAIL = """
 SELECT shipment_id, n_reports, {prefix}silver.safe_date(bronze.ship_date) AS ship_date, carriers.carrier_name,
        silver.status, gold.region, gold.copied_at
 FROM {prefix}golden.obt_shipments AS gold
 JOIN {prefix}silver.fact_shipments AS silver USING (shipment_id)
 JOIN {prefix}bronze.fact_shipments AS bronze USING (shipment_id)
-JOIN (SELECT shipment_id, count(*) AS n_reports FROM {prefix}raw.fact_shipments GROUP BY 1) USING (shipment_id)
+JOIN (
+    SELECT /*+ REBALANCE(shipment_id) */ shipment_id, count(*) AS n_reports FROM {prefix}raw.fact_shipments GROUP BY 1
+) USING (shipment_id)
 LEFT JOIN (
     SELECT carrier_id, {prefix}silver.canonical_carrier(carrier_name) AS carrier_name FROM {prefix}bronze.dim_carriers
 ) AS carriers USING (carrier_id)

@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and settings that last for one step."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,17 @@ SETTINGS = {
 def build_session(app_name: str = "waybill", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The settings only tune it: results are the same in any session."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting that affects cost but no result, for the whole session until the block ends."""
+    before = spark.conf.get(name)
+    if before == str(value):
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -77,6 +77,10 @@ class Snapshot:
     def was_written(self, table: Table, after_version: int = 0) -> bool:
         return any(part.version > after_version for part in self.parts.get(table.name, ()))
 
+    def size(self, table: Table) -> int:
+        """Bytes in the table's files."""
+        return sum(part.size for part in self.parts.get(table.name, ()))
+
     def create_views(self, tables: Iterable[Table]) -> None:
         """Offer tables to SQL users; ``gold.shipments`` becomes the view ``gold_shipments``."""
         for table in tables:
@@ -97,11 +101,7 @@ class Snapshot:
     def _scan_buckets(self, table: Table, part: Part) -> DataFrame:
         if part.path not in self._bucketed_scans:
             with _catalog_name(self.spark) as name:
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({table.ddl}) USING parquet "
-                    f"CLUSTERED BY ({table.key}) INTO {part.buckets} BUCKETS LOCATION :path",
-                    args={"path": part.path},
-                )
+                register_buckets(self.spark, name, table, part)
                 # The metadata keeps a projection above the scan. Without one, Spark 4.1 loses track of
                 # the buckets in most unions, and groups a union of bare bucketed scans wrongly.
                 self._bucketed_scans[part.path] = self.spark.table(name).withMetadata(table.key, {"bucketed": True})
@@ -184,10 +184,13 @@ class Draft(Snapshot):
 
         All tables share one bucket count, which doubles as the data grows and never shrinks.
         """
-        size = max(largest_source_bytes(rows), sum(part.size for part in self.parts.get(table.name, ())))
+        return rows.repartition(self.make_room(max(largest_source_bytes(rows), self.size(table))), table.key)
+
+    def make_room(self, size: int) -> int:
+        """Raise the bucket count until it suits a table of ``size`` bytes, and return it."""
         while self._buckets * BUCKET_BYTES < size and self._buckets * 2 <= MAX_BUCKETS:
             self._buckets *= 2
-        return rows.repartition(self._buckets, table.key)
+        return self._buckets
 
     def _merge_patches(self, table: Table) -> None:
         base, *patches = self.parts[table.name]
@@ -283,6 +286,15 @@ class Lake:
         return self._manifests / f"{version:012d}.json"
 
 
+def register_buckets(spark: SparkSession, name: str, table: Table, part: Part) -> None:
+    """List a bucketed part in Spark's catalog as an external table. Dropping that leaves the files."""
+    spark.sql(
+        f"CREATE TABLE {name} ({table.ddl}) USING parquet "
+        f"CLUSTERED BY ({table.key}) INTO {part.buckets} BUCKETS LOCATION :path",
+        args={"path": part.path},
+    )
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """A name for a short-lived external table: Spark reads and writes buckets only through its catalog."""
