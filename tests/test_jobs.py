@@ -139,6 +139,25 @@ def test_run_stopped_at_every_step_in_turn_lands_its_delivery_once(lake):
     assert lake.read(RAW_SHIPMENTS).count() == len(SHIPMENTS)
 
 
+def test_restarted_run_makes_room_for_stored_and_new_shipments_together(spark, lake, monkeypatch):
+    def land(numbers, landed, status):
+        reports = [report(landed * 10_000 + no, landed, f"S{no}", status) for no in numbers]
+        copy_raw(lake, {RAW_SHIPMENTS: frame(spark, RAW_SHIPMENTS, reports)})
+
+    land(range(2_000), 1, "PENDING")
+    run_on(lake, FIRST_RUN)
+    land(range(1_000, 3_000), 2, "DELIVERED")
+    (stored,), (_, new) = (lake.snapshot().parts[table.name] for table in (tables.BRONZE_SHIPMENTS, RAW_SHIPMENTS))
+    enough_for_either = max(stored.size, new.size) // stored.buckets + 1
+    monkeypatch.setattr("waybill.sources.lake.BUCKET_BYTES", enough_for_either)
+    with pytest.raises(RunFailed):
+        run_on(lake, SECOND_RUN, on_step=stop_at(Step.SILVER))
+    gold = run_on(lake, SECOND_RUN).select("shipment_id", "status")
+    assert_same_rows(gold, [(f"S{no}", "Pending" if no < 1_000 else "Delivered") for no in range(3_000)])
+    (merged,) = lake.snapshot().parts[tables.BRONZE_SHIPMENTS.name]
+    assert merged.buckets * enough_for_either >= stored.size + new.size
+
+
 def test_names_show_another_session_each_finished_job_and_no_unfinished_run(spark, loaded):
     for _ in range(2):
         publish_names(loaded, "named_")

@@ -82,7 +82,7 @@ def load_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) ->
 
 
 def reload_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
-    """Merge ``reports`` into bronze and restamp every shipment. Only the reports are shuffled."""
+    """Merge ``reports`` into bronze and restamp every shipment. Bronze is shuffled only if it outgrows its buckets."""
     load = _merge_bronze_shipments if draft.was_written(BRONZE_SHIPMENTS) else _fill_bronze_shipments
     together(
         draft.spark,
@@ -168,7 +168,9 @@ def _fill_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) ->
 
 
 def _merge_bronze_shipments(draft: Draft, reports: DataFrame, stamp: datetime) -> None:
-    stored = draft.read(BRONZE_SHIPMENTS).drop("copied_at")
+    # A task holds a bucket's stored and reported rows at once, so the buckets have to suit both together.
+    draft.make_room(draft.size(BRONZE_SHIPMENTS) + _ROOM_PER_RAW_BYTE * largest_source_bytes(reports))
+    stored = draft.read_colocated(BRONZE_SHIPMENTS).drop("copied_at")
     reported = draft.colocate(BRONZE_SHIPMENTS, current_shipments(reports))
     draft.replace(BRONZE_SHIPMENTS, stamped(current_shipments(stored.unionByName(reported)), stamp))
 

@@ -186,6 +186,11 @@ class Draft(Snapshot):
         """
         return rows.repartition(self.make_room(max(largest_source_bytes(rows), self.size(table))), table.key)
 
+    def read_colocated(self, table: Table) -> DataFrame:
+        """A bucketed table's rows, dealt anew only if the bucket count has grown since they were written."""
+        is_outgrown = any(part.buckets != self._buckets for part in self.parts.get(table.name, ()))
+        return self.colocate(table, self.read(table)) if is_outgrown else self.read(table)
+
     def make_room(self, size: int) -> int:
         """Raise the bucket count until it suits a table of ``size`` bytes, and return it."""
         while self._buckets * BUCKET_BYTES < size and self._buckets * 2 <= MAX_BUCKETS:
