@@ -22,6 +22,7 @@ from waybill.operators.constraints import ConstraintViolation
 from waybill.plans.bronze import current_shipments, stamped
 from waybill.plans.gold import gold_rows
 from waybill.sources.feed import Delivery, Feed
+from waybill.sources.scratch import materialize
 from waybill.tables import ARCHIVED_SHIPMENTS, GOLD_SHIPMENTS, RAW_SHIPMENTS
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = day(100), day(100.5), day(101)
@@ -158,6 +159,23 @@ def test_restarted_run_makes_room_for_stored_and_new_shipments_together(spark, l
     assert merged.buckets * enough_for_either >= stored.size + new.size
 
 
+def test_run_reads_files_in_small_splits_and_leaves_the_sessions_setting_as_it_was(spark, lake, configure):
+    setting, tasks = "spark.sql.files.maxPartitionBytes", []
+    configure("spark.sql.files.minPartitionNum", "1")
+    source = materialize(spark.range(160_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS v"), "hashes")
+
+    def count_tasks_and_stop(step):
+        tasks.append(source.select("v").rdd.getNumPartitions())
+        raise OSError("storage went away")
+
+    for allowed, least_tasks in {"1g": 2, "1m": 16}.items():
+        configure(setting, allowed)
+        with pytest.raises(RunFailed, match="storage went away"):
+            run_on(lake, FIRST_RUN, on_step=count_tasks_and_stop)
+        assert tasks.pop() >= least_tasks
+        assert spark.conf.get(setting) == allowed
+
+
 def test_names_show_another_session_each_finished_job_and_no_unfinished_run(spark, loaded):
     for _ in range(2):
         publish_names(loaded, "named_")

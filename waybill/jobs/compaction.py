@@ -13,6 +13,7 @@ from waybill.jobs.catalog import publishing_layers
 from waybill.operators.constraints import ConstraintViolation
 from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_shipments, landed_before
+from waybill.session import small_splits
 from waybill.sources.lake import Draft, Lake
 from waybill.sources.scratch import materialize
 from waybill.tables import ARCHIVED_SHIPMENTS, ARRIVAL_ORDER, RAW_SHIPMENTS, Table
@@ -47,7 +48,7 @@ def with_superseded_flag(stored_reports: DataFrame, cutoff: datetime) -> DataFra
 
 def compact_raw(lake: Lake, cutoff: datetime) -> DataFrame:
     """Move superseded rows landed before ``cutoff`` to the archive, and return the balance per month."""
-    with publishing_layers(lake) as draft:
+    with small_splits(lake.spark), publishing_layers(lake) as draft:
         if not draft.was_written(RAW_SHIPMENTS):
             return LAST_COMPACTION.empty(lake.spark)
         flagged = with_superseded_flag(draft.read(RAW_SHIPMENTS), cutoff)

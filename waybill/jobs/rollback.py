@@ -17,6 +17,7 @@ from waybill.jobs.strict import unrefused_reports
 from waybill.operators.constraints import ConstraintViolation
 from waybill.operators.lookup import lookup
 from waybill.plans.bronze import current_shipments, stamped
+from waybill.session import small_splits
 from waybill.sources.lake import Draft, Lake
 from waybill.sources.scratch import materialize
 from waybill.tables import ARCHIVED_SHIPMENTS, BRONZE_SHIPMENTS, GOLD_SHIPMENTS, RAW_SHIPMENTS, SILVER_SHIPMENTS, Table
@@ -36,7 +37,7 @@ def roll_back(spark: SparkSession, root: str, first: datetime, last: datetime, s
     both the report to withdraw and those to return to.
     """
     lake, in_period = Lake(spark, root), F.col("landed_at").between(instant(first), instant(last))
-    with publishing_layers(lake) as draft:
+    with small_splits(spark), publishing_layers(lake) as draft:
         for table in (RAW_SHIPMENTS, ARCHIVED_SHIPMENTS):
             if not draft.read(table).where(in_period).isEmpty():
                 move_reports(draft, table, WITHDRAWN_SHIPMENTS, draft.read(table), in_period)
