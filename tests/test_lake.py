@@ -125,6 +125,17 @@ def test_a_gigabyte_is_dealt_over_buckets_that_are_small_beside_a_tasks_memory(s
     assert lake.snapshot().parts[ITEMS.name][0].buckets >= 32
 
 
+def test_rows_are_moved_between_tables_without_being_sorted(spark, lake):
+    stored = lake.store(LOG, items(spark, dict.fromkeys(range(100), "a")))
+    with lake.publishing() as draft:
+        kept, moved = draft.move(LOG, Table("shop.archive", LOG.types), stored, F.col("k") % 2 == 1)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in write and "Sort" not in write
+    assert_same_rows(kept, [(key, "a") for key in range(0, 100, 2)])
+    assert_same_rows(moved, [(key, "a") for key in range(1, 100, 2)])
+
+
 def test_union_of_bucketed_tables_is_grouped_correctly(spark, lake):
     first, second = (lake.store(ITEMS, items(spark, dict.fromkeys(range(50), text))) for text in "ab")
     grouped = first.union(second).groupBy("k").agg(F.min("v"), F.max("v"))

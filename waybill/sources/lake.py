@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import keyed
 from waybill.operators.sizes import largest_source_bytes
+from waybill.session import tuned
 from waybill.sources.files import Location
 from waybill.sources.scratch import new_folder
 from waybill.tables import Table
@@ -158,7 +159,9 @@ class Draft(Snapshot):
     def move(self, source: Table, target: Table, rows: DataFrame, is_moved: Column) -> tuple[DataFrame, DataFrame]:
         """In one pass, append some ``rows`` of an unbucketed table to another, and leave it only the rest."""
         staging = self._new_part_folder(source)
-        rows.select(*source.columns, is_moved.alias("moved")).write.partitionBy("moved").parquet(str(staging))
+        # A task writes both folders side by side. Spark would sort its rows by folder on reaching this many files.
+        with tuned(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 3):
+            rows.select(*source.columns, is_moved.alias("moved")).write.partitionBy("moved").parquet(str(staging))
         self.parts[source.name] = ()
         self.create([target])
         written = []
